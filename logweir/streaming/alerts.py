@@ -113,6 +113,7 @@ def _incident_tracker(minutes_needed: int, auto_close_s: int) -> Callable:
             state.update((streak, breached_at, opened_at))
             state.setTimeoutTimestamp((breached_at + auto_close_s) * 1000 - 1)
         if changes:
-            yield pd.DataFrame(changes, dtype=object)
+            columns = ["project_id", "opened_at", "closed_at", "status"]
+            yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     return track

@@ -88,6 +88,7 @@ def _jump_detector(smoothing: float, sigmas: float, warm_up: int) -> Callable:
             seen, last_slot = seen + 1, minute
         state.update((seen, last_slot, mean, variance))
         if flagged:
-            yield pd.DataFrame(flagged)
+            columns = ["resource_id", "metric", "slot", "reading", "expected"]
+            yield pd.DataFrame(flagged, columns=columns, dtype=object)
 
     return detect
