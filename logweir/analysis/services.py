@@ -17,22 +17,25 @@ def calls(logs: DataFrame, projects: DataFrame) -> DataFrame:
     """The calls from one service, '<project>/<component>', to another, with their ``trace_id``.
 
     A calls B where a row of B names a span of A as its ``parent_span``; the call ``failed`` if such
-    a row is an error. Only registered projects count. A span's rows are folded before the join.
+    a row is an error. Only registered projects count. Rows are folded to one per span and service
+    before the join, however many entries or children a span has.
     """
-    registered = lookup_join(traced(logs), projects.select("project_id"), ["project_id"], "left_semi")
-    spans = materialize(
+    register = projects.select("project_id")
+    registered = lookup_join(traced(logs), register, ["project_id"], "left_semi")
+    role, link = F.col("role"), ["trace_id", "span"]
+    roles = F.create_map(F.lit("owner"), "span_id", F.lit("child"), "parent_span")
+    mentions = materialize(
         with_labels(registered, "component", "parent_span")
-        .where(F.col("component").isNotNull())
-        .withColumn("service", F.concat_ws("/", "project_id", "component"))
-        .groupBy("trace_id", "span_id", "parent_span", "service")
+        .withColumn("service", F.concat("project_id", F.lit("/"), "component"))
+        .select("*", F.explode(roles).alias("role", "span"))
+        .dropna(subset=["service", "span"])
+        .groupBy(*link, "service", "role")
         .agg(F.bool_or(is_error()).alias("failed"))
     )
-    link = ["trace_id", "parent_span"]
-    callees = spans.dropna(subset=link).select(*link, F.col("service").alias("callee"), "failed")
-    callers = spans.select("trace_id", "span_id", "service").toDF(*link, "caller")
-    called_from = callers.distinct().join(callees.select(*link).distinct(), link, "left_semi")
+    callers = mentions.where(role == "owner").select(*link, F.col("service").alias("caller"))
+    callees = mentions.where(role == "child").withColumnRenamed("service", "callee")
     return (
-        lookup_join(callees, called_from, link)
+        callees.join(callers, link)
         .where(F.col("caller") != F.col("callee"))
         .select("caller", "callee", "trace_id", "failed")
     )

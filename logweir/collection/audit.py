@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -83,7 +84,7 @@ def envelope_profile(messages: DataFrame) -> DataFrame:
     )
     objects = (
         with_document(messages)
-        .where(F.col("parse_error").isNull())
+        .where(F.col("parse_error").isNull() & is_object(F.col("document"), ROOT))
         .select("message_id", "publish_time", F.array(top).alias("unopened"))
         .withColumn("keys", F.array().cast("array<struct<path:string,json_type:string>>"))
     )
@@ -118,7 +119,7 @@ def _open_levels(rows: DataFrame) -> DataFrame:
     return opened.withColumn("unopened", _convert_unopened(F.to_json))
 
 
-def _convert_unopened(convert) -> Column:
+def _convert_unopened(convert: Callable[[Column], Column]) -> Column:
     return F.transform("unopened", lambda item: item.withField("value", convert(item["value"])))
 
 

@@ -1,7 +1,6 @@
 """Turn raw payloads into flat log entries. No payload can fail a job.
 
-Everything here works on batches and streams alike. Each payload is parsed once, and fields that
-a job does not use are never extracted.
+Everything here works on batches and streams alike, and parses each payload once.
 """
 
 from __future__ import annotations
@@ -25,12 +24,19 @@ BAD_TIMESTAMP = "bad_timestamp"
 # Where the payload's own JSON value is in the column that ``with_document`` adds.
 ROOT = "$[0]"
 
+# The keys that are read as text, all in one cast. A part that is no object comes out as null.
+_ENVELOPE = """struct<
+    timestamp: string, severity: string, textPayload: string, message: string, trace: string,
+    spanId: string,
+    resource: struct<type: string, labels: struct<project_id: string, container_name: string>>
+>"""
+
 # Spark's cast would also take a bare year or time of day, so the form is checked first.
 _TIMESTAMP_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
 def with_document(rows: DataFrame, payload: str = "value") -> DataFrame:
-    """Add the parsed ``document`` and, unless the payload is one JSON object, a ``parse_error``.
+    """Add the parsed ``document`` and, unless the payload is one JSON value, a ``parse_error``.
 
     Spark's parser stops at the end of the first value and ignores the rest. So the payload is
     parsed as the first item of an array whose second item must then be the payload's own hash,
@@ -39,12 +45,8 @@ def with_document(rows: DataFrame, payload: str = "value") -> DataFrame:
     text = F.col(payload).cast("string")
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    document = F.col("document")
-    error = (
-        F.when(~F.is_valid_utf8(text), BAD_UTF8)
-        .when(~text_at(document, "$[1]").eqNullSafe(seal), BAD_JSON)
-        .when(~is_object(document, ROOT), NOT_OBJECT)
-    )
+    is_json = text_at(F.col("document"), "$[1]").eqNullSafe(seal)
+    error = F.when(~F.is_valid_utf8(text), BAD_UTF8).when(~is_json, BAD_JSON)
     parsed = with_column_once(rows, "document", F.try_parse_json(sealed))
     return parsed.withColumn("parse_error", error)
 
@@ -61,21 +63,26 @@ def parse(rows: DataFrame, payload: str = "value") -> DataFrame:
     def present(path: str) -> Column:
         return has_key(document, f"{ROOT}.{path}")
 
-    def text(path: str, default: Column | str | None = None) -> Column:
-        return F.coalesce(text_at(document, f"{ROOT}.{path}"), F.when(~present(path), default))
+    def text(path: str, default: Column | str) -> Column:
+        return F.coalesce(f"_envelope.{path}", F.when(~present(path), default))
 
     def json_text(path: str) -> Column:
         return F.coalesce(json_at(document, f"{ROOT}.{path}"), F.when(~present(path), "{}"))
 
     def no_object(path: str) -> Column:
-        return ~is_object(document, f"{ROOT}.{path}") & present(path)
+        return F.isnull(f"_envelope.{path}") & present(path)
 
-    bad_resource = F.when(no_object("resource") | no_object("resource.labels"), BAD_RESOURCE)
-    written_time = text_at(document, f"{ROOT}.timestamp")
+    error = F.coalesce(
+        "parse_error",
+        F.when(F.isnull("_envelope"), NOT_OBJECT),
+        F.when(no_object("resource") | no_object("resource.labels"), BAD_RESOURCE),
+    )
+    written_time = F.col("_envelope.timestamp")
     timestamp = F.when(written_time.rlike(_TIMESTAMP_FORM), written_time.try_cast("timestamp"))
 
     checked = with_document(rows, payload)
-    checked = with_column_once(checked, "_error", F.coalesce("parse_error", bad_resource))
+    checked = with_column_once(checked, "_envelope", F.try_variant_get(document, ROOT, _ENVELOPE))
+    checked = with_column_once(checked, "_error", error)
     checked = with_column_once(checked, "timestamp", timestamp)
     undated = F.when(F.col("timestamp").isNull(), BAD_TIMESTAMP)
     return checked.withColumns(
@@ -84,15 +91,15 @@ def parse(rows: DataFrame, payload: str = "value") -> DataFrame:
             "message": text("textPayload", text("message", "")),
             "resource_type": text("resource.type", "unknown"),
             "project_id": text("resource.labels.project_id", "unknown"),
-            "trace_id": text("trace"),
-            "span_id": text("spanId"),
+            "trace_id": F.col("_envelope.trace"),
+            "span_id": F.col("_envelope.spanId"),
             "labels": json_text("labels"),
             "resource_name": text("resource.labels.container_name", ""),
             "source_location": json_text("sourceLocation"),
             "well_formed": F.col("_error").isNull(),
             "reject_reason": F.coalesce("_error", undated),
         }
-    ).drop("document", "parse_error", "_error")
+    ).drop("document", "parse_error", "_envelope", "_error")
 
 
 def storable(parsed: DataFrame) -> DataFrame:

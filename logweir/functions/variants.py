@@ -38,4 +38,7 @@ def string_at(document: Column, path: str) -> Column:
 def json_at(document: Column, path: str) -> Column:
     """The value as compact JSON with sorted keys; null if absent or JSON null."""
     value = F.try_variant_get(document, path, "variant")
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    # The first branch gives the same text as the second without copying the value first.
+    return F.when(is_object(document, path), text_at(document, path)).when(
+        ~F.is_variant_null(value), F.to_json(value)
+    )

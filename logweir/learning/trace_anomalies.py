@@ -45,7 +45,8 @@ def learn_transitions(trace_steps: DataFrame) -> DataFrame:
     """The ``surprise`` of each transition ``src`` to ``dst`` of each ``chain``.
 
     A step is judged by all the other steps: its own occurrence is left out of the counts, or a
-    transition that happened once would vouch for itself.
+    transition that happened once would vouch for itself. A first step is judged the other way
+    around, by how often its state opens a trace, so that a quiet service is not odd for being quiet.
     """
     moves = [
         F.struct(
@@ -61,8 +62,11 @@ def learn_transitions(trace_steps: DataFrame) -> DataFrame:
     )
     leaving = counts.groupBy("chain", "src").agg(F.sum("count").alias("leaving"))
     arriving = counts.groupBy("chain", "dst").agg(F.sum("count").alias("arriving"))
-    prior = PRIOR_WEIGHT * F.col("arriving") / F.lit(measured["steps"])
-    chance = (F.col("count") - 1 + prior) / (F.col("leaving") - 1 + PRIOR_WEIGHT)
+    opens = F.col("src") == START
+    given = F.when(opens, F.col("arriving")).otherwise(F.col("leaving"))
+    outcome = F.when(opens, F.col("leaving")).otherwise(F.col("arriving"))
+    prior = PRIOR_WEIGHT * outcome / F.lit(measured["steps"])
+    chance = (F.col("count") - 1 + prior) / (given - 1 + PRIOR_WEIGHT)
     return (
         counts.join(leaving, ["chain", "src"])
         .join(arriving, ["chain", "dst"])

@@ -55,23 +55,27 @@ def incidents(
 
     An episode is a stretch of breaching minutes, each within the auto-close time of the one
     before, together with the healthy minute that ends it. It is an incident from its first minute
-    that completes the policy's duration. An incident whose deadline lies after ``as_of``, by
-    default the end of the latest minute of any series, is still open.
+    that ``fires``, which unless given is one that completes the policy's duration. An incident
+    whose deadline lies after ``as_of``, by default the end of the latest minute of any series, is
+    still open.
     """
+    minute, breach = F.col("slot"), F.col("breach")
     if as_of is None:
-        minutes, latest = materialize_measured(minutes, slot=F.max("slot"))
+        minutes, latest = materialize_measured(minutes, slot=F.max(minute))
         now = slot_end(F.lit(latest["slot"]).cast("long"))
     else:
         now = F.lit(as_utc(as_of))
-        minutes = minutes.where(slot_end(F.col("slot")) <= now)
+        minutes = minutes.where(slot_end(minute) <= now)
+    if "fires" not in minutes.columns:
+        streak = {"streak": (F.count_if(breach), policy.minutes)}
+        minutes = with_trailing(minutes, keys, "slot", streak)
+        minutes = minutes.withColumn("fires", F.col("streak") == policy.minutes)
 
-    minute, breach = F.col("slot"), F.col("breach")
-    streaks = with_trailing(minutes, keys, "slot", {"streak": (F.count_if(breach), policy.minutes)})
-    pieces = streaks.select(
+    pieces = minutes.select(
         *keys,
         minute.alias("first"),
         minute.alias("last"),
-        F.when(F.col("streak") == policy.minutes, minute).alias("fired"),
+        F.when(F.col("fires"), minute).alias("fired"),
         F.when(~breach, minute).alias("healed"),
     )
     healed = F.col("healed").isNotNull()
@@ -118,20 +122,11 @@ def firing_policies(points: DataFrame, conditions: DataFrame) -> DataFrame:
 
     Readings meet their conditions before any shuffle, so only breaching minutes travel.
     """
-    rules = conditions.select(
-        "condition_id",
-        "policy_name",
-        "metric",
-        "threshold",
-        F.col("resource_type").alias("only_type"),
-        F.greatest(F.ceil(F.col("duration_s") / MINUTE), F.lit(1)).alias("needed"),
-    )
-    applies = F.col("only_type").isNull() | (F.col("only_type") == F.col("resource_type"))
     series = ["condition_id", "policy_name", "needed", "resource_id"]
     breaching = (
-        lookup_join(readings(points), rules, ["metric"])
-        .where(applies & (F.col("reading") > F.col("threshold")))
-        .select(*series, slot("sampled_at").alias("first"))
+        _judged_readings(points, conditions)
+        .where("breach")
+        .select(*series, F.col("slot").alias("first"))
         .distinct()
         .withColumn("last", F.col("first"))
     )
@@ -142,3 +137,42 @@ def firing_policies(points: DataFrame, conditions: DataFrame) -> DataFrame:
         .groupBy("policy_name", "resource_id", slot_end(F.col("slot")).alias("window_end"))
         .agg(F.count("*").cast("int").alias("conditions_firing"))
     )
+
+
+def policy_incidents(
+    points: DataFrame, conditions: DataFrame, auto_close_s: int = 1800, as_of: datetime | None = None
+) -> DataFrame:
+    """The incidents of every policy on every resource.
+
+    One opens when any of the policy's conditions fires, and recovers only in a minute in which no
+    condition that has a reading breaches.
+    """
+    keys = ["policy_name", "resource_id"]
+    watched = _judged_readings(points, conditions).select(*keys, "slot", "breach")
+    fired = firing_policies(points, conditions).select(
+        *keys, (slot("window_end") - 1).alias("slot"), F.lit(True).alias("fires")
+    )
+    minutes = (
+        watched.unionByName(fired, allowMissingColumns=True)
+        .groupBy(*keys, "slot")
+        .agg(F.bool_or("breach").alias("breach"), F.bool_or("fires").alias("fires"))
+    )
+    return incidents(minutes, keys, AlertPolicy(auto_close_s=auto_close_s), as_of)
+
+
+def _judged_readings(points: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each reading once per condition that applies to it, with its ``slot`` and any ``breach``."""
+    rules = conditions.select(
+        "condition_id",
+        "policy_name",
+        "metric",
+        "threshold",
+        F.col("resource_type").alias("only_type"),
+        F.greatest(F.ceil(F.col("duration_s") / MINUTE), F.lit(1)).alias("needed"),
+    )
+    breach = F.col("reading") > F.col("threshold")
+    return (
+        lookup_join(readings(points), rules, ["metric"])
+        .where(F.col("only_type").isNull() | (F.col("only_type") == F.col("resource_type")))
+        .withColumns({"slot": slot("sampled_at"), "breach": breach})
+    )

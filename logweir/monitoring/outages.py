@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.severity import is_error
 from logweir.functions.text import non_empty
-from logweir.functions.times import MINUTE, period_start, slot_start
+from logweir.functions.times import MICROS, MINUTE, micros_between, period_start, slot_start
 from logweir.monitoring.series import count_per_slot
 from logweir.operators.columns import with_labels
 from logweir.operators.joins import interval_join
@@ -56,6 +57,32 @@ def outage_impact(logs: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def detection_delay(incidents: DataFrame, reports: DataFrame, margin_s: int = 600) -> DataFrame:
+    """Per report, whether and how soon an incident of its project opened.
+
+    Reported times are rough, so an incident counts from ``margin_s`` before the start until as long
+    after the end. A negative ``delay_s`` means that the alert came before the reported start.
+    """
+    margin = timedelta(seconds=margin_s)
+    widened = reports.select(
+        "outage_id",
+        "project_id",
+        (F.col("started_at") - margin).alias("started_at"),
+        (F.col("ended_at") + margin).alias("ended_at"),
+    )
+    alerts = (
+        during_outages(incidents, widened, "opened_at")
+        .groupBy("outage_id")
+        .agg(F.count("*").alias("incidents"), F.min("opened_at").alias("detected_at"))
+    )
+    return (
+        reports.select("outage_id", "project_id", "started_at")
+        .join(alerts, "outage_id", "left")
+        .fillna(0, ["incidents"])
+        .withColumn("delay_s", micros_between("started_at", "detected_at") / MICROS)
+    )
+
+
 def backtest(
     logs: DataFrame,
     reports: DataFrame,

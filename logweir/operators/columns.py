@@ -22,8 +22,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_labels(logs: DataFrame, *keys: str) -> DataFrame:
     """Add one column per label key: the string under that key in ``labels``, else null."""
     parsed = with_column_once(logs, "_labels", F.try_parse_json("labels"))
-    columns = {key: string_at(F.col("_labels"), f"$['{key}']") for key in keys}
-    return parsed.withColumns(columns).drop("_labels")
+    values = F.struct(*(string_at(F.col("_labels"), f"$['{key}']").alias(key) for key in keys))
+    return parsed.select(*logs.columns, F.inline(F.array(values)))
 
 
 def among(column: str, hashes: Sequence[int]) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.scratch import materialize, materialize_measured
@@ -26,22 +26,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that an edge ties to another node: ``node`` and ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the member of its
-    neighbourhood with the lowest hash, and the edges move along. The graph shrinks by a constant
-    factor per step, whether it is a long chain or a star.
+    neighbourhood with the lowest hash, and the edges move along. A leaf simply follows its one
+    neighbour. The graph shrinks by a constant factor per step, and a star vanishes in one.
     """
     moves: list[DataFrame] = []
     while True:
-        edges, left = materialize_measured(_undirected(edges), edges=F.count("*"))
+        moved, left = materialize_measured(
+            _contract(_undirected(edges), seed=len(moves)),
+            edges=F.count_if(F.col("new_src") != F.col("new_dst")),
+        )
+        ends = F.create_map("src", "new_src", "dst", "new_dst")
+        moves.append(moved.select(F.explode(ends).alias("node", "component")).distinct())
+        edges = moved.select("new_src", "new_dst").toDF("src", "dst")
         if not left["edges"]:
             break
-        moves.append(materialize(_lowest_neighbours(edges, seed=len(moves))))
-        for end in ("src", "dst"):
-            moved = edges.join(moves[-1].withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("component", end)
 
-    labels = moves.pop() if moves else edges.toDF("node", "component")
+    labels = moves.pop()
     for move in reversed(moves):
-        labels = move.join(labels.toDF("component", "later"), "component", "left").select(
+        later = materialize(labels.toDF("component", "later"))
+        labels = move.join(later, "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
     return labels
@@ -55,16 +58,25 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Add ``new_src`` and ``new_dst``, the nodes that an edge's ends move to."""
     drawn = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        F.struct(F.xxhash64(F.lit(str(seed)), end).alias("lot"), F.col(end).alias("node"))
         for end in ("src", "dst")
     ]
-    return (
+    nodes = materialize(
         edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*drawn).alias("low"))
         .groupBy("node")
-        .agg(F.min("low")["node"].alias("component"))
+        .agg(F.min("low")["node"].alias("lowest"), (F.count("*") == 1).alias("is_leaf"))
     )
+    for end in ("src", "dst"):
+        edges = edges.join(nodes.toDF(end, f"{end}_lowest", f"{end}_is_leaf"), end)
+
+    def new(end: str, other: str) -> Column:
+        target = F.when(F.col(f"{end}_is_leaf"), F.col(f"{other}_lowest"))
+        return target.otherwise(F.col(f"{end}_lowest")).alias(f"new_{end}")
+
+    return edges.select("src", "dst", new("src", "dst"), new("dst", "src"))
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:

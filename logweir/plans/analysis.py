@@ -17,12 +17,16 @@ def _logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_logs")
 
 
+def _logs_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stored_logs", spread=True)
+
+
 def _projects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_projects")
 
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
-    return services.calls(_logs(spark, folder), _projects(spark, folder))
+    return services.calls(_logs_to_parse(spark, folder), _projects(spark, folder))
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +72,12 @@ def silence_gaps(spark: SparkSession, folder: str, longer_than_s: int = 1800) ->
 
 def label_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's label keys, their number of values and the most common one."""
-    return labels.label_cardinality(_logs(spark, folder))
+    return labels.label_cardinality(_logs_to_parse(spark, folder))
 
 
 def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each component's estimated median and tail latency."""
-    return labels.latency_percentiles(_logs(spark, folder))
+    return labels.latency_percentiles(_logs_to_parse(spark, folder))
 
 
 def message_search(
@@ -114,7 +118,7 @@ def error_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Each version's error rate next to that of the version before."""
-    return errors.release_regressions(_logs(spark, folder))
+    return errors.release_regressions(_logs_to_parse(spark, folder))
 
 
 def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,12 +133,12 @@ def failed_trace_context(spark: SparkSession, folder: str, lead_s: int = 60) ->
 
 def span_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Each span's root and depth, and the broken or circular parent links."""
-    return traces.span_trees(_logs(spark, folder))
+    return traces.span_trees(_logs_to_parse(spark, folder))
 
 
 def trace_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families of traces that set each other off."""
-    return traces.families(_logs(spark, folder))
+    return traces.families(_logs_to_parse(spark, folder))
 
 
 def trace_sampling(spark: SparkSession, folder: str, keep_one_in: int = 10) -> DataFrame:

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from logweir.collection import audit, routing
 from logweir.collection.archive import ARCHIVE_DAYS, Archive, write_archive_files
 from logweir.collection.ingest import backfill, start_ingest
-from logweir.collection.parse import counters, parse, rejected
+from logweir.collection.parse import counters, enrich, parse, rejected, storable
 from logweir.collection.publish import publish_records
 from logweir.collection.recovery import merge_replay, repair_rejects
 from logweir.collection.routing import CENTRAL_ROUTE, Route
+from logweir.functions.records import shard_of, shard_table_name
 from logweir.functions.text import utf8_bytes
 from logweir.functions.times import as_utc
 from logweir.plans.defaults import AS_OF, LAST_WEEK
-from logweir.plans.store import count_rows, loaded_store
-from logweir.schema import ENTRY_COLUMNS
+from logweir.plans.shared import count_rows, loaded_store
+from logweir.schema import ENTRY_COLUMNS, RECORD_COLUMNS
 from logweir.scratch import materialize, new_folder
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.topic import Topic
@@ -29,13 +30,20 @@ from logweir.store.retention import first_kept_day
 
 def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The ten fields of every well-formed message."""
-    parsed = parse(read_table(spark, folder, "topic_messages"))
+    parsed = parse(_messages(spark, folder))
     return parsed.where("well_formed").select("message_id", *ENTRY_COLUMNS)
 
 
+def enrich_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of ingest: the record and table of each storable message, as of its publish time."""
+    records = enrich(storable(parse(_messages(spark, folder))), now=F.col("publish_time"))
+    table_name = shard_table_name(shard_of()).alias("table_name")
+    return records.select("message_id", *RECORD_COLUMNS, table_name)
+
+
 def parse_counters(spark: SparkSession, folder: str) -> DataFrame:
     """How many messages are valid, malformed or without a usable timestamp."""
-    return counters(parse(read_table(spark, folder, "topic_messages")))
+    return counters(parse(_messages(spark, folder)))
 
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,22 +60,23 @@ def reject_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def truncation_loss(spark: SparkSession, folder: str) -> DataFrame:
     """How much message text each project loses to the length limit."""
-    return audit.truncation_loss(read_table(spark, folder, "topic_messages"))
+    return audit.truncation_loss(_messages(spark, folder))
 
 
 def envelope_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that producers really send."""
-    return audit.envelope_profile(read_table(spark, folder, "topic_messages"))
+    return audit.envelope_profile(_messages(spark, folder))
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the message stream into an empty store and return the stored rows."""
-    return _ingested(stream_table(spark, folder, "topic_messages")).read().drop("log_date")
+    messages = stream_table(spark, folder, "topic_messages", spread=True)
+    return _ingested(messages).read().drop("log_date")
 
 
 def route_filter_report(spark: SparkSession, folder: str, route: Route = CENTRAL_ROUTE) -> DataFrame:
     """What the route forwards and drops at each source, and why."""
-    return routing.route_report(read_table(spark, folder, "source_entries"), route)
+    return routing.route_report(_entries(spark, folder), route)
 
 
 def route_forward(spark: SparkSession, folder: str, route: Route = CENTRAL_ROUTE) -> DataFrame:
@@ -78,7 +87,7 @@ def route_forward(spark: SparkSession, folder: str, route: Route = CENTRAL_ROUTE
 
 def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Write each source's entries to the destinations of its sinks."""
-    entries, sinks = (read_table(spark, folder, name) for name in ("source_entries", "log_sinks"))
+    entries, sinks = _entries(spark, folder), read_table(spark, folder, "log_sinks")
     return routing.fan_out(entries, sinks, f"{new_folder(spark, 'sinks')}/destinations")
 
 
@@ -105,8 +114,7 @@ def collect_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def forwarding_reconciliation(spark: SparkSession, folder: str, since: date = LAST_WEEK) -> DataFrame:
     """Which routed entries never reached the central topic, or reached it twice."""
-    entries = read_table(spark, folder, "source_entries")
-    recent = entries.where(F.col("received_at") >= as_utc(since))
+    recent = _entries(spark, folder).where(F.col("received_at") >= as_utc(since))
     return audit.reconcile_forwarding(recent, read_table(spark, folder, "topic_messages"))
 
 
@@ -158,7 +166,7 @@ def replay_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the messages into a loaded store, and count per day what was new and what was not."""
     store = loaded_store(spark, folder)
     before = store.entries.read(store.entries.parts())
-    outcome = merge_replay(read_table(spark, folder, "topic_messages"), store)
+    outcome = merge_replay(_messages(spark, folder), store)
     return (
         count_rows(store.read(), ["log_date"], "rows_after")
         .join(count_rows(before, ["log_date"], "rows_before"), "log_date", "left")
@@ -168,10 +176,18 @@ def replay_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "topic_messages", spread=True)
+
+
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "source_entries", spread=True)
+
+
 def _forwarded(spark: SparkSession, folder: str, route: Route) -> Topic:
-    topic = Topic(spark, new_folder(spark, "topic"))
-    entries = stream_table(spark, folder, "source_entries")
-    routing.start_forwarding(entries, topic, new_folder(spark, "checkpoint"), route).awaitTermination()
+    topic, checkpoint = Topic(spark, new_folder(spark, "topic")), new_folder(spark, "checkpoint")
+    entries = stream_table(spark, folder, "source_entries", spread=True)
+    routing.start_forwarding(entries, topic, checkpoint, route).awaitTermination()
     return topic
 
 
@@ -184,5 +200,5 @@ def _ingested(messages: DataFrame) -> LogStore:
 
 def _store_with_rejects(spark: SparkSession, folder: str) -> LogStore:
     store = LogStore.create(Dataset.scratch(spark))
-    store.quarantine.append(rejected(parse(read_table(spark, folder, "topic_messages"))), "history")
+    store.quarantine.append(rejected(parse(_messages(spark, folder))), "history")
     return store

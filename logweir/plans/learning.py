@@ -43,12 +43,12 @@ def severity_classifier(spark: SparkSession, folder: str, cutoff: date = TRAININ
 
 def service_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Services grouped by their mix of log levels."""
-    return clusters.cluster_services(read_table(spark, folder, "stored_logs"))
+    return clusters.cluster_services(read_table(spark, folder, "stored_logs", spread=True))
 
 
 def log_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry with its learned template and, as a JSON array, its parameters."""
-    logs = read_table(spark, folder, "stored_logs")
+    logs = read_table(spark, folder, "stored_logs", spread=True)
     shown = logs.select("timestamp", "project_id", "severity", "trace_id", "message")
     tagged = templates.tag(shown, templates.learn_templates(logs))
     return tagged.withColumn("parameters", F.to_json("parameters"))
@@ -56,11 +56,13 @@ def log_templates(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Every request, ranked by how unusual its sequence of services and messages is."""
-    logs = read_table(spark, folder, "stored_logs")
+    logs = read_table(spark, folder, "stored_logs", spread=True)
     return rank_traces(logs, templates.learn_templates(logs))
 
 
 def root_cause_ranking(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
     """The likeliest services, releases and error patterns behind each reported outage."""
-    names = ("stored_logs", "metric_points", "outage_reports")
-    return root_causes.rank_root_causes(*(read_table(spark, folder, name) for name in names), places)
+    logs = read_table(spark, folder, "stored_logs", spread=True)
+    points = read_table(spark, folder, "metric_points")
+    reports = read_table(spark, folder, "outage_reports")
+    return root_causes.rank_root_causes(logs, points, reports, places)

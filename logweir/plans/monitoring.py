@@ -70,3 +70,16 @@ def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Errors, failed requests and affected tenants of each reported outage."""
     logs, reports = (read_table(spark, folder, name) for name in ("stored_logs", "outage_reports"))
     return outages.outage_impact(logs, reports)
+
+
+def policy_incidents(spark: SparkSession, folder: str, auto_close_s: int = 1800) -> DataFrame:
+    """The incidents of every policy in the table of conditions, on every resource."""
+    points = read_table(spark, folder, "metric_points")
+    conditions = read_table(spark, folder, "alert_conditions")
+    return alerts.policy_incidents(points, conditions, auto_close_s)
+
+
+def outage_detection(spark: SparkSession, folder: str, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
+    """Whether and how soon the error-rate policy noticed each reported outage."""
+    incidents = error_rate_alert(spark, folder, policy)
+    return outages.detection_delay(incidents, read_table(spark, folder, "outage_reports"))

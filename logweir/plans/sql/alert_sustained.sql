@@ -1,15 +1,5 @@
-WITH breaches AS (
-    SELECT DISTINCT condition_id, policy_name, resource_id, minute,
-           greatest(ceil(duration_s / 60), 1)::BIGINT AS needed
-    FROM readings r JOIN alert_conditions c USING (metric)
-    WHERE reading > threshold AND coalesce(c.resource_type = r.resource_type, true)
-), firing AS (
-    SELECT * FROM breaches
-    QUALIFY needed = count(*) OVER (
-        PARTITION BY condition_id, resource_id ORDER BY minute RANGE to_minutes(needed - 1) PRECEDING
-    )
-)
 SELECT policy_name, resource_id, minute + INTERVAL 1 MINUTE AS window_end,
        count(*)::INT AS conditions_firing
-FROM firing
+FROM condition_minutes
+WHERE fires
 GROUP BY ALL

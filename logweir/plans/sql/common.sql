@@ -143,10 +143,26 @@ readings AS (
     SELECT *, date_trunc('minute', sampled_at) AS minute FROM metric_points WHERE NOT isnan(reading)
 ),
 
+condition_minutes AS (
+    SELECT *, needed = count_if(breach) OVER (
+        PARTITION BY condition_id, resource_id ORDER BY minute RANGE to_minutes(needed - 1) PRECEDING
+    ) AS fires
+    FROM (
+        SELECT condition_id, policy_name, resource_id, minute,
+               greatest(ceil(duration_s / 60), 1)::BIGINT AS needed,
+               bool_or(reading > threshold) AS breach
+        FROM readings r JOIN alert_conditions c USING (metric)
+        WHERE coalesce(c.resource_type = r.resource_type, true)
+        GROUP BY ALL
+    )
+),
+
 watched_minutes AS (
     SELECT 'logs' AS origin, project_id AS series, minute, 10 * count_if(is_error) > count(*) AS breach
     FROM logs WHERE resource_type = 'pubsub_topic' GROUP BY ALL
     UNION ALL
+    SELECT 'all_logs', project_id, minute, 10 * count_if(is_error) > count(*) FROM logs GROUP BY ALL
+    UNION ALL
     SELECT 'topic', project_id, date_trunc('minute', timestamp), 10 * count_if(is_error) > count(*)
     FROM timely WHERE resource_type = 'pubsub_topic' GROUP BY ALL
     UNION ALL
@@ -154,9 +170,18 @@ watched_minutes AS (
     FROM readings WHERE metric = 'error_ratio' GROUP BY ALL
 ),
 
+firing_minutes AS (
+    SELECT *, 5 = count_if(breach) OVER (
+        PARTITION BY origin, series ORDER BY minute RANGE INTERVAL 4 MINUTES PRECEDING
+    ) AS fires
+    FROM watched_minutes
+    UNION ALL
+    SELECT 'policies', resource_id || ' ' || policy_name, minute, bool_or(breach), bool_or(fires)
+    FROM condition_minutes GROUP BY ALL
+),
+
 judged_minutes AS (
     SELECT *,
-        count_if(breach) OVER (in_order RANGE INTERVAL 4 MINUTES PRECEDING) = 5 AS fires,
         minute + INTERVAL 31 MINUTES AS deadline,
         lead(minute) OVER in_order + INTERVAL 1 MINUTE AS next_end,
         lead(breach) OVER in_order AS next_breach,

@@ -13,6 +13,7 @@ from logweir.functions.records import shard_of
 from logweir.functions.times import as_utc
 from logweir.operators.joins import null_safe_join
 from logweir.plans.defaults import AS_OF
+from logweir.plans.shared import count_rows, loaded_store
 from logweir.scratch import materialize
 from logweir.sources.tables import read_table
 from logweir.store import maintenance, retention
@@ -24,18 +25,6 @@ from logweir.store.rollup import HourlyRollup
 LOAD_STARTS = (date(2024, 4, 1), date(2024, 4, 8), date(2024, 4, 14))
 
 
-def loaded_store(spark: SparkSession, folder: str) -> LogStore:
-    """A store in a scratch dataset that holds all stored logs."""
-    store = LogStore.create(Dataset.scratch(spark))
-    store.append(read_table(spark, folder, "stored_logs"), "history")
-    return store
-
-
-def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The number of rows per key, in a column called ``name``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
-
-
 def sharded_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the store and describe each shard's days."""
     return (

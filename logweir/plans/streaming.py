@@ -70,7 +70,7 @@ def stream_metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_project_status(spark: SparkSession, folder: str) -> DataFrame:
     """The live status table: each project's owner, totals and latest entry."""
     job = ProjectStatus(*_workspace(spark), read_table(spark, folder, "source_projects"))
-    job.run(stream_table(spark, folder, "topic_messages"))
+    job.run(stream_table(spark, folder, "topic_messages", spread=True))
     return job.read()
 
 

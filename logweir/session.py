@@ -20,23 +20,25 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Their defaults suit a cluster and start hundreds of near-empty tasks on a single machine.
-TASK_COUNT_SETTINGS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
-
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Tell whether the session has a local master."""
     return spark.sparkContext.master.startswith("local")
 
 
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """About one task per core: the defaults start hundreds for small data, or only one."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for this library and return it."""
-    preferred = dict(PREFERRED_SETTINGS)
-    if runs_on_one_machine(spark):
-        preferred |= dict.fromkeys(TASK_COUNT_SETTINGS, str(spark.sparkContext.defaultParallelism))
+    preferred = PREFERRED_SETTINGS | (_local_settings(spark) if runs_on_one_machine(spark) else {})
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)

@@ -35,12 +35,14 @@ def replay(
     size = sum(Folder(spark, table_path(folder, name)).size_bytes() for name in names)
     slices = max(min_slices, math.ceil(size / MAX_BATCH_BYTES))
     tables = [
-        read_table(spark, folder, name).withColumn("second", F.unix_seconds(ARRIVAL_COLUMNS[name]))
+        read_table(spark, folder, name, spread=True).withColumn(
+            "second", F.unix_seconds(ARRIVAL_COLUMNS[name])
+        )
         for name in names
     ]
     cuts = tables[0].approxQuantile("second", [n / slices for n in range(1, slices)], 0.1 / slices)
     topics = [_stage(table, cuts) for table in tables]
-    streams = [topic.stream(whole_loads=True) for topic in topics]
+    streams = [topic.stream(in_order=True) for topic in topics]
     for number in range(len(cuts) + 1):
         for topic in topics:
             staged = topic.folder / "staged" / f"slice={number}"
@@ -50,7 +52,7 @@ def replay(
 
 
 def _stage(table: DataFrame, cuts: list[float]) -> Topic:
-    """Write a table's slices beside a new topic, in one pass and without a shuffle."""
+    """Write a table's slices beside a new topic, in one pass."""
     spark = table.sparkSession
     topic = Topic(spark, new_folder(spark, "replay"), table.drop("second").schema)
     passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("second"))

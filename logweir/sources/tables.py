@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logweir.folders import Folder
 from logweir.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from logweir.session import configure
 
@@ -39,31 +40,49 @@ SCHEMAS: dict[str, StructType | str] = {
 # A backlog is worked off in micro-batches of at most this much Parquet.
 MAX_BATCH_BYTES = 64 * 2**30
 
+# A table of this size is worth several cores, but may be one row group and so get a single task.
+SPREAD_BYTES = range(2**20, 128 * 2**20)
+
 
 def table_path(folder: str, name: str) -> str:
     """The Parquet file or folder that holds a table."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder of tables."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read the table ``name`` from a folder of tables.
+
+    Jobs that parse every row ask to ``spread`` a table that is too small to be split by the scan.
+    """
+    path = table_path(folder, name)
+    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(path)
+    return _spread(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read the table ``name`` from a folder of tables as a stream, in no particular order."""
-    return stream_parquet(spark, table_path(folder, name), SCHEMAS[name])
+    path = table_path(folder, name)
+    rows = stream_parquet(spark, path, SCHEMAS[name])
+    return _spread(rows, path) if spread else rows
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    if Folder(spark, path).size_bytes() in SPREAD_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType | str, in_order: bool = False
 ) -> DataFrame:
-    """Follow a Parquet file, or a folder tree that Parquet files arrive in."""
+    """Follow a Parquet file, or a folder tree that Parquet files arrive in.
+
+    Files that arrive together are not ordered among themselves. So for a job that needs its input
+    ``in_order``, each batch takes all files that are there.
+    """
     # The file source refuses a single file unless it is named by a pattern.
     pattern = re.sub(r"(\w)$", r"[\1]", path.rstrip("/"))
-    return (
-        configure(spark)
-        .readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-        .parquet(pattern)
-    )
+    limit = {} if in_order else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = configure(spark).readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, **limit).parquet(pattern)

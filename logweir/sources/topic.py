@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from logweir.folders import Folder
 from logweir.schema import MESSAGE_SCHEMA
-from logweir.sources.tables import MAX_BATCH_BYTES, stream_parquet
+from logweir.sources.tables import stream_parquet
 
 # A published message also names the project that it came from.
 PUBLISHED_SCHEMA = StructType(list(MESSAGE_SCHEMA)).add("source_project", StringType())
@@ -49,7 +49,6 @@ class Topic:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self._published.path)
 
-    def stream(self, whole_loads: bool = False) -> DataFrame:
-        """Follow the topic. Jobs that rely on the order of loads ask that none is split."""
-        batch_bytes = 2**62 if whole_loads else MAX_BATCH_BYTES
-        return stream_parquet(self.spark, self._published.path, self.schema, batch_bytes)
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """Follow the topic. With ``in_order``, no batch ends in the middle of a load."""
+        return stream_parquet(self.spark, self._published.path, self.schema, in_order)

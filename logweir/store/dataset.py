@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -73,8 +75,13 @@ class Dataset:
         return self.spark.createDataFrame(rows, SCHEMAS["dataset_tables"])
 
 
-def drop_scratch_datasets() -> None:
-    """Drop the scratch datasets that this process made, so that a lasting catalog forgets them."""
-    while _scratch_datasets:
-        dataset = _scratch_datasets.pop()
-        dataset.spark.sql(f"DROP DATABASE IF EXISTS {quote_name(dataset.name)} CASCADE")
+@contextmanager
+def dropping_scratch_datasets() -> Iterator[None]:
+    """Drop the scratch datasets that a block of code made, so that a lasting catalog stays tidy."""
+    earlier = len(_scratch_datasets)
+    try:
+        yield
+    finally:
+        while len(_scratch_datasets) > earlier:
+            dataset = _scratch_datasets.pop()
+            dataset.spark.sql(f"DROP DATABASE IF EXISTS {quote_name(dataset.name)} CASCADE")

@@ -57,6 +57,12 @@ class LoadTable:
     partitioned_by: Sequence[str] = ()
     sorted_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, dataset: Dataset, name: str) -> LoadTable:
+        """An existing table, partitioned as the catalog says."""
+        columns = dataset.spark.catalog.listColumns(dataset.qualify(name))
+        return cls(dataset, name, [c.name for c in columns if c.isPartition and c.name != "load_id"])
+
     @property
     def spark(self) -> SparkSession:
         return self.dataset.spark
