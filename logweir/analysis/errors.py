@@ -11,7 +11,7 @@ from logweir.functions.severity import is_error
 from logweir.functions.text import message_pattern, non_empty, whole_number
 from logweir.functions.times import DAY, MICROS, as_utc, slot
 from logweir.functions.variants import string_at, text_at, type_at
-from logweir.operators.columns import with_column_once, with_labels
+from logweir.operators.columns import ROOT, with_json, with_labels
 from logweir.operators.joins import null_safe_join, with_group_totals
 from logweir.operators.sequences import merge_runs
 from logweir.scratch import materialize
@@ -91,13 +91,13 @@ def bursts(logs: DataFrame, max_gap_s: int = 60, min_attempts: int = 5) -> DataF
 
 def hotspots(logs: DataFrame) -> DataFrame:
     """The source code locations that log errors, with how often and how widely they do."""
-    errors = with_column_once(logs.where(is_error()), "at", F.try_parse_json("source_location"))
-    at = F.col("at")
-    line = F.when(type_at(at, "$.line").isin("STRING", "BIGINT"), text_at(at, "$.line"))
+    errors, at = with_json(logs.where(is_error()), "at", "source_location"), F.col("at")
+    may_be_digits = type_at(at, f"{ROOT}.line").isin("STRING", "BIGINT")
+    line = F.when(may_be_digits, text_at(at, f"{ROOT}.line"))
     return (
         errors.groupBy(
-            string_at(at, "$.file").alias("file_name"),
-            string_at(at, "$.function").alias("function_name"),
+            string_at(at, f"{ROOT}.file").alias("file_name"),
+            string_at(at, f"{ROOT}.function").alias("function_name"),
             whole_number(line).alias("line_number"),
         )
         .agg(
@@ -128,7 +128,10 @@ def releases(logs: DataFrame) -> DataFrame:
 
 
 def release_regressions(logs: DataFrame, factor: float = 2, min_errors: int = 5) -> DataFrame:
-    """Flag the versions whose error rate is over ``factor`` times that of the version before."""
+    """Flag the versions whose error rate is over ``factor`` times that of the version before.
+
+    Only one row per deployed version is sorted, however much a component logs.
+    """
     in_order = Window.partitionBy("project_id", "component").orderBy("first_seen", "version")
     worse = (F.col("errors") >= min_errors) & (F.col("rate") > factor * F.col("previous_rate"))
     return (

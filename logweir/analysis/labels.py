@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import whole_number
-from logweir.operators.columns import with_labels
+from logweir.operators.columns import ROOT, with_json, with_labels
 
 # Percentile estimates are off by at most one position in this many.
 PERCENTILE_ACCURACY = 10_000
@@ -14,10 +14,11 @@ PERCENTILE_ACCURACY = 10_000
 
 def label_cardinality(logs: DataFrame) -> DataFrame:
     """Per project and string label: its rows, its number of values, and the most frequent one."""
-    members = F.try_variant_get(F.try_parse_json("labels"), "$", "map<string,variant>")
+    members = F.try_variant_get("document", ROOT, "map<string,variant>")
     string = F.when(F.schema_of_variant("member") == "STRING", F.col("member").cast("string"))
     values = (
-        logs.select("project_id", F.explode(members).alias("label_key", "member"))
+        with_json(logs, "document", "labels")
+        .select("project_id", F.explode(members).alias("label_key", "member"))
         .groupBy("project_id", "label_key", string.alias("value"))
         .count()
         .where(F.col("value").isNotNull())

@@ -41,7 +41,7 @@ class Archive:
         self, entries: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Archive a stream of source entries; a restart neither loses nor repeats a line."""
-        return for_each_load(entries, checkpoint, self.append, every, tables=[self.table])
+        return for_each_load(entries, checkpoint, self.append, every, [self.table])
 
     def read(self) -> DataFrame:
         """Every archived ``line`` with its ``source_project`` and ``arrival_date``."""

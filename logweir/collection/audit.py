@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.collection.parse import ROOT, parse, storable, with_document
+from logweir.collection.parse import parse, storable, with_document
 from logweir.collection.routing import CENTRAL_ROUTE, Route
 from logweir.functions.text import MAX_MESSAGE_CHARS, digest, truncate
 from logweir.functions.times import utc_day
 from logweir.functions.variants import is_object
+from logweir.operators.columns import ROOT
 from logweir.scratch import materialize_measured
 
 # Levels of nesting that one pass of the envelope profile opens.

@@ -68,8 +68,7 @@ def start_ingest(
     def write(batch: DataFrame, load_id: str) -> None:
         report(ingest_batch(batch, store, load_id))
 
-    tables = [store.entries, store.quarantine]
-    return for_each_load(messages, checkpoint, write, every, tables=tables)
+    return for_each_load(messages, checkpoint, write, every, [store.entries, store.quarantine])
 
 
 def backfill(store: LogStore, folder: str, load_id: str | None = None) -> IngestReport:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import MAX_MESSAGE_CHARS, truncate
 from logweir.functions.variants import has_key, is_object, json_at, text_at
-from logweir.operators.columns import with_column_once
+from logweir.operators.columns import ROOT, with_column_once, with_json
 
 PIPELINE_VERSION = "1.0.0"
 
@@ -21,9 +21,6 @@ NOT_OBJECT = "not_object"
 BAD_RESOURCE = "bad_resource"
 BAD_TIMESTAMP = "bad_timestamp"
 
-# Where the payload's own JSON value is in the column that ``with_document`` adds.
-ROOT = "$[0]"
-
 # The keys that are read as text, all in one cast. A part that is no object comes out as null.
 _ENVELOPE = """struct<
     timestamp: string, severity: string, textPayload: string, message: string, trace: string,
@@ -36,19 +33,10 @@ _TIMESTAMP_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+
 
 
 def with_document(rows: DataFrame, payload: str = "value") -> DataFrame:
-    """Add the parsed ``document`` and, unless the payload is one JSON value, a ``parse_error``.
-
-    Spark's parser stops at the end of the first value and ignores the rest. So the payload is
-    parsed as the first item of an array whose second item must then be the payload's own hash,
-    which trailing text cannot imitate.
-    """
+    """Add the parsed ``document`` and, unless the payload is one JSON value, a ``parse_error``."""
     text = F.col(payload).cast("string")
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    is_json = text_at(F.col("document"), "$[1]").eqNullSafe(seal)
-    error = F.when(~F.is_valid_utf8(text), BAD_UTF8).when(~is_json, BAD_JSON)
-    parsed = with_column_once(rows, "document", F.try_parse_json(sealed))
-    return parsed.withColumn("parse_error", error)
+    error = F.when(~F.is_valid_utf8(text), BAD_UTF8).when(F.isnull("document"), BAD_JSON)
+    return with_json(rows, "document", text).withColumn("parse_error", error)
 
 
 def parse(rows: DataFrame, payload: str = "value") -> DataFrame:

@@ -63,7 +63,7 @@ def start_forwarding(
         F.col("line").cast("binary").alias("value"),
         "source_project",
     )
-    return for_each_load(messages, checkpoint, topic.publish, every)
+    return for_each_load(messages, checkpoint, topic.publish, every, [topic])
 
 
 def route_report(entries: DataFrame, route: Route = CENTRAL_ROUTE) -> DataFrame:

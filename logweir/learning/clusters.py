@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.severity import CLASSES, severity_class
 from logweir.operators.columns import with_labels
-from logweir.scratch import materialize_measured
+from logweir.scratch import materialize
 
 
 def level_mix(logs: DataFrame) -> DataFrame:
@@ -29,10 +29,11 @@ def level_mix(logs: DataFrame) -> DataFrame:
 
 def cluster_services(logs: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add a k-means ``cluster`` to each service's level mix; quiet and busy ones weigh the same."""
-    services, found = materialize_measured(level_mix(logs), services=F.count("*"))
-    if not found["services"]:
+    services, shares = materialize(level_mix(logs)), [f"{name}_share" for name in CLASSES]
+    # KMeans fails unless it finds as many distinct starting points as there are clusters.
+    clusters = services.select(*shares).distinct().limit(clusters).count()
+    if clusters < 2:
         return services.withColumn("cluster", F.lit(0))
-    mix = array_to_vector(F.array(*(f"{name}_share" for name in CLASSES)))
-    points = services.withColumn("mix", mix)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, featuresCol="mix", predictionCol="cluster")
-    return k_means.fit(points).transform(points).drop("mix")
+    points = services.withColumn("features", array_to_vector(F.array(*shares)))
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed, predictionCol="cluster")
+    return k_means.fit(points).transform(points).drop("features")

@@ -1,8 +1,9 @@
 """Learn the templates behind messages, and split each message into template and parameters.
 
 A word is a parameter if it holds a digit, or if otherwise equal lines have many different words in
-its place. Blanking one place makes more lines equal, so this repeats until nothing changes. Lines
-are learned one by one, which lets the frames of a stack trace share what is known about them.
+its place. Blanking one place makes more lines equal, so this repeats until nothing changes; rare
+lines then join a common template that they fit. Lines are learned one by one, which lets the frames
+of a stack trace share what is known about them.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.text import digest
 from logweir.operators.columns import with_column_once
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import lookup_join, with_group_totals
 from logweir.scratch import materialize, materialize_measured
 
 PLACEHOLDER = "<*>"
@@ -29,23 +31,25 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _gaps(text: str) -> Column:
+    """What stands before, between and after the words."""
+    return F.split(text, _WORD)
+
+
 def learn_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
     """Map each distinct ``masked`` message, its text without the numbers, to a ``template``.
 
     A place is a parameter once ``min_variants`` different words have been seen in it.
     """
-    messages = materialize(logs.select(_masked("message").alias("masked")).dropna().distinct())
-    numbered = messages.select("masked", F.posexplode(F.split("masked", "\n")).alias("number", "line"))
-    lines = materialize(numbered.select("line").distinct().withColumn("words", _words("line")))
-    blanked = {"lines": True}
-    while blanked["lines"]:
-        lines, blanked = materialize_measured(
-            _blank_variable_places(lines, min_variants), lines=F.count_if("changed")
-        )
-    rebuilt = F.zip_with(F.split("line", _WORD), "words", lambda gap, word: F.concat_ws("", gap, word))
-    learned = lines.select("line", F.array_join(rebuilt, "").alias("learned"))
+    messages = materialize(logs.select(_masked("message").alias("masked")).distinct())
+    numbered = messages.select("masked", F.posexplode(F.split("masked", "\n")).alias("n", "line"))
+    lines = _blank_variable_words(numbered.select("line").distinct(), min_variants)
+    rebuilt = F.zip_with(_gaps("line"), "words", lambda gap, word: F.concat_ws("", gap, word))
+    learned = _fit_to_common_templates(lines, min_variants).select(
+        "line", F.array_join(rebuilt, "").alias("learned")
+    )
     # The list holds the lines of a single message.
-    in_order = F.sort_array(F.collect_list(F.struct("number", "learned")))
+    in_order = F.sort_array(F.collect_list(F.struct("n", "learned")))
     return (
         lookup_join(numbered, learned, ["line"])
         .groupBy("masked")
@@ -53,41 +57,96 @@ def learn_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
     )
 
 
-def _blank_variable_places(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Blank each place whose context, the rest of its line, has many words or a blank there.
+def _blank_variable_words(lines: DataFrame, min_variants: int) -> DataFrame:
+    """Add each line's ``words``, with a placeholder for those that vary.
+
+    A word that a line repeats is one parameter. So the work is done on a line's distinct words, and
+    ``layout`` remembers where each of them stands.
+    """
+    layout = F.transform(_words("line"), lambda word: F.array_position("words", word).cast("int"))
+    lines = materialize(
+        with_column_once(lines, "words", F.array_distinct(_words("line")))
+        .withColumn("layout", layout)
+        .withColumn("frame", F.xxhash64(_gaps("line"), "layout"))
+    )
+    while True:
+        lines, blanked = materialize_measured(
+            _blank_once(lines, min_variants), lines=F.count_if("changed")
+        )
+        if not blanked["lines"]:
+            break
+    laid_out = F.transform("layout", lambda number: F.element_at("words", number))
+    return lines.select("line", laid_out.alias("words"))
+
+
+def _blank_once(lines: DataFrame, min_variants: int) -> DataFrame:
+    """Blank each place whose context, the rest of its line, is seen with many different words.
 
     A line keeps at least one word. Its hash is the XOR of its words' hashes, so each context takes
     constant time, however long the line is.
     """
     word_hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
-    line_hash = F.aggregate(word_hashes, F.xxhash64(F.split("line", _WORD)), _xor)
     places = (
-        with_column_once(lines, "line_hash", line_hash)
-        .select(F.xxhash64("line").alias("line_id"), "line_hash", F.posexplode("words"))
+        with_column_once(lines, "line_hash", F.aggregate(word_hashes, "frame", _xor))
+        .select(digest("line").alias("line_id"), "line_hash", F.posexplode("words"))
+        .where(F.col("col") != PLACEHOLDER)
         .withColumn("context", _xor(F.col("line_hash"), F.xxhash64("pos", "col")))
     )
-    is_blank = F.col("col") == PLACEHOLDER
     variable = (
         places.groupBy("context")
-        .agg(F.countDistinct("col").alias("variants"), F.bool_or(is_blank).alias("has_blank"))
-        .where(F.col("variants") >= F.when(F.col("has_blank"), 2).otherwise(min_variants))
+        .agg(F.countDistinct("col").alias("variants"))
+        .where(F.col("variants") >= min_variants)
     )
     to_blank = (
-        lookup_join(places.where(~is_blank), variable.select("context"), ["context"], "left_semi")
+        lookup_join(places, variable, ["context"], "left_semi")
         .groupBy("line_id")
         .agg(F.collect_set("pos").alias("places"))
     )
-    blanked = F.transform(
-        "words", lambda word, place: F.when(F.array_contains("places", place), PLACEHOLDER).otherwise(word)
+
+    def blank(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place), PLACEHOLDER).otherwise(word)
+
+    changed = F.col("places").isNotNull() & (F.size("places") < _fixed_words("words"))
+    return (
+        lines.join(to_blank, digest("line") == F.col("line_id"), "left")
+        .withColumn("changed", changed)
+        .withColumn("words", F.when(changed, F.transform("words", blank)).otherwise(F.col("words")))
+        .drop("line_id", "places")
     )
-    changed = F.size("places") < F.size(F.array_remove("words", PLACEHOLDER))
-    return lines.join(to_blank, F.xxhash64("line") == F.col("line_id"), "left").select(
-        "line",
-        F.when(changed, blanked).otherwise(F.col("words")).alias("words"),
-        (F.col("places").isNotNull() & changed).alias("changed"),
+
+
+def _fit_to_common_templates(lines: DataFrame, min_variants: int) -> DataFrame:
+    """Give each line the ``words`` of the most general template of many lines that it fits.
+
+    A template is filed under its rarest word, so a line is compared with few templates.
+    """
+    lines = lines.withColumn("frame", F.xxhash64(_gaps("line")))
+    anchor = ["frame", "pos", "col"]
+
+    def anchors(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode("words")).where(F.col("col") != PLACEHOLDER)
+
+    common = lines.groupBy("frame", "words").count().where(F.col("count") >= min_variants)
+    filed = (
+        with_group_totals(anchors(common), anchor, sharing=F.count("*"))
+        .groupBy("frame", F.col("words").alias("general"))
+        .agg(F.min(F.struct("sharing", "pos", "col")).alias("rarest"))
+        .select("frame", "general", "rarest.pos", "rarest.col")
+    )
+    agree = F.zip_with("general", "words", lambda its, own: (its == PLACEHOLDER) | (its == own))
+    fitting = lookup_join(anchors(lines), filed, anchor).where(~F.array_contains(agree, False))
+    return (
+        fitting.select("line", F.col("general").alias("words"))
+        .union(lines.select("line", "words"))
+        .groupBy("line")
+        .agg(F.min_by("words", F.struct(_fixed_words("words"), "words")).alias("words"))
     )
 
 
+def _fixed_words(words: str) -> Column:
+    return F.size(F.array_remove(words, PLACEHOLDER))
+
+
 def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
 

@@ -46,8 +46,9 @@ fields AS (
             written_time, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?'
         ) THEN try_cast(written_time AS TIMESTAMPTZ) END AS timestamp,
         coalesce(v[list_position(k, 'severity')], '"INFO"') ->> '$' AS severity,
-        coalesce(v[list_position(k, 'textPayload')], v[list_position(k, 'message')], '""') ->> '$'
-            AS message,
+        json_normalize(
+            coalesce(v[list_position(k, 'textPayload')], v[list_position(k, 'message')], '""')
+        ) ->> '$' AS message,
         coalesce(rv[list_position(rk, 'type')], '"unknown"') ->> '$' AS resource_type,
         coalesce(lv[list_position(lk, 'project_id')], '"unknown"') ->> '$' AS project_id,
         v[list_position(k, 'trace')] ->> '$' AS trace_id,
@@ -186,7 +187,7 @@ judged_minutes AS (
         lead(minute) OVER in_order + INTERVAL 1 MINUTE AS next_end,
         lead(breach) OVER in_order AS next_breach,
         max(minute) OVER (PARTITION BY origin) + INTERVAL 1 MINUTE AS horizon
-    FROM watched_minutes
+    FROM firing_minutes
     WINDOW in_order AS (PARTITION BY origin, series ORDER BY minute)
 ),
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.sources.topic import Topic
 from logweir.store.load_table import LoadTable
 
 
@@ -14,15 +15,15 @@ def for_each_load(
     stream: DataFrame,
     checkpoint: str,
     write: Callable[[DataFrame, str], None],
-    every: str | None = None,
-    tables: Sequence[LoadTable] = (),
+    every: str | None,
+    outputs: Sequence[LoadTable | Topic],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that calls ``write(batch, load_id)`` for each micro-batch.
+    """Start a query in which ``write(batch, load_id)`` takes each micro-batch to the ``outputs``.
 
     Spark repeats the last batch after a stop. The repeat has the same ``load_id``, which is all
     that tables and topics need to store it once; the id holds the query's own, so a new checkpoint
-    never collides with an old one. ``tables`` are told to forget the batches that are past repeat.
+    never collides with an old one.
 
     ``every`` is an interval such as '60 seconds'. Without it the query stops once it has worked
     off the input that is there.
@@ -30,10 +31,14 @@ def for_each_load(
 
     def write_load(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{number}")
-        if number:
-            for table in tables:
-                table.forget(f"{query_id}-{number - 1}")
+        load_id = f"{query_id}-{number}"
+        if any(output.has_load(load_id) for output in outputs):
+            # The outputs will skip this batch, but Spark saves its state only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        write(batch, load_id)
+        for output in outputs:
+            if number and isinstance(output, LoadTable):
+                output.forget(f"{query_id}-{number - 1}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

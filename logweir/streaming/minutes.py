@@ -54,7 +54,8 @@ class MinuteSeriesJob(LiveJob):
                 F.max("value").alias("max"),
             )
         )
-        yield for_each_load(finished, f"{self.checkpoint}/reduce", self._publish, every)
+        checkpoint = f"{self.checkpoint}/reduce"
+        yield for_each_load(finished, checkpoint, self._publish, every, [self.minutes])
         yield self._start_following(every)
 
     def finish(self) -> None:
@@ -67,5 +68,5 @@ class MinuteSeriesJob(LiveJob):
         self.minutes.publish(minutes.withColumn("window_end", F.col("window.end")), load_id)
 
     def _start_following(self, every: str | None) -> StreamingQuery:
-        minutes = self.minutes.stream(whole_loads=True)
+        minutes = self.minutes.stream(in_order=True)
         return self._follow(minutes, f"{self.checkpoint}/follow", every)
