@@ -45,7 +45,7 @@ def top_patterns(logs: DataFrame, places: int = 5) -> DataFrame:
 
 
 def new_patterns(logs: DataFrame, since: date | datetime) -> DataFrame:
-    """The kinds of error that a project first logged from ``since`` on, and whether any had before."""
+    """The kinds of error that are new to a project from ``since`` on, or even new everywhere."""
     since = as_utc(since)
     patterns = materialize(
         _errors_with_text(logs)

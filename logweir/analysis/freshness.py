@@ -37,14 +37,14 @@ def late_partitions(logs: DataFrame, settled_pct: int = 99) -> DataFrame:
             "late": F.count_if(utc_day("ingestion_time") > F.col("log_date")),
         },
     )
-    instants = ("settled_at", "last_ingestion")
-    return days.withColumns({name: F.timestamp_micros(day_start + F.col(name)) for name in instants})
+    found = ("settled_at", "last_ingestion")
+    return days.withColumns({name: F.timestamp_micros(day_start + F.col(name)) for name in found})
 
 
 def source_coverage(
     logs: DataFrame, projects: DataFrame, sinks: DataFrame, stale_before: date | datetime
 ) -> DataFrame:
-    """Compare the projects that log with the register: unregistered, never_seen, stale or active."""
+    """Each logging or registered project's status: unregistered, never_seen, stale or active."""
     seen = (
         logs.where(F.col("project_id").isNotNull())
         .groupBy("project_id")

@@ -69,7 +69,7 @@ def failure_context(logs: DataFrame, lead_s: int = 60) -> DataFrame:
 
 
 def span_trees(logs: DataFrame) -> DataFrame:
-    """Each span's root and depth, or whether its chain of parents breaks off or runs in a circle."""
+    """Each span's root and depth, or whether its chain of parents breaks off or is circular."""
     spans = (
         with_labels(traced(logs).where(F.col("span_id") != ""), "parent_span")
         .groupBy(F.col("trace_id").alias("tree"), F.col("span_id").alias("node"))

@@ -54,7 +54,9 @@ def shard_capacity(
     )
 
 
-def chargeback(logs: DataFrame, projects: DataFrame, usd_per_byte: float = USD_PER_BYTE) -> DataFrame:
+def chargeback(
+    logs: DataFrame, projects: DataFrame, usd_per_byte: float = USD_PER_BYTE
+) -> DataFrame:
     """Each cost centre's volume and cost per month. What has no centre goes to 'unassigned'."""
     centres = (
         logs.groupBy("project_id", F.trunc(utc_day(), "month").alias("month_start"))

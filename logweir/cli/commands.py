@@ -19,7 +19,7 @@ from logweir.collection.publish import publish_records
 from logweir.collection.routing import CENTRAL_ROUTE, Route
 from logweir.functions.records import SHARDS
 from logweir.monitoring.alerts import HIGH_ERROR_RATE, AlertPolicy
-from logweir.sources.tables import SCHEMAS, stream_parquet
+from logweir.sources.tables import MAX_BATCH_BYTES, SCHEMAS, stream_parquet
 from logweir.sources.topic import Topic
 from logweir.store import maintenance, retention
 from logweir.store.dataset import Dataset
@@ -57,7 +57,7 @@ def forward(
 
     Give the sources as PROJECT=FOLDER pairs, or as one folder whose rows name their source.
     """
-    entries = _source_stream(spark, sources)
+    entries = _sources(spark, sources)
     query = routing.start_forwarding(entries, Topic(spark, topic), checkpoint, route, every)
     query.awaitTermination()
 
@@ -73,7 +73,7 @@ def archive(
 
     Give the sources as PROJECT=FOLDER pairs, or as one folder whose rows name their source.
     """
-    Archive(dataset).start(_source_stream(spark, sources), checkpoint, every).awaitTermination()
+    Archive(dataset).start(_sources(spark, sources), checkpoint, every).awaitTermination()
 
 
 def publish(spark: SparkSession, records: str, topic: str, load_id: str) -> None:
@@ -94,6 +94,15 @@ def ingest(
     ingestion.start_ingest(messages, store, checkpoint, every).awaitTermination()
 
 
+def ingest_lines(
+    spark: SparkSession, folder: str, dataset: Dataset, checkpoint: str, every: str | None = None
+) -> None:
+    """Ingest the text files that arrive in a folder, with one JSON envelope per line."""
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    lines = reader.text(folder, recursiveFileLookup=True)
+    ingestion.start_ingest(lines, LogStore(dataset), checkpoint, every).awaitTermination()
+
+
 def backfill(
     spark: SparkSession, archive_folder: str, dataset: Dataset, load_id: str | None = None
 ) -> None:
@@ -281,7 +290,7 @@ def live_forwarding_delay(
     every: str | None = None,
 ) -> None:
     """Record each routed entry's delay on its way to a topic, or its loss."""
-    streams = [_source_stream(spark, sources, in_order=True), _in_order(spark, topic)]
+    streams = [_sources(spark, sources, in_order=True), _in_order(spark, topic)]
     _run(ForwardingDelay(dataset, checkpoint, route), streams, every)
 
 
@@ -293,7 +302,7 @@ def live_anomalies(
     _run(MetricAnomalies(dataset, checkpoint), [stream], every)
 
 
-def _source_stream(spark: SparkSession, sources: Sequence[str], in_order: bool = False) -> DataFrame:
+def _sources(spark: SparkSession, sources: Sequence[str], in_order: bool = False) -> DataFrame:
     def follow(folder: str) -> DataFrame:
         return stream_parquet(spark, folder, SCHEMAS["source_entries"], in_order)
 

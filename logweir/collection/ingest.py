@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.collection.archive import read_archive_files
 from logweir.collection.parse import counters, enrich, parse, rejected, storable
 from logweir.schema import MESSAGE_SCHEMA, RECORD_COLUMNS
-from logweir.store.load_table import cached
+from logweir.store.load_table import LoadTable, cached
 from logweir.store.log_store import LogStore
 from logweir.streaming.batches import for_each_load
 
@@ -37,12 +37,21 @@ def log_report(report: IngestReport) -> None:
     logger.info("%s", report)
 
 
+def counters_table(store: LogStore) -> LoadTable:
+    """The table ``ingest_counters``, which has one row per load."""
+    return LoadTable(store.dataset, "ingest_counters").create(
+        "ingested_at timestamp, input_rows bigint, valid_logs bigint, parse_errors bigint, "
+        "bad_timestamps bigint"
+    )
+
+
 def ingest_batch(messages: DataFrame, store: LogStore, load_id: str) -> IngestReport:
     """Store each message's entry or quarantine its payload; once, however often it is called.
 
-    ``messages`` needs a binary ``value``. Without ``message_id`` and ``publish_time``, rejects are
-    kept but cannot be repaired.
+    ``messages`` needs a binary or text ``value``. Without ``message_id`` and ``publish_time``,
+    rejects are kept but cannot be repaired.
     """
+    messages = messages.withColumn("value", F.col("value").cast("binary"))
     parsed = enrich(parse(messages.to(MESSAGE_SCHEMA)))
     payload_if_rejected = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
     with cached(parsed.withColumn("value", payload_if_rejected)) as batch:
@@ -50,6 +59,9 @@ def ingest_batch(messages: DataFrame, store: LogStore, load_id: str) -> IngestRe
         store.append(storable(batch).select(*RECORD_COLUMNS), load_id)
         if report.parse_errors or report.bad_timestamps:
             store.quarantine.append(rejected(batch), load_id)
+    figures = [F.lit(value).alias(name) for name, value in asdict(report).items()]
+    row = store.spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("ingested_at"), *figures)
+    counters_table(store).append(row, load_id)
     return report
 
 
@@ -68,7 +80,8 @@ def start_ingest(
     def write(batch: DataFrame, load_id: str) -> None:
         report(ingest_batch(batch, store, load_id))
 
-    return for_each_load(messages, checkpoint, write, every, [store.entries, store.quarantine])
+    tables = [store.entries, store.quarantine, counters_table(store)]
+    return for_each_load(messages, checkpoint, write, every, tables)
 
 
 def backfill(store: LogStore, folder: str, load_id: str | None = None) -> IngestReport:
@@ -79,4 +92,4 @@ def backfill(store: LogStore, folder: str, load_id: str | None = None) -> Ingest
     """
     lines = read_archive_files(store.spark, folder)
     load_id = load_id or f"backfill-{hashlib.sha256(folder.encode()).hexdigest()[:32]}"
-    return ingest_batch(lines.select(F.col("line").cast("binary").alias("value")), store, load_id)
+    return ingest_batch(lines.withColumnRenamed("line", "value"), store, load_id)

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from logweir.functions.text import MAX_MESSAGE_CHARS, truncate
-from logweir.functions.variants import has_key, is_object, json_at, text_at
+from logweir.functions.variants import has_key, json_at
 from logweir.operators.columns import ROOT, with_column_once, with_json
 
 PIPELINE_VERSION = "1.0.0"
@@ -34,13 +35,14 @@ _TIMESTAMP_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+
 
 def with_document(rows: DataFrame, payload: str = "value") -> DataFrame:
     """Add the parsed ``document`` and, unless the payload is one JSON value, a ``parse_error``."""
-    text = F.col(payload).cast("string")
+    is_nested = isinstance(rows.schema[payload].dataType, (StructType, MapType))
+    text = F.to_json(payload) if is_nested else F.col(payload).cast("string")
     error = F.when(~F.is_valid_utf8(text), BAD_UTF8).when(F.isnull("document"), BAD_JSON)
     return with_json(rows, "document", text).withColumn("parse_error", error)
 
 
 def parse(rows: DataFrame, payload: str = "value") -> DataFrame:
-    """Add the ten entry fields of a text or binary column, and a verdict on it.
+    """Add the ten entry fields of a text, binary or struct column, and a verdict on it.
 
     ``well_formed`` tells whether the fields mean anything. ``reject_reason`` is null if the entry
     can be stored, for which it also needs a usable timestamp. A default applies only to an absent

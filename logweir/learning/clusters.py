@@ -35,5 +35,6 @@ def cluster_services(logs: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
     if clusters < 2:
         return services.withColumn("cluster", F.lit(0))
     points = services.withColumn("features", array_to_vector(F.array(*shares)))
-    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed, predictionCol="cluster")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed)
+    cluster = F.col("prediction").alias("cluster")
+    return k_means.fit(points).transform(points).select(*services.columns, cluster)

@@ -32,9 +32,8 @@ def examples(logs: DataFrame, reports: DataFrame) -> DataFrame:
     logged = logs.where(F.col("project_id").isNotNull())
     history = {"errors_15m": (F.sum("errors"), 3), "entries_1h": (F.sum("entries"), 12)}
     key = ["project_id", "slot"]
-    windows = materialize(
-        with_trailing(count_per_slot(logged, ["project_id"], WINDOW_S), ["project_id"], "slot", history)
-    )
+    counted = count_per_slot(logged, ["project_id"], WINDOW_S)
+    windows = materialize(with_trailing(counted, ["project_id"], "slot", history))
     reported = overlapping_outages(windows, reports, WINDOW_S).select(*key).distinct()
     counts = ("errors", "entries", *history)
     return (

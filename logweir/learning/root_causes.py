@@ -62,7 +62,8 @@ def rank_root_causes(
     )
     strain = _metric_strain(points, involved.select("project_id", *_OUTAGE).distinct())
 
-    days, latest = errors.agg(F.countDistinct(utc_day()), F.max(F.unix_seconds("timestamp"))).first()
+    extent = errors.agg(F.countDistinct(utc_day()), F.max(F.unix_seconds("timestamp")))
+    days, latest = extent.first()
     length = F.least(F.unix_seconds("ended_at"), F.lit(latest)) - F.unix_seconds("started_at")
     expected = (F.col("all_errors") - F.col("errors")) * length / (max(days, 1) * DAY)
     fresh = F.coalesce(F.col("first_seen") >= F.col("started_at") - FRESH_RELEASE, F.lit(False))

@@ -164,5 +164,6 @@ def tag(logs: DataFrame, templates: DataFrame) -> DataFrame:
         lookup_join(masked, templates, ["masked"], "left")
         .withColumn("template", F.coalesce("template", "masked"))
         .withColumn("template_id", F.substring(F.md5("template"), 1, 16))
-        .select(*logs.columns, "template_id", "template", F.array_compact(filled).alias("parameters"))
+        .withColumn("parameters", F.array_compact(filled))
+        .select(*logs.columns, "template_id", "template", "parameters")
     )

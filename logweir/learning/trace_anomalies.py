@@ -46,7 +46,7 @@ def learn_transitions(trace_steps: DataFrame) -> DataFrame:
 
     A step is judged by all the other steps: its own occurrence is left out of the counts, or a
     transition that happened once would vouch for itself. A first step is judged the other way
-    around, by how often its state opens a trace, so that a quiet service is not odd for being quiet.
+    around, by how often its state opens a trace, so that quiet services do not stand out.
     """
     moves = [
         F.struct(

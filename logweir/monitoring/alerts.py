@@ -87,10 +87,11 @@ def incidents(
         keep=F.col("fired").isNotNull(),
     )
     deadline = F.timestamp_seconds((F.col("last") + 1) * MINUTE + policy.auto_close_s)
+    closed_at = F.when(healed, slot_end(F.col("healed"))).when(deadline <= now, deadline)
     return episodes.select(
         *keys,
         slot_end(F.col("fired")).alias("opened_at"),
-        F.when(healed, slot_end(F.col("healed"))).when(deadline <= now, deadline).alias("closed_at"),
+        closed_at.alias("closed_at"),
         F.when(healed, RECOVERED).when(deadline <= now, NO_DATA).otherwise(OPEN).alias("status"),
     )
 
@@ -140,7 +141,10 @@ def firing_policies(points: DataFrame, conditions: DataFrame) -> DataFrame:
 
 
 def policy_incidents(
-    points: DataFrame, conditions: DataFrame, auto_close_s: int = 1800, as_of: datetime | None = None
+    points: DataFrame,
+    conditions: DataFrame,
+    auto_close_s: int = AlertPolicy.auto_close_s,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The incidents of every policy on every resource.
 

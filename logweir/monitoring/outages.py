@@ -108,11 +108,9 @@ def backtest(
     )
     stretches = {f"minutes_{n}": (F.count("*"), n) for n in durations_min}
     stretches |= {f"lowest_{n}": (F.min("pct"), n) for n in durations_min}
+    unbroken = {n: F.when(F.col(f"minutes_{n}") == n, F.col(f"lowest_{n}")) for n in durations_min}
     sustained_pct = F.coalesce(
-        *(
-            F.when((F.col("duration_min") == n) & (F.col(f"minutes_{n}") == n), F.col(f"lowest_{n}"))
-            for n in durations_min
-        )
+        *(F.when(F.col("duration_min") == n, lowest) for n, lowest in unbroken.items())
     )
     pair = ["threshold_pct", "duration_min"]
     firing = materialize(

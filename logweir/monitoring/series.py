@@ -27,7 +27,7 @@ def readings(points: DataFrame, metric: str | None = None) -> DataFrame:
 
 
 def count_per_slot(logs: DataFrame, keys: Sequence[str], seconds: int = MINUTE) -> DataFrame:
-    """The ``entries`` and ``errors`` of each key and non-empty ``slot`` of the entries' own time."""
+    """The ``entries`` and ``errors`` of each key and non-empty ``slot`` of ``timestamp``."""
     return logs.groupBy(*keys, slot("timestamp", seconds).alias("slot")).agg(
         F.count("*").alias("entries"), F.count_if(is_error()).alias("errors")
     )
@@ -75,11 +75,12 @@ def hourly_trend(logs: DataFrame, start: date | datetime, end: date | datetime)
         F.when(F.lag("slot").over(by_slot).isNull(), first_hour).otherwise(F.col("slot")),
         F.coalesce(F.lead("slot").over(by_slot) - 1, F.lit(last_hour)),
     )
+    was_counted = F.col("hour") == F.col("slot")
     filled = (
         count_per_slot(charted, ["resource_type"], HOUR)
         .withColumn("hours", hours)
         .withColumn("hour", F.explode("hours"))
-        .withColumn("entries", F.when(F.col("hour") == F.col("slot"), F.col("entries")).otherwise(0))
+        .withColumn("entries", F.when(was_counted, F.col("entries")).otherwise(0))
     )
     by_hour = Window.partitionBy("resource_type").orderBy("hour")
     return filled.select(

@@ -147,7 +147,7 @@ def trace_sampling(spark: SparkSession, folder: str, keep_one_in: int = 10) -> D
 
 
 def approx_distinct_traces(spark: SparkSession, folder: str) -> DataFrame:
-    """Write daily sketches, and estimate from them the distinct requests per day, week and month."""
+    """Write daily sketches, and estimate from them the requests per day, week and month."""
     return traces.distinct_per_period(materialize(traces.daily_sketches(_logs(spark, folder))))
 
 

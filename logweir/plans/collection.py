@@ -35,7 +35,7 @@ def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of ingest: the record and table of each storable message, as of its publish time."""
+    """A dry run of ingest: each storable message's record and table, as of its publish time."""
     records = enrich(storable(parse(_messages(spark, folder))), now=F.col("publish_time"))
     table_name = shard_table_name(shard_of()).alias("table_name")
     return records.select("message_id", *RECORD_COLUMNS, table_name)
@@ -74,7 +74,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(messages).read().drop("log_date")
 
 
-def route_filter_report(spark: SparkSession, folder: str, route: Route = CENTRAL_ROUTE) -> DataFrame:
+def route_filter_report(
+    spark: SparkSession, folder: str, route: Route = CENTRAL_ROUTE
+) -> DataFrame:
     """What the route forwards and drops at each source, and why."""
     return routing.route_report(_entries(spark, folder), route)
 
@@ -112,7 +114,9 @@ def collect_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def forwarding_reconciliation(spark: SparkSession, folder: str, since: date = LAST_WEEK) -> DataFrame:
+def forwarding_reconciliation(
+    spark: SparkSession, folder: str, since: date = LAST_WEEK
+) -> DataFrame:
     """Which routed entries never reached the central topic, or reached it twice."""
     recent = _entries(spark, folder).where(F.col("received_at") >= as_utc(since))
     return audit.reconcile_forwarding(recent, read_table(spark, folder, "topic_messages"))
@@ -146,7 +150,7 @@ def archive_retention(
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill a loaded store from text files of all source lines, and count what each day gained."""
+    """Backfill a loaded store from text files of all source lines, and count each day's gain."""
     store = loaded_store(spark, folder)
     files = f"{new_folder(spark, 'archive')}/lines"
     write_archive_files(read_table(spark, folder, "source_entries"), files)

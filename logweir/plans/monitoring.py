@@ -16,7 +16,8 @@ def entries_over_time(
     spark: SparkSession, folder: str, resource_type: str = "gcs_bucket", period_s: int = 60
 ) -> DataFrame:
     """The entries of one resource type per fixed window."""
-    return series.entries_over_time(read_table(spark, folder, "stored_logs"), resource_type, period_s)
+    logs = read_table(spark, folder, "stored_logs")
+    return series.entries_over_time(logs, resource_type, period_s)
 
 
 def error_rate(spark: SparkSession, folder: str, period_s: int = 60) -> DataFrame:
@@ -49,9 +50,14 @@ def error_rate_alert(
     return alerts.error_rate_incidents(read_table(spark, folder, "stored_logs"), policy)
 
 
-def metric_incidents(spark: SparkSession, folder: str, metric: str = "error_ratio") -> DataFrame:
+def metric_incidents(
+    spark: SparkSession,
+    folder: str,
+    metric: str = "error_ratio",
+    policy: AlertPolicy = AlertPolicy(),
+) -> DataFrame:
     """The incidents of one metric on every monitored resource."""
-    return alerts.metric_incidents(read_table(spark, folder, "metric_points"), metric, AlertPolicy())
+    return alerts.metric_incidents(read_table(spark, folder, "metric_points"), metric, policy)
 
 
 def alert_sustained(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +85,9 @@ def policy_incidents(spark: SparkSession, folder: str, auto_close_s: int = 1800)
     return alerts.policy_incidents(points, conditions, auto_close_s)
 
 
-def outage_detection(spark: SparkSession, folder: str, policy: AlertPolicy = AlertPolicy()) -> DataFrame:
+def outage_detection(
+    spark: SparkSession, folder: str, policy: AlertPolicy = AlertPolicy()
+) -> DataFrame:
     """Whether and how soon the error-rate policy noticed each reported outage."""
     incidents = error_rate_alert(spark, folder, policy)
     return outages.detection_delay(incidents, read_table(spark, folder, "outage_reports"))

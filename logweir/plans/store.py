@@ -18,7 +18,7 @@ from logweir.scratch import materialize
 from logweir.sources.tables import read_table
 from logweir.store import maintenance, retention
 from logweir.store.dataset import Dataset
-from logweir.store.log_store import PARTITION_COLUMNS, LogStore
+from logweir.store.log_store import PARTITION_COLUMNS
 from logweir.store.rollup import HourlyRollup
 
 # The ingestion days on which the second, third and fourth load of the hourly summary begin.
@@ -74,8 +74,8 @@ def partition_retention(
 
 def project_retention(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Apply each project's own retention period, and show what it lost and kept."""
-    store = loaded_store(spark, folder)
-    deleted = retention.expire_by_project(store, read_table(spark, folder, "source_projects"), as_of)
+    store, projects = loaded_store(spark, folder), read_table(spark, folder, "source_projects")
+    deleted = retention.expire_by_project(store, projects, as_of)
     kept = (
         store.read()
         .groupBy("project_id")

@@ -57,7 +57,9 @@ def stream_dedupe(spark: SparkSession, folder: str, window_s: int = 600) -> Data
     return _run_to_end(Deduplicator(*_workspace(spark), output, window_s), folder)
 
 
-def stream_alerts(spark: SparkSession, folder: str, policy: AlertPolicy = HIGH_ERROR_RATE) -> DataFrame:
+def stream_alerts(
+    spark: SparkSession, folder: str, policy: AlertPolicy = HIGH_ERROR_RATE
+) -> DataFrame:
     """The incidents of the error-rate policy on the live stream."""
     return _run_to_end(LiveAlerts(*_workspace(spark), policy), folder)
 

@@ -20,6 +20,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a cluster, streaming state lies on the executors' disks and not on their heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Tell whether the session has a local master."""
@@ -38,7 +46,8 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for this library and return it."""
-    preferred = PREFERRED_SETTINGS | (_local_settings(spark) if runs_on_one_machine(spark) else {})
+    sized = _local_settings(spark) if runs_on_one_machine(spark) else CLUSTER_SETTINGS
+    preferred = PREFERRED_SETTINGS | sized
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)

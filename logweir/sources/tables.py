@@ -37,6 +37,8 @@ SCHEMAS: dict[str, StructType | str] = {
         cause string""",
 }
 
+DATASET_PREFIX = "dataset:"
+
 # A backlog is worked off in micro-batches of at most this much Parquet.
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -50,10 +52,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the table ``name`` from a folder of tables.
+    """Read the table ``name`` from a folder of tables, or from ``dataset:<database>``.
 
     Jobs that parse every row ask to ``spread`` a table that is too small to be split by the scan.
     """
+    if folder.startswith(DATASET_PREFIX):
+        return configure(spark).table(f"{folder.removeprefix(DATASET_PREFIX)}.{name}")
     path = table_path(folder, name)
     rows = configure(spark).read.schema(SCHEMAS[name]).parquet(path)
     return _spread(rows, path) if spread else rows

@@ -64,7 +64,7 @@ class Dataset:
         return listed.where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
 
     def catalogue(self) -> DataFrame:
-        """Each table's ``table_name``, ``created_at`` and ``is_partitioned``; views are left out."""
+        """Each table's ``table_name``, ``created_at`` and ``is_partitioned``, without the views."""
         rows = []
         for (name,) in self.table_names().collect():
             described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualify(name)} AS JSON")

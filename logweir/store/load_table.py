@@ -61,7 +61,8 @@ class LoadTable:
     def open(cls, dataset: Dataset, name: str) -> LoadTable:
         """An existing table, partitioned as the catalog says."""
         columns = dataset.spark.catalog.listColumns(dataset.qualify(name))
-        return cls(dataset, name, [c.name for c in columns if c.isPartition and c.name != "load_id"])
+        *partitioned_by, _load_id = (column.name for column in columns if column.isPartition)
+        return cls(dataset, name, partitioned_by)
 
     @property
     def spark(self) -> SparkSession:
@@ -113,9 +114,7 @@ class LoadTable:
 
     def parts_matching(self, parts: Sequence[Part], wanted: DataFrame) -> list[Part]:
         """Those of ``parts`` that agree with a row of ``wanted``, which has partition columns."""
-        texts = wanted.select(*(F.col(name).cast("string") for name in wanted.columns))
-        found = {tuple(row) for row in texts.distinct().collect()}
-        return [part for part in parts if tuple(part[name] for name in texts.columns) in found]
+        return _with_values(parts, wanted.columns, _distinct_texts(wanted))
 
     def has_load(self, load_id: str) -> bool:
         """Tell whether all rows of a load have been written."""
@@ -126,8 +125,7 @@ class LoadTable:
         """Add ``rows``. A load that is repeated, or resumed after a stop, is stored once."""
         if self.has_load(load_id):
             return
-        mark = _assignments({"state": APPENDING, "load_id": load_id})
-        self.spark.sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS PARTITION ({mark})")
+        self._begin(load_id, APPENDING)
         self._insert(self._balanced(rows), load_id)
         self._advance(load_id, APPENDING, DONE)
 
@@ -146,8 +144,7 @@ class LoadTable:
         """
         if self.has_load(load_id):
             return
-        mark = [F.lit(json.dumps(list(parts))), F.lit(WRITING), F.lit(load_id)]
-        self.spark.range(0, 1, 1, 1).select(*mark).write.insertInto(self._loads, overwrite=True)
+        self._begin(load_id, WRITING, parts)
         self._insert(self._balanced(rows) if balance else rows, load_id)
         if same_count:
             before, after = self.read(parts).count(), self.read(self.parts(load_id=load_id)).count()
@@ -165,8 +162,10 @@ class LoadTable:
         if self.has_load(load_id):
             return
         with cached(rows):
-            if parts and self.partitioned_by:
-                parts = self.parts_matching(parts, rows.select(*self.partitioned_by))
+            touched = _distinct_texts(rows.select(*self.partitioned_by))
+            if not touched:
+                return
+            parts = _with_values(parts, self.partitioned_by, touched)
             merged = (
                 rows.unionByName(self.read(parts).drop("load_id"))
                 .groupBy(*self.partitioned_by, *keys)
@@ -192,6 +191,14 @@ class LoadTable:
         """Bring a partition's rows together, and let adaptive execution split the large ones."""
         return rows.hint("rebalance", *self.partitioned_by)
 
+    def _begin(self, load_id: str, state: str, replaces: Sequence[Part] = ()) -> None:
+        if replaces:
+            mark = map(F.lit, (json.dumps(list(replaces)), state, load_id))
+            self.spark.range(0, 1, 1, 1).select(*mark).write.insertInto(self._loads, overwrite=True)
+        else:
+            mark = _assignments({"state": state, "load_id": load_id})
+            self.spark.sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS PARTITION ({mark})")
+
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         (
             rows.withColumn("load_id", F.lit(load_id))
@@ -206,7 +213,7 @@ class LoadTable:
         for load_id in self._loads_in(WRITTEN):
             self.spark.catalog.refreshTable(self._loads)
             mark = self.spark.table(self._loads).where(F.col("load_id") == load_id).first()
-            self._finish(load_id, json.loads(mark["replaces"]))
+            self._finish(load_id, json.loads(mark["replaces"]) if mark else [])
 
     def _undo(self, load_id: str) -> None:
         self.drop(self.parts(load_id=load_id))
@@ -239,6 +246,16 @@ def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_name(name)} = {quote_text(value)}" for name, value in values.items())
 
 
+def _distinct_texts(partition_values: DataFrame) -> set[tuple[str, ...]]:
+    """The distinct rows of some partition columns, of which there is one per partition at most."""
+    texts = F.array(*(F.col(name).cast("string") for name in partition_values.columns))
+    return {tuple(row[0]) for row in partition_values.select(texts).distinct().collect()}
+
+
+def _with_values(parts: Sequence[Part], columns: Sequence[str], values: set[tuple]) -> list[Part]:
+    return [part for part in parts if tuple(part[name] for name in columns) in values]
+
+
 def _in_parts(parts: Sequence[Part]) -> Column:
     """A filter on partition columns alone, so that no other partition is listed or read."""
     if not parts:

@@ -34,7 +34,8 @@ class LogStore:
 
     All shards lie in one table, ``log_entries``, so that one pass writes them all. Each shard is
     the view ``real_time_logs_shard_<n>``, which reads only that shard's partitions and shows only
-    the record columns. Payloads that could not be stored are in ``quarantine``.
+    the record columns. The view ``stored_logs`` shows all shards. Payloads that could not be
+    stored are in ``quarantine``.
     """
 
     def __init__(self, dataset: Dataset):
@@ -78,15 +79,14 @@ class LogStore:
         return self.dataset.qualify(f"{SHARD_TABLE_PREFIX}{shard}")
 
     def declare_shards(self, shards: int) -> None:
-        """Record the number of shards and define one view for each."""
+        """Record the number of shards and define the views."""
         if shards < 1:
             raise ValueError("A store needs at least one shard")
         columns, table = ", ".join(self.schema.names), self.entries.sql_name
-        for shard in range(1, shards + 1):
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.shard_table(shard)} "
-                f"AS SELECT {columns} FROM {table} WHERE shard = {shard}"
-            )
+        records = f"SELECT {columns} FROM {table}"
+        views = {self.shard_table(n): f"{records} WHERE shard = {n}" for n in range(1, shards + 1)}
+        for view, select in (views | {self.dataset.qualify("stored_logs"): records}).items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
         for shard in range(shards + 1, int(self._properties().get(_SHARDS_PROPERTY, 0)) + 1):
             self.spark.sql(f"DROP VIEW IF EXISTS {self.shard_table(shard)}")
         self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHARDS_PROPERTY}' = '{shards}')")

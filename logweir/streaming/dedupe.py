@@ -38,7 +38,8 @@ class Deduplicator(LiveJob):
         self.chains = LoadTable(dataset, "payload_chains", ["active"]).create(_SCHEMA)
 
     def _start(self, messages: DataFrame, *, every: str | None) -> Iterator[StreamingQuery]:
-        yield for_each_load(messages, f"{self.checkpoint}/dedupe", self._write, every, [self.chains])
+        checkpoint = f"{self.checkpoint}/dedupe"
+        yield for_each_load(messages, checkpoint, self._write, every, [self.chains])
 
     def _write(self, messages: DataFrame, load_id: str) -> None:
         active = [part for part in self.chains.settled_parts() if part["active"] == "true"]
@@ -70,7 +71,8 @@ class Deduplicator(LiveJob):
         )
         with cached(chains):
             new_ids = chains.where("is_new").select("kept.message_id")
-            self.output.publish(messages.distinct().join(new_ids, "message_id", "left_semi"), load_id)
+            kept = messages.distinct().join(new_ids, "message_id", "left_semi")
+            self.output.publish(kept, load_id)
             self.chains.replace(active, chains.withColumn("active", reach >= now), load_id)
 
     def read(self) -> DataFrame:

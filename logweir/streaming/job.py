@@ -63,7 +63,7 @@ class LiveJob(ABC):
         """Start the job's queries one by one, each after those that feed it."""
 
     def _open_groups(self, query: str) -> DataFrame | None:
-        """The ``key`` and ``value`` of each group that a stopped query holds; None before it ran."""
+        """The ``key`` and ``value`` of each group in a stopped query's state, if it has any."""
         checkpoint = Folder(self.spark, self.checkpoint) / query
         if not (checkpoint / "state").exists():
             return None

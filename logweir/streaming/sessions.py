@@ -15,7 +15,8 @@ from logweir.store.load_table import LoadTable, new_load_id
 from logweir.streaming.batches import for_each_load
 from logweir.streaming.job import WATERMARK_DELAY, LiveJob, timely_entries
 
-_MEASURES = ("started_at", "ended_at", "entries", "errors")
+# Spark names a session's running values after their aggregate functions.
+_STATE_COLUMNS = {"min": "started_at", "max": "ended_at", "count": "entries", "sum": "errors"}
 
 
 class TraceSessions(LiveJob):
@@ -33,12 +34,15 @@ class TraceSessions(LiveJob):
         self._drop_unfinished()
         finished = (
             traced(timely_entries(messages))
-            .select("trace_id", "timestamp", is_error().alias("is_error"))
+            .select("trace_id", "timestamp", is_error().cast("int").alias("error"))
             .withWatermark("timestamp", WATERMARK_DELAY)
             .groupBy("trace_id", F.session_window("timestamp", f"{self.gap_s} seconds"))
-            .agg(F.min("timestamp"), F.max("timestamp"), F.count("*"), F.sum(F.col("is_error").cast("int")))
-            .drop("session_window")
-            .toDF("trace_id", *_MEASURES)
+            .agg(
+                F.min("timestamp").alias("started_at"),
+                F.max("timestamp").alias("ended_at"),
+                F.count("*").alias("entries"),
+                F.sum("error").alias("errors"),
+            )
             .withColumn("finished", F.lit(True))
         )
         table = self.sessions
@@ -48,8 +52,8 @@ class TraceSessions(LiveJob):
         """Add the sessions that are still open. If the job is resumed, it takes them back."""
         self._drop_unfinished()
         if (state := self._open_groups("sessions")) is not None:
-            unfinished = state.select("key.trace_id", "value.min", "value.max", "value.count", "value.sum")
-            rows = unfinished.toDF("trace_id", *_MEASURES).withColumn("finished", F.lit(False))
+            held = state.select("key.trace_id", *(f"value.{name}" for name in _STATE_COLUMNS))
+            rows = held.withColumnsRenamed(_STATE_COLUMNS).withColumn("finished", F.lit(False))
             self.sessions.append(rows, new_load_id("unfinished"))
 
     def read(self) -> DataFrame:

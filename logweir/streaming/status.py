@@ -33,7 +33,8 @@ class ProjectStatus(LiveJob):
         self.status = LoadTable(dataset, "project_status").create(_SCHEMA)
 
     def _start(self, messages: DataFrame, *, every: str | None) -> Iterator[StreamingQuery]:
-        yield for_each_load(messages, f"{self.checkpoint}/status", self.upsert, every, [self.status])
+        checkpoint = f"{self.checkpoint}/status"
+        yield for_each_load(messages, checkpoint, self.upsert, every, [self.status])
 
     def upsert(self, messages: DataFrame, load_id: str) -> None:
         """Merge a batch into the table; a batch that is replayed counts once."""

@@ -63,7 +63,8 @@ class WindowCounts(LiveJob):
             .groupBy("resource_type", F.window("timestamp", f"{MINUTE} seconds"))
             .agg(F.count("*").alias("entries"))
         )
-        yield _start_series(counts, "resource_type", self.series, f"{self.checkpoint}/counts", every)
+        checkpoint = f"{self.checkpoint}/counts"
+        yield _start_series(counts, "resource_type", self.series, checkpoint, every)
         aside, table = storable(parse(messages)).where(~is_timely()), self.untimely
         yield for_each_load(aside, f"{self.checkpoint}/untimely", table.append, every, [table])
 

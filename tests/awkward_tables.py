@@ -38,8 +38,8 @@ TEXTS = ["retry 7 failed"] * 8 + [
 ]
 SPANS = [*"abcdefgh", "", None]
 TRACES = ["stuck"] * 10 + [f"t{number}" for number in range(60)] + ["", None]
-BROKEN_JSON = [None, "", "{", "null", '["component"]', '{"component":1}', "{'component':'api'}"]
-BROKEN_JSON += ['{"component":"api","file":"a.py"} junk']
+ODD_JSON = [None, "", "{", "null", '["component"]', '{"component":1}', "{'component':'api'}"]
+ODD_JSON += ['{"component":"api","file":"a.py"} junk', '{"version":"1","version":"3"}']
 MALFORMED = ["", " ", "test log", "{}", "[]", "null", "{} {}", '{"resource":null}', "\ufeff{}"]
 READINGS = [0.5] * 12 + [0.1, 0.0, 0.99, -1.0, 900.0, math.nan, math.inf, None]
 
@@ -100,9 +100,9 @@ def _stored_logs(random: Random) -> list[dict]:
             "project_id": random.choice(PROJECTS),
             "trace_id": random.choice(TRACES),
             "span_id": random.choice(SPANS),
-            "labels": random.choice([labels] * 60 + BROKEN_JSON + ['{"version":"1","version":"3"}']),
+            "labels": random.choice([labels] * 60 + ODD_JSON),
             "resource_name": random.choice(["", None, "api"]),
-            "source_location": random.choice([json.dumps(location)] * 30 + BROKEN_JSON),
+            "source_location": random.choice([json.dumps(location)] * 30 + ODD_JSON),
         }
         for _ in range(random.choice([1] * 8 + [2, 3])):
             ingested = random.choice([timestamp + _delay(random)] * 5 + [None])

@@ -1,11 +1,13 @@
 """The alert rules, in a batch and on a stream that is stopped and resumed again and again."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from logweir.monitoring.alerts import AlertPolicy, error_rate_incidents
 from logweir.sources.topic import Topic
+from logweir.store.load_table import LoadTable
 from logweir.streaming.alerts import LiveAlerts
-from tests.builders import at, envelope, frame, message, record
+from tests.builders import at, crash, envelope, frame, message, record
 from tests.compare import tuples_of
 
 # Errors among a minute's ten entries.
@@ -68,7 +70,7 @@ def test_the_policy_and_the_time_of_evaluation_are_parameters(logs):
         assert error_rate_incidents(logs, calm).isEmpty()
 
 
-def test_live_incidents_open_first_and_end_as_in_a_batch(spark, dataset, folder):
+def test_live_incidents_open_first_and_end_as_in_a_batch(spark, dataset, folder, monkeypatch):
     topic, previous = Topic(spark, f"{folder}/topic"), at(minutes=-10)
     for minute in (1, 22, 28, 60):
         arrived = [
@@ -78,6 +80,10 @@ def test_live_incidents_open_first_and_end_as_in_a_batch(spark, dataset, folder)
         ]
         topic.publish(frame(spark, "topic_messages", arrived), f"until-{minute}")
         job = LiveAlerts(dataset, f"{folder}/checkpoint")
+        if minute >= 28:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(LoadTable, "_advance", crash)
+                job.run(topic.stream(in_order=True))
         job.run(topic.stream(in_order=True))
         previous = at(minutes=minute, seconds=5)
         if minute == 28:

@@ -59,7 +59,9 @@ def test_the_life_of_a_store(spark, run, folder):
     for line, rows_after in steps:
         run(line)
         assert store.read().count() == rows_after, line
-    assert [spark.read.parquet(f"{folder}/{name}").count() for name in ("counts", "found")] == [2, 1]
+    run("plan error_rate --folder dataset:ops_prod_central_logs --save {work}/rates")
+    sizes = {"counts": 2, "found": 1, "rates": 2}
+    assert {name: spark.read.parquet(f"{folder}/{name}").count() for name in sizes} == sizes
     assert spark.table("ops_prod_central_logs.raw_archive").isEmpty()
 
 
@@ -78,10 +80,20 @@ def test_the_live_jobs_share_a_topic_and_a_dataset(spark, run, dataset):
     }
     for job, options in jobs.items():
         run(f"live-{job} --dataset {dataset.name} --checkpoint {{work}}/{job} {options}")
-    sizes = {"untimely_entries": 2, "project_status": 1, "payload_chains": 2, "forwarding_delays": 3}
+    sizes = dict(untimely_entries=2, project_status=1, payload_chains=2, forwarding_delays=3)
     assert {table: spark.table(dataset.qualify(table)).count() for table in sizes} == sizes
 
 
+def test_text_files_can_be_ingested_as_they_arrive(run, store, tmp_path):
+    (tmp_path / "lines").mkdir()
+    # The second line is made up to be no UTF-8.
+    (tmp_path / "lines" / "today.json").write_bytes(envelope().encode() + b"\r\n\xff\n")
+    options = "--folder {tables}/lines --checkpoint {work}"
+    run(f"ingest-lines --dataset {store.dataset.name} {options}")
+    assert store.read().count() == 1
+    assert store.quarantine.read().first().value == b"\xff"
+
+
 def test_fan_out_writes_a_folder_per_destination(spark, run, folder):
     run("fan-out --entries {source_entries} --sinks {log_sinks} --output {work}/out")
     assert spark.read.parquet(f"{folder}/out/to=paging").count() == 3

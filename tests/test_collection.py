@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logweir.collection.archive import Archive, write_archive_files
-from logweir.collection.ingest import backfill, ingest_batch, start_ingest
+from logweir.collection.ingest import backfill, counters_table, ingest_batch, start_ingest
 from logweir.collection.parse import parse
 from logweir.collection.publish import PublishReport, publish_records
 from logweir.collection.recovery import merge_replay, repair_rejects
@@ -20,8 +20,8 @@ from tests.builders import Crash, at, crash, envelope, files_of, frame, message,
 from tests.compare import tuples_of
 
 
-def messages(spark, *payloads, first_id=0):
-    return frame(spark, "topic_messages", [message(*pair) for pair in enumerate(payloads, first_id)])
+def messages(spark, *payloads):
+    return frame(spark, "topic_messages", [message(*pair) for pair in enumerate(payloads)])
 
 
 def entries(spark, *lines, **fields):
@@ -52,6 +52,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, store, folder):
     rejects = store.quarantine.read().select("value", "reject_reason")
     assert tuples_of(rejects) == [(b"{}", "bad_timestamp"), (b"\xff\x00", "bad_utf8")]
     assert [(report.valid_logs, report.parse_errors) for report in reports] == [(3, 1), (1, 0)]
+    recorded = counters_table(store).read().select("valid_logs", "parse_errors")
+    assert tuples_of(recorded) == [(1, 0), (3, 1)]
 
 
 def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, store, folder):
@@ -69,7 +71,10 @@ def test_sources_can_forward_to_one_topic_at_once(spark, folder):
     for load in ("first", "second"):
         for source in sources:
             source.publish(entries(spark, *passing, envelope(severity="WARNING"), "junk"), load)
-        running = [start_forwarding(s.stream(), topic, f"{s.folder.path}/c", route) for s in sources]
+        running = [
+            start_forwarding(source.stream(), topic, f"{source.folder.path}/checkpoint", route)
+            for source in sources
+        ]
         for query in running:
             query.awaitTermination()
     assert tuples_of(topic.read().select("value")) == sorted((s.encode(),) for s in passing * 6)

@@ -58,7 +58,7 @@ def test_latency_percentiles_of_a_group_that_spans_many_tasks(spark):
 
 
 def test_a_frequent_message_is_found_among_very_many_rare_ones(spark):
-    text = "CASE WHEN id % 1000 = 0 THEN '' WHEN id % 1000 = 1 AND id > 1 THEN 'a' ELSE string(id) END"
+    text = "if(id % 1000 = 0, '', if(id % 1000 = 1 AND id > 1, 'one short', string(id)))"
     logs = spark.range(0, 300_000, 1, 12).selectExpr(f"{text} AS message")
     assert tuples_of(messages.frequent_messages(logs)) == [("", 300, 300_000)]
 

@@ -52,7 +52,8 @@ def test_components_are_the_sets_of_connected_nodes(spark):
     reached = defaultdict(set)
     for start, node in distances(EDGES + [edge[::-1] for edge in EDGES]):
         reached[start] |= {start, node}
-    labels, found = tuples_of(graphs.connected_components(edge_frame(spark, EDGES))), defaultdict(set)
+    labels = tuples_of(graphs.connected_components(edge_frame(spark, EDGES)))
+    found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)
     assert len(labels) == len(reached)

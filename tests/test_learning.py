@@ -22,8 +22,7 @@ from tests.builders import at, frame, record
 from tests.compare import rows_of, tuples_of
 
 CLASSIFIED = """
-    SELECT *, CASE WHEN is_error THEN 'error' WHEN level = 'NOTICE' THEN 'info' ELSE lower(level) END
-        AS class
+    SELECT *, if(is_error, 'error', if(level = 'NOTICE', 'info', lower(level))) AS class
     FROM logs WHERE message IS NOT NULL"""
 
 
@@ -37,7 +36,8 @@ def auc(rows: list[dict], column: str) -> float:
 def test_surges_are_flagged_and_little_else(spark, tables):
     scored = learning.volume_anomalies(spark, tables.folder)
     exact = """
-        SELECT *, avg(entries) FILTER (hour_start < '2024-03-18') OVER (PARTITION BY project_id) usual
+        SELECT *, avg(entries) FILTER (hour_start < '2024-03-18') OVER (PARTITION BY project_id)
+            AS usual
         FROM (
             SELECT project_id, date_trunc('hour', timestamp) AS hour_start, count(*) AS entries
             FROM logs WHERE project_id IS NOT NULL GROUP BY ALL
@@ -249,13 +249,17 @@ def test_the_failing_callee_outranks_its_caller_and_everyday_noise(spark):
         frame(spark, "outage_reports", [(1, "shop", at(), at(minutes=10))]),
     )
     leaders = ranked.where("place = 1").select("suspect", "fresh_release", "metric_strain")
-    assert tuples_of(leaders) == [("ledger", False, 1), ("ledger@2", True, 1), ("lock # lost", False, 1)]
+    assert tuples_of(leaders) == [
+        ("ledger", False, 1),
+        ("ledger@2", True, 1),
+        ("lock # lost", False, 1),
+    ]
 
 
 def test_suspects_are_in_order_of_a_finite_score(spark, tables):
     scores = defaultdict(list)
     ranked = learning.root_cause_ranking(spark, tables.folder)
-    for outage, kind, place, score in tuples_of(ranked.select("outage_id", "kind", "place", "score")):
+    for outage, kind, place, _, _, score, *_ in tuples_of(ranked):
         scores[outage, kind].append(score)
         assert place == len(scores[outage, kind]) <= 5 and 0 < score < math.inf
     assert scores and all(found == sorted(found, reverse=True) for found in scores.values())

@@ -85,7 +85,8 @@ def test_a_rewrite_that_loses_rows_is_undone(scattered):
 
 def test_copies_are_removed_from_the_days_that_have_them(spark, scattered):
     rows, before = tuples_of(scattered.read()), files_of(scattered.read())
-    scattered.append(frame(spark, "stored_logs", [record(project_id=None, ingestion_time=at())] * 3))
+    copy = record(project_id=None, ingestion_time=at())
+    scattered.append(frame(spark, "stored_logs", [copy] * 3))
     assert tuples_of(remove_copies(scattered, since=LAST_DAY)) == []
     assert tuples_of(remove_copies(scattered)) == [(2, at().date())]
     assert tuples_of(scattered.read()) == rows

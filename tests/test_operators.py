@@ -79,14 +79,15 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
 
     rows = frame(spark, "key string, value bigint", [(k, v) for k in groups for v in groups[k]])
     found = exact_percentiles(rows, ["key"], F.col("value"), percents, {"rows": F.count("*")})
-    assert tuples_of(found) == [(key, len(values), *plainly(values)) for key, values in groups.items()]
+    assert tuples_of(found) == [(key, len(groups[key]), *plainly(groups[key])) for key in groups]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, settings, how):
     settings(NO_BROADCAST)
     facts = spark.range(0, 300, 1, 6).selectExpr("nullif(if(id % 3 = 0, 0, id), 7) AS key", "id")
-    lookup = frame(spark, "key int, tags array<string>", [(0, ["a"]), (0, []), (4, None), (None, [])])
+    tags = [(0, ["a"]), (0, []), (4, None), (None, [])]
+    lookup = frame(spark, "key int, tags array<string>", tags)
     small, large = (lookup_join(facts, lookup, ["key"], how, limit) for limit in (1000, 100))
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)

@@ -141,6 +141,11 @@ def test_enrichment_cuts_by_code_point_and_stamps_the_row(spark):
     assert {(row["ingestion_time"], row["pipeline_version"]) for row in rows} == {(ORIGIN, "1.0.0")}
 
 
+def test_an_envelope_may_be_a_struct(spark):
+    rows = spark.sql("SELECT named_struct('severity', 'ERROR', 'trace', 7) AS value")
+    assert tuples_of(parse(rows).select("severity", "trace_id")) == [("ERROR", "7")]
+
+
 def test_shards_are_the_same_on_every_run(spark):
     expected = [(None, 2), ("", 2), ("proj-1", 4), ("proj-2", 3), ("unknown", 1)]
     projects = frame(spark, "project_id string", expected)

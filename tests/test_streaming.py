@@ -59,11 +59,13 @@ def test_more_batches_and_crashes_change_nothing(
         "stream_trace_sessions": lambda: TraceSessions(*place),
         "stream_window_counts": lambda: WindowCounts(*place),
     }[name]
-    crashes = {1: "_advance", 2: "forget"}
+    # One crash comes in the middle of a write, if the slice has any, and one after the writes.
+    crashes = {1: ["_advance", "forget"], 2: ["forget"]}
     for number, streams in enumerate(replay(spark, awkward.folder, "topic_messages", min_slices=3)):
         if number in crashes:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(LoadTable, crashes[number], crash)
+                for step in crashes[number]:
+                    patch.setattr(LoadTable, step, crash)
                 make().run(*streams)
         make().run(*streams)
     make().finish()
@@ -120,7 +122,10 @@ def test_either_stream_may_run_ahead_of_the_other(spark, dataset, folder, topic,
     found, lost = envelope(severity="ERROR"), envelope(severity="ALERT")
     source = Topic(spark, f"{folder}/source", SCHEMAS["source_entries"])
     loads = {
-        "e": [[source_entry(1, found), source_entry(2, lost)], [source_entry(3, found, at(hours=1))]],
+        "e": [
+            [source_entry(1, found), source_entry(2, lost)],
+            [source_entry(3, found, at(hours=1))],
+        ],
         "m": [
             [message(1, found, at(seconds=-1)), message(2, found, at(seconds=600))],
             [message(3, lost, at(seconds=601)), message(4, found, at(hours=1))],
