@@ -188,8 +188,12 @@ class LoadTable:
         self._drop_partitions(self._loads, [{"state": DONE, "load_id": load_id}])
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together, and let adaptive execution split the large ones."""
-        return rows.hint("rebalance", *self.partitioned_by)
+        """Bring a partition's rows together, and let adaptive execution split the large ones.
+
+        A stateful stream runs without it; its rows stay spread by key as they are.
+        """
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", *self.partitioned_by) if is_adaptive else rows
 
     def _begin(self, load_id: str, state: str, replaces: Sequence[Part] = ()) -> None:
         if replaces:
@@ -202,7 +206,7 @@ class LoadTable:
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         (
             rows.withColumn("load_id", F.lit(load_id))
-            .select(*self.read().columns)
+            .select(*self.spark.table(self.sql_name).columns)
             .sortWithinPartitions(*self.partitioned_by, "load_id", *self.sorted_by)
             .write.insertInto(self.sql_name, overwrite=True)
         )
