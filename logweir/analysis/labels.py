@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import whole_number
 from logweir.operators.columns import ROOT, with_json, with_labels
+from logweir.operators.sketches import aggregate_as_tree
 
-# Percentile estimates are off by at most one position in this many.
-PERCENTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by under 0.1% in rank and takes under 100 KB.
+SKETCH_SIZE = 4096
 
 
 def label_cardinality(logs: DataFrame) -> DataFrame:
@@ -35,15 +36,24 @@ def label_cardinality(logs: DataFrame) -> DataFrame:
 def latency_percentiles(logs: DataFrame) -> DataFrame:
     """Estimate each component's median and tail ``latency_ms`` from mergeable summaries."""
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    estimates = F.percentile_approx("latency", list(quantiles.values()), PERCENTILE_ACCURACY)
-    return (
+    measures = {
+        "entries": (F.count("*"), F.sum("entries")),
+        "max_ms": (F.max("latency"), F.max("max_ms")),
+        "sketch": (
+            F.kll_sketch_agg_bigint("latency", SKETCH_SIZE),
+            F.kll_merge_agg_bigint("sketch", SKETCH_SIZE),
+        ),
+    }
+    latencies = (
         with_labels(logs, "component", "latency_ms")
         .withColumn("latency", whole_number(F.col("latency_ms")).cast("long"))
-        .groupBy("project_id", "component")
-        .agg(
-            F.count("latency").alias("entries"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
-            F.max("latency").alias("max_ms"),
-        )
-        .where(F.col("entries") > 0)
+        .where(F.col("latency").isNotNull())
+    )
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile)).alias(name)
+        for name, quantile in quantiles.items()
+    ]
+    keys = ["project_id", "component"]
+    return aggregate_as_tree(latencies, keys, measures).select(
+        *keys, "entries", *estimates, "max_ms"
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import has_word
 from logweir.operators.columns import among
+from logweir.operators.sketches import frequent_hashes
 
 
 def search(logs: DataFrame, wanted: Sequence[str], unwanted: Sequence[str] = ()) -> DataFrame:
@@ -23,19 +24,17 @@ def search(logs: DataFrame, wanted: Sequence[str], unwanted: Sequence[str] = ())
 
 
 def frequent_messages(logs: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The messages that make up at least one row in ``one_in``, which may be up to 5,000.
+    """The messages that make up at least one row in ``one_in``.
 
-    A Misra-Gries summary of ``2 * one_in`` hashes cannot miss such a message. A second pass counts
-    those candidates alone, so the counts are exact although rare messages are never counted.
+    A sketch of bounded size names the candidates, and a second pass counts those alone. So the
+    counts are exact although rare messages are never counted.
     """
     messages = logs.where(F.col("message").isNotNull()).withColumn("hash", F.xxhash64("message"))
-    seen = Observation()
-    counted = messages.observe(seen, F.count("*").alias("total"))
-    candidates = counted.freqItems(["hash"], support=1 / (2 * one_in)).collect()[0][0]
+    candidates, total = frequent_hashes(messages, "hash", one_in)
     return (
         messages.where(among("hash", candidates))
         .groupBy("message")
         .agg(F.count("*").alias("estimated_entries"))
-        .withColumn("total_entries", F.lit(seen.get["total"]).cast("long"))
+        .withColumn("total_entries", F.lit(total).cast("long"))
         .where(F.col("estimated_entries") * one_in >= F.col("total_entries"))
     )

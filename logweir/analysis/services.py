@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.analysis.traces import traced
 from logweir.functions.severity import is_error
+from logweir.functions.text import whole_number
 from logweir.operators.columns import with_labels
 from logweir.operators.graphs import page_rank, shortest_hops
 from logweir.operators.joins import lookup_join
@@ -51,6 +52,39 @@ def dependencies(service_calls: DataFrame) -> DataFrame:
     )
 
 
+def time_spent(logs: DataFrame) -> DataFrame:
+    """Per project and component, its spans' latency and the part of it that was not waiting.
+
+    A span's latency is the largest ``latency_ms`` among its rows. Its own time is that less the
+    latency of the spans that it called, and at least 0, since calls may run in parallel.
+    """
+    span, service = ["trace_id", "span_id"], ["project_id", "component"]
+    rows = traced(logs).where(F.col("span_id") != "")
+    spans = materialize(
+        with_labels(rows, "component", "parent_span", "latency_ms")
+        .dropna(subset=service)
+        .groupBy(*span)
+        .agg(
+            F.min(F.struct(*service)).alias("service"),
+            F.min("parent_span").alias("parent_span"),
+            F.max(whole_number(F.col("latency_ms"))).alias("latency"),
+        )
+        .where(F.col("latency").isNotNull())
+    )
+    waited = spans.groupBy("trace_id", "parent_span").sum("latency").toDF(*span, "waited")
+    own = F.greatest(F.col("latency") - F.coalesce("waited", F.lit(0)), F.lit(0))
+    return (
+        spans.join(waited, span, "left")
+        .groupBy("service.project_id", "service.component")
+        .agg(
+            F.count("*").alias("spans"),
+            F.sum("latency").alias("total_ms"),
+            F.sum(own).alias("own_ms"),
+        )
+        .withColumn("own_share", F.try_divide("own_ms", "total_ms"))
+    )
+
+
 def _edges(service_calls: DataFrame) -> DataFrame:
     return service_calls.select(F.col("caller").alias("src"), F.col("callee").alias("dst"))
 

@@ -11,6 +11,7 @@ from logweir.functions.times import MICROS, micros_between, utc_day
 from logweir.operators.columns import with_labels
 from logweir.operators.graphs import connected_components, resolve_roots
 from logweir.operators.joins import lookup_join
+from logweir.operators.sketches import aggregate_as_tree
 from logweir.scratch import materialize
 
 # 2^14 registers: a sketch takes at most 16 KB and has a standard error of 0.8%.
@@ -135,14 +136,12 @@ def sample(logs: DataFrame, folder: str, keep_one_in: int = 10) -> DataFrame:
 
 def daily_sketches(logs: DataFrame) -> DataFrame:
     """Per project and day, the traced ``entries`` and a HyperLogLog ``sketch`` of their traces."""
-    return (
-        traced(logs)
-        .groupBy("project_id", utc_day().alias("log_date"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.hll_sketch_agg("trace_id", SKETCH_PRECISION).alias("sketch"),
-        )
-    )
+    measures = {
+        "entries": (F.count("*"), F.sum("entries")),
+        "sketch": (F.hll_sketch_agg("trace_id", SKETCH_PRECISION), F.hll_union_agg("sketch")),
+    }
+    dated = traced(logs).withColumn("log_date", utc_day())
+    return aggregate_as_tree(dated, ["project_id", "log_date"], measures)
 
 
 def distinct_per_period(sketches: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from logweir.sources.topic import Topic
 from logweir.store import maintenance, retention
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable, Part
-from logweir.store.log_store import LogStore
+from logweir.store.log_store import ENTRIES_TABLE, LogStore
 from logweir.store.rollup import HourlyRollup
 from logweir.streaming.alerts import LiveAlerts
 from logweir.streaming.anomalies import MetricAnomalies
@@ -198,6 +198,8 @@ def consolidate(spark: SparkSession, dataset: Dataset, table: str) -> None:
 
     Stop a live job before consolidating one of its tables.
     """
+    if table == ENTRIES_TABLE:
+        raise ValueError("Use compact for the store itself, which keeps it clustered")
     LoadTable.open(dataset, table).consolidate()
 
 

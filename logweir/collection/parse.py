@@ -102,9 +102,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull())
 
 
-def counters(parsed: DataFrame) -> DataFrame:
-    """One row of totals. An entry without a usable timestamp is valid, yet is not stored."""
-    return parsed.agg(
+def counters(parsed: DataFrame, *keys: str) -> DataFrame:
+    """Totals, optionally per key. An entry with no usable timestamp is valid but not stored."""
+    return parsed.groupBy(*keys).agg(
         F.count("*").alias("input_rows"),
         F.count_if("well_formed").alias("valid_logs"),
         F.count_if(~F.col("well_formed")).alias("parse_errors"),

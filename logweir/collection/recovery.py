@@ -65,8 +65,10 @@ def repair_rejects(store: LogStore) -> DataFrame:
         )
         repairs.append(dated, new_load_id("repair"))
     for part in repairs.parts():
-        if not store.entries.has_load(part["load_id"]):
-            store.append(stamp(repairs.read([part]).select(*ENTRY_COLUMNS)), part["load_id"])
+        load_id = part["load_id"]
+        # Any other load is a consolidation of repairs that are stored already.
+        if load_id.startswith("repair-") and not store.entries.has_load(load_id):
+            store.append(stamp(repairs.read([part]).select(*ENTRY_COLUMNS)), load_id)
     if parts:
         quarantine.replace(parts, quarantine.read(parts).where(~datable), new_load_id("unrepaired"))
     return repairs.read().drop("load_id").withColumn("shard", shard_of(shards=store.shards))

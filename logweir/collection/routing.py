@@ -43,9 +43,9 @@ class Route:
 CENTRAL_ROUTE = Route()
 
 
-def fan_in(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge batches or streams, tagging each row with its ``source_project``. Copies are kept."""
-    tagged = (rows.withColumn("source_project", F.lit(name)) for name, rows in sources.items())
+def fan_in(sources: Mapping[str, DataFrame], tag: str = "source_project") -> DataFrame:
+    """Merge batches or streams, naming each row's source in the column ``tag``. Copies are kept."""
+    tagged = (rows.withColumn(tag, F.lit(name)) for name, rows in sources.items())
     return reduce(DataFrame.unionByName, tagged)
 
 

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def plain_name(name: str) -> str:
+    """Return a name that is safe as one folder, and that readers do not skip as hidden."""
+    if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"Use letters and digits, with '-', '_' or '.' between them: {name!r}")
+    return name
+
+
 class Folder:
     """A path on the file system that its scheme names."""
 

@@ -13,12 +13,13 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from logweir.functions.text import utf8_bytes
 from logweir.functions.times import HOUR, slot
 from logweir.operators.columns import among
+from logweir.operators.sketches import frequent_hashes
 from logweir.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
-HOT_KEY_SHARE = 0.001
+# A key is hot if it has one row in this many.
+HOT_KEY_ONE_IN = 1000
 
 # An interval that is longer than this is not cut into hours.
 MAX_INTERVAL_HOURS = 31 * 24
@@ -52,7 +53,7 @@ def salted_join(
     same_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in on}
     facts = facts.withColumn("_key", F.xxhash64(*on))
     lookup = lookup.withColumns(same_types).withColumn("_key", F.xxhash64(*on))
-    hot_keys = facts.freqItems(["_key"], HOT_KEY_SHARE).first()[0]
+    hot_keys, _ = frequent_hashes(facts, "_key", HOT_KEY_ONE_IN)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(among("_key", hot_keys), tasks).otherwise(1)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key")

@@ -156,6 +156,11 @@ def service_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     return services.dependencies(_calls(spark, folder))
 
 
+def span_self_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each service's latency is its own, and how much is waiting for its callees."""
+    return services.time_spent(_logs_to_parse(spark, folder))
+
+
 def blast_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The services that would feel each service's outage."""
     return services.blast_radius(_calls(spark, folder))

@@ -11,12 +11,12 @@ from logweir.collection import audit, routing
 from logweir.collection.archive import ARCHIVE_DAYS, Archive, write_archive_files
 from logweir.collection.ingest import backfill, start_ingest
 from logweir.collection.parse import counters, enrich, parse, rejected, storable
-from logweir.collection.publish import publish_records
+from logweir.collection.publish import envelope, publish_records
 from logweir.collection.recovery import merge_replay, repair_rejects
 from logweir.collection.routing import CENTRAL_ROUTE, Route
 from logweir.functions.records import shard_of, shard_table_name
 from logweir.functions.text import utf8_bytes
-from logweir.functions.times import as_utc
+from logweir.functions.times import as_utc, utc_day
 from logweir.plans.defaults import AS_OF, LAST_WEEK
 from logweir.plans.shared import count_rows, loaded_store
 from logweir.schema import ENTRY_COLUMNS, RECORD_COLUMNS
@@ -46,6 +46,20 @@ def parse_counters(spark: SparkSession, folder: str) -> DataFrame:
     return counters(parse(_messages(spark, folder)))
 
 
+def source_fan_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge collectors, applications and the topic, and show each one's ingest counters per day."""
+    intakes = {
+        "collectors": _entries(spark, folder).select("received_at", F.col("line").cast("binary")),
+        "applications": read_table(spark, folder, "app_records", spread=True).select(
+            "logged_at", envelope().cast("binary")
+        ),
+        "topic": _messages(spark, folder).select("publish_time", "value"),
+    }
+    alike = {name: rows.toDF("arrived_at", "value") for name, rows in intakes.items()}
+    merged = routing.fan_in(alike, "intake").withColumn("arrival_date", utc_day("arrived_at"))
+    return counters(parse(merged), "intake", "arrival_date")
+
+
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the messages that cannot be stored, and list them with their reasons."""
     size = utf8_bytes("value").alias("size_bytes")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def replay(
         )
         for name in names
     ]
-    cuts = tables[0].approxQuantile("second", [n / slices for n in range(1, slices)], 0.1 / slices)
+    quantiles = [number / slices for number in range(1, slices)]
+    cuts = sorted(set(tables[0].approxQuantile("second", quantiles, 0.1 / slices))) or [0]
     topics = [_stage(table, cuts) for table in tables]
     streams = [topic.stream(in_order=True) for topic in topics]
     for number in range(len(cuts) + 1):
@@ -55,7 +57,7 @@ def _stage(table: DataFrame, cuts: list[float]) -> Topic:
     """Write a table's slices beside a new topic, in one pass."""
     spark = table.sparkSession
     topic = Topic(spark, new_folder(spark, "replay"), table.drop("second").schema)
-    passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("second"))
-    sliced = table.withColumn("slice", F.size(passed)).drop("second")
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="second", outputCol="slice")
+    sliced = slicer.transform(table).withColumn("slice", F.col("slice").cast("int")).drop("second")
     sliced.write.partitionBy("slice").parquet((topic.folder / "staged").path)
     return topic

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from logweir.folders import Folder
+from logweir.folders import Folder, plain_name
 from logweir.schema import MESSAGE_SCHEMA
 from logweir.sources.tables import stream_parquet
 
@@ -31,7 +31,7 @@ class Topic:
 
     def has_load(self, load_id: str) -> bool:
         """Tell whether a load of that name has been published."""
-        return (self._published / load_id).exists()
+        return (self._published / plain_name(load_id)).exists()
 
     def publish(self, rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` visible to readers, unless a load of that name already is."""
@@ -42,7 +42,7 @@ class Topic:
 
     def release(self, staged: Folder, load_id: str) -> None:
         """Publish a folder of finished Parquet files."""
-        staged.move_to(self._published / load_id)
+        staged.move_to(self._published / plain_name(load_id))
 
     def read(self) -> DataFrame:
         """Everything that has been published so far."""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logweir.folders import plain_name
 from logweir.store.dataset import Dataset, quote_name, quote_text
 
 # One partition of a table, as the text of each partition column, ``load_id`` included.
@@ -118,7 +119,7 @@ class LoadTable:
 
     def has_load(self, load_id: str) -> bool:
         """Tell whether all rows of a load have been written."""
-        marks = self._partitions(self._loads, {"load_id": load_id})
+        marks = self._partitions(self._loads, {"load_id": plain_name(load_id)})
         return any(mark["state"] in (WRITTEN, DONE) for mark in marks)
 
     def append(self, rows: DataFrame, load_id: str) -> None:

@@ -15,6 +15,7 @@ from logweir.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable, new_load_id
 
+ENTRIES_TABLE = "log_entries"
 PARTITION_COLUMNS = ("shard", "log_date")
 CLUSTER_COLUMNS = ("severity", "resource_type", "project_id")
 
@@ -61,7 +62,7 @@ class LogStore:
     @staticmethod
     def _tables(dataset: Dataset) -> tuple[LoadTable, LoadTable]:
         return (
-            LoadTable(dataset, "log_entries", PARTITION_COLUMNS, (*CLUSTER_COLUMNS, "timestamp")),
+            LoadTable(dataset, ENTRIES_TABLE, PARTITION_COLUMNS, (*CLUSTER_COLUMNS, "timestamp")),
             LoadTable(dataset, "quarantine", ("reject_reason",)),
         )
 

@@ -80,6 +80,14 @@ def test_sources_can_forward_to_one_topic_at_once(spark, folder):
     assert tuples_of(topic.read().select("value")) == sorted((s.encode(),) for s in passing * 6)
 
 
+@pytest.mark.parametrize("load_id", ["", "_hidden", "../elsewhere"])
+def test_a_load_needs_a_plain_name(spark, store, folder, load_id):
+    with pytest.raises(ValueError):
+        Topic(spark, folder).publish(messages(spark, "{}"), load_id)
+    with pytest.raises(ValueError):
+        ingest_batch(messages(spark, "{}"), store, load_id)
+
+
 def test_a_route_needs_a_known_level(spark):
     with pytest.raises(ValueError, match="VERBOSE"):
         Route("VERBOSE").select(entries(spark, "{}"))
@@ -141,9 +149,11 @@ def test_a_reject_is_repaired_once_despite_crashes_and_redeliveries(
         patch.setattr(owner, step, crash)
         repair_rejects(store)
     ingest_batch(messages(spark, "{}"), store, "redelivery")
+    ingest_batch(frame(spark, "topic_messages", [message(7, "{}")]), store, "later")
     for _ in range(2):
         repaired = repair_rejects(store).select("message_id", "timestamp")
-        assert tuples_of(repaired) == [(0, at()), (1, at())]
-        assert store.read().count() == 2
+        assert tuples_of(repaired) == [(0, at()), (1, at()), (7, at())]
+        assert store.read().count() == 3
+        LoadTable.open(store.dataset, "repaired_entries").consolidate()
     left = store.quarantine.read().select("message_id", "reject_reason")
     assert tuples_of(left) == [(None, "bad_timestamp"), (2, "bad_json")]

@@ -2,14 +2,21 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweir.analysis import labels, messages, traces
+from logweir.operators import sketches
 from logweir.plans import analysis
 from logweir.sources.tables import read_table
 from tests.compare import rows_of, tuples_of
 
 
+@pytest.fixture(autouse=True)
+def several_branches(monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_BRANCH", 2)
+
+
 def test_distinct_traces_are_close_for_every_period(spark, tables):
     exact = tables.rows("""
         SELECT project_id, period, date_trunc(period, log_date)::DATE, count(*),
@@ -29,9 +36,9 @@ def test_sketches_stay_small_and_count_a_trace_once_across_days(spark):
         "string(id % 200000) AS trace_id",
         "timestamp'2024-04-08' + make_dt_interval(int(id % 7)) AS timestamp",
     )
-    sketches = traces.daily_sketches(logs)
-    assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    week = traces.distinct_per_period(sketches).where("period = 'week'").first()
+    daily = traces.daily_sketches(logs)
+    assert daily.agg(F.max(F.length("sketch"))).first()[0] < 20_000
+    week = traces.distinct_per_period(daily).where("period = 'week'").first()
     assert week.entries == 600_000 and abs(week.traces - 200_000) < 6_000
 
 

@@ -1,5 +1,6 @@
 """Rewrites lose and repeat nothing, wherever they are interrupted; expiry removes only the old."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -75,6 +76,16 @@ def test_rows_that_arrive_during_a_rewrite_are_kept(spark, scattered):
     assert scattered.read().count() == 13
 
 
+def test_appends_and_a_compaction_can_run_at_once(spark, scattered):
+    late = frame(spark, "stored_logs", [record(at(days=day), project_id="") for day in range(3)])
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = [pool.submit(compact, scattered, LAST_DAY)]
+        jobs += [pool.submit(scattered.append, late) for _ in range(12)]
+    for job in jobs:
+        job.result()
+    assert scattered.read().count() == 12 + 12 * 3
+
+
 def test_a_rewrite_that_loses_rows_is_undone(scattered):
     table, before = scattered.entries, files_of(scattered.read())
     parts = table.settled_parts()
