@@ -154,11 +154,10 @@ def distinct_per_period(sketches: DataFrame) -> DataFrame:
         F.lit("month"),
         F.trunc("log_date", "month"),
     )
+    # A sketch that was never really merged is estimated by a rule that depends on row order.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         sketches.select("*", F.explode(periods).alias("period", "period_start"))
         .groupBy("project_id", "period", "period_start")
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("traces"),
-        )
+        .agg(F.sum("entries").alias("entries"), F.hll_sketch_estimate(merged).alias("traces"))
     )

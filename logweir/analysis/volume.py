@@ -17,7 +17,8 @@ from logweir.operators.joins import with_group_totals
 
 # What the platform is sized for: 5 TB a day over all shards, and 560 dollars for 30 days of 1 TB.
 DAILY_CAPACITY_BYTES = 5e12
-USD_PER_BYTE = 560 / 30e12
+MONTHLY_USD = 560
+MONTHLY_BYTES = 30e12
 
 
 def shard_assignment(logs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -54,10 +55,11 @@ def shard_capacity(
     )
 
 
-def chargeback(
-    logs: DataFrame, projects: DataFrame, usd_per_byte: float = USD_PER_BYTE
-) -> DataFrame:
-    """Each cost centre's volume and cost per month. What has no centre goes to 'unassigned'."""
+def chargeback(logs: DataFrame, projects: DataFrame, usd: float = MONTHLY_USD) -> DataFrame:
+    """Each cost centre's volume and cost per month, at ``usd`` for 30 TB.
+
+    What has no centre goes to 'unassigned'.
+    """
     centres = (
         logs.groupBy("project_id", F.trunc(utc_day(), "month").alias("month_start"))
         .agg(F.count("*").alias("entries"), F.sum(record_bytes()).alias("bytes"))
@@ -71,9 +73,8 @@ def chargeback(
     )
     # A month has one row per cost centre of the register here, however much was logged.
     of_month = F.sum("bytes").over(Window.partitionBy("month_start"))
-    return centres.withColumns(
-        {"cost_usd": F.col("bytes") * usd_per_byte, "share": F.try_divide("bytes", of_month)}
-    )
+    cost = F.col("bytes") * float(usd) / MONTHLY_BYTES
+    return centres.withColumns({"cost_usd": cost, "share": F.try_divide("bytes", of_month)})
 
 
 def breakdown(logs: DataFrame, projects: DataFrame) -> DataFrame:

@@ -115,6 +115,11 @@ def load(spark: SparkSession, records: str, dataset: Dataset, load_id: str) -> N
     LogStore(dataset).append(spark.read.parquet(records), load_id)
 
 
+def abandon_load(spark: SparkSession, dataset: Dataset, load_id: str) -> None:
+    """Take back an unfinished append to the store that will not be run again."""
+    LogStore(dataset).entries.abandon(load_id)
+
+
 def replay(spark: SparkSession, topic: str, dataset: Dataset) -> DataFrame:
     """Insert those of a topic's entries that the store does not hold yet."""
     return recovery.merge_replay(Topic(spark, topic).read(), LogStore(dataset))

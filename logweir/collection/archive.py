@@ -29,7 +29,10 @@ class Archive:
         )
 
     def append(self, entries: DataFrame, load_id: str) -> None:
-        """Archive a batch of source entries under the day they arrived, not the day they name."""
+        """Archive a batch of source entries under the day they arrived, not the day they name.
+
+        Lines must not contain line feeds, which would split them.
+        """
         lines = entries.select(
             _double_leading_marks(F.col("line")).alias("line"),
             folder_name("source_project").alias("source_project"),

@@ -44,8 +44,8 @@ def steps(logs: DataFrame, templates: DataFrame) -> DataFrame:
 def learn_transitions(trace_steps: DataFrame) -> DataFrame:
     """The ``surprise`` of each transition ``src`` to ``dst`` of each ``chain``.
 
-    A step is judged by all the other steps: its own occurrence is left out of the counts, or a
-    transition that happened once would vouch for itself. A first step is judged the other way
+    A step is scored by all the other steps: its own occurrence is left out of the counts, or a
+    transition that happened once would vouch for itself. A first step is scored the other way
     around, by how often its state opens a trace, so that quiet services do not stand out.
     """
     moves = [

@@ -2,7 +2,8 @@
 
 Each plan is a function of ``(spark, folder)`` that reads the tables it needs, runs a job with the
 platform's standard parameters and returns the result. Plans that write do so in a scratch dataset,
-so they are safe to try on any data. The parameters are keyword arguments.
+so they are safe to try on any data. The parameters are keyword arguments. Where a plan also makes a
+model or a table, ``output`` names a new folder to keep it in.
 
 ``sql/`` states the result of each exact plan a second time, independently, in DuckDB's SQL.
 """

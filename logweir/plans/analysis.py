@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.analysis import errors, freshness, labels, messages, services, traces, volume
 from logweir.plans.defaults import LAST_WEEK
-from logweir.scratch import materialize, new_folder
+from logweir.plans.shared import output_or_scratch
 from logweir.sources.tables import read_table
 
 
@@ -141,14 +141,20 @@ def trace_families(spark: SparkSession, folder: str) -> DataFrame:
     return traces.families(_logs_to_parse(spark, folder))
 
 
-def trace_sampling(spark: SparkSession, folder: str, keep_one_in: int = 10) -> DataFrame:
+def trace_sampling(
+    spark: SparkSession, folder: str, keep_one_in: int = 10, output: str | None = None
+) -> DataFrame:
     """Write all failed traces and a sample of the healthy ones, and show each trace's verdict."""
-    return traces.sample(_logs(spark, folder), f"{new_folder(spark, 'sample')}/rows", keep_one_in)
+    return traces.sample(_logs(spark, folder), output_or_scratch(spark, output), keep_one_in)
 
 
-def approx_distinct_traces(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_traces(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write daily sketches, and estimate from them the requests per day, week and month."""
-    return traces.distinct_per_period(materialize(traces.daily_sketches(_logs(spark, folder))))
+    output = output_or_scratch(spark, output)
+    traces.daily_sketches(_logs(spark, folder)).write.parquet(output)
+    return traces.distinct_per_period(spark.read.parquet(output))
 
 
 def service_dependencies(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from logweir.functions.records import shard_of, shard_table_name
 from logweir.functions.text import utf8_bytes
 from logweir.functions.times import as_utc, utc_day
 from logweir.plans.defaults import AS_OF, LAST_WEEK
-from logweir.plans.shared import count_rows, loaded_store
+from logweir.plans.shared import count_rows, loaded_store, output_or_scratch
 from logweir.schema import ENTRY_COLUMNS, RECORD_COLUMNS
 from logweir.scratch import materialize, new_folder
 from logweir.sources.tables import read_table, stream_table
@@ -101,10 +101,10 @@ def route_forward(spark: SparkSession, folder: str, route: Route = CENTRAL_ROUTE
     return arrived.select("source_project", F.col("value").cast("string").alias("line"))
 
 
-def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
+def sink_fanout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each source's entries to the destinations of its sinks."""
     entries, sinks = _entries(spark, folder), read_table(spark, folder, "log_sinks")
-    return routing.fan_out(entries, sinks, f"{new_folder(spark, 'sinks')}/destinations")
+    return routing.fan_out(entries, sinks, output_or_scratch(spark, output))
 
 
 def publish_app_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-# The history that the tables cover, and the moment at which reports and expiry are judged.
+# The history that the tables cover, and the moment at which reports and expiry are run.
 HISTORY_START = date(2024, 1, 1)
 AS_OF = date(2024, 4, 15)
 

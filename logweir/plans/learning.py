@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from logweir.learning import clusters, outages, root_causes, severity, templates, volume
 from logweir.learning.trace_anomalies import rank_traces
 from logweir.plans.defaults import HISTORY_START, LAST_WEEK, TRAINING_END
-from logweir.scratch import new_folder
+from logweir.plans.shared import output_or_scratch
 from logweir.sources.tables import read_table
 
 
-def volume_anomalies(spark: SparkSession, folder: str, cutoff: date = TRAINING_END) -> DataFrame:
+def volume_anomalies(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_END, output: str | None = None
+) -> DataFrame:
     """Learn each project's hourly volume before a day, and flag the surges from then on."""
-    logs, baselines = read_table(spark, folder, "stored_logs"), new_folder(spark, "baselines")
+    logs, baselines = read_table(spark, folder, "stored_logs"), output_or_scratch(spark, output)
     volume.learn_baselines(logs, cutoff, baselines)
     return volume.score_hours(logs, cutoff, baselines)
 
@@ -29,16 +31,20 @@ def volume_forecast(
     return volume.forecast_week(logs, first_day, week - timedelta(days=1))
 
 
-def outage_classifier(spark: SparkSession, folder: str, cutoff: date = TRAINING_END) -> DataFrame:
+def outage_classifier(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_END, output: str | None = None
+) -> DataFrame:
     """Learn from the outages before a day, and score each later five-minute window."""
     logs, reports = (read_table(spark, folder, name) for name in ("stored_logs", "outage_reports"))
-    return outages.train_and_score(logs, reports, cutoff, new_folder(spark, "model"))
+    return outages.train_and_score(logs, reports, cutoff, output_or_scratch(spark, output))
 
 
-def severity_classifier(spark: SparkSession, folder: str, cutoff: date = TRAINING_END) -> DataFrame:
+def severity_classifier(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_END, output: str | None = None
+) -> DataFrame:
     """Learn severity from the messages before a day, and classify each later message."""
     logs = read_table(spark, folder, "stored_logs")
-    return severity.train_and_classify(logs, cutoff, new_folder(spark, "model"))
+    return severity.train_and_classify(logs, cutoff, output_or_scratch(spark, output))
 
 
 def service_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +52,13 @@ def service_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.cluster_services(read_table(spark, folder, "stored_logs", spread=True))
 
 
-def log_templates(spark: SparkSession, folder: str) -> DataFrame:
+def log_templates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every entry with its learned template and, as a JSON array, its parameters."""
     logs = read_table(spark, folder, "stored_logs", spread=True)
     shown = logs.select("timestamp", "project_id", "severity", "trace_id", "message")
-    tagged = templates.tag(shown, templates.learn_templates(logs))
+    output = output_or_scratch(spark, output)
+    templates.learn_templates(logs).write.parquet(output)
+    tagged = templates.tag(shown, spark.read.parquet(output))
     return tagged.withColumn("parameters", F.to_json("parameters"))
 
 

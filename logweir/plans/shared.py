@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.scratch import new_folder
 from logweir.sources.tables import read_table
 from logweir.store.dataset import Dataset
 from logweir.store.log_store import LogStore
@@ -19,6 +20,11 @@ def loaded_store(spark: SparkSession, folder: str) -> LogStore:
     return store
 
 
+def output_or_scratch(spark: SparkSession, output: str | None) -> str:
+    """Where a plan writes its by-product: the new folder that it was given, else scratch space."""
+    return output or f"{new_folder(spark, 'output')}/output"
+
+
 def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The number of rows per key, in a column called ``name``."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

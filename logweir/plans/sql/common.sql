@@ -181,7 +181,7 @@ firing_minutes AS (
     FROM condition_minutes GROUP BY ALL
 ),
 
-judged_minutes AS (
+dated_minutes AS (
     SELECT *,
         minute + INTERVAL 31 MINUTES AS deadline,
         lead(minute) OVER in_order + INTERVAL 1 MINUTE AS next_end,
@@ -196,13 +196,13 @@ last_breaches AS (
         CASE WHEN next_end <= deadline THEN 'recovered' WHEN deadline <= horizon THEN 'no_data'
              ELSE 'open' END AS status,
         CASE status WHEN 'recovered' THEN next_end WHEN 'no_data' THEN deadline END AS closed_at
-    FROM judged_minutes
+    FROM dated_minutes
     WHERE breach AND NOT coalesce(next_breach AND next_end <= deadline, false)
 ),
 
 incidents AS (
     SELECT f.origin, f.series, min(f.minute) + INTERVAL 1 MINUTE AS opened_at, closed_at, status
-    FROM (SELECT * FROM judged_minutes WHERE fires) f
+    FROM (SELECT * FROM dated_minutes WHERE fires) f
     ASOF JOIN last_breaches e
         ON f.origin = e.origin AND f.series IS NOT DISTINCT FROM e.series AND f.minute <= e.minute
     GROUP BY f.origin, f.series, e.minute, closed_at, status

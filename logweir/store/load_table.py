@@ -150,7 +150,7 @@ class LoadTable:
         if same_count:
             before, after = self.read(parts).count(), self.read(self.parts(load_id=load_id)).count()
             if before != after:
-                self._undo(load_id)
+                self._undo(load_id, WRITING)
                 raise RowCountMismatch(f"{self.name}: read {before} rows but wrote {after}")
         self._advance(load_id, WRITING, WRITTEN)
         self._finish(load_id, parts)
@@ -184,6 +184,12 @@ class LoadTable:
         """Have the catalog drop partitions together with their files."""
         self._drop_partitions(self.sql_name, parts)
 
+    def abandon(self, load_id: str) -> None:
+        """Take back an append whose job died and will not be run again."""
+        if load_id not in self._loads_in(APPENDING):
+            raise ValueError(f"{self.name} has no unfinished append {load_id!r}")
+        self._undo(load_id, APPENDING)
+
     def forget(self, load_id: str) -> None:
         """Drop the note on a finished load that can no longer be repeated. Its rows stay."""
         self._drop_partitions(self._loads, [{"state": DONE, "load_id": load_id}])
@@ -214,15 +220,15 @@ class LoadTable:
 
     def _recover(self) -> None:
         for load_id in self._loads_in(WRITING):
-            self._undo(load_id)
+            self._undo(load_id, WRITING)
         for load_id in self._loads_in(WRITTEN):
             self.spark.catalog.refreshTable(self._loads)
             mark = self.spark.table(self._loads).where(F.col("load_id") == load_id).first()
             self._finish(load_id, json.loads(mark["replaces"]) if mark else [])
 
-    def _undo(self, load_id: str) -> None:
+    def _undo(self, load_id: str, state: str) -> None:
         self.drop(self.parts(load_id=load_id))
-        self._drop_partitions(self._loads, [{"state": WRITING, "load_id": load_id}])
+        self._drop_partitions(self._loads, [{"state": state, "load_id": load_id}])
 
     def _finish(self, load_id: str, replaced: Sequence[Part]) -> None:
         self.drop(replaced)

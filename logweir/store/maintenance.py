@@ -111,7 +111,7 @@ def reshard(store: LogStore, shards: int) -> None:
     table = store.entries
     parts = table.settled_parts()
     if len(parts) != len(table.parts()):
-        raise RuntimeError("A load is unfinished; let its job complete it before resharding")
+        raise RuntimeError("A load is unfinished; complete or abandon it before resharding")
     moved = table.read(parts).withColumn("shard", shard_of(shards=shards))
     table.replace(parts, moved, new_load_id("resharded"), same_count=True)
     store.declare_shards(shards)

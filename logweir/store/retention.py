@@ -1,7 +1,7 @@
 """Expiry of days, tables and single projects' rows.
 
 These jobs name tables and partitions, never paths: the catalog removes the files that it manages.
-Each takes the time to judge by, so a second run with the same time changes nothing.
+Each takes the time that counts as now, so a second run with the same time changes nothing.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def expire_by_project(
         F.col("retention_days").between(1, max_days)
     )
 
-    def judged(rows: DataFrame) -> DataFrame:
+    def with_expiry(rows: DataFrame) -> DataFrame:
         age = F.datediff(F.lit(as_utc(as_of).date()), "log_date")
         return (
             lookup_join(rows, periods, ["project_id"], "left")
@@ -101,11 +101,12 @@ def expire_by_project(
 
     table, part_columns = store.entries, [*PARTITION_COLUMNS, "load_id"]
     parts = table.settled_parts()
-    census = materialize(judged(table.read(parts).groupBy(*part_columns, "project_id").count()))
+    counts = table.read(parts).groupBy(*part_columns, "project_id").count()
+    census = materialize(with_expiry(counts))
     affected = table.parts_matching(parts, census.where("expired").select(*part_columns))
     if affected:
         mixed = table.parts_matching(affected, census.where("NOT expired").select(*part_columns))
-        survivors = judged(table.read(mixed)).where("NOT expired")
+        survivors = with_expiry(table.read(mixed)).where("NOT expired")
         table.replace(affected, survivors, new_load_id("retained"))
     deleted = F.sum(F.when(F.col("expired"), F.col("count")).otherwise(0))
     return census.groupBy("project_id", "retention_days").agg(deleted.alias("deleted"))

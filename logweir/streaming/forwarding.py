@@ -72,8 +72,8 @@ class ForwardingDelay(LiveJob):
             delays = self._delays(rows)
             matched = salted_join(rows.where(is_entry), delays, ["digest", "at"], "left")
             timed_out = F.coalesce(at + self.timeout_us < F.lit(central_time), F.lit(False))
-            judged = matched.withColumn("waiting", F.col("delay_us").isNull() & ~timed_out)
-            self.delays.replace(waiting, judged, load_id)
+            outcome = matched.withColumn("waiting", F.col("delay_us").isNull() & ~timed_out)
+            self.delays.replace(waiting, outcome, load_id)
 
             can_match = ~is_entry & F.coalesce(at >= F.lit(source_time), F.lit(True))
             self.matchable.replace(retained, rows.where(can_match).distinct(), load_id)

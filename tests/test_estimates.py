@@ -42,6 +42,15 @@ def test_sketches_stay_small_and_count_a_trace_once_across_days(spark):
     assert week.entries == 600_000 and abs(week.traces - 200_000) < 6_000
 
 
+def test_copies_and_row_order_do_not_change_an_estimate(spark):
+    logs = spark.range(0, 50_000, 1, 1).selectExpr(
+        "'shop' AS project_id", "string(id) AS trace_id", "timestamp'2024-04-08' AS timestamp"
+    )
+    variants = [logs, logs.sortWithinPartitions("trace_id"), logs.union(logs).repartition(5)]
+    estimates = [traces.distinct_per_period(traces.daily_sketches(rows)) for rows in variants]
+    assert len({row.traces for estimate in estimates for row in estimate.collect()}) == 1
+
+
 def test_latency_percentiles_stand_near_their_rank(spark, tables):
     exact = tables.rows("""
         SELECT project_id, component, list_sort(list(latency_ms::INT)) AS latencies

@@ -68,6 +68,19 @@ def test_a_load_that_is_repeated_after_compaction_is_stored_once(spark, scattere
         assert scattered.read().where("message = 'late'").count() == 1
 
 
+def test_an_unfinished_append_blocks_resharding_until_abandoned(spark, scattered, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(LoadTable, "_advance", crash)
+        scattered.append(frame(spark, "stored_logs", [record()]), "dead")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        reshard(scattered, 2)
+    scattered.entries.abandon("dead")
+    reshard(scattered, 2)
+    assert scattered.read().count() == 12
+    with pytest.raises(ValueError):
+        scattered.entries.abandon(scattered.entries.parts()[0]["load_id"])
+
+
 def test_rows_that_arrive_during_a_rewrite_are_kept(spark, scattered):
     table = scattered.entries
     parts = table.settled_parts()
