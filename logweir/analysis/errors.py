@@ -115,7 +115,7 @@ def releases(logs: DataFrame) -> DataFrame:
     """Each version of each project's component, with when it first logged and its error rate."""
     release = ["project_id", "component", "version"]
     return (
-        with_labels(logs, "component", "version")
+        with_labels(logs.where(F.col("project_id").isNotNull()), "component", "version")
         .dropna(subset=release)
         .groupBy(*release)
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.cli import commands
 from logweir.cli.options import add_options, bind_options
 from logweir.plans import analysis, collection, learning, monitoring, store, streaming
-from logweir.session import get_session
+from logweir.session import configure, get_session
 from logweir.store.dataset import dropping_scratch_datasets
 
 
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
-    spark = spark or get_session()
+    spark = configure(spark) if spark else get_session()
     with dropping_scratch_datasets():
         result = arguments.function(spark, **bind_options(arguments.function, arguments, spark))
         if isinstance(result, DataFrame) and arguments.save:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.functions.text import non_empty
+from logweir.session import require_configured
 from logweir.sources.topic import Topic
 
 logger = logging.getLogger(__name__)
@@ -55,6 +56,7 @@ def publish_records(
     A message over ``max_bytes`` does not stop the others. It is logged as failed and kept whole in
     ``<topic>/failed/<load_id>``.
     """
+    require_configured(records.sparkSession)
     if topic.has_load(load_id):
         return PublishReport(published=0, failed=0)
     messages = records.select(

@@ -151,6 +151,11 @@ def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
 
 
+def template_id() -> Column:
+    """A short name for ``template`` that is the same in every run."""
+    return F.substring(F.md5("template"), 1, 16)
+
+
 def tag(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Add each row's ``template``, ``template_id`` and the ``parameters`` that fill its blanks.
 
@@ -163,7 +168,7 @@ def tag(logs: DataFrame, templates: DataFrame) -> DataFrame:
     return (
         lookup_join(masked, templates, ["masked"], "left")
         .withColumn("template", F.coalesce("template", "masked"))
-        .withColumn("template_id", F.substring(F.md5("template"), 1, 16))
+        .withColumn("template_id", template_id())
         .withColumn("parameters", F.array_compact(filled))
         .select(*logs.columns, "template_id", "template", "parameters")
     )

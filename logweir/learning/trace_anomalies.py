@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logweir.analysis.traces import traced
 from logweir.functions.severity import is_error
 from logweir.functions.times import slot
-from logweir.learning.templates import tag
+from logweir.learning.templates import tag, template_id
 from logweir.operators.columns import with_labels
 from logweir.operators.joins import lookup_join
 from logweir.operators.sequences import with_previous
@@ -104,7 +104,12 @@ def rank_traces(logs: DataFrame, templates: DataFrame) -> DataFrame:
         oddest["state"]["service"].alias("odd_step_service"),
         oddest["state"]["template_id"].alias("odd_step_template_id"),
     )
-    return _with_place(materialize(traces))
+    texts = templates.select(template_id(), "template").distinct()
+    named = texts.toDF("odd_step_template_id", "odd_step_template")
+    ranked = _with_place(materialize(traces))
+    return lookup_join(ranked, named, ["odd_step_template_id"], "left").select(
+        *ranked.columns, "odd_step_template"
+    )
 
 
 def _with_place(traces: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.variants import string_at, text_at
+from logweir.session import require_configured
 
 # The path of the JSON value in a column that ``with_json`` has added.
 ROOT = "$[0]"
@@ -31,6 +32,7 @@ def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     Spark's parser stops at the end of the first value and ignores the rest. So the text is parsed
     as the first item of an array, whose second item must be a mark that no input can know.
     """
+    require_configured(rows.sparkSession)
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     parsed = with_column_once(rows, name, F.try_parse_json(marked))
     is_whole = text_at(F.col(name), "$[1]") == _END_MARK

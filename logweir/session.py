@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on these: days are UTC days, and of a repeated JSON key the last one counts.
@@ -54,6 +57,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def require_configured(spark: SparkSession) -> None:
+    """Refuse a session whose settings would silently give other results."""
+    if wrong := [key for key, value in REQUIRED_SETTINGS.items() if spark.conf.get(key) != value]:
+        raise RuntimeError(f"Call logweir.configure(spark) first; it sets {', '.join(wrong)}")
+
+
+@contextmanager
+def streaming_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings for a query to copy when it starts: on one machine, a partition per core.
+
+    Every partition's state is saved in every batch, and adaptive execution cannot merge them.
+    """
+    key = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(key)
+    if runs_on_one_machine(spark):
+        spark.conf.set(key, min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, partitions)
+
+
 def get_session(app_name: str = "logweir") -> SparkSession:
     """Start or join a session, leaving master, memory and catalog to the cluster's settings."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.session import streaming_settings
 from logweir.sources.topic import Topic
 from logweir.store.load_table import LoadTable
 
@@ -41,10 +42,6 @@ def for_each_load(
                 output.forget(f"{query_id}-{number - 1}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(write_load)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(write_load).outputMode(output_mode).trigger(**trigger)
+    with streaming_settings(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -1,16 +1,38 @@
 """Every exact plan returns what its SQL statement says, and every plan copes with no input."""
 
+import re
+
 import pytest
 
 from logweir.cli import PLANS
 from logweir.plans.sql import statements
+from tests.builders import plan_of
 
 STATEMENTS = statements()
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_its_statement(spark, tables, name):
-    tables.assert_same(PLANS[name](spark, tables.folder), STATEMENTS[name])
+    result = PLANS[name](spark, tables.folder)
+    plan = plan_of(result, "simple")
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    tables.assert_same(result, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "columns"),
+    [
+        ("entries_over_time", "EqualTo(resource_type,gcs_bucket)", "timestamp resource_type"),
+        ("dashboard_trend", "GreaterThanOrEqual(timestamp", "timestamp resource_type"),
+        ("release_regressions", "project_id", "timestamp severity project_id labels"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, sample, name, pushed, columns):
+    plan = plan_of(PLANS[name](spark, sample.folder))
+    assert pushed in re.search("PushedFilters: (.*)", plan)[1]
+    assert re.findall(r"(\w+):\w+", re.search("ReadSchema: (.*)", plan)[1]) == columns.split()
 
 
 @pytest.mark.parametrize("name", PLANS)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from logweir import configure
+from logweir.collection.parse import parse
 from logweir.folders import Folder
 from logweir.scratch import materialize, shared_root
 
@@ -34,6 +35,8 @@ def test_only_settings_that_results_depend_on_are_overruled(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     session.conf.set("spark.sql.shuffle.partitions", "3")
+    with pytest.raises(RuntimeError, match="configure"):
+        parse(session.sql("SELECT '{}' AS value"))
     configure(session)
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
