@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 class IngestReport:
     """The counters of one load. A load that is repeated after a stop is reported again."""
 
-    load_id: str
+    load: str
     input_rows: int
     valid_logs: int
     parse_errors: int
@@ -40,8 +40,8 @@ def log_report(report: IngestReport) -> None:
 def counters_table(store: LogStore) -> LoadTable:
     """The table ``ingest_counters``, which has one row per load."""
     return LoadTable(store.dataset, "ingest_counters").create(
-        "ingested_at timestamp, input_rows bigint, valid_logs bigint, parse_errors bigint, "
-        "bad_timestamps bigint"
+        "ingested_at timestamp, load string, input_rows bigint, valid_logs bigint, "
+        "parse_errors bigint, bad_timestamps bigint"
     )
 
 
@@ -51,6 +51,12 @@ def ingest_batch(messages: DataFrame, store: LogStore, load_id: str) -> IngestRe
     ``messages`` needs a binary or text ``value``. Without ``message_id`` and ``publish_time``,
     rejects are kept but cannot be repaired.
     """
+    recorded = counters_table(store)
+    if recorded.has_load(load_id):
+        logger.warning("Skipping %s, which has been ingested already", load_id)
+        row = recorded.read().where(F.col("load") == load_id).drop("ingested_at", "load_id").first()
+        return IngestReport(**row.asDict())
+
     messages = messages.withColumn("value", F.col("value").cast("binary"))
     parsed = enrich(parse(messages.to(MESSAGE_SCHEMA)))
     payload_if_rejected = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
@@ -60,8 +66,8 @@ def ingest_batch(messages: DataFrame, store: LogStore, load_id: str) -> IngestRe
         if report.parse_errors or report.bad_timestamps:
             store.quarantine.append(rejected(batch), load_id)
     figures = [F.lit(value).alias(name) for name, value in asdict(report).items()]
-    row = store.spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("ingested_at"), *figures)
-    counters_table(store).append(row, load_id)
+    now = F.current_timestamp().alias("ingested_at")
+    recorded.append(store.spark.range(0, 1, 1, 1).select(now, *figures), load_id)
     return report
 
 

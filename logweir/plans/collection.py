@@ -168,7 +168,7 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store = loaded_store(spark, folder)
     files = f"{new_folder(spark, 'archive')}/lines"
     write_archive_files(read_table(spark, folder, "source_entries"), files)
-    added = F.col("load_id") == backfill(store, files).load_id
+    added = F.col("load_id") == backfill(store, files).load
     return (
         store.entries.read()
         .groupBy(*PARTITION_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logweir.folders import Folder
 from logweir.scratch import new_folder
 from logweir.sources.tables import MAX_BATCH_BYTES, read_table, table_path
-from logweir.sources.topic import Topic
+from logweir.sources.topic import WRITE_OPTIONS, Topic
 
 ARRIVAL_COLUMNS = {
     "topic_messages": "publish_time",
@@ -59,5 +59,6 @@ def _stage(table: DataFrame, cuts: list[float]) -> Topic:
     topic = Topic(spark, new_folder(spark, "replay"), table.drop("second").schema)
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="second", outputCol="slice")
     sliced = slicer.transform(table).withColumn("slice", F.col("slice").cast("int")).drop("second")
-    sliced.write.partitionBy("slice").parquet((topic.folder / "staged").path)
+    staged = topic.folder / "staged"
+    sliced.write.options(**WRITE_OPTIONS).partitionBy("slice").parquet(staged.path)
     return topic

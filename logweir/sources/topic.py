@@ -14,6 +14,9 @@ from logweir.sources.tables import stream_parquet
 # A published message also names the project that it came from.
 PUBLISHED_SCHEMA = StructType(list(MESSAGE_SCHEMA)).add("source_project", StringType())
 
+# Messages are costly to parse, so small row groups let several tasks share one file.
+WRITE_OPTIONS = {"parquet.block.size": str(8 * 2**20)}
+
 
 class Topic:
     """Parquet files under ``<path>/published``, one sub-folder per load.
@@ -37,7 +40,7 @@ class Topic:
         """Make ``rows`` visible to readers, unless a load of that name already is."""
         if not self.has_load(load_id):
             staged = self.folder / "staged" / uuid.uuid4().hex
-            rows.to(self.schema).write.parquet(staged.path)
+            rows.to(self.schema).write.options(**WRITE_OPTIONS).parquet(staged.path)
             self.release(staged, load_id)
 
     def release(self, staged: Folder, load_id: str) -> None:

@@ -39,9 +39,12 @@ def test_ingest_stores_every_storable_delivery(spark, tables):
     assert stored.where("ingestion_time IS NULL").isEmpty()
 
 
-def test_ingest_resumes_without_loss_or_repeats(spark, store, folder):
+def test_ingest_resumes_without_loss_or_repeats(spark, store, folder, monkeypatch):
     topic, checkpoint, reports = Topic(spark, f"{folder}/topic"), f"{folder}/checkpoint", []
     topic.publish(messages(spark, envelope(), envelope(), b"\xff\x00", "{}"), "first")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
+        patch.setattr("logweir.collection.ingest.rejected", crash)
+        start_ingest(topic.stream(), store, checkpoint).awaitTermination()
     with pytest.raises(StreamingQueryException, match="Crash"):
         start_ingest(topic.stream(), store, checkpoint, report=crash).awaitTermination()
     topic.publish(messages(spark, envelope(at(days=-400))), "second")
