@@ -13,7 +13,7 @@ from logweir.functions.times import DAY, MICROS, as_utc, slot
 from logweir.functions.variants import string_at, text_at, type_at
 from logweir.operators.columns import ROOT, with_json, with_labels
 from logweir.operators.joins import null_safe_join, with_group_totals
-from logweir.operators.sequences import merge_runs
+from logweir.operators.sequences import merge_runs, with_previous
 from logweir.scratch import materialize
 
 
@@ -128,15 +128,19 @@ def releases(logs: DataFrame) -> DataFrame:
 
 
 def release_regressions(logs: DataFrame, factor: float = 2, min_errors: int = 5) -> DataFrame:
-    """Flag the versions whose error rate is over ``factor`` times that of the version before.
-
-    Only one row per deployed version is sorted, however much a component logs.
-    """
-    in_order = Window.partitionBy("project_id", "component").orderBy("first_seen", "version")
+    """Flag the versions whose error rate is over ``factor`` times that of the version before."""
+    sequenced = with_previous(
+        releases(logs).withColumn("release", F.struct("version", "rate")),
+        ["project_id", "component"],
+        order_by=["first_seen", "version"],
+        block=slot("first_seen"),
+        value="release",
+        name="previous",
+    )
+    previous = {f"previous_{name}": F.col("previous")[name] for name in ("version", "rate")}
     worse = (F.col("errors") >= min_errors) & (F.col("rate") > factor * F.col("previous_rate"))
     return (
-        releases(logs)
-        .withColumn("previous_version", F.lag("version").over(in_order))
-        .withColumn("previous_rate", F.lag("rate").over(in_order))
+        sequenced.withColumns(previous)
         .withColumn("regressed", F.coalesce(worse, F.lit(False)))
+        .drop("release", "previous")
     )
