@@ -91,7 +91,7 @@ def bursts(logs: DataFrame, max_gap_s: int = 60, min_attempts: int = 5) -> DataF
 
 def hotspots(logs: DataFrame) -> DataFrame:
     """The source code locations that log errors, with how often and how widely they do."""
-    errors, at = with_json(logs.where(is_error()), "at", "source_location"), F.col("at")
+    errors, at = with_json(logs.where(is_error()), "at", F.col("source_location")), F.col("at")
     may_be_digits = type_at(at, f"{ROOT}.line").isin("STRING", "BIGINT")
     line = F.when(may_be_digits, text_at(at, f"{ROOT}.line"))
     return (

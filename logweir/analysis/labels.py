@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import whole_number
+from logweir.functions.variants import restore
 from logweir.operators.columns import ROOT, with_json, with_labels
 from logweir.operators.sketches import aggregate_as_tree
 
@@ -18,17 +19,17 @@ def label_cardinality(logs: DataFrame) -> DataFrame:
     members = F.try_variant_get("document", ROOT, "map<string,variant>")
     string = F.when(F.schema_of_variant("member") == "STRING", F.col("member").cast("string"))
     values = (
-        with_json(logs, "document", "labels")
+        with_json(logs, "document", F.col("labels"))
         .select("project_id", F.explode(members).alias("label_key", "member"))
         .groupBy("project_id", "label_key", string.alias("value"))
         .count()
         .where(F.col("value").isNotNull())
     )
     most_frequent = F.min(F.struct((-F.col("count")).alias("negated"), "value"))
-    return values.groupBy("project_id", "label_key").agg(
+    return values.groupBy("project_id", restore(F.col("label_key")).alias("label_key")).agg(
         F.sum("count").alias("entries"),
         F.count("*").alias("distinct_values"),
-        most_frequent["value"].alias("top_value"),
+        restore(most_frequent["value"]).alias("top_value"),
         F.max("count").alias("top_entries"),
     )
 

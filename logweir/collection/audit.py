@@ -12,7 +12,7 @@ from logweir.collection.parse import parse, storable, with_document
 from logweir.collection.routing import CENTRAL_ROUTE, Route
 from logweir.functions.text import MAX_MESSAGE_CHARS, digest, truncate
 from logweir.functions.times import utc_day
-from logweir.functions.variants import is_object
+from logweir.functions.variants import is_object, restore
 from logweir.operators.columns import ROOT
 from logweir.scratch import materialize_measured
 
@@ -105,7 +105,7 @@ def envelope_profile(messages: DataFrame) -> DataFrame:
         shapes = _open_levels(shapes.withColumn("unopened", _convert_unopened(F.parse_json)))
     return (
         shapes.select("*", F.inline(F.array_distinct("keys")))
-        .groupBy("path", "json_type")
+        .groupBy(restore(F.col("path")).alias("path"), "json_type")
         .agg(
             F.sum("messages").alias("messages"),
             F.min("first_seen").alias("first_seen"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from logweir.functions.text import MAX_MESSAGE_CHARS, truncate
-from logweir.functions.variants import has_key, json_at
+from logweir.functions.variants import has_key, json_at, restore
 from logweir.operators.columns import ROOT, with_column_once, with_json
 
 PIPELINE_VERSION = "1.0.0"
@@ -53,8 +53,11 @@ def parse(rows: DataFrame, payload: str = "value") -> DataFrame:
     def present(path: str) -> Column:
         return has_key(document, f"{ROOT}.{path}")
 
+    def sent(path: str) -> Column:
+        return restore(F.col(f"_envelope.{path}"))
+
     def text(path: str, default: Column | str) -> Column:
-        return F.coalesce(f"_envelope.{path}", F.when(~present(path), default))
+        return F.coalesce(sent(path), F.when(~present(path), default))
 
     def json_text(path: str) -> Column:
         return F.coalesce(json_at(document, f"{ROOT}.{path}"), F.when(~present(path), "{}"))
@@ -81,8 +84,8 @@ def parse(rows: DataFrame, payload: str = "value") -> DataFrame:
             "message": text("textPayload", text("message", "")),
             "resource_type": text("resource.type", "unknown"),
             "project_id": text("resource.labels.project_id", "unknown"),
-            "trace_id": F.col("_envelope.trace"),
-            "span_id": F.col("_envelope.spanId"),
+            "trace_id": sent("trace"),
+            "span_id": sent("spanId"),
             "labels": json_text("labels"),
             "resource_name": text("resource.labels.container_name", ""),
             "source_location": json_text("sourceLocation"),

@@ -2,6 +2,11 @@
 
 Variants tell an absent key from a null one and a string from a number, which ``from_json`` and
 ``get_json_object`` cannot.
+
+Spark reads a variant's strings in the JVM's default charset, which on Java 17 without a locale is
+ASCII and corrupts everything else. So JSON text goes through ``protect`` before it is parsed, and
+text that is taken out of a variant goes through ``restore``. Neither does anything where the
+executors use UTF-8.
 """
 
 from __future__ import annotations
@@ -9,6 +14,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.session import executors_read_utf8
+
+# Stands before the two hex digits of each encoded byte. As the last ASCII character, it keeps keys
+# in code point order.
+_BYTE_MARK = "\x7f"
+
+# In JSON text that is itself quoted as a JSON string: an escaped backslash, or else the Unicode
+# escape of a character from the mark upwards, with the backslash that quoting has added to it.
+_QUOTED_ESCAPE = r"(\\\\\\\\)|\\(\\u(?!00[0-6]|007[^fF])\p{XDigit}{4})"
+
+
+def protect(json_text: Column) -> Column:
+    """Encode the non-ASCII characters of JSON text, also where they are written as escapes."""
+    if executors_read_utf8():
+        return json_text
+    quoted = F.regexp_replace(F.to_json(F.array(json_text)), _QUOTED_ESCAPE, "$1$2")
+    is_ascii = F.length(json_text) == F.octet_length(json_text)
+    return (
+        F.when(json_text.contains("\\u"), _mark_bytes(F.get_json_object(quoted, "$[0]")))
+        .when(is_ascii & ~json_text.contains(_BYTE_MARK), json_text)
+        .otherwise(_mark_bytes(json_text))
+    )
+
+
+def restore(text: Column) -> Column:
+    """Restore the characters that ``protect`` has encoded."""
+    if executors_read_utf8():
+        return text
+    restored = F.url_decode(F.replace(F.url_encode(text), F.lit("%7F"), F.lit("%")))
+    return F.when(text.contains(_BYTE_MARK), restored).otherwise(text)
+
+
+def _mark_bytes(text: Column) -> Column:
+    return F.url_decode(F.regexp_replace(F.url_encode(text), "%(?=7F|[89A-F])", "%7F"))
+
 
 def has_key(document: Column, path: str) -> Column:
     """Whether the path exists, also where it holds a JSON null."""
@@ -27,7 +67,7 @@ def type_at(document: Column, path: str) -> Column:
 
 def text_at(document: Column, path: str) -> Column:
     """A string as it is and any other value as compact JSON; null if absent or JSON null."""
-    return F.try_variant_get(document, path, "string")
+    return restore(F.try_variant_get(document, path, "string"))
 
 
 def string_at(document: Column, path: str) -> Column:
@@ -40,5 +80,5 @@ def json_at(document: Column, path: str) -> Column:
     value = F.try_variant_get(document, path, "variant")
     # The first branch gives the same text as the second without copying the value first.
     return F.when(is_object(document, path), text_at(document, path)).when(
-        ~F.is_variant_null(value), F.to_json(value)
+        ~F.is_variant_null(value), restore(F.to_json(value))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.variants import string_at, text_at
+from logweir.functions.variants import protect, string_at
 from logweir.session import require_configured
 
 # The path of the JSON value in a column that ``with_json`` has added.
@@ -26,22 +26,22 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a variant with the text's JSON value at ``ROOT``; null unless that is the whole text.
 
     Spark's parser stops at the end of the first value and ignores the rest. So the text is parsed
     as the first item of an array, whose second item must be a mark that no input can know.
     """
     require_configured(rows.sparkSession)
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    marked = F.concat(F.lit("["), protect(text), F.lit(f',"{_END_MARK}"]'))
     parsed = with_column_once(rows, name, F.try_parse_json(marked))
-    is_whole = text_at(F.col(name), "$[1]") == _END_MARK
+    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     return with_column_once(parsed, name, F.when(is_whole, F.col(name)))
 
 
 def with_labels(logs: DataFrame, *keys: str) -> DataFrame:
     """Add one column per label key: the string under that key in ``labels``, else null."""
-    parsed, labels = with_json(logs, "_labels", "labels"), F.col("_labels")
+    parsed, labels = with_json(logs, "_labels", F.col("labels")), F.col("_labels")
     values = F.struct(*(string_at(labels, f"{ROOT}['{key}']").alias(key) for key in keys))
     return parsed.select(*logs.columns, F.inline(F.array(values)))
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Results depend on these: days are UTC days, and of a repeated JSON key the last one counts.
 REQUIRED_SETTINGS = {
@@ -63,6 +65,18 @@ def require_configured(spark: SparkSession) -> None:
         raise RuntimeError(f"Call logweir.configure(spark) first; it sets {', '.join(wrong)}")
 
 
+def executors_read_utf8() -> bool:
+    """Tell whether non-ASCII text survives in a variant. An executor is asked only once."""
+    return _probe_charset(SparkSession.active().sparkContext.applicationId)
+
+
+@cache
+def _probe_charset(_application_id: str) -> bool:
+    # The row number keeps the optimizer from working the answer out on this machine.
+    text = F.parse_json(F.format_string('"ü%d"', "id")).cast("string")
+    return SparkSession.active().range(0, 1, 1, 1).select(text).first()[0] == "ü0"
+
+
 @contextmanager
 def streaming_settings(spark: SparkSession) -> Iterator[None]:
     """The settings for a query to copy when it starts: on one machine, a partition per core.

@@ -1,7 +1,11 @@
 """Parsing rules. All payloads, the corrupt ones too, are made up for these tests."""
 
 import json
+import os
+import subprocess
+import sys
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -141,6 +145,23 @@ def test_enrichment_cuts_by_code_point_and_stamps_the_row(spark):
     assert {(row["ingestion_time"], row["pipeline_version"]) for row in rows} == {(ORIGIN, "1.0.0")}
 
 
+def test_text_that_looks_like_an_encoding_survives(spark):
+    texts = ["\x7f41", "100% ü + %7F", "\\u00fc", "\\ü", '\\\\"😀\n', "~\x80", "\uffff"]
+    labels = dict.fromkeys(["😀", *texts], "ü")
+    escaped = [envelope(textPayload=text, labels=labels) for text in texts]
+    raw = [json.dumps(json.loads(payload), ensure_ascii=False) for payload in escaped]
+    rows = parsed(spark, escaped + raw)
+    assert [row["message"] for row in rows] == texts + texts
+    compact = json.dumps(labels, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    assert {row["labels"] for row in rows} == {compact}
+
+
+def test_text_survives_in_a_jvm_without_a_locale():
+    test = f"{__file__}::{test_text_that_looks_like_an_encoding_survives.__name__}"
+    command, root = [sys.executable, "-m", "pytest", "-q", test], Path(__file__).parents[1]
+    subprocess.run(command, cwd=root, env=os.environ | {"LC_ALL": "C"}, check=True, timeout=300)
+
+
 def test_an_envelope_may_be_a_struct(spark):
     rows = spark.sql("SELECT named_struct('severity', 'ERROR', 'trace', 7) AS value")
     assert tuples_of(parse(rows).select("severity", "trace_id")) == [("ERROR", "7")]
