@@ -42,14 +42,17 @@ def restore(text: Column) -> Column:
     """Restore the characters that ``protect`` has encoded."""
     if executors_read_utf8():
         return text
-    restored = F.url_decode(F.replace(F.url_encode(text), F.lit("%7F"), F.lit("%")))
-    return F.when(text.contains(_BYTE_MARK), restored).otherwise(text)
+    return F.when(text.contains(_BYTE_MARK), _unmark_bytes(text)).otherwise(text)
 
 
 def _mark_bytes(text: Column) -> Column:
     return F.url_decode(F.regexp_replace(F.url_encode(text), "%(?=7F|[89A-F])", "%7F"))
 
 
+def _unmark_bytes(text: Column) -> Column:
+    return F.url_decode(F.replace(F.url_encode(text), F.lit("%7F"), F.lit("%")))
+
+
 def has_key(document: Column, path: str) -> Column:
     """Whether the path exists, also where it holds a JSON null."""
     return F.try_variant_get(document, path, "variant").isNotNull()
@@ -76,9 +79,15 @@ def string_at(document: Column, path: str) -> Column:
 
 
 def json_at(document: Column, path: str) -> Column:
-    """The value as compact JSON with sorted keys; null if absent or JSON null."""
+    """The value as compact JSON with keys in code point order; null if absent or JSON null."""
     value = F.try_variant_get(document, path, "variant")
     # The first branch gives the same text as the second without copying the value first.
-    return F.when(is_object(document, path), text_at(document, path)).when(
+    text = F.when(is_object(document, path), text_at(document, path)).when(
         ~F.is_variant_null(value), restore(F.to_json(value))
     )
+    if not executors_read_utf8():
+        return text
+    # Spark sorts keys by UTF-16 units, which is another order only if these characters occur.
+    misordered = (F.length(text) < F.octet_length(text)) & text.rlike(r"[\ue000-\uffff]")
+    sorted_again = _unmark_bytes(F.to_json(F.try_parse_json(_mark_bytes(text))))
+    return F.when(misordered, F.coalesce(sorted_again, text)).otherwise(text)

@@ -176,7 +176,9 @@ def test_shards_are_the_same_on_every_run(spark):
 def test_a_payload_is_parsed_once_and_without_python(spark, sample):
     entries = storable(parse(read_table(spark, sample.folder, "topic_messages")))
     plan = plan_of(enrich(entries.where("severity = 'ERROR' AND project_id <> ''")))
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson(concat([") == 1
+    # The only others put the keys of the two JSON columns in order, for the rare rows that need it.
+    assert plan.count("parseJson") == 3
     assert "Python" not in plan
 
 
