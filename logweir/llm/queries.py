@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import bpe
+from logweir.llm import bpe, pii, warc
+from logweir.llm.decontamination import find_contamination
+from logweir.llm.language_id import fit_identifier, identify_language
+from logweir.llm.language_model import fit_language_model, score_documents
 from logweir.llm.tasks import prepare
 from logweir.llm.token_counts import count_tokens
+from logweir.scratch import new_folder
 from logweir.sources.tables import table_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -51,3 +55,69 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes items of the benchmark, how many, and the closest of them."""
+    marked = find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    similarity = F.array_max("matches.similarity")
+    closest = F.get(F.filter("matches", lambda match: match["similarity"] == similarity), 0)
+    return marked.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's plain identifiers, counted by kind and as a digest, and all its spans."""
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in fields))), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")
+
+    plain = F.filter("pii", lambda span: ~span["disguised"])
+    return pii.find_pii(read(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train an n-gram model on nine tenths of the documents, and score them all."""
+    documents, held_out = read(spark, folder, "documents"), in_fold(10, 0)
+    model = fit_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the pages in ``output`` or in scratch space, and list the records as read back."""
+    output = output or f"{new_folder(spark, 'warc')}/archive"
+    warc.write_archive(read(spark, folder, "pages"), output)
+    return warc.read_archive(spark, output, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all."""
+    documents, held_out = read(spark, folder, "documents"), in_fold(3, 1)
+    identified = identify_language(documents, fit_identifier(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -43,6 +43,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def unique_name(purpose: str) -> str:
+    """A name for a working column that no input column has."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
@@ -71,7 +76,7 @@ def with_computed(
 
     # Catalyst would copy a deterministic function into every later filter on its result.
     function = F.arrow_udf(run, StructType.fromDDL(added)).asNondeterministic()
-    result = f"result_{uuid.uuid4().hex}"
+    result = unique_name("result")
     computed = rows.withColumn(result, function(source))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
@@ -122,6 +127,21 @@ def map_groups(
     )
 
 
+def map_paired_groups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], Columns],
+    result: str,
+) -> DataFrame:
+    """Like ``map_groups``, for the two groups that two tables have under each key."""
+    prepare(left.sparkSession)
+    schema, pairs = arrow_schema(result), left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return pairs.applyInArrow(
+        lambda first, second: pa.Table.from_batches([to_batch(work(first, second), schema)]), result
+    )
+
+
 def lot(*columns: str) -> Column:
     """A number between 0 and 1 that looks random, but is the same whenever a task runs again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
