@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from logweir.llm.arrays import offsets_of
 from logweir.llm.svm import fit_svm, probability
-from logweir.llm.tasks import Columns, annotate, map_groups, sample_per_label
+from logweir.llm.tasks import (
+    Columns,
+    annotate,
+    map_groups,
+    sample_per_label,
+    unique_name,
+    whole_text,
+)
 from logweir.llm.texts import Texts, folded_alphabet
 from logweir.scratch import materialize
 
@@ -100,8 +107,8 @@ def fit_identifier(
     The documents are drawn by ``doc_id`` from the whole table. Rows without a language or without
     a letter teach nothing, and repeated rows count once.
     """
-    usable = labelled.where(F.col("lang") != UNDETERMINED).withColumn("label", F.col("lang"))
-    drawn = sample_per_label(usable, documents_per_language)
+    examples = labelled.select("doc_id", whole_text().alias("text"), F.col("lang").alias("label"))
+    drawn = sample_per_label(examples.where(F.col("label") != UNDETERMINED), documents_per_language)
     sample = materialize(drawn.where(F.col("text").rlike(r"\p{L}")))
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
@@ -137,6 +144,25 @@ def identify_language(documents: DataFrame, identifier: LanguageIdentifier) -> D
     )
 
 
+def drop_unidentified(
+    documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.4
+) -> DataFrame:
+    """The rows with a language of at least ``min_score``, with all their columns unchanged.
+
+    An identifier that has learned nothing cannot judge, and drops only the texts without a letter.
+    """
+    if not identifier.languages:
+        return documents.where(whole_text().rlike(r"\p{L}"))
+    shared, score = documents.sparkSession.sparkContext.broadcast(identifier), unique_name("score")
+    scored = annotate(
+        documents,
+        lambda texts: shared.value.predict(texts)[1:],
+        f"{score} double",
+        portion_rows=_PORTION_ROWS,
+    )
+    return scored.where((F.col(score) > 0) & (F.col(score) >= min_score)).drop(score)
+
+
 def ngram_features(texts: Texts) -> np.ndarray:
     """The square roots of each text's shares of hashed letter n-grams; zeros without a letter."""
     letters = folded_alphabet(digits=False).take(texts.code_points)

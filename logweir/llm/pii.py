@@ -60,11 +60,11 @@ def find_pii(documents: DataFrame) -> DataFrame:
     return annotate(documents, describe, added)
 
 
-def redact_pii(documents: DataFrame) -> DataFrame:
+def redact_pii(documents: DataFrame, length_column: str | None = None) -> DataFrame:
     """Replace what ``find_pii`` finds in ``text`` by a tag such as ``[EMAIL]``.
 
-    Overlapping spans share the tag of the first. A text without findings, null included, stays
-    exactly as it is, and so do all other columns.
+    Overlapping spans share the tag of the first. Where a text changes, ``length_column`` gets its
+    new length. A text without findings, null included, stays as it is, and so do all other columns.
     """
 
     def describe(texts: Texts) -> Columns:
@@ -73,6 +73,8 @@ def redact_pii(documents: DataFrame) -> DataFrame:
 
     redacted = unique_name("redacted")
     marked = annotate(documents, describe, f"{redacted} string")
+    if length_column:
+        marked = marked.withColumn(length_column, F.coalesce(F.length(redacted), length_column))
     return marked.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)
 
 

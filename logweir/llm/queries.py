@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from logweir.llm import bpe, pii, warc
 from logweir.llm.decontamination import find_contamination
+from logweir.llm.embedding_duplicates import link_embeddings
 from logweir.llm.language_id import fit_identifier, identify_language
 from logweir.llm.language_model import fit_language_model, score_documents
+from logweir.llm.near_duplicates import near_duplicate_classes
 from logweir.llm.tasks import prepare
 from logweir.llm.token_counts import count_tokens
+from logweir.llm.toxicity import fit_toxicity, score_toxicity
 from logweir.scratch import new_folder
 from logweir.sources.tables import table_path
 
@@ -121,3 +124,23 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read(spark, folder, "documents"), in_fold(3, 1)
     identified = identify_language(documents, fit_identifier(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document."""
+    documents, held_out = read(spark, folder, "documents"), in_fold(4, 2)
+    model = fit_toxicity(documents, read(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and component among the nearly parallel vectors of its label."""
+    return link_embeddings(read(spark, folder, "embeddings"))

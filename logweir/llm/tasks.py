@@ -136,6 +136,8 @@ def map_paired_groups(
 ) -> DataFrame:
     """Like ``map_groups``, for the two groups that two tables have under each key."""
     prepare(left.sparkSession)
+    # Renamed columns are new ones, which Spark can tell apart even if both sides share a source.
+    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
     schema, pairs = arrow_schema(result), left.groupBy(*keys).cogroup(right.groupBy(*keys))
     return pairs.applyInArrow(
         lambda first, second: pa.Table.from_batches([to_batch(work(first, second), schema)]), result
@@ -153,14 +155,15 @@ def sample_about(rows: DataFrame, size: int, key: str) -> DataFrame:
 
 
 def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows of ``doc_id``, ``text`` and ``label`` for each label.
+    """At most ``size`` distinct rows for each ``label`` that is not null, drawn by ``doc_id``.
 
     Each label is thinned at the scan, so however common it is, few of its rows are shuffled.
     """
-    examples = examples.select("doc_id", whole_text().alias("text"), "label").dropna(subset="label")
+    examples = examples.dropna(subset="label")
     rate = F.lit(0.0)
     for label, count in examples.groupBy("label").count().collect():
         rate = F.when(F.col("label") == label, 1.1 * size / count).otherwise(rate)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(lot("doc_id"), "text"))
+    by_lot = Window.partitionBy("label").orderBy(lot("doc_id"), *examples.columns)
+    place = F.row_number().over(by_lot)
     drawn = examples.where(lot("doc_id") < rate).distinct()
     return drawn.withColumn("place", place).where(F.col("place") <= size).drop("place")
