@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +58,18 @@ def configure(spark: SparkSession) -> SparkSession:
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
+    if runs_on_one_machine(spark):
+        _share_checkout(spark.sparkContext.environment)
     return spark
 
 
+def _share_checkout(environment: dict[str, str]) -> None:
+    """Let Python workers on this machine import the library from where this process found it."""
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    root = str(Path(__file__).resolve().parents[1])
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))
+
+
 def require_configured(spark: SparkSession) -> None:
     """Refuse a session whose settings would silently give other results."""
     if wrong := [key for key, value in REQUIRED_SETTINGS.items() if spark.conf.get(key) != value]:
