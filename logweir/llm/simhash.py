@@ -23,8 +23,8 @@ class WindowFingerprints:
 
     def __init__(self, words: np.ndarray, widest: int):
         self._counter = np.min_scalar_type(widest)
-        bits = np.unpackbits(mix(words).view(np.uint8)).astype(self._counter, copy=False)
-        lanes = bits.reshape(-1, 64).view(np.uint64)
+        bits = np.unpackbits(mix(words).view(np.uint8), bitorder="little")
+        lanes = bits.astype(self._counter, copy=False).reshape(-1, 64).view(np.uint64)
         self._totals = np.zeros((len(words) + 1, lanes.shape[1]), np.uint64)
         np.cumsum(lanes, axis=0, out=self._totals[1:])
 

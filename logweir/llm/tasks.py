@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logweir.llm.texts import PORTION_BYTES, PORTION_ROWS, Texts
-from logweir.session import configure, runs_on_one_machine
+from logweir.session import configure
 
 # Rows are whole documents, so batches must be smaller than usual. The user's own values win.
 BATCH_SETTINGS = {
@@ -27,14 +25,10 @@ Columns = Sequence[Sequence]
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Configure a session for long texts, and let local workers import this checkout."""
+    """Configure a session for long texts."""
     for key, value in BATCH_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    if runs_on_one_machine(spark):
-        environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-        known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))
     return configure(spark)
 
 
