@@ -7,8 +7,10 @@ included. Each skipped letter lowers a subsequence's weight but does not break i
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,12 @@ from logweir.llm.arrays import offsets_of, owners_of, ranges, reduce_pieces, run
 from logweir.llm.disguises import HOMOGLYPHS
 from logweir.llm.texts import Texts, all_characters, binary_array, flat_bytes, folded_alphabet
 
-DECAY = 0.6
+LENGTH = 3
+DECAY = 0.75
 MAX_SKIPPED = 2
 
 # The normalised kernel is raised to this power, which silences the faint likeness of all words.
-DEGREE = 2
+DEGREE = 3
 
 # Longer sentences, such as lines without punctuation, are cut into pieces of this many words.
 MAX_SENTENCE_WORDS = 24
@@ -30,7 +33,10 @@ MAX_SENTENCE_WORDS = 24
 LOOKALIKES = {"013457@": "oieasta"} | HOMOGLYPHS
 SEPARATORS = ",;:/|"
 
-_GAPS = [(first, total - first) for total in range(MAX_SKIPPED + 1) for first in range(total + 1)]
+# A landmark that ends in this symbol is a stem: it has a beginning but no end.
+OPEN_END = bytes(2)
+
+_PLACES = [(0, *rest) for rest in combinations(range(1, LENGTH + MAX_SKIPPED), LENGTH - 1)]
 _GAP_WEIGHTS = DECAY ** np.arange(4, dtype=np.float32)
 _CODE_BITS = 20
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -69,10 +75,11 @@ class Sentences:
         words = binary_array(letters[letters != 0].view(np.uint8), 2 * cuts)
         return cls(words, word_offsets, np.searchsorted(cuts[word_offsets], walls))
 
-    def chosen(self, sentences: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The words of some sentences, and the offsets between these sentences."""
+    def chosen(self, sentences: np.ndarray) -> pa.Array:
+        """Some sentences as lists of words."""
         lengths = np.diff(self.word_offsets)[sentences]
-        return self.words.take(ranges(self.word_offsets[sentences], lengths)), offsets_of(lengths)
+        words = self.words.take(ranges(self.word_offsets[sentences], lengths))
+        return pa.ListArray.from_arrays(offsets_of(lengths), words)
 
 
 @dataclass
@@ -98,7 +105,16 @@ class Landmarks:
         products = np.zeros(len(words) * len(self.words), np.float32)
         cells = np.repeat(owners * len(self.words), hits) + landmarks.take(entries)
         np.add.at(products, cells, np.repeat(weights, hits) * landmark_weights.take(entries))
-        return products.reshape(len(words), len(self.words)) ** DEGREE
+        return math.prod([products.reshape(len(words), len(self.words))] * DEGREE)
+
+    def sentence_kernel(self, sentences: pa.Array) -> np.ndarray:
+        """A row for each list of words: the sum of its words' rows."""
+        rows = [np.zeros((0, len(self.words)), np.float32)]
+        for first in range(0, len(sentences), step := _WORDS_AT_ONCE // 8):
+            part = sentences.slice(first, step)
+            words, offsets = part.flatten().cast(pa.large_binary()), part.offsets.to_numpy()
+            rows.append(reduce_pieces(np.add, self.kernel(words), offsets - offsets[0]))
+        return np.concatenate(rows)
 
     def weigh(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """``kernel(words) @ weights``, without holding the whole matrix."""
@@ -110,16 +126,19 @@ def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, hashed subsequence and weight, for vectors that have the length 1 per word."""
     data, offsets = flat_bytes(words)
     ends = np.concatenate([offsets[:-1], offsets[1:]]) // 2
-    symbols = np.insert(data.view(np.uint16).astype(np.uint32), ends, 2**16) * _FACTORS[0]
-    first, middle, last = (symbols ^ symbols >> 15) * _FACTORS[:, None]
+    symbols = np.insert(data.view(np.uint16).astype(np.uint32), ends, 2**16)
     owners = owners_of(offsets // 2 + 2 * np.arange(len(offsets))) << (_CODE_BITS + 2)
+    present = (symbols != 0) & (np.roll(symbols, 1) != 0)
+    symbols, owners = symbols[present] * _FACTORS[0], owners[present]
+    terms = (symbols ^ symbols >> 15) * _FACTORS[:, None]
 
     keys = []
-    for before, after in _GAPS:
-        span = before + after + 2
+    for places in _PLACES:
+        span = places[-1]
         count = max(len(symbols) - span, 0)
-        codes = (first[:count] + middle[before + 1 :][:count] + last[span:]) >> (32 - _CODE_BITS)
-        keys.append((owners[:count] | (codes << 2 | before + after))[owners[:count] == owners[span:]])
+        codes = sum(term[at : at + count] for term, at in zip(terms, places)) >> (32 - _CODE_BITS)
+        skipped, inside = span + 1 - len(places), owners[:count] == owners[span:]
+        keys.append((owners[:count] | (codes << 2 | skipped))[inside])
     keys = np.sort(np.concatenate(keys))
     runs = run_offsets(keys >> 2)
     weights = reduce_pieces(np.add, _GAP_WEIGHTS.take(keys & 3), runs)

@@ -5,8 +5,8 @@ Nyström method (Williams and Seeger, 2001) approximates it through a few hundre
 which turns the machine into a linear one. A sentence's margin is then a sum over its words, so a
 worker evaluates the kernel once for each distinct word and remembers the result.
 
-Labels may mark single sentences or whole documents. Every sentence of a clean text is clean, and a
-toxic text labels its most suspicious sentence (Andrews, Tsochantaridis and Hofmann, 2002).
+Labels may mark single sentences or whole documents. A toxic text labels the sentences that hold its
+cue words. Every sentence of a clean text is clean, and the machine learns from the hardest of them.
 """
 
 from __future__ import annotations
@@ -21,18 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import hash_ranges, mix, owners_of, reduce_pieces
+from logweir.llm.cue_words import find_cues
 from logweir.llm.string_kernel import Landmarks, Sentences
 from logweir.llm.svm import fit_svm
 from logweir.llm.tasks import Columns, annotate, sample_per_label
 from logweir.llm.texts import Texts, flat_bytes
 from logweir.scratch import materialize
 
-# A word must be this short, in bytes of two per letter, to become a landmark.
-_MAX_LANDMARK_BYTES = 48
-
-# The harmless landmarks are chosen among this many common words.
-_COMMON_WORDS = 20_000
-
 # Margins are cut off at these values before they are turned into a probability.
 _MARGIN_RANGE = -1.0, 2.0
 
@@ -88,7 +83,7 @@ def fit_toxicity(
     documents_per_label: int = 2_500,
     toxic_landmarks: int = 256,
     harmless_landmarks: int = 128,
-    relabellings: int = 3,
+    mining_passes: int = 3,
     cost: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``documents_per_label`` toxic and as many clean documents.
@@ -104,19 +99,18 @@ def fit_toxicity(
     distinct = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = materialize(distinct.repartition(tasks))
     sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        constant = np.array([4.0 if True in sizes else -4.0, 0, 0, 0])
-        return ToxicityModel(Landmarks([]), np.zeros(0, np.float32), calibration=constant)
-
-    model = _first_guess(sample, toxic_landmarks, harmless_landmarks)
-    whitening = _whitening(model.landmarks)
-    hard_negatives = []
-    for _ in range(relabellings):
-        is_toxic, _, kernels = _worst_sentences(sample, model)
-        hard_negatives.append(kernels[~is_toxic])
-        clean = np.unique(np.concatenate(hard_negatives), axis=0)
-        features = np.concatenate([kernels[is_toxic], clean]) @ whitening
-        is_positive = np.arange(len(features)) < is_toxic.sum()
+    landmarks, first_guess, toxic_sentences = find_cues(sample, toxic_landmarks, harmless_landmarks)
+    model = ToxicityModel(landmarks, first_guess)
+    if len(sizes) < 2 or not landmarks.words:
+        return replace(model, calibration=np.array([4.0 if list(sizes) == [True] else -4.0, 0, 0, 0]))
+
+    whitening, toxic = _whitening(landmarks), landmarks.sentence_kernel(toxic_sentences)
+    clean = toxic[:0]
+    for _ in range(mining_passes):
+        hardest = _worst_sentences(sample.where("NOT label"), model)[2]
+        clean = np.unique(np.concatenate([clean, hardest]), axis=0)
+        features = np.concatenate([toxic, clean]) @ whitening
+        is_positive = np.arange(len(features)) < len(toxic)
         dense = [(slice(None), row) for row in features]
         weights, bias = fit_svm(dense, is_positive, features.shape[1], cost)
         model = replace(model, weights=(whitening @ weights).astype(np.float32), bias=bias)
@@ -145,34 +139,6 @@ def _broadcast(rows: DataFrame, model: ToxicityModel) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(bare)
 
 
-def _first_guess(sample: DataFrame, toxic_landmarks: int, harmless_landmarks: int) -> ToxicityModel:
-    """Landmarks: the words most typical of toxic texts, and the common words most like them."""
-
-    def words_of(texts: Texts) -> Columns:
-        sentences = Sentences.of(texts)
-        offsets = sentences.word_offsets[sentences.text_offsets]
-        return [pa.ListArray.from_arrays(offsets, sentences.words)]
-
-    counts = materialize(
-        annotate(sample, words_of, "words array<binary>")
-        .select("doc_id", "label", F.explode("words").alias("word"))
-        .where(F.length("word") <= _MAX_LANDMARK_BYTES)
-        .distinct()
-        .groupBy("word")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-        .withColumn("odds", F.col("toxic") / (F.col("clean") + 3))
-    )
-    cues = counts.orderBy(F.desc("odds"), "word").limit(toxic_landmarks).toArrow()
-    common = counts.orderBy(F.desc("clean"), "word").limit(_COMMON_WORDS).toArrow()
-    cue_words, strengths = cues["word"].to_pylist(), cues["odds"].to_numpy().astype(np.float32)
-    common_words = common["word"].combine_chunks().cast(pa.large_binary())
-    likeness = Landmarks(cue_words).weigh(common_words, strengths)
-    order = np.argsort(-likeness * np.sqrt(common["clean"].to_numpy()), kind="stable")
-    harmless = common_words.take(order[:harmless_landmarks]).to_pylist()
-    words = list(dict.fromkeys(cue_words + harmless))
-    return ToxicityModel(Landmarks(words), np.pad(strengths, (0, len(words) - len(strengths))))
-
-
 def _whitening(landmarks: Landmarks) -> np.ndarray:
     """The Nyström map: the inverse square root of the landmarks' own kernel matrix."""
     own = landmarks.kernel(pa.array(landmarks.words, pa.large_binary()))
@@ -187,12 +153,12 @@ def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarra
     def describe(texts: Texts) -> Columns:
         sentences = Sentences.of(texts)
         evidence, worst = shared.value.judge(sentences)
-        words, offsets = sentences.chosen(worst[worst >= 0])
+        chosen = sentences.chosen(worst[worst >= 0])
         kernels = np.zeros((len(texts), len(shared.value.weights)), np.float32)
-        kernels[worst >= 0] = reduce_pieces(np.add, shared.value.landmarks.kernel(words), offsets)
+        kernels[worst >= 0] = shared.value.landmarks.sentence_kernel(chosen)
         return list(evidence), list(kernels)
 
-    judged = annotate(sample, describe, "evidence array<double>, kernel array<float>", portion_rows=256)
+    judged = annotate(sample, describe, "evidence array<double>, kernel array<float>")
     rows = judged.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     return rows["label"].to_numpy(), *(np.stack(rows[x].to_numpy()) for x in ("evidence", "kernel"))
 
