@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from logweir.scratch import materialize, materialize_measured
 
-# Several hops are taken in one step only while its join yields at most this many rows per core.
-SHORTCUT_ROWS_PER_CORE = 500_000
-
 # PageRank multiplications between two written tables.
 RANK_STEPS_PER_TABLE = 5
 
@@ -142,53 +139,31 @@ def _jump(open_nodes: DataFrame, known: DataFrame) -> DataFrame:
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Return ``src``, ``dst`` and the fewest ``hops`` for each node and other node that it reaches.
 
-    A breadth-first search from all nodes at once. A step extends only the paths of the greatest
-    length so far, by known shortest paths of as many hops as the row budget allows.
+    A breadth-first search from all nodes at once. A step extends only the newest paths, by one edge.
     """
     direct = edges.select("src", "dst", F.lit(1).alias("hops")).where(F.col("src") != F.col("dst"))
-    paths, found = materialize_measured(direct.distinct(), longest=F.max("hops"))
-    newest, depth = paths, 1
-    while found["longest"] == depth:
-        frontier = newest.where(F.col("hops") == depth).select("src", F.col("dst").alias("via"))
-        onward = paths.withColumnRenamed("src", "via")
-        stride = _affordable_stride(frontier, onward) if depth > 1 else 1
-        extended = frontier.join(onward.where(F.col("hops") <= stride), "via").select(
-            "src", "dst", (F.col("hops") + depth).alias("hops")
-        )
+    paths, found = materialize_measured(direct.distinct(), paths=F.count("*"))
+    newest, onward = paths, paths.select("src", "dst").toDF("via", "dst")
+    while found["paths"]:
         unseen = (
-            extended.where(F.col("src") != F.col("dst"))
+            newest.toDF("src", "via", "hops")
+            .join(onward, "via")
+            .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
-            .agg(F.min("hops").alias("hops"))
+            .agg((F.min("hops") + 1).alias("hops"))
             .join(paths.select("src", "dst"), ["src", "dst"], "left_anti")
         )
-        newest, found = materialize_measured(unseen, longest=F.max("hops"))
-        paths, depth = paths.unionByName(newest), depth + stride
+        newest, found = materialize_measured(unseen, paths=F.count("*"))
+        paths = paths.unionByName(newest)
     return paths
 
 
-def _affordable_stride(frontier: DataFrame, onward: DataFrame) -> int:
-    """The most hops by which the frontier can be extended within the row budget; at least one."""
-    arriving = frontier.groupBy("via").agg(F.count("*").alias("paths"))
-    rows_by_hops = onward.join(arriving, "via").groupBy("hops").agg(F.sum("paths"))
-    stride, budget = 1, _shortcut_budget(frontier)
-    for hops, rows in sorted(rows_by_hops.collect()):
-        budget -= rows
-        if budget >= 0:
-            stride = hops
-    return stride
-
-
-def _shortcut_budget(rows: DataFrame) -> int:
-    return SHORTCUT_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Return ``node``, ``in_degree``, ``out_degree`` and a ``score``; scores add up to 1.
 
     Nodes without outgoing edges share their score among all nodes. That is the same as solving
-    ``y = 1 + M y``, with ``M`` the damped transition matrix, and scaling ``y`` at the end. While it
-    stays sparse, ``M`` is squared, so that one multiplication does the work of many. Scores are
-    within ``tolerance`` of the fixed point in total.
+    ``y = 1 + M y``, with ``M`` the damped transition matrix, and scaling ``y`` at the end. Scores
+    are within ``tolerance`` of the fixed point in total.
     """
     edges = materialize(edges.select("src", "dst").distinct())
     nodes = materialize(_degrees(edges))
@@ -196,14 +171,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         F.col("node").alias("src"), (damping / F.col("out_degree")).alias("weight")
     )
     matrix = materialize(edges.join(out_weights, "src"))
-    base, hops = nodes.select("node", F.lit(1.0).alias("mass")), 1
-    hops_needed = math.log(tolerance / 2, damping)
-    while hops * RANK_STEPS_PER_TABLE < hops_needed and _can_square(matrix):
-        base = materialize(_spread(base, matrix, base))
-        matrix, hops = materialize(_square(matrix)), 2 * hops
+    base = nodes.select("node", F.lit(1.0).alias("mass"))
 
     # Mass only grows, and each table's gain is at most ``decay`` times that of the one before.
-    decay = damping ** (hops * RANK_STEPS_PER_TABLE)
+    decay = damping ** RANK_STEPS_PER_TABLE
     mass, total, missing = base, 0.0, math.inf
     while missing > total * tolerance / 2:
         for _ in range(RANK_STEPS_PER_TABLE):
@@ -221,20 +192,6 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _can_square(matrix: DataFrame) -> bool:
-    rows = _degrees(matrix).agg(F.sum(F.col("in_degree") * F.col("out_degree"))).first()[0]
-    return rows is not None and rows <= _shortcut_budget(matrix)
-
-
-def _square(matrix: DataFrame) -> DataFrame:
-    first = matrix.select("src", F.col("dst").alias("via"), F.col("weight").alias("first_weight"))
-    return (
-        first.join(matrix.withColumnRenamed("src", "via"), "via")
-        .groupBy("src", "dst")
-        .agg(F.sum(F.col("first_weight") * F.col("weight")).alias("weight"))
-    )
-
-
 def _spread(mass: DataFrame, matrix: DataFrame, base: DataFrame) -> DataFrame:
     """Compute ``base + matrix * mass``."""
     passed_on = matrix.join(mass.withColumnRenamed("node", "src"), "src").select(

@@ -21,8 +21,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # A key is hot if it has one row in this many.
 HOT_KEY_ONE_IN = 1000
 
-# An interval that is longer than this is not cut into hours.
-MAX_INTERVAL_HOURS = 31 * 24
+# Intervals are filed in cells of 1, 16, 256, ... hours; an endless one ends after every instant.
+_CELL_BITS = 4
+_LAST_HOUR = 2**32
 
 
 def lookup_join(
@@ -81,18 +82,31 @@ def interval_join(
 ) -> DataFrame:
     """Pair each point with the intervals of its key that hold it: ``start <= at < end``.
 
-    A null ``end`` means endless. Intervals are filed under every hour that they touch, so a point
-    meets only those of its own hour, plus its key's few very long ones.
+    A null ``end`` means endless. Intervals are first matched with the hours in which their key has
+    points, each through at most two cells of about its own length. A point then looks up its own
+    hour, once, and meets only the intervals that touch that hour.
     """
-    any_hour = F.lit(-(2**63))
-    first, last = slot(start, HOUR), slot(end, HOUR)
-    hours = F.when(last - first <= MAX_INTERVAL_HOURS, F.sequence(first, last))
-    filed = intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start))).withColumn(
-        "_hour", F.explode(hours.otherwise(F.array(any_hour)))
+    first, last, hour = slot(start, HOUR), F.coalesce(slot(end, HOUR), F.lit(_LAST_HOUR)), "_hour"
+    width = F.pow(2**_CELL_BITS, F.ceil(F.log2(last - first + 1) / _CELL_BITS)).cast("long")
+    sized, measured = materialize_measured(
+        intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start))).withColumn("_width", width),
+        widths=F.to_json(F.collect_set("_width")),
+    )
+
+    def cell(number: Column) -> Column:
+        return F.floor(number / F.col("_width"))
+
+    probes = points.withColumn(hour, slot(at, HOUR))
+    widths = F.explode(F.from_json(F.lit(measured["widths"]), "array<bigint>"))
+    occupied = probes.select(*on, hour).distinct().withColumn("_width", widths)
+    filed = (
+        sized.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
+        .join(occupied.withColumn("_cell", cell(F.col(hour))), [*on, "_width", "_cell"])
+        .where(F.col(hour).between(first, last))
+        .drop("_width", "_cell")
     )
-    probes = points.withColumn("_hour", F.explode(F.array(slot(at, HOUR), any_hour)))
     holds = (F.col(start) <= F.col(at)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))
-    return lookup_join(probes, filed, [*on, "_hour"]).where(holds).drop("_hour")
+    return lookup_join(probes, filed, [*on, hour]).where(holds).drop(hour)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

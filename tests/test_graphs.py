@@ -60,17 +60,13 @@ def test_components_are_the_sets_of_connected_nodes(spark):
     assert set(map(frozenset, found.values())) == set(map(frozenset, reached.values()))
 
 
-@pytest.mark.parametrize(("edges", "budget"), [(EDGES, 10**6), (CHAIN[:5] + CYCLE, 0)])
-def test_hops_are_the_fewest_with_and_without_shortcuts(spark, monkeypatch, edges, budget):
-    monkeypatch.setattr(graphs, "SHORTCUT_ROWS_PER_CORE", budget)
-    expected = sorted((*pair, hops) for pair, hops in distances(edges).items())
-    assert tuples_of(graphs.shortest_hops(edge_frame(spark, edges))) == expected
+def test_hops_are_the_fewest(spark):
+    expected = sorted((*pair, hops) for pair, hops in distances(EDGES).items())
+    assert tuples_of(graphs.shortest_hops(edge_frame(spark, EDGES))) == expected
 
 
-@pytest.mark.parametrize(("edges", "budget"), [(EDGES, 10**6), (CHAIN[:7] + STAR, 0)])
-def test_page_rank_reaches_the_fixed_point(spark, monkeypatch, edges, budget):
-    monkeypatch.setattr(graphs, "SHORTCUT_ROWS_PER_CORE", budget)
-    assert tuples_of(graphs.page_rank(edge_frame(spark, edges))) == solved_page_rank(edges)
+def test_page_rank_reaches_the_fixed_point(spark):
+    assert tuples_of(graphs.page_rank(edge_frame(spark, EDGES))) == solved_page_rank(EDGES)
 
 
 def test_service_criticality_solves_the_call_graph(spark, tables):
