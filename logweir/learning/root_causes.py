@@ -1,10 +1,11 @@
 """Rank the services, releases and error patterns most likely to have caused each outage.
 
-Four kinds of evidence are multiplied into a score:
+Five kinds of evidence are multiplied into a score:
 
 - logs: the suspect's errors during the outage, against its error rate at all other times;
 - calls: whether those errors start with the suspect or only pass on a callee's failure;
-- releases: whether a version first logged shortly before;
+- timing: how soon after the onset the suspect's errors began;
+- releases: whether a version first logged shortly before the onset, or right at it;
 - metrics: how far the readings of the suspect's project stood above their usual level.
 """
 
@@ -31,6 +32,12 @@ LEAD = timedelta(minutes=5)
 # A release that first logged at most this long before an outage counts double.
 FRESH_RELEASE = timedelta(hours=24)
 
+# A suspect whose errors begin this long after the onset counts half.
+HALF_BLAME = timedelta(minutes=10)
+
+# The kind of the one row of an outage for which the logs show no errors.
+NO_EVIDENCE = "no_evidence"
+
 # Readings this many standard deviations above their mean double the score.
 FULL_STRAIN = 3.0
 
@@ -41,7 +48,11 @@ _OUTAGE = ["outage_id", "started_at", "ended_at"]
 def rank_root_causes(
     logs: DataFrame, points: DataFrame, reports: DataFrame, places: int = 5
 ) -> DataFrame:
-    """The leading suspects of each ``kind`` for each outage with errors, with their evidence."""
+    """The leading suspects of each ``kind`` for each outage, with their evidence.
+
+    The onset is the reported start or, if that is later, the outage's first error. An outage
+    without suspects has one row of the kind ``no_evidence``.
+    """
     outages = reports.select("project_id", *_OUTAGE).withColumn(
         "started_at", F.col("started_at") - LEAD
     )
@@ -66,29 +77,42 @@ def rank_root_causes(
     days, latest = extent.first()
     length = F.least(F.unix_seconds("ended_at"), F.lit(latest)) - F.unix_seconds("started_at")
     expected = (F.col("all_errors") - F.col("errors")) * length / (max(days, 1) * DAY)
-    fresh = F.coalesce(F.col("first_seen") >= F.col("started_at") - FRESH_RELEASE, F.lit(False))
+    onsets = involved.groupBy("outage_id").agg(
+        F.greatest(F.min("timestamp"), F.min("started_at") + LEAD).alias("onset")
+    )
+    is_recent = F.col("first_seen").between(F.col("onset") - FRESH_RELEASE, F.col("onset") + LEAD)
+    delay = F.greatest(F.unix_seconds("first_error_at") - F.unix_seconds("onset"), F.lit(0))
+    found = {
+        "expected_errors": expected,
+        "delay_s": delay,
+        "fresh_release": F.coalesce(is_recent, F.lit(False)),
+    }
     score = (
         F.col("errors")
         * F.log1p(F.col("errors") / (F.col("expected_errors") + 1))
         * (1 + F.col("origin_share"))
         * (1 + F.col("fresh_release").cast("int"))
         * (1 + F.col("metric_strain"))
+        / (1 + F.col("delay_s") / HALF_BLAME.total_seconds())
     )
     order = Window.partitionBy("outage_id", "kind").orderBy(
         F.desc("score"), "first_error_at", "project_id", "suspect"
     )
-    evidence = ["errors", "expected_errors", "origin_share", "fresh_release", "metric_strain"]
-    return (
+    evidence = ["errors", "origin_share", *found, "metric_strain"]
+    ranked = (
         suspects.join(history, _SUSPECT)
+        .join(onsets, "outage_id")
         .join(rollouts, _SUSPECT, "left")
         .join(strain, ["outage_id", "project_id"], "left")
         .fillna(0.0, ["metric_strain"])
-        .withColumns({"expected_errors": expected, "fresh_release": fresh})
+        .withColumns(found)
         .withColumn("score", score)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= places)
         .select("outage_id", "kind", "place", "project_id", "suspect", "score", *evidence)
     )
+    unexplained = {"kind": NO_EVIDENCE, "place": 1, "score": 0.0, "errors": 0}
+    return reports.select("outage_id").join(ranked, "outage_id", "left").fillna(unexplained)
 
 
 def _errors(logs: DataFrame) -> DataFrame:

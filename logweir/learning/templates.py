@@ -2,8 +2,10 @@
 
 A word is a parameter if it holds a digit, or if otherwise equal lines have many different words in
 its place. Blanking one place makes more lines equal, so this repeats until nothing changes; rare
-lines then join a common template that they fit. Lines are learned one by one, which lets the frames
-of a stack trace share what is known about them.
+lines then join a common template that they fit.
+
+Only a message's head, its first line, makes its template. The rest is one last parameter, kept whole:
+further lines such as a stack trace of any depth, endless repetition, or the mark of a cut.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.text import digest
+from logweir.functions.text import TRUNCATION_MARK, digest, non_empty
 from logweir.operators.columns import with_column_once
 from logweir.operators.joins import lookup_join, with_group_totals
 from logweir.scratch import materialize, materialize_measured
@@ -22,9 +24,16 @@ PLACEHOLDER = "<*>"
 _WORD = r"<\*>|[\p{L}\p{N}]++"
 _WORD_WITH_DIGIT = r"(?<![\p{L}\p{N}])\p{L}*+\p{N}[\p{L}\p{N}]*+"
 
+# Where a tail begins: at a line break, at a short unit that comes eight times, or at the cut mark.
+_TAIL = rf"(?s)(?:\r?\n| ?([^\n\p{{N}}]{{1,8}})\1{{7}}|\Q{TRUNCATION_MARK}\E\z).*"
+
 
-def _masked(message: Column | str) -> Column:
-    return F.regexp_replace(message, _WORD_WITH_DIGIT, PLACEHOLDER)
+def _with_masked(logs: DataFrame) -> DataFrame:
+    """Add each message's ``head`` and ``tail``, and ``masked``: the head without its numbers."""
+    head = F.left("message", F.length("message") - F.length("tail"))
+    split = with_column_once(logs, "tail", F.regexp_extract("message", _TAIL, 0))
+    masked = F.regexp_replace("head", _WORD_WITH_DIGIT, PLACEHOLDER)
+    return with_column_once(split.withColumn("head", head), "masked", masked)
 
 
 def _words(text: Column | str) -> Column:
@@ -37,23 +46,16 @@ def _gaps(text: str) -> Column:
 
 
 def learn_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
-    """Map each distinct ``masked`` message, its text without the numbers, to a ``template``.
+    """Map each distinct ``masked`` head of a message to a ``template``.
 
-    A place is a parameter once ``min_variants`` different words have been seen in it.
+    A place is a parameter once ``min_variants`` different words have been seen in it. A line joins
+    a more general template that has ``min_variants`` lines, or that many times its own rows.
     """
-    messages = materialize(logs.select(_masked("message").alias("masked")).distinct())
-    numbered = messages.select("masked", F.posexplode(F.split("masked", "\n")).alias("n", "line"))
-    lines = _blank_variable_words(numbered.select("line").distinct(), min_variants)
+    heads = _with_masked(logs.select("message").dropna()).groupBy(F.col("masked").alias("line"))
+    lines = _blank_variable_words(heads.agg(F.count("*").alias("rows")), min_variants)
     rebuilt = F.zip_with(_gaps("line"), "words", lambda gap, word: F.concat_ws("", gap, word))
-    learned = _fit_to_common_templates(lines, min_variants).select(
-        "line", F.array_join(rebuilt, "").alias("learned")
-    )
-    # The list holds the lines of a single message.
-    in_order = F.sort_array(F.collect_list(F.struct("n", "learned")))
-    return (
-        lookup_join(numbered, learned, ["line"])
-        .groupBy("masked")
-        .agg(F.array_join(in_order["learned"], "\n").alias("template"))
+    return _fit_to_common_templates(lines, min_variants).select(
+        F.col("line").alias("masked"), F.array_join(rebuilt, "").alias("template")
     )
 
 
@@ -76,7 +78,7 @@ def _blank_variable_words(lines: DataFrame, min_variants: int) -> DataFrame:
         if not blanked["lines"]:
             break
     laid_out = F.transform("layout", lambda number: F.element_at("words", number))
-    return lines.select("line", laid_out.alias("words"))
+    return lines.select("line", "rows", laid_out.alias("words"))
 
 
 def _blank_once(lines: DataFrame, min_variants: int) -> DataFrame:
@@ -116,7 +118,7 @@ def _blank_once(lines: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _fit_to_common_templates(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Give each line the ``words`` of the most general template of many lines that it fits.
+    """Give each line the ``words`` of the most general common template that it fits.
 
     A template is filed under its rarest word, so a line is compared with few templates.
     """
@@ -126,15 +128,18 @@ def _fit_to_common_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     def anchors(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.posexplode("words")).where(F.col("col") != PLACEHOLDER)
 
-    common = lines.groupBy("frame", "words").count().where(F.col("count") >= min_variants)
+    # A template takes in the lines that have at most this many rows.
+    takes = F.when(F.count("*") >= min_variants, float("inf")).otherwise(F.sum("rows") / min_variants)
+    common = lines.groupBy("frame", "words").agg(takes.alias("takes")).where(F.col("takes") >= 1)
     filed = (
         with_group_totals(anchors(common), anchor, sharing=F.count("*"))
-        .groupBy("frame", F.col("words").alias("general"))
+        .groupBy("frame", "takes", F.col("words").alias("general"))
         .agg(F.min(F.struct("sharing", "pos", "col")).alias("rarest"))
-        .select("frame", "general", "rarest.pos", "rarest.col")
+        .select("frame", "takes", "general", "rarest.pos", "rarest.col")
     )
     agree = F.zip_with("general", "words", lambda its, own: (its == PLACEHOLDER) | (its == own))
-    fitting = lookup_join(anchors(lines), filed, anchor).where(~F.array_contains(agree, False))
+    fits = (F.col("rows") <= F.col("takes")) & ~F.array_contains(agree, False)
+    fitting = lookup_join(anchors(lines), filed, anchor).where(fits)
     return (
         fitting.select("line", F.col("general").alias("words"))
         .union(lines.select("line", "words"))
@@ -159,16 +164,17 @@ def template_id() -> Column:
 def tag(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Add each row's ``template``, ``template_id`` and the ``parameters`` that fill its blanks.
 
-    A kind of message that was not learned from is its own template, with only its numbers blank.
+    A message with a tail has one parameter more than its template has blanks. A kind of message
+    that was not learned from is its own template, with only its numbers blank.
     """
-    masked = with_column_once(logs, "masked", _masked("message"))
+    tail = F.array(non_empty("tail"))
     filled = F.zip_with(
-        _words("template"), _words("message"), lambda slot, word: F.when(slot == PLACEHOLDER, word)
+        _words("template"), _words("head"), lambda slot, word: F.when(slot == PLACEHOLDER, word)
     )
     return (
-        lookup_join(masked, templates, ["masked"], "left")
+        lookup_join(_with_masked(logs), templates, ["masked"], "left")
         .withColumn("template", F.coalesce("template", "masked"))
         .withColumn("template_id", template_id())
-        .withColumn("parameters", F.array_compact(filled))
+        .withColumn("parameters", F.array_compact(F.concat(filled, tail)))
         .select(*logs.columns, "template_id", "template", "parameters")
     )

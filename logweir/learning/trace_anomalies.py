@@ -77,8 +77,9 @@ def learn_transitions(trace_steps: DataFrame) -> DataFrame:
 def rank_traces(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Every trace with its ``score``, its ``place`` from 1, and its most surprising step.
 
-    The score is the trace's total surprise in standard deviations above that of an ordinary trace
-    with as many steps, so that length alone makes no trace unusual. Equal scores share a place.
+    The score adds two surprises, each less that of an ordinary step: the mean over the trace's steps,
+    and that of meeting its oddest step anywhere among so many steps. Neither grows with length, so
+    a long ordinary trace ranks below a short odd one. Equal scores share a place.
     """
     scored = materialize(steps(logs, templates))
     transitions = materialize(learn_transitions(scored))
@@ -91,8 +92,8 @@ def rank_traces(logs: DataFrame, templates: DataFrame) -> DataFrame:
             .withColumn("total", F.col("total") + F.col("surprise"))
             .drop("surprise")
         )
-    usual, spread = scored.agg(F.avg("total"), F.stddev_pop("total")).first()
-    excess = F.sum(F.col("total") - F.lit(usual)) / ((spread or 1.0) * F.sqrt(F.count("*")))
+    usual = scored.agg(F.avg("total")).first()[0] or 0.0
+    excess = F.avg("total") + F.max("total") - F.log(F.count("*")) - 2 * usual
     oddest = F.max(F.struct("total", "timestamp", "previous", "state"))
     traces = scored.groupBy("trace_id").agg(
         F.round(excess, 3).alias("score"),

@@ -22,9 +22,6 @@ CERTAIN_SURGE_FACTOR = 10
 # How many of a project's ordinary swings above the expected volume make a surge.
 SURGE_SWINGS = 6
 
-# A forecast starts from a project's level over this many recent days.
-LEVEL_DAYS = 56
-
 
 def _hourly(logs: DataFrame) -> DataFrame:
     counts = count_per_slot(logs.where(F.col("project_id").isNotNull()), ["project_id"], HOUR)
@@ -82,12 +79,22 @@ def score_hours(
     )
 
 
-def forecast_week(logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def forecast_week(
+    logs: DataFrame,
+    first_day: date,
+    last_day: date,
+    level_days: int = 56,
+    min_pattern_days: int = 14,
+) -> DataFrame:
     """Forecast each project's seven days after ``last_day`` from the days since ``first_day``.
 
     The forecast is the project's own median level times a trend and weekday pattern that all
     projects share, or 0 for a project that was silent all last week. It comes with the ``actual``
     count so far and with ``week_before``, the naive forecast that it has to beat.
+
+    The level is that of the last ``level_days`` days, since older ones say little about the next
+    week. The pattern is fitted on all days, but is flat with fewer than ``min_pattern_days``: below
+    two weeks, a trend cannot be told from the weekdays' effects.
     """
     known = (last_day - first_day).days + 1
     day = F.col("day")
@@ -114,9 +121,10 @@ def forecast_week(logs: DataFrame, first_day: date, last_day: date) -> DataFrame
         .groupBy("pos")
         .agg(F.sum(F.least("col", "cap")))
     )
-    pattern = F.lit(_shared_pattern([total for _, total in sorted(totals.collect())], known + 7))
+    daily = [total for _, total in sorted(totals.collect())]
+    pattern = F.lit(_shared_pattern(daily, known + 7, min_pattern_days))
     levels = F.transform(training, lambda count, index: count / pattern[index])
-    level = _median(F.slice(levels, -min(LEVEL_DAYS, known), LEVEL_DAYS))
+    level = _median(F.slice(levels, -min(level_days, known), level_days))
     active = F.array_max(F.slice(training, -min(7, known), 7)) > 0
     return (
         histories.withColumn("level", F.when(active, level).otherwise(0.0))
@@ -135,9 +143,9 @@ def _median(values: Column) -> Column:
     return F.sort_array(values)[F.floor((F.size(values) - 1) / 2).cast("int")]
 
 
-def _shared_pattern(totals: list[int], days: int) -> list[float]:
+def _shared_pattern(totals: list[int], days: int, min_days: int) -> list[float]:
     """Fit steady growth and a weekday effect to all projects' daily totals, and extend the fit."""
-    if len(totals) < 14:
+    if len(totals) < min_days:
         return [1.0] * days
     day = np.arange(days)
     design = np.column_stack([day / days, np.eye(7)[day % 7]])

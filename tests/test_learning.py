@@ -200,8 +200,43 @@ def test_template_and_parameters_give_back_every_message(spark, tables):
         if row["message"] is None:
             assert row["template"] is None
             continue
-        gaps, parameters = row["template"].split("<*>"), [*json.loads(row["parameters"]), ""]
-        assert "".join(map("".join, zip(gaps, parameters, strict=True))) == row["message"]
+        gaps, parameters = row["template"].split("<*>"), json.loads(row["parameters"])
+        assert len(gaps) - len(parameters) in (0, 1)
+        assert "".join(map("".join, zip(gaps, [*parameters, ""]))) == row["message"]
+
+
+def test_letter_only_ids_stack_traces_and_cut_tails_join_their_template(spark):
+    frames = [f"\n    at api.step{depth}(api.py:{depth})" for depth in range(40)]
+    tails = ["".join(frames[:depth]) for depth in (1, 7, 40)]
+    tails += ["\n    at ap...[TRUNCATED]", " ab" * 99 + " a...[TRUNCATED]", " " + "🧱ü" * 50]
+    texts = [f"job 4f{number} finished, {number} rows" for number in range(30)]
+    odd = ["job acceefba finished, 3 rows", *(texts[3] + tail for tail in tails)]
+    logs = frame(spark, "message string", [(text,) for text in texts + odd])
+    tagged = {row.message: row for row in templates.tag(logs, templates.learn_templates(logs)).collect()}
+    assert {row.template for row in tagged.values()} == {"job <*> finished, <*> rows"}
+    expected = [["acceefba", "3"], *(["4f3", "3", tail] for tail in tails)]
+    assert [tagged[text].parameters for text in odd] == expected
+
+
+def test_few_templates_cover_the_sample_logs(spark, sample):
+    sizes = learning.log_templates(spark, sample.folder).groupBy("template").count().toPandas()
+    assert len(sizes) < 200 and (sizes["count"] == 1).mean() < 0.3
+
+
+def test_a_long_ordinary_trace_ranks_below_a_short_odd_one(spark):
+    paths = {f"short-{number}": ["gateway", "auth", "orders"] for number in range(600)}
+    random = np.random.default_rng(0)
+    for number in range(3):
+        paths[f"long-{number}"] = ["gateway", *random.choice(["auth", "cache", "disk", "queue"], 300)]
+    paths["odd"] = ["gateway", "orders", "auth"]
+    rows = [
+        record(at(seconds=step), {"component": component}, trace_id=trace)
+        for trace, path in paths.items()
+        for step, component in enumerate(path)
+    ]
+    logs = frame(spark, "stored_logs", rows)
+    leaders = rank_traces(logs, templates.learn_templates(logs)).where("place = 1")
+    assert tuples_of(leaders.select("trace_id")) == [("odd",)]
 
 
 def test_traces_that_leave_the_usual_path_rank_first(spark):
@@ -256,10 +291,33 @@ def test_the_failing_callee_outranks_its_caller_and_everyday_noise(spark):
     ]
 
 
+def test_a_late_hotfix_ranks_below_the_failing_release(spark):
+    rows = [
+        record(at(minutes=minute, seconds=n), {"component": "api", "version": version}, severity="ERROR")
+        for version, minute, errors in (("1", 0, 15), ("2", 50, 10))
+        for n in range(errors)
+    ]
+    rows.append(record(at(days=-9), {"component": "api", "version": "1"}))
+    reports = [(1, "shop", at(), at(hours=1)), (2, "quiet", at(), None)]
+    ranked = rank_root_causes(
+        frame(spark, "stored_logs", rows),
+        frame(spark, "metric_points", []),
+        frame(spark, "outage_reports", reports),
+    ).where("kind IN ('release', 'no_evidence')")
+    assert tuples_of(ranked.select("outage_id", "place", "suspect", "fresh_release", "delay_s")) == [
+        (1, 1, "api@1", False, 0),
+        (1, 2, "api@2", False, 3000),
+        (2, 1, None, None, None),
+    ]
+
+
 def test_suspects_are_in_order_of_a_finite_score(spark, tables):
     scores = defaultdict(list)
     ranked = learning.root_cause_ranking(spark, tables.folder)
     for outage, kind, place, _, _, score, *_ in tuples_of(ranked):
         scores[outage, kind].append(score)
-        assert place == len(scores[outage, kind]) <= 5 and 0 < score < math.inf
+        assert place == len(scores[outage, kind]) <= 5
+        assert score == 0 if kind == "no_evidence" else 0 < score < math.inf
+    reports = tables.rows("SELECT outage_id FROM outage_reports")
+    assert {outage for outage, _ in scores} == {row["outage_id"] for row in reports}
     assert scores and all(found == sorted(found, reverse=True) for found in scores.values())
