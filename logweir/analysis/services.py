@@ -56,17 +56,18 @@ def time_spent(logs: DataFrame) -> DataFrame:
     """Per project and component, its spans' latency and the part of it that was not waiting.
 
     A span's latency is the largest ``latency_ms`` among its rows. Its own time is that less the
-    latency of the spans that it called, and at least 0, since calls may run in parallel.
+    latency of the spans that it called, and at least 0, since calls may run in parallel. A callee
+    counts even if it names no service, and a span that names itself as its parent calls nobody.
     """
     span, service = ["trace_id", "span_id"], ["project_id", "component"]
+    is_named = F.col("project_id").isNotNull() & F.col("component").isNotNull()
     rows = traced(logs).where(F.col("span_id") != "")
     spans = materialize(
         with_labels(rows, "component", "parent_span", "latency_ms")
-        .dropna(subset=service)
         .groupBy(*span)
         .agg(
-            F.min(F.struct(*service)).alias("service"),
-            F.min("parent_span").alias("parent_span"),
+            F.min(F.when(is_named, F.struct(*service))).alias("service"),
+            F.min(F.nullif("parent_span", "span_id")).alias("parent_span"),
             F.max(whole_number(F.col("latency_ms"))).alias("latency"),
         )
         .where(F.col("latency").isNotNull())
@@ -74,7 +75,8 @@ def time_spent(logs: DataFrame) -> DataFrame:
     waited = spans.groupBy("trace_id", "parent_span").sum("latency").toDF(*span, "waited")
     own = F.greatest(F.col("latency") - F.coalesce("waited", F.lit(0)), F.lit(0))
     return (
-        spans.join(waited, span, "left")
+        spans.dropna(subset="service")
+        .join(waited, span, "left")
         .groupBy("service.project_id", "service.component")
         .agg(
             F.count("*").alias("spans"),

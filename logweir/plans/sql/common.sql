@@ -162,8 +162,6 @@ watched_minutes AS (
     SELECT 'logs' AS origin, project_id AS series, minute, 10 * count_if(is_error) > count(*) AS breach
     FROM logs WHERE resource_type = 'pubsub_topic' GROUP BY ALL
     UNION ALL
-    SELECT 'all_logs', project_id, minute, 10 * count_if(is_error) > count(*) FROM logs GROUP BY ALL
-    UNION ALL
     SELECT 'topic', project_id, date_trunc('minute', timestamp), 10 * count_if(is_error) > count(*)
     FROM timely WHERE resource_type = 'pubsub_topic' GROUP BY ALL
     UNION ALL
