@@ -1,6 +1,7 @@
 """Turn raw payloads into flat log entries. No payload can fail a job.
 
-Everything here works on batches and streams alike, and parses each payload once.
+Everything here works on batches and streams alike, and parses each payload once in the JVM. Only
+payloads at the limits of that parser are read a second time, in Python.
 """
 
 from __future__ import annotations
@@ -9,34 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from logweir.collection.second_parse import needs_second_parse, second_parse
 from logweir.functions.text import MAX_MESSAGE_CHARS, truncate
 from logweir.functions.variants import has_key, json_at, restore
 from logweir.operators.columns import ROOT, with_column_once, with_json
+from logweir.schema import BAD_JSON, BAD_RESOURCE, BAD_TIMESTAMP, BAD_UTF8, NOT_OBJECT
 
 PIPELINE_VERSION = "1.0.0"
 
-# Why a payload is not stored, in the order of the checks. All but the last are parse errors.
-BAD_UTF8 = "bad_utf8"
-BAD_JSON = "bad_json"
-NOT_OBJECT = "not_object"
-BAD_RESOURCE = "bad_resource"
-BAD_TIMESTAMP = "bad_timestamp"
-
 # The keys that are read as text, all in one cast. A part that is no object comes out as null.
 _ENVELOPE = """struct<
     timestamp: string, severity: string, textPayload: string, message: string, trace: string,
     spanId: string,
     resource: struct<type: string, labels: struct<project_id: string, container_name: string>>
 >"""
+_TEXT_PATHS = """
+    severity textPayload message trace spanId
+    resource.type resource.labels.project_id resource.labels.container_name""".split()
 
 # Spark's cast would also take a bare year or time of day, so the form is checked first.
 _TIMESTAMP_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
+def _text_of(rows: DataFrame, payload: str) -> Column:
+    is_nested = isinstance(rows.schema[payload].dataType, (StructType, MapType))
+    return F.to_json(payload) if is_nested else F.col(payload).cast("string")
+
+
 def with_document(rows: DataFrame, payload: str = "value") -> DataFrame:
     """Add the parsed ``document`` and, unless the payload is one JSON value, a ``parse_error``."""
-    is_nested = isinstance(rows.schema[payload].dataType, (StructType, MapType))
-    text = F.to_json(payload) if is_nested else F.col(payload).cast("string")
+    text = _text_of(rows, payload)
     error = F.when(~F.is_valid_utf8(text), BAD_UTF8).when(F.isnull("document"), BAD_JSON)
     return with_json(rows, "document", text).withColumn("parse_error", error)
 
@@ -70,29 +73,39 @@ def parse(rows: DataFrame, payload: str = "value") -> DataFrame:
         F.when(F.isnull("_envelope"), NOT_OBJECT),
         F.when(no_object("resource") | no_object("resource.labels"), BAD_RESOURCE),
     )
-    written_time = F.col("_envelope.timestamp")
+    fields = {
+        "severity": text("severity", "INFO"),
+        "message": text("textPayload", text("message", "")),
+        "resource_type": text("resource.type", "unknown"),
+        "project_id": text("resource.labels.project_id", "unknown"),
+        "trace_id": sent("trace"),
+        "span_id": sent("spanId"),
+        "labels": json_text("labels"),
+        "resource_name": text("resource.labels.container_name", ""),
+        "source_location": json_text("sourceLocation"),
+    }
+
+    def final(name: str, first_reading: Column) -> Column:
+        return F.when(F.isnull("_second"), first_reading).otherwise(F.col("_second")[name])
+
+    whole = _text_of(rows, payload)
+    doubtful = needs_second_parse(whole, F.col("parse_error"), list(map(sent, _TEXT_PATHS)))
+    written_time = final("timestamp", F.col("_envelope.timestamp"))
     timestamp = F.when(written_time.rlike(_TIMESTAMP_FORM), written_time.try_cast("timestamp"))
 
     checked = with_document(rows, payload)
     checked = with_column_once(checked, "_envelope", F.try_variant_get(document, ROOT, _ENVELOPE))
-    checked = with_column_once(checked, "_error", error)
+    checked = with_column_once(checked, "_second", second_parse(F.when(doubtful, whole)))
+    checked = with_column_once(checked, "_error", final("error", error))
     checked = with_column_once(checked, "timestamp", timestamp)
     undated = F.when(F.col("timestamp").isNull(), BAD_TIMESTAMP)
     return checked.withColumns(
         {
-            "severity": text("severity", "INFO"),
-            "message": text("textPayload", text("message", "")),
-            "resource_type": text("resource.type", "unknown"),
-            "project_id": text("resource.labels.project_id", "unknown"),
-            "trace_id": sent("trace"),
-            "span_id": sent("spanId"),
-            "labels": json_text("labels"),
-            "resource_name": text("resource.labels.container_name", ""),
-            "source_location": json_text("sourceLocation"),
+            **{name: final(name, field) for name, field in fields.items()},
             "well_formed": F.col("_error").isNull(),
             "reject_reason": F.coalesce("_error", undated),
         }
-    ).drop("document", "parse_error", "_envelope", "_error")
+    ).drop("document", "parse_error", "_envelope", "_second", "_error")
 
 
 def storable(parsed: DataFrame) -> DataFrame:

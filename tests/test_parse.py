@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from logweir.collection.audit import envelope_profile
 from logweir.collection.parse import counters, enrich, parse, storable
+from logweir.collection.second_parse import second_parse
+from logweir.functions import strict_json
 from logweir.functions.records import shard_of
 from logweir.sources.tables import read_table
 from tests.builders import ORIGIN, envelope, frame, message, plan_of
@@ -97,6 +99,8 @@ JSON_VALUES = st.recursive(
     max_leaves=6,
 )
 
+TOKEN_SOUP = st.lists(st.sampled_from([*'[]{},: 01-"', '"k"'])).map("".join)
+
 
 def messages(spark, payloads):
     return frame(spark, "topic_messages", [message(*pair) for pair in enumerate(payloads)])
@@ -173,13 +177,56 @@ def test_shards_are_the_same_on_every_run(spark):
     assert tuples_of(projects.withColumn("shard", shard_of())) == expected
 
 
-def test_a_payload_is_parsed_once_and_without_python(spark, sample):
+def test_a_payload_is_parsed_once_in_the_jvm(spark, sample):
     entries = storable(parse(read_table(spark, sample.folder, "topic_messages")))
     plan = plan_of(enrich(entries.where("severity = 'ERROR' AND project_id <> ''")))
     assert plan.count("parseJson(concat([") == 1
     # The only others put the keys of the two JSON columns in order, for the rare rows that need it.
     assert plan.count("parseJson") == 3
-    assert "Python" not in plan
+
+
+def test_ordinary_payloads_are_not_handed_to_python(spark, monkeypatch):
+    def refuse(text):
+        return second_parse(F.when(text.isNotNull(), F.raise_error(text)).otherwise(text))
+
+    monkeypatch.setattr("logweir.collection.parse.second_parse", refuse)
+    payloads = [*STORED, *(payload for group in REJECTED.values() for payload in group)]
+    assert parsed(spark, [*map(dated, payloads), envelope(textPayload="ü" * 50_000, trace="3e412")])
+
+
+def test_valid_json_beyond_the_limits_of_the_first_parser(spark):
+    extremes = [f'{{"{"k" * 50_001}":1}}', "[" * 100_000 + "]" * 100_000, "7" * 1001, "1e400"]
+    extremes.append(f'"{"x" * 20_000_001}"')
+    valid = [dated(f'{{TS,"labels":{labels}}}') for labels in extremes]
+    broken = {f"{valid[1]}]": "bad_json", extremes[1]: "not_object"}
+    broken |= {f'{{"resource":{extremes[2]}}}': "bad_resource", extremes[0]: "bad_timestamp"}
+    rows = parsed(spark, [*valid, *broken])
+    for labels, row in zip(extremes, rows):
+        assert {name: row[name] for name in DEFAULTS} == DEFAULTS | {"labels": labels}
+    assert [row["reject_reason"] for row in rows[len(valid) :]] == list(broken.values())
+
+
+def test_the_second_parse_reads_the_same_fields(spark):
+    forced = [dated(payload).replace("{", '{"huge":1e999,', 1) for payload in STORED]
+    for (payload, fields), row in zip(STORED.items(), parsed(spark, forced)):
+        assert {name: row[name] for name in DEFAULTS} == DEFAULTS | fields, payload
+
+
+def test_an_object_as_message_has_its_keys_in_code_point_order(spark):
+    (row,) = parsed(spark, [envelope(message={"😀": 1, "\uff01": 2})])
+    assert row["message"] == '{"\uff01":2,"😀":1}'
+
+
+@hypothesis_settings(max_examples=500, deadline=None, database=None)
+@given(JSON_VALUES.map(json.dumps) | TOKEN_SOUP)
+def test_the_unlimited_reader_agrees_with_the_standard_one(text):
+    try:
+        expected = json.loads(text)
+    except ValueError:
+        with pytest.raises(ValueError):
+            strict_json.read(text)
+    else:
+        assert json.loads(strict_json.write(strict_json.read(text))) == expected
 
 
 def test_the_profile_follows_objects_to_any_depth(spark):
