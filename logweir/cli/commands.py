@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.collection import ingest as ingestion
 from logweir.collection import recovery, routing
-from logweir.collection.archive import ARCHIVE_DAYS, Archive
+from logweir.collection.archive import ARCHIVE_DAYS, ARCHIVE_TABLE, Archive
 from logweir.collection.publish import publish_records
 from logweir.collection.routing import CENTRAL_ROUTE, Route
 from logweir.functions.records import SHARDS
 from logweir.monitoring.alerts import HIGH_ERROR_RATE, AlertPolicy
+from logweir.sources.streams import MessageSource
 from logweir.sources.tables import MAX_BATCH_BYTES, SCHEMAS, stream_parquet
 from logweir.sources.topic import Topic
 from logweir.store import maintenance, retention
 from logweir.store.dataset import Dataset
-from logweir.store.load_table import LoadTable, Part
+from logweir.store.load_table import LoadTable
 from logweir.store.log_store import ENTRIES_TABLE, LogStore
 from logweir.store.rollup import HourlyRollup
-from logweir.streaming.alerts import LiveAlerts
+from logweir.streaming.alerts import LiveAlerts, LivePolicies
 from logweir.streaming.anomalies import MetricAnomalies
 from logweir.streaming.dedupe import Deduplicator
 from logweir.streaming.forwarding import ForwardingDelay
@@ -78,7 +79,8 @@ def archive(
 
 def publish(spark: SparkSession, records: str, topic: str, load_id: str) -> None:
     """Publish a Parquet table of application records to a topic."""
-    logger.info("%s", publish_records(spark.read.parquet(records), Topic(spark, topic), load_id))
+    published = publish_records(spark.read.parquet(records), Topic(spark, topic), load_id)
+    logger.info("Published %d messages", published)
 
 
 def fan_out(spark: SparkSession, entries: str, sinks: str, output: str) -> None:
@@ -87,10 +89,14 @@ def fan_out(spark: SparkSession, entries: str, sinks: str, output: str) -> None:
 
 
 def ingest(
-    spark: SparkSession, topic: str, dataset: Dataset, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: MessageSource,
+    dataset: Dataset,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Parse, validate, enrich and shard a topic's messages into the store."""
-    store, messages = LogStore(dataset), Topic(spark, topic).stream()
+    store, messages = LogStore(dataset), source.stream(spark)
     ingestion.start_ingest(messages, store, checkpoint, every).awaitTermination()
 
 
@@ -198,13 +204,18 @@ def compact(spark: SparkSession, dataset: Dataset, before: date) -> None:
     logger.info("Compacted %d shard days", maintenance.compact(LogStore(dataset), before))
 
 
+def compact_archive(spark: SparkSession, dataset: Dataset, before: date) -> None:
+    """Rewrite the many batches of the archive's finished days as one load per source and day."""
+    Archive(dataset).compact(before)
+
+
 def consolidate(spark: SparkSession, dataset: Dataset, table: str) -> None:
     """Rewrite the many loads of a side table, such as the quarantine, as one.
 
     Stop a live job before consolidating one of its tables.
     """
-    if table == ENTRIES_TABLE:
-        raise ValueError("Use compact for the store itself, which keeps it clustered")
+    if table.startswith((ENTRIES_TABLE, ARCHIVE_TABLE)):
+        raise ValueError("Use compact for the store itself, and compact-archive for the archive")
     LoadTable.open(dataset, table).consolidate()
 
 
@@ -230,40 +241,65 @@ def rollup(spark: SparkSession, records: str, dataset: Dataset, number: int) ->
 
 def live_alerts(
     spark: SparkSession,
-    topic: str,
+    source: MessageSource,
     dataset: Dataset,
     checkpoint: str,
     policy: AlertPolicy = HIGH_ERROR_RATE,
     every: str | None = None,
 ) -> None:
     """Keep the incidents of the error-rate policy up to date."""
-    _run(LiveAlerts(dataset, checkpoint, policy), [_in_order(spark, topic)], every)
+    _run(LiveAlerts(dataset, checkpoint, policy), [source.stream(spark)], every)
+
+
+def live_policies(
+    spark: SparkSession,
+    points: str,
+    conditions: str,
+    dataset: Dataset,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Keep the incidents of a table of conditions up to date, from a folder of metric points."""
+    job = LivePolicies(dataset, checkpoint, spark.read.parquet(conditions))
+    _run(job, [stream_parquet(spark, points, SCHEMAS["metric_points"])], every)
 
 
 def live_counts(
-    spark: SparkSession, topic: str, dataset: Dataset, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: MessageSource,
+    dataset: Dataset,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Keep the entry counts per resource type and minute up to date."""
-    _run(WindowCounts(dataset, checkpoint), [_in_order(spark, topic)], every)
+    _run(WindowCounts(dataset, checkpoint), [source.stream(spark)], every)
 
 
 def live_error_rate(
-    spark: SparkSession, topic: str, dataset: Dataset, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: MessageSource,
+    dataset: Dataset,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Keep each project's five-minute error rate up to date."""
-    _run(SlidingErrorRate(dataset, checkpoint), [_in_order(spark, topic)], every)
+    _run(SlidingErrorRate(dataset, checkpoint), [source.stream(spark)], every)
 
 
 def live_sessions(
-    spark: SparkSession, topic: str, dataset: Dataset, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: MessageSource,
+    dataset: Dataset,
+    checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Write each trace's sessions as they end."""
-    _run(TraceSessions(dataset, checkpoint), [_in_order(spark, topic)], every)
+    _run(TraceSessions(dataset, checkpoint), [source.stream(spark)], every)
 
 
 def live_status(
     spark: SparkSession,
-    topic: str,
+    source: MessageSource,
     register: str,
     dataset: Dataset,
     checkpoint: str,
@@ -271,12 +307,12 @@ def live_status(
 ) -> None:
     """Keep each project's owner, totals and latest entry up to date."""
     job = ProjectStatus(dataset, checkpoint, spark.read.parquet(register))
-    _run(job, [Topic(spark, topic).stream()], every)
+    _run(job, [source.stream(spark)], every)
 
 
 def live_dedupe(
     spark: SparkSession,
-    topic: str,
+    source: MessageSource,
     output_topic: str,
     dataset: Dataset,
     checkpoint: str,
@@ -284,20 +320,20 @@ def live_dedupe(
 ) -> None:
     """Copy a topic to another without redeliveries and quickly repeated payloads."""
     job = Deduplicator(dataset, checkpoint, Topic(spark, output_topic))
-    _run(job, [_in_order(spark, topic)], every)
+    _run(job, [source.stream(spark)], every)
 
 
 def live_forwarding_delay(
     spark: SparkSession,
     sources: Sequence[str],
-    topic: str,
+    source: MessageSource,
     dataset: Dataset,
     checkpoint: str,
     route: Route = CENTRAL_ROUTE,
     every: str | None = None,
 ) -> None:
     """Record each routed entry's delay on its way to a topic, or its loss."""
-    streams = [_sources(spark, sources, in_order=True), _in_order(spark, topic)]
+    streams = [_sources(spark, sources), source.stream(spark)]
     _run(ForwardingDelay(dataset, checkpoint, route), streams, every)
 
 
@@ -305,13 +341,13 @@ def live_anomalies(
     spark: SparkSession, points: str, dataset: Dataset, checkpoint: str, every: str | None = None
 ) -> None:
     """Record the readings in a folder of metric points that jump away from their average."""
-    stream = stream_parquet(spark, points, SCHEMAS["metric_points"], in_order=True)
+    stream = stream_parquet(spark, points, SCHEMAS["metric_points"])
     _run(MetricAnomalies(dataset, checkpoint), [stream], every)
 
 
-def _sources(spark: SparkSession, sources: Sequence[str], in_order: bool = False) -> DataFrame:
+def _sources(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     def follow(folder: str) -> DataFrame:
-        return stream_parquet(spark, folder, SCHEMAS["source_entries"], in_order)
+        return stream_parquet(spark, folder, SCHEMAS["source_entries"])
 
     if len(sources) == 1 and "=" not in sources[0].split("/")[0]:
         return follow(sources[0])
@@ -319,15 +355,11 @@ def _sources(spark: SparkSession, sources: Sequence[str], in_order: bool = False
     return routing.fan_in({project: follow(folder) for project, folder in pairs})
 
 
-def _in_order(spark: SparkSession, topic: str) -> DataFrame:
-    return Topic(spark, topic).stream(in_order=True)
-
-
 def _run(job: LiveJob, streams: Sequence[DataFrame], every: str | None) -> None:
     job.run(*streams, every=every)
     if every:
         job.spark.streams.awaitAnyTermination()
 
 
-def _log_expired(parts: Sequence[Part], dry_run: bool) -> None:
-    logger.info("%s %d partitions", "Would drop" if dry_run else "Dropped", len(parts))
+def _log_expired(partitions: int, dry_run: bool) -> None:
+    logger.info("%s %d partitions", "Would drop" if dry_run else "Dropped", partitions)

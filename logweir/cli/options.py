@@ -18,14 +18,15 @@ _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """Add one option per parameter. A policy or route gives one option per field."""
+    """Add one option per parameter. A policy, route or source gives one option per field."""
     for name, kind, default in _parameters(function):
         if kind is Dataset:
             parser.add_argument("--dataset", required=True, help="a database in the catalog")
             parser.add_argument("--project", help="its owner, which is put before its name")
         elif dataclasses.is_dataclass(kind):
+            defaults = kind() if default is _REQUIRED else default
             for field, field_kind in get_type_hints(kind).items():
-                _add_option(parser, field, field_kind, getattr(default, field))
+                _add_option(parser, field, field_kind, getattr(defaults, field))
         else:
             _add_option(parser, name, kind, default)
 

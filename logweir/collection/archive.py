@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.text import folder_name, from_folder_name
 from logweir.functions.times import utc_day
 from logweir.store.dataset import Dataset
-from logweir.store.load_table import LoadTable, Part
+from logweir.store.load_table import LoadTable
 from logweir.store.retention import expire_days
 from logweir.streaming.batches import for_each_load
 
+ARCHIVE_TABLE = "raw_archive"
 ARCHIVE_DAYS = 30
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -24,7 +25,7 @@ class Archive:
     """The text table ``raw_archive``: one entry per line, one folder per source and arrival day."""
 
     def __init__(self, dataset: Dataset):
-        self.table = LoadTable(dataset, "raw_archive", ["source_project", "arrival_date"]).create(
+        self.table = LoadTable(dataset, ARCHIVE_TABLE, ["source_project", "arrival_date"]).create(
             "line string, source_project string, arrival_date date", using="text", lineSep="\n"
         )
 
@@ -54,11 +55,16 @@ class Archive:
             _halve_leading_marks(F.col("line")).alias("line"),
         )
 
+    def compact(self, before: date) -> None:
+        """Rewrite the many batches of each source's finished days as one load."""
+        line = _double_leading_marks(_halve_leading_marks(F.col("line")))
+        self.table.consolidate(before, line=line)
+
     def expire(
         self, as_of: date | datetime, days: int = ARCHIVE_DAYS, dry_run: bool = False
-    ) -> list[Part]:
-        """Drop the days that arrived too long ago, and return their partitions."""
-        return expire_days(self.table, "arrival_date", as_of, days, dry_run)
+    ) -> int:
+        """Drop the days that arrived too long ago, and count their partitions."""
+        return expire_days(self.table, as_of, days, dry_run)
 
 
 def write_archive_files(entries: DataFrame, folder: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.collection.archive import read_archive_files
 from logweir.collection.parse import counters, enrich, parse, rejected, storable
 from logweir.schema import MESSAGE_SCHEMA, RECORD_COLUMNS
+from logweir.scratch import materialize
 from logweir.store.load_table import LoadTable, cached
 from logweir.store.log_store import LogStore
 from logweir.streaming.batches import for_each_load
@@ -45,11 +47,16 @@ def counters_table(store: LogStore) -> LoadTable:
     )
 
 
-def ingest_batch(messages: DataFrame, store: LogStore, load_id: str) -> IngestReport:
+def ingest_batch(
+    messages: DataFrame,
+    store: LogStore,
+    load_id: str,
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
+) -> IngestReport:
     """Store each message's entry or quarantine its payload; once, however often it is called.
 
     ``messages`` needs a binary or text ``value``. Without ``message_id`` and ``publish_time``,
-    rejects are kept but cannot be repaired.
+    rejects are kept but cannot be repaired. ``hold`` keeps the parsed rows for the writes.
     """
     recorded = counters_table(store)
     if recorded.has_load(load_id):
@@ -60,7 +67,7 @@ def ingest_batch(messages: DataFrame, store: LogStore, load_id: str) -> IngestRe
     messages = messages.withColumn("value", F.col("value").cast("binary"))
     parsed = enrich(parse(messages.to(MESSAGE_SCHEMA)))
     payload_if_rejected = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
-    with cached(parsed.withColumn("value", payload_if_rejected)) as batch:
+    with hold(parsed.withColumn("value", payload_if_rejected)) as batch:
         report = IngestReport(load_id, **counters(batch).first().asDict())
         store.append(storable(batch).select(*RECORD_COLUMNS), load_id)
         if report.parse_errors or report.bad_timestamps:
@@ -98,4 +105,6 @@ def backfill(store: LogStore, folder: str, load_id: str | None = None) -> Ingest
     """
     lines = read_archive_files(store.spark, folder)
     load_id = load_id or f"backfill-{hashlib.sha256(folder.encode()).hexdigest()[:32]}"
-    return ingest_batch(lines.withColumnRenamed("line", "value"), store, load_id)
+    messages = lines.withColumnRenamed("line", "value")
+    # An archive can be far larger than the executors' caches, so its rows wait on shared storage.
+    return ingest_batch(messages, store, load_id, lambda rows: nullcontext(materialize(rows)))

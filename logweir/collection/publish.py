@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.functions.text import non_empty
 from logweir.session import require_configured
-from logweir.sources.topic import Topic
+from logweir.sources.topic import Topic, as_messages
 
 logger = logging.getLogger(__name__)
 
 APPLICATION_RESOURCE_TYPE = "cloud_run_revision"
 
-# The largest message that a topic takes, well within what ingest can parse.
-MAX_PAYLOAD_BYTES = 10_000_000
-
-
-@dataclass(frozen=True)
-class PublishReport:
-    """How many messages a run published, and how many it had to set aside."""
-
-    published: int
-    failed: int
-
 
 def envelope(resource_type: str = APPLICATION_RESOURCE_TYPE) -> Column:
     """The JSON envelope of an application record. Nulls are written, not left out."""
@@ -48,31 +36,19 @@ def envelope(resource_type: str = APPLICATION_RESOURCE_TYPE) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
-def publish_records(
-    records: DataFrame, topic: Topic, load_id: str, max_bytes: int = MAX_PAYLOAD_BYTES
-) -> PublishReport:
-    """Publish one message per record, with no route filter. A repeated load publishes nothing.
+def publish_records(records: DataFrame, topic: Topic, load_id: str) -> int:
+    """Publish one message per record, of any size and with no route filter; return their number.
 
-    A message over ``max_bytes`` does not stop the others. It is logged as failed and kept whole in
-    ``<topic>/failed/<load_id>``.
+    A load is published whole or not at all. A failure is logged and raised, and the load can then
+    be started again; one that is repeated after a success publishes nothing.
     """
     require_configured(records.sparkSession)
     if topic.has_load(load_id):
-        return PublishReport(published=0, failed=0)
-    messages = records.select(
-        F.col("record_id").alias("message_id"),
-        F.current_timestamp().alias("publish_time"),
-        envelope().cast("binary").alias("value"),
-        F.col("project_id").alias("source_project"),
-    )
-    fits, outcome = F.length("value") <= max_bytes, Observation()
-    observed = messages.observe(
-        outcome, F.count_if(fits).alias("published"), F.count_if(~fits).alias("failed")
-    )
-    topic.publish(observed.where(fits), load_id)
-    report = PublishReport(**outcome.get)
-    if report.failed:
-        kept_in = (topic.folder / "failed" / load_id).path
-        messages.where(~fits).write.parquet(kept_in)
-        logger.error("%d messages were too large to publish; see %s", report.failed, kept_in)
-    return report
+        return 0
+    messages, outcome = as_messages(records, "project_id", "record_id", envelope()), Observation()
+    try:
+        topic.publish(messages.observe(outcome, F.count("*").alias("published")), load_id)
+    except Exception:
+        logger.error("Publishing %s failed; none of its messages is visible", load_id)
+        raise
+    return outcome.get["published"]

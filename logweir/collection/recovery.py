@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.collection.parse import BAD_TIMESTAMP, parse, shorten, stamp, storable
+from logweir.collection.parse import parse, shorten, stamp, storable
 from logweir.functions.records import shard_of
 from logweir.functions.times import utc_day
 from logweir.operators.joins import lookup_join, null_safe_join
-from logweir.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, MESSAGE_SCHEMA
+from logweir.schema import BAD_TIMESTAMP, ENTRY_COLUMNS, ENTRY_SCHEMA, MESSAGE_SCHEMA
 from logweir.scratch import materialize
 from logweir.store.load_table import LoadTable, new_load_id
 from logweir.store.log_store import LogStore
@@ -21,20 +21,20 @@ def merge_replay(messages: DataFrame, store: LogStore) -> DataFrame:
     Only the shards and days that the replay touches are read, and only their rows with a replayed
     timestamp are compared in full. Returns ``inserted`` and ``skipped`` per ``log_date``.
     """
-    table = store.entries
     replayed = materialize(shorten(storable(parse(messages))).groupBy(*ENTRY_COLUMNS).count())
-    touched = replayed.select(
-        shard_of(shards=store.shards).alias("shard"), utc_day().alias("log_date")
-    )
-    nearby = table.read(table.parts_matching(table.parts(), touched)).select(*ENTRY_COLUMNS)
+    shard, day = shard_of(shards=store.shards), F.unix_date(utc_day())
+    shards, days = replayed.agg(F.collect_set(shard), F.collect_set(day)).first()
+    dates = [F.date_from_unix_date(F.lit(number)) for number in days]
+    touched = F.col("shard").isin(shards) & F.col("log_date").isin(dates)
+    nearby = store.read().where(touched).select(*ENTRY_COLUMNS)
     instants = replayed.select("timestamp").distinct()
     held = lookup_join(nearby, instants, ["timestamp"], "left_semi").distinct()
     missing = null_safe_join(replayed, held, ENTRY_COLUMNS, "left_anti").select(*ENTRY_COLUMNS)
     load_id = new_load_id("replay")
-    store.append(stamp(missing), load_id)
+    store.append(stamp(materialize(missing)), load_id)
 
     delivered = replayed.groupBy(utc_day().alias("log_date")).agg(F.sum("count").alias("all"))
-    inserted = table.read(table.parts(load_id=load_id)).groupBy("log_date").count()
+    inserted = store.entries.read().where(F.col("load_id") == load_id).groupBy("log_date").count()
     return (
         delivered.join(inserted, "log_date", "left")
         .withColumn("inserted", F.coalesce("count", F.lit(0)))
@@ -53,7 +53,7 @@ def repair_rejects(store: LogStore) -> DataFrame:
     repairs.create(f"message_id bigint, {ENTRY_SCHEMA.toDDL()}")
     quarantine = store.quarantine
     datable = F.col("message_id").isNotNull() & F.col("publish_time").isNotNull()
-    undated = [p for p in quarantine.settled_parts() if p["reject_reason"] == BAD_TIMESTAMP]
+    undated = quarantine.settled_parts(reject_reason=BAD_TIMESTAMP)
     candidates = quarantine.read(undated).where(datable)
     parts = quarantine.parts_matching(undated, candidates.select("load_id"))
 
@@ -64,7 +64,7 @@ def repair_rejects(store: LogStore) -> DataFrame:
             .join(repairs.read(), ["message_id", "timestamp"], "left_anti")
         )
         repairs.append(dated, new_load_id("repair"))
-    for part in repairs.parts():
+    for part in repairs.settled_parts():
         load_id = part["load_id"]
         # Any other load is a consolidation of repairs that are stored already.
         if load_id.startswith("repair-") and not store.entries.has_load(load_id):

@@ -14,7 +14,7 @@ from logweir.collection.parse import parse
 from logweir.functions.severity import at_least, severity_rank
 from logweir.functions.text import folder_name, utf8_bytes
 from logweir.operators.joins import lookup_join
-from logweir.sources.topic import Topic
+from logweir.sources.topic import Topic, as_messages
 from logweir.streaming.batches import for_each_load
 
 
@@ -57,12 +57,7 @@ def start_forwarding(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish the lines of a stream of source entries that pass the route, byte for byte."""
-    messages = route.select(entries).select(
-        F.col("entry_id").alias("message_id"),
-        F.current_timestamp().alias("publish_time"),
-        F.col("line").cast("binary").alias("value"),
-        "source_project",
-    )
+    messages = as_messages(route.select(entries), "source_project", "entry_id", F.col("line"))
     return for_each_load(messages, checkpoint, topic.publish, every, [topic])
 
 

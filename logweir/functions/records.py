@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from logweir.functions.text import utf8_bytes
+from logweir.functions.times import as_utc
 from logweir.schema import RECORD_SCHEMA
 
 # The standard number of shard tables, and the name that their number is appended to.
 SHARDS = 4
 SHARD_TABLE_PREFIX = "real_time_logs_shard_"
 
+# The view of all records with their shard and day.
+DATED_VIEW = "dated_logs"
+
 
 def shard_of(project_id: Column | str = "project_id", shards: int = SHARDS) -> Column:
     """A project's shard, from 1. MD5 gives the same answer in every process and SQL engine."""
@@ -28,6 +33,18 @@ def shard_table_name(shard: Column) -> Column:
     return F.concat(F.lit(SHARD_TABLE_PREFIX), shard.cast("string"))
 
 
+def stored_between(start: datetime | None, end: datetime | None) -> Column:
+    """A timestamp from ``start`` to before ``end``, and the test that skips other days."""
+    inside = F.lit(True)
+    if start is not None:
+        first = as_utc(start)
+        inside &= (F.col("timestamp") >= first) & (F.col("log_date") >= first.date())
+    if end is not None:
+        last = as_utc(end) - timedelta(microseconds=1)
+        inside &= (F.col("timestamp") <= last) & (F.col("log_date") <= last.date())
+    return inside
+
+
 def record_bytes() -> Column:
     """The UTF-8 size of all text in a stored row, the unit of capacity and cost."""
     texts = [field.name for field in RECORD_SCHEMA if field.dataType == StringType()]

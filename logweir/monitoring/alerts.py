@@ -125,7 +125,7 @@ def firing_policies(points: DataFrame, conditions: DataFrame) -> DataFrame:
     """
     series = ["condition_id", "policy_name", "needed", "resource_id"]
     breaching = (
-        _tested_readings(points, conditions)
+        tested_readings(points, conditions)
         .where("breach")
         .select(*series, F.col("slot").alias("first"))
         .distinct()
@@ -152,7 +152,7 @@ def policy_incidents(
     condition that has a reading breaches.
     """
     keys = ["policy_name", "resource_id"]
-    watched = _tested_readings(points, conditions).select(*keys, "slot", "breach")
+    watched = tested_readings(points, conditions).select(*keys, "slot", "breach")
     fired = firing_policies(points, conditions).select(
         *keys, (slot("window_end") - 1).alias("slot"), F.lit(True).alias("fires")
     )
@@ -164,7 +164,7 @@ def policy_incidents(
     return incidents(minutes, keys, AlertPolicy(auto_close_s=auto_close_s), as_of)
 
 
-def _tested_readings(points: DataFrame, conditions: DataFrame) -> DataFrame:
+def tested_readings(points: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each reading once per condition that applies to it, with its ``slot`` and any ``breach``."""
     rules = conditions.select(
         "condition_id",

@@ -139,7 +139,7 @@ def _jump(open_nodes: DataFrame, known: DataFrame) -> DataFrame:
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Return ``src``, ``dst`` and the fewest ``hops`` for each node and other node that it reaches.
 
-    A breadth-first search from all nodes at once. A step extends only the newest paths, by one edge.
+    A breadth-first search from all nodes at once. A step extends only the newest paths, by an edge.
     """
     direct = edges.select("src", "dst", F.lit(1).alias("hops")).where(F.col("src") != F.col("dst"))
     paths, found = materialize_measured(direct.distinct(), paths=F.count("*"))

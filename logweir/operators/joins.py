@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -52,14 +53,15 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return replicated lookup rows")
     same_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in on}
-    facts = facts.withColumn("_key", F.xxhash64(*on))
-    lookup = lookup.withColumns(same_types).withColumn("_key", F.xxhash64(*on))
-    hot_keys, _ = frequent_hashes(facts, "_key", HOT_KEY_ONE_IN)
+    key, salt = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("key", "salt"))
+    facts = facts.withColumn(key, F.xxhash64(*on))
+    lookup = lookup.withColumns(same_types).withColumn(key, F.xxhash64(*on))
+    hot_keys, _ = frequent_hashes(facts, key, HOT_KEY_ONE_IN)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(among("_key", hot_keys), tasks).otherwise(1)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key")
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts).drop("_key")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salts = F.when(among(key, hot_keys), tasks).otherwise(1)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(key)
+    salted = facts.withColumn(salt, F.spark_partition_id() % salts).drop(key)
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def null_safe_join(
@@ -88,8 +90,9 @@ def interval_join(
     """
     first, last, hour = slot(start, HOUR), F.coalesce(slot(end, HOUR), F.lit(_LAST_HOUR)), "_hour"
     width = F.pow(2**_CELL_BITS, F.ceil(F.log2(last - first + 1) / _CELL_BITS)).cast("long")
+    lasts = F.col(end).isNull() | (F.col(end) > F.col(start))
     sized, measured = materialize_measured(
-        intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start))).withColumn("_width", width),
+        intervals.where(lasts).withColumn("_width", width),
         widths=F.to_json(F.collect_set("_width")),
     )
 

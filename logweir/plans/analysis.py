@@ -17,18 +17,6 @@ def _logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_logs")
 
 
-def _logs_to_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stored_logs", spread=True)
-
-
-def _projects(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "source_projects")
-
-
-def _calls(spark: SparkSession, folder: str) -> DataFrame:
-    return services.calls(_logs_to_parse(spark, folder), _projects(spark, folder))
-
-
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's shard table and its share of it."""
     return volume.shard_assignment(_logs(spark, folder))
@@ -72,12 +60,12 @@ def silence_gaps(spark: SparkSession, folder: str, longer_than_s: int = 1800) ->
 
 def label_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's label keys, their number of values and the most common one."""
-    return labels.label_cardinality(_logs_to_parse(spark, folder))
+    return labels.label_cardinality(_logs(spark, folder))
 
 
 def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each component's estimated median and tail latency."""
-    return labels.latency_percentiles(_logs_to_parse(spark, folder))
+    return labels.latency_percentiles(_logs(spark, folder))
 
 
 def message_search(
@@ -118,7 +106,7 @@ def error_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Each version's error rate next to that of the version before."""
-    return errors.release_regressions(_logs_to_parse(spark, folder))
+    return errors.release_regressions(_logs(spark, folder))
 
 
 def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,12 +121,12 @@ def failed_trace_context(spark: SparkSession, folder: str, lead_s: int = 60) ->
 
 def span_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Each span's root and depth, and the broken or circular parent links."""
-    return traces.span_trees(_logs_to_parse(spark, folder))
+    return traces.span_trees(_logs(spark, folder))
 
 
 def trace_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families of traces that set each other off."""
-    return traces.families(_logs_to_parse(spark, folder))
+    return traces.families(_logs(spark, folder))
 
 
 def trace_sampling(
@@ -164,7 +152,7 @@ def service_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def span_self_time(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each service's latency is its own, and how much is waiting for its callees."""
-    return services.time_spent(_logs_to_parse(spark, folder))
+    return services.time_spent(_logs(spark, folder))
 
 
 def blast_radius(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def source_fan_in(spark: SparkSession, folder: str) -> DataFrame:
     """Merge collectors, applications and the topic, and show each one's ingest counters per day."""
     intakes = {
         "collectors": _entries(spark, folder).select("received_at", F.col("line").cast("binary")),
-        "applications": read_table(spark, folder, "app_records", spread=True).select(
+        "applications": read_table(spark, folder, "app_records").select(
             "logged_at", envelope().cast("binary")
         ),
         "topic": _messages(spark, folder).select("publish_time", "value"),
@@ -84,7 +84,7 @@ def envelope_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the message stream into an empty store and return the stored rows."""
-    messages = stream_table(spark, folder, "topic_messages", spread=True)
+    messages = stream_table(spark, folder, "topic_messages")
     return _ingested(messages).read().drop("log_date")
 
 
@@ -112,7 +112,7 @@ def publish_app_logs(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic(spark, new_folder(spark, "topic"))
     publish_records(read_table(spark, folder, "app_records"), topic, "applications")
     return topic.read().select(
-        F.col("message_id").alias("record_id"), F.col("value").cast("string").alias("payload")
+        F.col("origin_id").alias("record_id"), F.col("value").cast("string").alias("payload")
     )
 
 
@@ -183,11 +183,11 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def replay_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the messages into a loaded store, and count per day what was new and what was not."""
     store = loaded_store(spark, folder)
-    before = store.entries.read(store.entries.parts())
+    before = materialize(count_rows(store.read(), ["log_date"], "rows_before"))
     outcome = merge_replay(_messages(spark, folder), store)
     return (
         count_rows(store.read(), ["log_date"], "rows_after")
-        .join(count_rows(before, ["log_date"], "rows_before"), "log_date", "left")
+        .join(before, "log_date", "left")
         .join(outcome, "log_date", "left")
         .fillna(0)
         .select("log_date", "rows_before", "inserted", "skipped", "rows_after")
@@ -195,16 +195,16 @@ def replay_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "topic_messages", spread=True)
+    return read_table(spark, folder, "topic_messages")
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "source_entries", spread=True)
+    return read_table(spark, folder, "source_entries")
 
 
 def _forwarded(spark: SparkSession, folder: str, route: Route) -> Topic:
     topic, checkpoint = Topic(spark, new_folder(spark, "topic")), new_folder(spark, "checkpoint")
-    entries = stream_table(spark, folder, "source_entries", spread=True)
+    entries = stream_table(spark, folder, "source_entries")
     routing.start_forwarding(entries, topic, checkpoint, route).awaitTermination()
     return topic
 

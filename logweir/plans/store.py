@@ -86,8 +86,7 @@ def project_retention(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 def dedupe_store(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the copies from the store, and list each entry with the number that it had."""
-    maintenance.remove_copies(loaded_store(spark, folder))
-    return maintenance.distinct_entries(read_table(spark, folder, "stored_logs"))
+    return maintenance.remove_copies(loaded_store(spark, folder)).drop(*PARTITION_COLUMNS)
 
 
 def reshard_store(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:

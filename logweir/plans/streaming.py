@@ -15,7 +15,7 @@ from logweir.sources.replay import replay
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.topic import Topic
 from logweir.store.dataset import Dataset
-from logweir.streaming.alerts import LiveAlerts
+from logweir.streaming.alerts import LiveAlerts, LivePolicies
 from logweir.streaming.anomalies import MetricAnomalies
 from logweir.streaming.dedupe import Deduplicator
 from logweir.streaming.forwarding import ForwardingDelay
@@ -64,6 +64,12 @@ def stream_alerts(
     return _run_to_end(LiveAlerts(*_workspace(spark), policy), folder)
 
 
+def stream_policy_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The incidents of every multi-condition policy on the live stream of metric points."""
+    job = LivePolicies(*_workspace(spark), read_table(spark, folder, "alert_conditions"))
+    return _run_to_end(job, folder, "metric_points")
+
+
 def stream_metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The live readings that jump away from their series' running average."""
     return _run_to_end(MetricAnomalies(*_workspace(spark)), folder, "metric_points")
@@ -72,7 +78,7 @@ def stream_metric_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_project_status(spark: SparkSession, folder: str) -> DataFrame:
     """The live status table: each project's owner, totals and latest entry."""
     job = ProjectStatus(*_workspace(spark), read_table(spark, folder, "source_projects"))
-    job.run(stream_table(spark, folder, "topic_messages", spread=True))
+    job.run(stream_table(spark, folder, "topic_messages"))
     return job.read()
 
 

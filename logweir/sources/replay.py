@@ -36,15 +36,13 @@ def replay(
     size = sum(Folder(spark, table_path(folder, name)).size_bytes() for name in names)
     slices = max(min_slices, math.ceil(size / MAX_BATCH_BYTES))
     tables = [
-        read_table(spark, folder, name, spread=True).withColumn(
-            "second", F.unix_seconds(ARRIVAL_COLUMNS[name])
-        )
+        read_table(spark, folder, name).withColumn("second", F.unix_seconds(ARRIVAL_COLUMNS[name]))
         for name in names
     ]
     quantiles = [number / slices for number in range(1, slices)]
     cuts = sorted(set(tables[0].approxQuantile("second", quantiles, 0.1 / slices))) or [0]
     topics = [_stage(table, cuts) for table in tables]
-    streams = [topic.stream(in_order=True) for topic in topics]
+    streams = [topic.stream(batch_bytes=None) for topic in topics]
     for number in range(len(cuts) + 1):
         for topic in topics:
             staged = topic.folder / "staged" / f"slice={number}"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logweir.folders import Folder
+from logweir.functions.records import DATED_VIEW, stored_between
 from logweir.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from logweir.session import configure
 
@@ -42,51 +43,46 @@ DATASET_PREFIX = "dataset:"
 # A backlog is worked off in micro-batches of at most this much Parquet.
 MAX_BATCH_BYTES = 64 * 2**30
 
-# A table of this size is worth several cores, but may be one row group and so get a single task.
-SPREAD_BYTES = range(2**20, 128 * 2**20)
-
 
 def table_path(folder: str, name: str) -> str:
     """The Parquet file or folder that holds a table."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` from a folder of tables, or from ``dataset:<database>``.
 
-    Jobs that parse every row ask to ``spread`` a table that is too small to be split by the scan.
+    ``dataset:<database>@<start>..<end>`` reads only the stored logs from ``start`` to before
+    ``end``, and opens no file of another day. Either end may be left out.
     """
-    if folder.startswith(DATASET_PREFIX):
-        return configure(spark).table(f"{folder.removeprefix(DATASET_PREFIX)}.{name}")
-    path = table_path(folder, name)
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+    if not folder.startswith(DATASET_PREFIX):
+        return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    database, _, period = folder.removeprefix(DATASET_PREFIX).partition("@")
+    if name != "stored_logs" or not period:
+        return configure(spark).table(f"{database}.{name}")
+    start, end = (datetime.fromisoformat(text) if text else None for text in period.split(".."))
+    logs = configure(spark).table(f"{database}.{DATED_VIEW}")
+    return logs.where(stored_between(start, end)).drop("shard", "log_date")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` from a folder of tables as a stream, in no particular order."""
-    path = table_path(folder, name)
-    rows = stream_parquet(spark, path, SCHEMAS[name])
-    return _spread(rows, path) if spread else rows
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    if Folder(spark, path).size_bytes() in SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return stream_parquet(spark, table_path(folder, name), SCHEMAS[name])
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, in_order: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    batch_bytes: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Follow a Parquet file, or a folder tree that Parquet files arrive in.
 
-    Files that arrive together are not ordered among themselves. So for a job that needs its input
-    ``in_order``, each batch takes all files that are there.
+    Files are taken oldest first, ``batch_bytes`` of them at a time. A caller that releases files
+    in bounded slices itself passes None, so that no batch ends in the middle of a slice.
     """
     # The file source refuses a single file unless it is named by a pattern.
     pattern = re.sub(r"(\w)$", r"[\1]", path.rstrip("/"))
-    limit = {} if in_order else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     reader = configure(spark).readStream.schema(schema)
     return reader.options(recursiveFileLookup=True, **limit).parquet(pattern)

@@ -4,20 +4,38 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.folders import Folder, plain_name
 from logweir.schema import MESSAGE_SCHEMA
-from logweir.sources.tables import stream_parquet
+from logweir.sources.tables import MAX_BATCH_BYTES, stream_parquet
 
-# A published message also names the project that it came from.
-PUBLISHED_SCHEMA = StructType(list(MESSAGE_SCHEMA)).add("source_project", StringType())
+# A published message also names the project that it came from, and the id that it had there.
+PUBLISHED_SCHEMA = (
+    StructType(list(MESSAGE_SCHEMA)).add("source_project", "string").add("origin_id", "long")
+)
 
 # Messages are costly to parse, so small row groups let several tasks share one file.
 WRITE_OPTIONS = {"parquet.block.size": str(8 * 2**20)}
 
 
+def as_messages(rows: DataFrame, project: str, own_id: str, payload: Column) -> DataFrame:
+    """Make messages of a producer's rows.
+
+    Producers number their rows independently, so a message's id is a hash of the kind of id, the
+    project and the id. A row that is published again keeps its id.
+    """
+    return rows.select(
+        F.xxhash64(F.lit(own_id), project, own_id).alias("message_id"),
+        F.current_timestamp().alias("publish_time"),
+        payload.cast("binary").alias("value"),
+        F.col(project).alias("source_project"),
+        F.col(own_id).alias("origin_id"),
+    )
+
+
 class Topic:
     """Parquet files under ``<path>/published``, one sub-folder per load.
 
@@ -52,6 +70,6 @@ class Topic:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self._published.path)
 
-    def stream(self, in_order: bool = False) -> DataFrame:
-        """Follow the topic. With ``in_order``, no batch ends in the middle of a load."""
-        return stream_parquet(self.spark, self._published.path, self.schema, in_order)
+    def stream(self, batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
+        """Follow the topic, working off a backlog oldest first in batches of ``batch_bytes``."""
+        return stream_parquet(self.spark, self._published.path, self.schema, batch_bytes)

@@ -1,20 +1,25 @@
 """Partitioned tables whose writes can be repeated and interrupted safely.
 
 Plain Parquet has no transactions, so every write is a named *load* that goes to partitions of its
-own, and a side table ``<name>_loads`` notes how far each load has come. Everything is ordinary
-``INSERT OVERWRITE`` and ``ALTER TABLE``.
+own, and a side table ``<name>_loads`` notes how far each load has come. Readers see a load only
+once it is complete, and from that same moment no longer see what it replaces. Everything is
+ordinary ``INSERT OVERWRITE`` and ``ALTER TABLE``.
 
-Any number of jobs may append at once, next to at most one job that replaces rows. While a
-replacement is under way, other readers can see both the old and the new rows.
+A table that grows by the day also notes its days, in ``<name>_days``, so that jobs can ask the
+catalog for the partitions of one day at a time.
+
+Any number of jobs may append at once, next to at most one job that replaces rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +35,9 @@ Part = dict[str, str]
 # An append goes from APPENDING to DONE, a replacement from WRITING over WRITTEN to DONE.
 APPENDING, WRITING, WRITTEN, DONE = "appending", "writing", "written", "done"
 
+# A job over many days starts a new step once it has listed this many partitions.
+PARTS_PER_STEP = 2_000
+
 
 class RowCountMismatch(RuntimeError):
     """A rewrite that must keep every row did not, and was undone."""
@@ -51,7 +59,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class LoadTable:
-    """A managed table, partitioned by ``partitioned_by`` and ``load_id``, with sorted files."""
+    """A managed table, partitioned by ``partitioned_by`` and ``load_id``, with sorted files.
+
+    SQL finds its visible rows in the view ``<name>_current``.
+    """
 
     dataset: Dataset
     name: str
@@ -73,45 +84,103 @@ class LoadTable:
     def sql_name(self) -> str:
         return self.dataset.qualify(self.name)
 
+    @property
+    def day_column(self) -> str | None:
+        """The partition column whose name ends in ``_date``, if there is one."""
+        return next((name for name in self.partitioned_by if name.endswith("_date")), None)
+
+    @property
+    def is_visible(self) -> str:
+        """The SQL condition for visible rows, which Spark tests once for each partition."""
+        replaced = "from_json(replaces, 'array<map<string, string>>')"
+        hidden = (
+            f"if(state = '{WRITTEN}', "
+            f"transform({replaced}, part -> array_join(map_values(part), '/')), array(load_id))"
+        )
+        return (
+            f"NOT arrays_overlap(array(load_id, {_path_of([*self.partitioned_by, 'load_id'])}), "
+            f"(SELECT flatten(collect_list({hidden})) FROM {self._loads} WHERE state <> '{DONE}'))"
+        )
+
     @property
     def _loads(self) -> str:
         return self.dataset.qualify(f"{self.name}_loads")
 
+    @property
+    def _days(self) -> str:
+        return self.dataset.qualify(f"{self.name}_days")
+
+    @property
+    def _view(self) -> str:
+        return self.dataset.qualify(f"{self.name}_current")
+
     def create(self, schema: StructType | str, using: str = "parquet", **options: str) -> LoadTable:
         """Create the table if it is missing. ``schema`` includes the ``partitioned_by`` columns."""
+        if self.spark.catalog.tableExists(self._view):
+            return self
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         options = {**options, "partitionOverwriteMode": "dynamic"}
+        # A note that a reader misses because it has just been renamed is that of a complete load.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._loads} (replaces string, state string, "
-            "load_id string) USING parquet OPTIONS (partitionOverwriteMode = 'dynamic') "
-            "PARTITIONED BY (state, load_id)"
+            "load_id string) USING text PARTITIONED BY (state, load_id) "
+            "OPTIONS (partitionOverwriteMode = 'dynamic', ignoreMissingFiles = true)"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns}, load_id string) "
             f"USING {using} OPTIONS ({_assignments(options)}) "
             f"PARTITIONED BY ({', '.join([*self.partitioned_by, 'load_id'])})"
         )
+        if self.day_column:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._days} (unused string, day string) "
+                "USING text PARTITIONED BY (day)"
+            )
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self._view} WITH SCHEMA EVOLUTION "
+            f"AS SELECT * FROM {self.sql_name} WHERE {self.is_visible}"
+        )
         return self
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name)
+    def destroy(self) -> None:
+        """Have the catalog drop the table with its view and its notes."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self._view}")
+        for table in (self._loads, self._days, self.sql_name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, with their partition columns."""
+        """The visible rows, or those of some partitions, with their partition columns."""
         self.spark.catalog.refreshTable(self.sql_name)
         rows = self.spark.table(self.sql_name)
-        return rows if parts is None else rows.where(_in_parts(parts))
+        return rows.where(self.is_visible if parts is None else _in_parts(parts, dict(rows.dtypes)))
+
+    def days(self, since: date | None = None, before: date | None = None) -> list[str]:
+        """The days that have partitions, oldest first, optionally only those of a range."""
+        # Days after the year 9999 are written with a leading '+', which would sort first.
+        days = {part["day"].replace("+", "~"): part["day"] for part in self._list(self._days, {})}
+        first, last = str(since or ""), str(before or "~~")
+        return [day for order, day in sorted(days.items()) if first <= order < last]
 
     def parts(self, **values: str) -> list[Part]:
-        """The partitions that exist now, optionally only those with the given values."""
-        return self._partitions(self.sql_name, values)
+        """The partitions that have the given values."""
+        return self._list(self.sql_name, values)
 
-    def settled_parts(self) -> list[Part]:
-        """Recover from any interrupted replacement, then list the partitions of finished loads."""
+    def settled_parts(self, **values: str) -> list[Part]:
+        """Recover from any interrupted replacement, then list the ``parts`` of finished loads."""
         self._recover()
-        parts = self.parts()
-        unfinished = set(self._loads_in(APPENDING))
-        return [part for part in parts if part["load_id"] not in unfinished]
+        return self._finished(self.parts(**values))
+
+    def settled_steps(self, days: Iterable[str]) -> Iterator[list[Part]]:
+        """The ``settled_parts`` of some days, in steps of a few whole days."""
+        self._recover()
+        parts = []
+        for day in days:
+            parts += self.parts(**{self.day_column: day})
+            if len(parts) >= PARTS_PER_STEP:
+                yield self._finished(parts)
+                parts = []
+        if parts:
+            yield self._finished(parts)
 
     def parts_matching(self, parts: Sequence[Part], wanted: DataFrame) -> list[Part]:
         """Those of ``parts`` that agree with a row of ``wanted``, which has partition columns."""
@@ -119,9 +188,13 @@ class LoadTable:
 
     def has_load(self, load_id: str) -> bool:
         """Tell whether all rows of a load have been written."""
-        marks = self._partitions(self._loads, {"load_id": plain_name(load_id)})
+        marks = self._list(self._loads, {"load_id": plain_name(load_id)})
         return any(mark["state"] in (WRITTEN, DONE) for mark in marks)
 
+    def unfinished_appends(self) -> list[str]:
+        """The loads whose append is under way, or was when its job died."""
+        return self._loads_in(APPENDING)
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows``. A load that is repeated, or resumed after a stop, is stored once."""
         if self.has_load(load_id):
@@ -138,7 +211,7 @@ class LoadTable:
         balance: bool = True,
         same_count: bool = False,
     ) -> None:
-        """Put ``rows`` in the place of ``parts``, which must come from ``settled_parts``.
+        """Put ``rows`` in the place of ``parts``, which must be settled.
 
         The old partitions go only once the new ones are complete and, with ``same_count``, hold as
         many rows. Without ``balance``, the caller's partitioning decides the number of files.
@@ -159,14 +232,14 @@ class LoadTable:
         self, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Column], load_id: str
     ) -> None:
         """Upsert: aggregate ``rows`` with the stored rows of the partitions that they touch."""
-        parts = self.settled_parts()
+        self._recover()
         if self.has_load(load_id):
             return
         with cached(rows):
             touched = _distinct_texts(rows.select(*self.partitioned_by))
             if not touched:
                 return
-            parts = _with_values(parts, self.partitioned_by, touched)
+            parts = _with_values(self._parts_around(touched), self.partitioned_by, touched)
             merged = (
                 rows.unionByName(self.read(parts).drop("load_id"))
                 .groupBy(*self.partitioned_by, *keys)
@@ -174,41 +247,76 @@ class LoadTable:
             )
             self.replace(parts, merged, load_id)
 
-    def consolidate(self) -> None:
-        """Rewrite all finished loads as one, for small tables that a stream appends to."""
-        parts = self.settled_parts()
-        if len({part["load_id"] for part in parts}) > 1:
-            self.replace(parts, self.read(parts), new_load_id("consolidated"), same_count=True)
+    def consolidate(self, before: date | None = None, **columns: Column) -> None:
+        """Make one load of each partition that has several, computing ``columns`` anew.
+
+        In a table with days, ``before`` names the first day to leave alone.
+        """
+        if self.day_column:
+            steps = self.settled_steps(self.days(before=before))
+        else:
+            steps = [self.settled_parts()]
+        for parts in steps:
+            places = Counter(_values(part, self.partitioned_by) for part in parts)
+            if parts := [part for part in parts if places[_values(part, self.partitioned_by)] > 1]:
+                rows = self.read(parts).withColumns(columns)
+                self.replace(parts, rows, new_load_id("consolidated"), same_count=True)
 
     def drop(self, parts: Sequence[Part]) -> None:
         """Have the catalog drop partitions together with their files."""
         self._drop_partitions(self.sql_name, parts)
 
+    def drop_day(self, day: str) -> int:
+        """Drop the partitions of a day, and return their number."""
+        self.drop(parts := self.parts(**{self.day_column: day}))
+        self._drop_partitions(self._days, [{"day": day}])
+        # An append may have brought the day back in the meantime.
+        self._note_days(self.parts(**{self.day_column: day}))
+        return len(parts)
+
     def abandon(self, load_id: str) -> None:
         """Take back an append whose job died and will not be run again."""
-        if load_id not in self._loads_in(APPENDING):
+        if load_id not in self.unfinished_appends():
             raise ValueError(f"{self.name} has no unfinished append {load_id!r}")
         self._undo(load_id, APPENDING)
 
+    def adopt_loads(self, other: LoadTable) -> None:
+        """Count the finished loads of a table that this one succeeds as finished here, too."""
+        if loads := other._loads_in(DONE):
+            marks = (_assignments({"state": DONE, "load_id": load_id}) for load_id in loads)
+            specs = " ".join(f"PARTITION ({mark})" for mark in marks)
+            self.spark.sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS {specs}")
+
     def forget(self, load_id: str) -> None:
         """Drop the note on a finished load that can no longer be repeated. Its rows stay."""
         self._drop_partitions(self._loads, [{"state": DONE, "load_id": load_id}])
 
+    def _parts_around(self, touched: set[tuple[str, ...]]) -> list[Part]:
+        if self.day_column is None:
+            return self.settled_parts()
+        days = {values[self.partitioned_by.index(self.day_column)] for values in touched}
+        return [part for parts in self.settled_steps(days & set(self.days())) for part in parts]
+
+    def _finished(self, parts: list[Part]) -> list[Part]:
+        unfinished = set(self.unfinished_appends())
+        return [part for part in parts if part["load_id"] not in unfinished]
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together, and let adaptive execution split the large ones.
+        """Bring a partition's rows together, and split the large ones.
 
-        A stateful stream runs without it; its rows stay spread by key as they are.
+        A sorted table is split into ranges, so that a reader can rule out whole files; the input
+        partition separates rows that tie. Other tables are split by adaptive execution. A stateful
+        stream runs without that, and its rows stay spread by key as they are.
         """
+        if self.sorted_by:
+            order = [*self.partitioned_by, *self.sorted_by, "_origin"]
+            return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
         is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         return rows.hint("rebalance", *self.partitioned_by) if is_adaptive else rows
 
     def _begin(self, load_id: str, state: str, replaces: Sequence[Part] = ()) -> None:
-        if replaces:
-            mark = map(F.lit, (json.dumps(list(replaces)), state, load_id))
-            self.spark.range(0, 1, 1, 1).select(*mark).write.insertInto(self._loads, overwrite=True)
-        else:
-            mark = _assignments({"state": state, "load_id": load_id})
-            self.spark.sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS PARTITION ({mark})")
+        mark = map(F.lit, (json.dumps(list(replaces)), state, load_id))
+        self.spark.range(0, 1, 1, 1).select(*mark).write.insertInto(self._loads, overwrite=True)
 
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         (
@@ -217,6 +325,13 @@ class LoadTable:
             .sortWithinPartitions(*self.partitioned_by, "load_id", *self.sorted_by)
             .write.insertInto(self.sql_name, overwrite=True)
         )
+        if self.day_column:
+            self._note_days(self.parts(load_id=load_id))
+
+    def _note_days(self, parts: Sequence[Part]) -> None:
+        if days := {part[self.day_column] for part in parts}:
+            specs = " ".join(f"PARTITION (day = {quote_text(day)})" for day in days)
+            self.spark.sql(f"ALTER TABLE {self._days} ADD IF NOT EXISTS {specs}")
 
     def _recover(self) -> None:
         for load_id in self._loads_in(WRITING):
@@ -224,7 +339,7 @@ class LoadTable:
         for load_id in self._loads_in(WRITTEN):
             self.spark.catalog.refreshTable(self._loads)
             mark = self.spark.table(self._loads).where(F.col("load_id") == load_id).first()
-            self._finish(load_id, json.loads(mark["replaces"]) if mark else [])
+            self._finish(load_id, json.loads(mark["replaces"]))
 
     def _undo(self, load_id: str, state: str) -> None:
         self.drop(self.parts(load_id=load_id))
@@ -235,13 +350,13 @@ class LoadTable:
         self._advance(load_id, WRITTEN, DONE)
 
     def _loads_in(self, state: str) -> list[str]:
-        return [mark["load_id"] for mark in self._partitions(self._loads, {"state": state})]
+        return [mark["load_id"] for mark in self._list(self._loads, {"state": state})]
 
     def _advance(self, load_id: str, old: str, new: str) -> None:
         old, new = (_assignments({"state": state, "load_id": load_id}) for state in (old, new))
         self.spark.sql(f"ALTER TABLE {self._loads} PARTITION ({old}) RENAME TO PARTITION ({new})")
 
-    def _partitions(self, table: str, values: Mapping[str, str]) -> list[Part]:
+    def _list(self, table: str, values: Mapping[str, str]) -> list[Part]:
         only = f"PARTITION ({_assignments(values)})" if values else ""
         names = self.spark.sql(f"SHOW PARTITIONS {table} {only}").collect()
         pairs = ([level.split("=", 1) for level in name.split("/")] for (name,) in names)
@@ -263,14 +378,26 @@ def _distinct_texts(partition_values: DataFrame) -> set[tuple[str, ...]]:
     return {tuple(row[0]) for row in partition_values.select(texts).distinct().collect()}
 
 
+def _values(part: Part, columns: Sequence[str]) -> tuple[str, ...]:
+    return tuple(part[name] for name in columns)
+
+
 def _with_values(parts: Sequence[Part], columns: Sequence[str], values: set[tuple]) -> list[Part]:
-    return [part for part in parts if tuple(part[name] for name in columns) in values]
+    return [part for part in parts if _values(part, columns) in values]
+
+
+def _path_of(columns: Iterable[str]) -> str:
+    texts = ", ".join(f"CAST({quote_name(name)} AS string)" for name in columns)
+    return f"concat_ws('/', {texts})"
 
 
-def _in_parts(parts: Sequence[Part]) -> Column:
-    """A filter on partition columns alone, so that no other partition is listed or read."""
+def _in_parts(parts: Sequence[Part], types: Mapping[str, str]) -> str:
+    """A list of values per partition column, which a metastore can apply, and an exact test."""
     if not parts:
-        return F.lit(False)
-    columns = ", ".join(f"CAST({quote_name(name)} AS string)" for name in parts[0])
-    names = ", ".join(quote_text("/".join(part.values())) for part in parts)
-    return F.expr(f"concat_ws('/', {columns}) IN ({names})")
+        return "false"
+    tests = []
+    for name in parts[0]:
+        values = {f"CAST({quote_text(part[name])} AS {types[name]})" for part in parts}
+        tests.append(f"{quote_name(name)} IN ({', '.join(sorted(values))})")
+    paths = ", ".join(quote_text("/".join(part.values())) for part in parts)
+    return " AND ".join([*tests, f"{_path_of(parts[0])} IN ({paths})"])

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import json
+import re
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.functions.records import SHARD_TABLE_PREFIX, SHARDS, shard_of
-from logweir.functions.times import as_utc, utc_day
+from logweir.functions.records import (
+    DATED_VIEW,
+    SHARD_TABLE_PREFIX,
+    SHARDS,
+    shard_of,
+    stored_between,
+)
+from logweir.functions.times import utc_day
 from logweir.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable, new_load_id
@@ -33,64 +41,75 @@ class SchemaMismatch(ValueError):
 class LogStore:
     """The log tables of a dataset.
 
-    All shards lie in one table, ``log_entries``, so that one pass writes them all. Each shard is
-    the view ``real_time_logs_shard_<n>``, which reads only that shard's partitions and shows only
-    the record columns. The view ``stored_logs`` shows all shards. Payloads that could not be
-    stored are in ``quarantine``.
+    All shards lie in one table, so that one pass writes them all. The view ``dated_logs`` shows
+    that table's finished loads with their ``shard`` and ``log_date``, and it alone knows which
+    table is the current one. On it stand the views with just the record columns: ``stored_logs``
+    for all shards, and ``real_time_logs_shard_<n>``, which reads only its own shard's partitions.
+    Payloads that could not be stored are in ``quarantine``.
     """
 
     def __init__(self, dataset: Dataset):
         self.dataset = dataset
         self.spark = dataset.spark
-        self.entries, self.quarantine = self._tables(dataset)
-        if not self.entries.exists():
+        self.quarantine = _quarantine_table(dataset)
+        if not self.spark.catalog.tableExists(dataset.qualify(DATED_VIEW)):
             raise StoreNotFound(f"No log store in {dataset.name}; create it first")
+        self._entries = _current_entries(dataset)
 
     @classmethod
     def create(
         cls, dataset: Dataset, shards: int = SHARDS, schema: StructType = RECORD_SCHEMA
     ) -> LogStore:
         """Create the empty tables. An existing store is opened as it is."""
-        entries, quarantine = cls._tables(dataset)
-        quarantine.create(f"{MESSAGE_SCHEMA.toDDL()}, reject_reason string")
-        entries.create(f"{schema.toDDL()}, shard int, log_date date")
+        if not dataset.spark.catalog.tableExists(dataset.qualify(DATED_VIEW)):
+            _quarantine_table(dataset).create(f"{MESSAGE_SCHEMA.toDDL()}, reject_reason string")
+            entries = create_entries_table(dataset, ENTRIES_TABLE, schema, shards)
+            dataset.spark.sql(f"CREATE VIEW {dataset.qualify(DATED_VIEW)} AS {_dated(entries)}")
         store = cls(dataset)
-        if _SHARDS_PROPERTY not in store._properties():
-            store.declare_shards(shards)
+        store._define_record_views(store.shards)
         return store
 
-    @staticmethod
-    def _tables(dataset: Dataset) -> tuple[LoadTable, LoadTable]:
-        return (
-            LoadTable(dataset, ENTRIES_TABLE, PARTITION_COLUMNS, (*CLUSTER_COLUMNS, "timestamp")),
-            LoadTable(dataset, "quarantine", ("reject_reason",)),
-        )
+    @property
+    def entries(self) -> LoadTable:
+        """The table that holds the records, also if another job has resharded the store since."""
+        if not self.spark.catalog.tableExists(self._entries.sql_name):
+            self._entries = _current_entries(self.dataset)
+        return self._entries
 
     @property
     def shards(self) -> int:
-        return int(self._properties()[_SHARDS_PROPERTY])
+        return _shards_of(self.entries)
 
     @property
     def schema(self) -> StructType:
         """The record columns of the tables."""
-        return self.read().drop(*PARTITION_COLUMNS).schema
+        return self.entries.read([]).drop(*PARTITION_COLUMNS, "load_id").schema
 
     def shard_table(self, shard: int) -> str:
         """The name under which SQL finds a shard."""
         return self.dataset.qualify(f"{SHARD_TABLE_PREFIX}{shard}")
 
-    def declare_shards(self, shards: int) -> None:
-        """Record the number of shards and define the views."""
-        if shards < 1:
-            raise ValueError("A store needs at least one shard")
-        columns, table = ", ".join(self.schema.names), self.entries.sql_name
-        records = f"SELECT {columns} FROM {table}"
+    def switch_to(self, entries: LoadTable) -> None:
+        """Make all views show a table's shards and columns. For readers that is a single step."""
+        shards = _shards_of(entries)
+        self._define_record_views(shards)
+        self.spark.sql(f"ALTER VIEW {self.dataset.qualify(DATED_VIEW)} AS {_dated(entries)}")
+        self._entries = entries
+        for (name,) in self.dataset.table_names().collect():
+            number = name.removeprefix(SHARD_TABLE_PREFIX)
+            if number != name and number.isdigit() and int(number) > shards:
+                self.spark.sql(f"DROP VIEW {self.dataset.qualify(name)}")
+
+    def widen_views(self) -> None:
+        """Show the columns that have been added to the table."""
+        self.switch_to(self.entries)
+        self._define_record_views(self.shards, "ALTER VIEW")
+
+    def _define_record_views(self, shards: int, verb: str = "CREATE VIEW IF NOT EXISTS") -> None:
+        records = f"SELECT * EXCEPT (shard, log_date) FROM {self.dataset.qualify(DATED_VIEW)}"
         views = {self.shard_table(n): f"{records} WHERE shard = {n}" for n in range(1, shards + 1)}
         for view, select in (views | {self.dataset.qualify("stored_logs"): records}).items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
-        for shard in range(shards + 1, int(self._properties().get(_SHARDS_PROPERTY, 0)) + 1):
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.shard_table(shard)}")
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHARDS_PROPERTY}' = '{shards}')")
+            self.spark.sql(f"{verb} {view} AS {select}")
 
     def append(self, records: DataFrame, load_id: str | None = None) -> None:
         """Append each record to the shard of its project and the day of its own timestamp.
@@ -131,13 +150,7 @@ class LogStore:
                 rows = rows.where(F.col(column) == value)
         if project_id is not None:
             rows = rows.where(F.col("shard") == shard_of(F.lit(project_id), self.shards))
-        if start is not None:
-            start = as_utc(start)
-            rows = rows.where((F.col("timestamp") >= start) & (F.col("log_date") >= start.date()))
-        if end is not None:
-            last = as_utc(end) - timedelta(microseconds=1)
-            rows = rows.where((F.col("timestamp") <= last) & (F.col("log_date") <= last.date()))
-        return rows.drop(*PARTITION_COLUMNS)
+        return rows.where(stored_between(start, end)).drop(*PARTITION_COLUMNS)
 
     def shard_counts(self) -> DataFrame:
         """Count each shard table through SQL, under the name that users know it by."""
@@ -150,8 +163,39 @@ class LogStore:
         )
         return reduce(DataFrame.unionByName, counts)
 
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.entries.sql_name}").collect())
+
+def entries_table(dataset: Dataset, name: str) -> LoadTable:
+    """A table with the layout of the store, whether or not it exists."""
+    return LoadTable(dataset, name, PARTITION_COLUMNS, (*CLUSTER_COLUMNS, "timestamp"))
+
+
+def create_entries_table(dataset: Dataset, name: str, schema: StructType, shards: int) -> LoadTable:
+    """Create such a table for a number of shards. No view shows it yet."""
+    if shards < 1:
+        raise ValueError("A store needs at least one shard")
+    table = entries_table(dataset, name).create(f"{schema.toDDL()}, shard int, log_date date")
+    setting = f"'{_SHARDS_PROPERTY}' = '{shards}'"
+    dataset.spark.sql(f"ALTER TABLE {table.sql_name} SET TBLPROPERTIES ({setting})")
+    return table
+
+
+def _current_entries(dataset: Dataset) -> LoadTable:
+    described = dataset.spark.sql(f"DESCRIBE EXTENDED {dataset.qualify(DATED_VIEW)} AS JSON")
+    definition = json.loads(described.first()[0])["view_text"]
+    return entries_table(dataset, re.search(rf"\.`({ENTRIES_TABLE}\w*)` WHERE", definition)[1])
+
+
+def _quarantine_table(dataset: Dataset) -> LoadTable:
+    return LoadTable(dataset, "quarantine", ("reject_reason",))
+
+
+def _shards_of(entries: LoadTable) -> int:
+    properties = entries.spark.sql(f"SHOW TBLPROPERTIES {entries.sql_name}").collect()
+    return int(dict(properties)[_SHARDS_PROPERTY])
+
+
+def _dated(entries: LoadTable) -> str:
+    return f"SELECT * EXCEPT (load_id) FROM {entries.sql_name} WHERE {entries.is_visible}"
 
 
 def _column_set(schema: StructType) -> set[str]:

@@ -5,8 +5,8 @@ A job that was interrupted is simply run again. Run one of them at a time.
 
 from __future__ import annotations
 
-import math
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,20 @@ from logweir.functions.records import shard_of
 from logweir.operators.joins import lookup_join
 from logweir.schema import ENTRY_COLUMNS, RECORD_SCHEMA
 from logweir.scratch import materialize, materialize_measured
-from logweir.store.load_table import new_load_id
-from logweir.store.log_store import PARTITION_COLUMNS, LogStore, SchemaMismatch
-from logweir.store.retention import parts_before
+from logweir.store.load_table import LoadTable, Part, RowCountMismatch, new_load_id
+from logweir.store.log_store import (
+    ENTRIES_TABLE,
+    PARTITION_COLUMNS,
+    LogStore,
+    SchemaMismatch,
+    create_entries_table,
+    entries_table,
+)
 
 TARGET_FILE_BYTES = 512 * 2**20
 
-# Compaction deals a large day's rows out to its new files in stretches of this many.
-_ROWS_PER_STRETCH = 10_000
+# Compaction gives a task about this many days that each fit one file.
+_DAYS_PER_TASK = 8
 
 
 def file_summary(stored: DataFrame) -> DataFrame:
@@ -42,29 +48,35 @@ def compact(store: LogStore, before: date, target_bytes: int = TARGET_FILE_BYTES
     Ingest can go on meanwhile: late entries that arrive for such a day are kept as they are.
     Returns the number of shard days that were rewritten.
     """
-    table = store.entries
-    finished = parts_before(table.settled_parts(), "log_date", before)
+    steps = store.entries.settled_steps(store.entries.days(before=before))
+    return sum(_compact_step(store.entries, parts, target_bytes) for parts in steps)
+
+
+def _compact_step(table: LoadTable, parts: list[Part], target_bytes: int) -> int:
+    """A small day becomes one file. A large one is cut into ranges of the cluster columns."""
+    is_large = F.col("wanted") > 1
     scattered, found = materialize_measured(
-        file_summary(table.read(finished))
+        file_summary(table.read(parts))
         .withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-        .where(F.col("files") > F.col("wanted")),
+        .where(F.col("files") >= 2 * F.col("wanted")),
         days=F.count("*"),
-        size=F.sum("bytes"),
+        small_days=F.count_if(~is_large),
+        ranges=F.sum(F.when(is_large, F.col("wanted"))),
     )
     if not found["days"]:
         return 0
-    parts = table.parts_matching(finished, scattered.select(*PARTITION_COLUMNS))
-    stretch = F.xxhash64(
-        "_metadata.file_path", F.floor(F.col("_metadata.row_index") / _ROWS_PER_STRETCH)
+    small, large = (
+        table.parts_matching(parts, days.select(*PARTITION_COLUMNS))
+        for days in (scattered.where(~is_large), scattered.where(is_large))
     )
-    rows = table.read(parts).withColumn("stretch", stretch)
-    cores = store.spark.sparkContext.defaultParallelism
-    dealt = lookup_join(rows, scattered, PARTITION_COLUMNS).repartition(
-        max(cores, math.ceil(found["size"] / target_bytes)),
-        *PARTITION_COLUMNS,
-        F.pmod("stretch", "wanted"),
-    )
-    table.replace(parts, dealt, new_load_id("compacted"), balance=False, same_count=True)
+    tasks = found["small_days"] // _DAYS_PER_TASK + 1
+    whole = table.read(small).repartition(tasks, *PARTITION_COLUMNS)
+    # A row's place in its file separates a flood of rows that tie in all sorted columns.
+    order = [*PARTITION_COLUMNS, *table.sorted_by, "row_index"]
+    ranged = table.read(large).select("*", "_metadata.row_index")
+    ranged = ranged.repartitionByRange(found["ranges"] or 1, *order).drop("row_index")
+    load_id = new_load_id("compacted")
+    table.replace(small + large, whole.union(ranged), load_id, balance=False, same_count=True)
     return found["days"]
 
 
@@ -84,37 +96,41 @@ def distinct_entries(records: DataFrame) -> DataFrame:
 
 
 def remove_copies(store: LogStore, since: date | None = None) -> DataFrame:
-    """Keep one row of each entry from the day ``since`` on, and list the shard days rewritten.
+    """Keep one row of each entry from the day ``since`` on; return them with their ``copies``.
 
-    A first pass shuffles only a hash of each row to find the days that may hold copies. Only those
-    are compared in full and rewritten.
+    The rows are aggregated once, and that result is written back for the days that had copies.
     """
     table = store.entries
-    parts = table.settled_parts()
-    rows = table.read(parts)
-    if since is not None:
-        rows = rows.where(F.col("log_date") >= since)
-    hashes = rows.groupBy(*PARTITION_COLUMNS, F.xxhash64(*ENTRY_COLUMNS)).count()
-    days = materialize(hashes.where(F.col("count") > 1).select(*PARTITION_COLUMNS).distinct())
-    if parts := table.parts_matching(parts, days):
-        table.replace(parts, distinct_entries(table.read(parts)), new_load_id("deduplicated"))
-    return days
+    results = [distinct_entries(table.read([]))]
+    for parts in table.settled_steps(table.days(since=since)):
+        survivors = materialize(distinct_entries(table.read(parts)))
+        days = survivors.where(F.col("copies") > 1).select(*PARTITION_COLUMNS).distinct()
+        if affected := table.parts_matching(parts, days):
+            rewritten = lookup_join(survivors, days, PARTITION_COLUMNS, "left_semi")
+            table.replace(affected, rewritten, new_load_id("deduplicated"))
+        results.append(survivors)
+    return reduce(DataFrame.unionByName, results)
 
 
 def reshard(store: LogStore, shards: int) -> None:
     """Spread the store over another number of shards. Stop ingest cleanly first.
 
-    The new tables are written beside the old ones and replace them only if they hold as many rows.
+    The rows go to a table of their own, and the views switch to it only if it holds as many.
     """
-    if shards < 1:
-        raise ValueError("A store needs at least one shard")
-    table = store.entries
-    parts = table.settled_parts()
-    if len(parts) != len(table.parts()):
+    old, dataset = store.entries, store.dataset
+    if old.unfinished_appends():
         raise RuntimeError("A load is unfinished; complete or abandon it before resharding")
-    moved = table.read(parts).withColumn("shard", shard_of(shards=shards))
-    table.replace(parts, moved, new_load_id("resharded"), same_count=True)
-    store.declare_shards(shards)
+    # Two names take turns. What has the other one is left from an interrupted run.
+    name = f"{ENTRIES_TABLE}_resharded" if old.name == ENTRIES_TABLE else ENTRIES_TABLE
+    entries_table(dataset, name).destroy()
+    new = create_entries_table(dataset, name, store.schema, shards)
+    new.append(old.read().withColumn("shard", shard_of(shards=shards)), new_load_id("resharded"))
+    if (before := old.read().count()) != (after := new.read().count()):
+        new.destroy()
+        raise RowCountMismatch(f"{old.name}: read {before} rows but wrote {after}")
+    new.adopt_loads(old)
+    store.switch_to(new)
+    old.destroy()
 
 
 def upgrade_schema(store: LogStore, schema: StructType = RECORD_SCHEMA) -> list[str]:
@@ -128,5 +144,5 @@ def upgrade_schema(store: LogStore, schema: StructType = RECORD_SCHEMA) -> list[
     missing = StructType([field for field in schema if field.name not in current.names])
     if missing.fields:
         store.spark.sql(f"ALTER TABLE {store.entries.sql_name} ADD COLUMNS ({missing.toDDL()})")
-    store.declare_shards(store.shards)
+    store.widen_views()
     return missing.names

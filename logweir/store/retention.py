@@ -7,6 +7,7 @@ Each takes the time that counts as now, so a second run with the same time chang
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,27 +31,19 @@ def first_kept_day(as_of: date | datetime, days: int) -> date:
     return as_utc(as_of).date() - timedelta(days=days)
 
 
-def parts_before(parts: list[Part], day_column: str, day: date) -> list[Part]:
-    """The partitions of the days before ``day``."""
-    # Days after the year 9999 are written with a leading '+', which would sort first.
-    return [p for p in parts if p[day_column] < day.isoformat() and p[day_column][0] != "+"]
-
-
-def expire_days(
-    table: LoadTable, day_column: str, as_of: date | datetime, days: int, dry_run: bool = False
-) -> list[Part]:
-    """Drop a table's expired days and return their partitions. No file is read or rewritten."""
-    expired = parts_before(table.parts(), day_column, first_kept_day(as_of, days))
-    if not dry_run:
-        table.drop(expired)
-    return expired
+def expire_days(table: LoadTable, as_of: date | datetime, days: int, dry_run: bool = False) -> int:
+    """Drop a table's expired days one by one, and count their partitions. No file is read."""
+    expired = table.days(before=first_kept_day(as_of, days))
+    if dry_run:
+        return sum(len(table.parts(**{table.day_column: day})) for day in expired)
+    return sum(map(table.drop_day, expired))
 
 
 def expire_partitions(
     store: LogStore, as_of: date | datetime, days: int = PARTITION_DAYS, dry_run: bool = False
-) -> list[Part]:
+) -> int:
     """Drop the store's days that are too old by their entries' own time."""
-    return expire_days(store.entries, "log_date", as_of, days, dry_run)
+    return expire_days(store.entries, as_of, days, dry_run)
 
 
 def expire_tables(
@@ -100,13 +93,17 @@ def expire_by_project(
         )
 
     table, part_columns = store.entries, [*PARTITION_COLUMNS, "load_id"]
-    parts = table.settled_parts()
-    counts = table.read(parts).groupBy(*part_columns, "project_id").count()
-    census = materialize(with_expiry(counts))
-    affected = table.parts_matching(parts, census.where("expired").select(*part_columns))
-    if affected:
-        mixed = table.parts_matching(affected, census.where("NOT expired").select(*part_columns))
-        survivors = with_expiry(table.read(mixed)).where("NOT expired")
-        table.replace(affected, survivors, new_load_id("retained"))
+
+    def census_of(parts: list[Part]) -> DataFrame:
+        return with_expiry(table.read(parts).groupBy(*part_columns, "project_id").count())
+
+    censuses = []
+    for parts in table.settled_steps(table.days()):
+        censuses.append(census := materialize(census_of(parts)))
+        if affected := table.parts_matching(parts, census.where("expired").select(*part_columns)):
+            lasting = census.where("NOT expired").select(*part_columns)
+            survivors = with_expiry(table.read(table.parts_matching(affected, lasting)))
+            table.replace(affected, survivors.where("NOT expired"), new_load_id("retained"))
+    census = reduce(DataFrame.unionByName, censuses or [census_of([])])
     deleted = F.sum(F.when(F.col("expired"), F.col("count")).otherwise(0))
     return census.groupBy("project_id", "retention_days").agg(deleted.alias("deleted"))

@@ -1,60 +1,67 @@
-"""The error-rate policy, evaluated on the live message stream."""
+"""Alert policies, evaluated on live streams of messages and of metric points."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logweir.functions.severity import is_error
 from logweir.functions.times import MINUTE, utc_day
-from logweir.monitoring.alerts import HIGH_ERROR_RATE, NO_DATA, OPEN, RECOVERED, AlertPolicy
+from logweir.monitoring.alerts import (
+    HIGH_ERROR_RATE,
+    NO_DATA,
+    OPEN,
+    RECOVERED,
+    AlertPolicy,
+    tested_readings,
+)
 from logweir.monitoring.series import of_resource_type
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable
 from logweir.streaming.batches import for_each_load
-from logweir.streaming.job import timely_entries
+from logweir.streaming.job import is_timely, timely_entries
 from logweir.streaming.minutes import MinuteSeriesJob
 
 
-class LiveAlerts(MinuteSeriesJob):
-    """Writes a project's incident to ``incidents`` when it opens and updates it when it closes.
+class IncidentJob(MinuteSeriesJob):
+    """Writes a series' incident to a table when it opens, and updates it when it closes.
 
-    Time passes only with the data: an incident closes for lack of data once any project has a
-    minute at or past its deadline.
+    It opens when any condition has breached for its number of adjacent minutes, and recovers in a
+    minute in which no condition with data breaches. Time passes only with the data: an incident
+    closes for lack of data once any series has a minute at or past its deadline.
     """
 
-    def __init__(self, dataset: Dataset, checkpoint: str, policy: AlertPolicy = HIGH_ERROR_RATE):
-        super().__init__(dataset, checkpoint, "project_id string")
-        self.policy = policy
-        self.incidents = LoadTable(dataset, "incidents", ["opened_date"]).create(
-            "project_id string, opened_at timestamp, closed_at timestamp, status string, "
+    def __init__(
+        self, dataset: Dataset, checkpoint: str, table: str, series_schema: str, auto_close_s: int
+    ):
+        super().__init__(dataset, checkpoint, f"{series_schema}, condition_id long, needed long")
+        self.series_schema, self.series_keys = series_schema, self.keys[:-2]
+        self.auto_close_s = auto_close_s
+        self.incidents = LoadTable(dataset, table, ["opened_date"]).create(
+            f"{series_schema}, opened_at timestamp, closed_at timestamp, status string, "
             "opened_date date"
         )
 
-    def _samples(self, stream: DataFrame) -> DataFrame:
-        return of_resource_type(timely_entries(stream), self.policy.resource_type).select(
-            "project_id", F.col("timestamp").alias("at"), is_error().cast("double").alias("value")
-        )
+    @abstractmethod
+    def _breach(self) -> Column:
+        """Whether a finished minute of a condition breaches."""
 
     def _follow(self, minutes: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
         changes = (
             minutes.withWatermark("window_end", "0 seconds")
-            .select(
-                "project_id",
-                "window_end",
-                F.unix_seconds("window_end").alias("end"),
-                self.policy.breached_by(F.col("sum") / F.col("count")).alias("breach"),
-            )
-            .groupBy("project_id")
+            .withColumns({"end": F.unix_seconds("window_end"), "breach": self._breach()})
+            .groupBy(*self.series_keys)
             .applyInPandasWithState(
-                _incident_tracker(self.policy.minutes, self.policy.auto_close_s),
-                outputStructType="project_id string, opened_at long, closed_at long, status string",
-                stateStructType="streak long, breached_at long, opened_at long",
+                _incident_tracker(self.series_keys, self.auto_close_s),
+                f"{self.series_schema}, opened_at long, closed_at long, status string",
+                "conditions array<long>, streaks array<long>, breached_at long, opened_at long",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
@@ -68,21 +75,69 @@ class LiveAlerts(MinuteSeriesJob):
             "closed_at": F.max("closed_at"),
             "status": F.max_by("status", F.col("closed_at").isNotNull()),
         }
-        self.incidents.merge(dated, ["project_id", "opened_at"], closing_wins, load_id)
+        self.incidents.merge(dated, [*self.series_keys, "opened_at"], closing_wins, load_id)
 
     def read(self) -> DataFrame:
         return self.incidents.read().drop("opened_date", "load_id")
 
 
-def _incident_tracker(minutes_needed: int, auto_close_s: int) -> Callable:
-    """The state function of one project. As a closure, it needs no package on the executors.
+class LiveAlerts(IncidentJob):
+    """Keeps each project's incidents under the error-rate policy in the table ``incidents``."""
+
+    def __init__(self, dataset: Dataset, checkpoint: str, policy: AlertPolicy = HIGH_ERROR_RATE):
+        super().__init__(dataset, checkpoint, "incidents", "project_id string", policy.auto_close_s)
+        self.policy = policy
+
+    def _samples(self, stream: DataFrame) -> DataFrame:
+        return of_resource_type(timely_entries(stream), self.policy.resource_type).select(
+            "project_id",
+            F.lit(0).cast("long").alias("condition_id"),
+            F.lit(self.policy.minutes).cast("long").alias("needed"),
+            F.col("timestamp").alias("at"),
+            is_error().cast("double").alias("value"),
+        )
+
+    def _breach(self) -> Column:
+        return self.policy.breached_by(F.col("sum") / F.col("count"))
+
+
+class LivePolicies(IncidentJob):
+    """Keeps the incidents of every policy on every resource in the table ``policy_incidents``.
+
+    The table of ``conditions`` is read whenever the job starts. Only timely readings count.
+    """
+
+    def __init__(
+        self,
+        dataset: Dataset,
+        checkpoint: str,
+        conditions: DataFrame,
+        auto_close_s: int = AlertPolicy.auto_close_s,
+    ):
+        series = "policy_name string, resource_id bigint"
+        super().__init__(dataset, checkpoint, "policy_incidents", series, auto_close_s)
+        self.conditions = conditions
+
+    def _samples(self, stream: DataFrame) -> DataFrame:
+        timely = stream.where(is_timely("sampled_at", "received_at"))
+        value = F.col("breach").cast("double").alias("value")
+        tested = tested_readings(timely, self.conditions)
+        return tested.select(*self.keys, F.col("sampled_at").alias("at"), value)
+
+    def _breach(self) -> Column:
+        return F.col("max") > 0
+
+
+def _incident_tracker(series_keys: list[str], auto_close_s: int) -> Callable:
+    """The state function of one series. Times are seconds since 1970.
 
-    State exists only while the project's latest minute breached. Times are seconds since 1970.
+    State exists only while the series' latest minute breached. It has the streak of each condition
+    that breached in that minute.
     """
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        streak, breached_at, opened_at = state.get if state.exists else (0, None, None)
-        changes = []
+        conditions, lengths, breached_at, opened_at = state.getOption or ((), (), None, None)
+        streaks, changes = dict(zip(conditions, lengths)), []
 
         def close(at: int, status: str) -> None:
             nonlocal breached_at, opened_at
@@ -94,15 +149,20 @@ def _incident_tracker(minutes_needed: int, auto_close_s: int) -> Callable:
             if breached_at is not None and breached_at + auto_close_s <= until:
                 close(breached_at + auto_close_s, NO_DATA)
 
-        minutes = (zip(chunk["end"].tolist(), chunk["breach"].tolist()) for chunk in chunks)
-        for end, breach in sorted(minute for chunk in minutes for minute in chunk):
+        breaching = defaultdict(dict)
+        for chunk in chunks:
+            rows = (chunk[name].tolist() for name in ("end", "condition_id", "needed", "breach"))
+            for end, condition, needed, breach in zip(*rows):
+                breaching[end] |= {condition: needed} if breach else {}
+        for end, needs in sorted(breaching.items()):
             close_if_silent(end - 1)
-            if not breach:
+            if not needs:
                 close(end, RECOVERED)
                 continue
-            streak = streak + 1 if breached_at == end - MINUTE else 1
+            so_far = streaks if breached_at == end - MINUTE else {}
+            streaks = {condition: so_far.get(condition, 0) + 1 for condition in needs}
             breached_at = end
-            if opened_at is None and streak >= minutes_needed:
+            if opened_at is None and any(streaks[name] >= needs[name] for name in needs):
                 opened_at = end
                 changes.append((*key, opened_at, None, OPEN))
 
@@ -110,10 +170,10 @@ def _incident_tracker(minutes_needed: int, auto_close_s: int) -> Callable:
         if breached_at is None:
             state.remove()
         else:
-            state.update((streak, breached_at, opened_at))
+            state.update((list(streaks), list(streaks.values()), breached_at, opened_at))
             state.setTimeoutTimestamp((breached_at + auto_close_s) * 1000 - 1)
         if changes:
-            columns = ["project_id", "opened_at", "closed_at", "status"]
+            columns = [*series_keys, "opened_at", "closed_at", "status"]
             yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     return track

@@ -13,7 +13,7 @@ from logweir.functions.times import DAY, MICROS, slot
 from logweir.operators.sequences import merge_runs
 from logweir.sources.topic import Topic
 from logweir.store.dataset import Dataset
-from logweir.store.load_table import LoadTable, cached
+from logweir.store.load_table import LoadTable, Part, cached
 from logweir.streaming.batches import for_each_load
 from logweir.streaming.job import LiveJob
 
@@ -42,15 +42,18 @@ class Deduplicator(LiveJob):
         yield for_each_load(messages, checkpoint, self._write, every, [self.chains])
 
     def _write(self, messages: DataFrame, load_id: str) -> None:
-        active = [part for part in self.chains.settled_parts() if part["active"] == "true"]
-        if self.chains.has_load(load_id):
-            return
+        active = self.chains.settled_parts(active="true")
+        if not self.chains.has_load(load_id):
+            with cached(messages.withColumn("digest", digest("value"))) as hashed:
+                self._pass_on(hashed, active, load_id)
+
+    def _pass_on(self, messages: DataFrame, active: list[Part], load_id: str) -> None:
         micros = F.unix_micros("publish_time")
         now = messages.agg(F.max(micros)).first()[0]
         if now is None:
             return
         arrived = messages.groupBy(
-            digest("value").alias("digest"),
+            "digest",
             F.length("value").cast("long").alias("size_bytes"),
             slot("publish_time", self.window_s).alias("slot"),
         ).agg(
@@ -70,8 +73,8 @@ class Deduplicator(LiveJob):
             block_size=DAY * MICROS,
         )
         with cached(chains):
-            new_ids = chains.where("is_new").select("kept.message_id")
-            kept = messages.distinct().join(new_ids, "message_id", "left_semi")
+            firsts = chains.where("is_new").select("digest", "kept.*")
+            kept = messages.dropDuplicates(firsts.columns).join(firsts, firsts.columns, "left_semi")
             self.output.publish(kept, load_id)
             self.chains.replace(active, chains.withColumn("active", reach >= now), load_id)
 

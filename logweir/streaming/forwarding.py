@@ -59,7 +59,7 @@ class ForwardingDelay(LiveJob):
         yield for_each_load(both, f"{self.checkpoint}/delays", self._write, every, tables)
 
     def _write(self, batch: DataFrame, load_id: str) -> None:
-        waiting = [part for part in self.delays.settled_parts() if part["waiting"] == "true"]
+        waiting = self.delays.settled_parts(waiting="true")
         retained = self.matchable.settled_parts()
         is_entry, at = F.col("entry_id").isNotNull(), F.col("at")
         rows = batch.unionByName(self.delays.read(waiting).select(*_ENTRY_COLUMNS)).unionByName(

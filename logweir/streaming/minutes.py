@@ -68,5 +68,6 @@ class MinuteSeriesJob(LiveJob):
         self.minutes.publish(minutes.withColumn("window_end", F.col("window.end")), load_id)
 
     def _start_following(self, every: str | None) -> StreamingQuery:
-        minutes = self.minutes.stream(in_order=True)
+        # The minutes of one load are in no order, so a batch must not end within a load.
+        minutes = self.minutes.stream(batch_bytes=None)
         return self._follow(minutes, f"{self.checkpoint}/follow", every)

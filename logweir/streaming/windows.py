@@ -1,14 +1,11 @@
-"""Live series for dashboards.
-
-The queries run in update mode: a window is in its table from its first entry on, and Spark forgets
-it once the watermark has passed. Counts only grow, so the larger of two versions is the newer.
-"""
+"""Live series for dashboards. A window is in its table from its first entry on."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,59 +14,66 @@ from logweir.functions.severity import is_error
 from logweir.functions.times import MINUTE, utc_day
 from logweir.schema import ENTRY_SCHEMA
 from logweir.store.dataset import Dataset
-from logweir.store.load_table import LoadTable
+from logweir.store.load_table import LoadTable, cached
 from logweir.streaming.batches import for_each_load
 from logweir.streaming.job import WATERMARK_DELAY, LiveJob, is_timely, timely_entries
 
 _WINDOW_COLUMNS = "window_start timestamp, window_end timestamp"
+_HOUR_COLUMNS = "log_date date, hour int"
+_BY_HOUR = ("log_date", "hour")
 
 
-def _start_series(
-    counts: DataFrame, key: str, table: LoadTable, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    """Upsert the updates of a stream that is counted by ``key`` and ``window`` into a table."""
-    newest = {name: F.max(name) for name in counts.columns if name not in (key, "window")}
-    updates = counts.select(
+def _merge_windows(
+    table: LoadTable, counts: DataFrame, combine: Callable[[str], Column], load_id: str
+) -> None:
+    """Upsert rows of a key, a ``window`` and some counts. Only their own hours are rewritten."""
+    key, _, *measures = counts.columns
+    rows = counts.select(
         key,
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        *newest,
+        *measures,
         utc_day("window.start").alias("log_date"),
+        F.hour("window.start").alias("hour"),
     )
-
-    def upsert(batch: DataFrame, load_id: str) -> None:
-        table.merge(batch, [key, "window_start", "window_end"], newest, load_id)
-
-    return for_each_load(updates, checkpoint, upsert, every, [table], output_mode="update")
+    combined = {name: combine(name) for name in measures}
+    table.merge(rows, [key, "window_start", "window_end"], combined, load_id)
 
 
 class WindowCounts(LiveJob):
-    """Entries per resource type and minute. Untimely entries are set aside in a table."""
+    """Entries per resource type and minute. Untimely entries are set aside in a table.
+
+    Each batch is parsed once, and its counts are added to the hours that they fall in. So the job
+    has no state besides its table, and its input may come in any order.
+    """
 
     def __init__(self, dataset: Dataset, checkpoint: str):
         super().__init__(dataset, checkpoint)
-        self.series = LoadTable(dataset, "entry_counts", ["log_date"]).create(
-            f"resource_type string, {_WINDOW_COLUMNS}, entries bigint, log_date date"
+        self.series = LoadTable(dataset, "entry_counts", _BY_HOUR).create(
+            f"resource_type string, {_WINDOW_COLUMNS}, entries bigint, {_HOUR_COLUMNS}"
         )
         self.untimely = LoadTable(dataset, "untimely_entries").create(
             f"message_id bigint, publish_time timestamp, {ENTRY_SCHEMA.toDDL()}"
         )
 
     def _start(self, messages: DataFrame, *, every: str | None) -> Iterator[StreamingQuery]:
-        counts = (
-            timely_entries(messages)
-            .select("resource_type", "timestamp")
-            .withWatermark("timestamp", WATERMARK_DELAY)
-            .groupBy("resource_type", F.window("timestamp", f"{MINUTE} seconds"))
-            .agg(F.count("*").alias("entries"))
-        )
-        checkpoint = f"{self.checkpoint}/counts"
-        yield _start_series(counts, "resource_type", self.series, checkpoint, every)
-        aside, table = storable(parse(messages)).where(~is_timely()), self.untimely
-        yield for_each_load(aside, f"{self.checkpoint}/untimely", table.append, every, [table])
+        tables = [self.series, self.untimely]
+        yield for_each_load(messages, f"{self.checkpoint}/counts", self._write, every, tables)
+
+    def _write(self, messages: DataFrame, load_id: str) -> None:
+        whole = F.struct("message_id", "publish_time", *ENTRY_SCHEMA.names)
+        aside = F.when(~is_timely(), whole).alias("aside")
+        with cached(storable(parse(messages)).select("resource_type", "timestamp", aside)) as rows:
+            counts = (
+                rows.where(F.isnull("aside"))
+                .groupBy("resource_type", F.window("timestamp", f"{MINUTE} seconds"))
+                .agg(F.count("*").alias("entries"))
+            )
+            _merge_windows(self.series, counts, F.sum, load_id)
+            self.untimely.append(rows.dropna(subset="aside").select("aside.*"), load_id)
 
     def read(self) -> DataFrame:
-        return self.series.read().drop("log_date", "load_id")
+        return self.series.read().drop(*_BY_HOUR, "load_id")
 
 
 class SlidingErrorRate(LiveJob):
@@ -78,8 +82,8 @@ class SlidingErrorRate(LiveJob):
     def __init__(self, dataset: Dataset, checkpoint: str, window_s: int = 300):
         super().__init__(dataset, checkpoint)
         self.window_s = window_s
-        self.series = LoadTable(dataset, "sliding_error_rate", ["log_date"]).create(
-            f"project_id string, {_WINDOW_COLUMNS}, total bigint, errors bigint, log_date date"
+        self.series = LoadTable(dataset, "sliding_error_rate", _BY_HOUR).create(
+            f"project_id string, {_WINDOW_COLUMNS}, total bigint, errors bigint, {_HOUR_COLUMNS}"
         )
 
     def _start(self, messages: DataFrame, *, every: str | None) -> Iterator[StreamingQuery]:
@@ -94,10 +98,15 @@ class SlidingErrorRate(LiveJob):
             .groupBy("project_id", window)
             .agg(F.count("*").alias("total"), F.count_if("is_error").alias("errors"))
         )
-        yield _start_series(counts, "project_id", self.series, f"{self.checkpoint}/rates", every)
+        checkpoint = f"{self.checkpoint}/rates"
+        yield for_each_load(counts, checkpoint, self._write, every, [self.series], "update")
+
+    def _write(self, updates: DataFrame, load_id: str) -> None:
+        """Counts only grow, so the larger of two versions of a window is the newer."""
+        _merge_windows(self.series, updates, F.max, load_id)
 
     def read(self) -> DataFrame:
-        windows = self.series.read().drop("log_date", "load_id")
+        windows = self.series.read().drop(*_BY_HOUR, "load_id")
         return windows.withColumn("rate", F.col("errors") / F.col("total"))
 
 
@@ -109,8 +118,6 @@ def _drop_nearby_repeats(rows: DataFrame) -> DataFrame:
     """
 
     def distinct(batches):
-        import pyarrow as pa
-
         for batch in batches:
             table = pa.Table.from_batches([batch])
             yield from table.group_by(table.column_names).aggregate([]).to_batches()

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> Tables:
     """The sample tables at a scale of one hundredth."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -83,8 +83,8 @@ def test_live_incidents_open_first_and_end_as_in_a_batch(spark, dataset, folder,
         if minute >= 28:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(LoadTable, "_advance", crash)
-                job.run(topic.stream(in_order=True))
-        job.run(topic.stream(in_order=True))
+                job.run(topic.stream())
+        job.run(topic.stream())
         previous = at(minutes=minute, seconds=5)
         if minute == 28:
             assert ("goes silent", at(minutes=3), None, "open") in tuples_of(job.read())

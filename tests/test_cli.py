@@ -20,6 +20,7 @@ def run(spark, tmp_path, folder):
         "source_projects": [{"project_id": "app", "retention_days": 1}],
         "log_sinks": [(1, "shop", "paging", "ERROR")],
         "metric_points": [(1, "shop", "gce_instance", "cpu_load", at(), 0.5, at())],
+        "alert_conditions": [(1, "busy", None, "cpu_load", 0.4, 0)],
     }
     tables = write_tables(tmp_path, **rows)
     names = {name: table_path(tables, name) for name in rows} | {"tables": tables, "work": folder}
@@ -77,6 +78,7 @@ def test_the_live_jobs_share_a_topic_and_a_dataset(spark, run, dataset):
         "dedupe": f"{topic} --output-topic {{work}}/unique",
         "forwarding-delay": f"{topic} --sources {{source_entries}}",
         "anomalies": "--points {metric_points}",
+        "policies": "--points {metric_points} --conditions {alert_conditions}",
     }
     for job, options in jobs.items():
         run(f"live-{job} --dataset {dataset.name} --checkpoint {{work}}/{job} {options}")
@@ -94,6 +96,14 @@ def test_text_files_can_be_ingested_as_they_arrive(run, store, tmp_path):
     assert store.quarantine.read().first().value == b"\xff"
 
 
+def test_any_streaming_source_can_feed_a_job(run, store):
+    source = "--source-format rate-micro-batch --source-options rowsPerBatch=5"
+    columns = "message_id=value publish_time=timestamp value=to_json(struct(timestamp))"
+    place = f"--dataset {store.dataset.name} --checkpoint {{work}}"
+    run(f"ingest {place} {source} --source-columns {columns}")
+    assert store.read().where("log_date = '1970-01-01'").count() == 5
+
+
 def test_fan_out_writes_a_folder_per_destination(spark, run, folder):
     run("fan-out --entries {source_entries} --sinks {log_sinks} --output {work}/out")
     assert spark.read.parquet(f"{folder}/out/to=paging").count() == 3

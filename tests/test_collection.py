@@ -1,13 +1,14 @@
 """Routing, publishing, archiving and ingest. Corrupt payloads here are made up for the tests."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.collection.archive import Archive, write_archive_files
 from logweir.collection.ingest import backfill, counters_table, ingest_batch, start_ingest
 from logweir.collection.parse import parse
-from logweir.collection.publish import PublishReport, publish_records
+from logweir.collection.publish import publish_records
 from logweir.collection.recovery import merge_replay, repair_rejects
 from logweir.collection.routing import Route, start_forwarding
 from logweir.plans.collection import stream_ingest
@@ -96,15 +97,52 @@ def test_a_route_needs_a_known_level(spark):
         Route("VERBOSE").select(entries(spark, "{}"))
 
 
-def test_published_records_parse_back_and_failures_are_reported(spark, folder):
-    texts = ['say "hi"\n\\ ü 😀 \x00', "x" * 2000]
+def test_records_of_any_size_are_published_and_stored(spark, store, folder):
+    texts = ['say "hi"\n\\ ü 😀 \x00', "x" * 11_000_000]
     rows = [{"record_id": n, "logged_at": at(), "message": text} for n, text in enumerate(texts)]
     topic, records = Topic(spark, folder), frame(spark, "app_records", rows)
-    assert publish_records(records, topic, "load", max_bytes=1000) == PublishReport(1, 1)
-    assert publish_records(records, topic, "load") == PublishReport(0, 0)
+    assert [publish_records(records, topic, "load") for _ in range(2)] == [2, 0]
     parsed = parse(topic.read()).select("timestamp", "message", "project_id")
-    assert tuples_of(parsed) == [(at(), texts[0], None)]
-    assert spark.read.parquet(f"{folder}/failed/load").first().message_id == 1
+    assert tuples_of(parsed) == [(at(), text, None) for text in texts]
+    assert ingest_batch(topic.read(), store, "load").valid_logs == store.read().count() == 2
+
+
+def test_a_failed_publish_is_reported_and_can_be_repeated(spark, folder, caplog):
+    topic, records = Topic(spark, folder), frame(spark, "app_records", [{"record_id": 1}])
+    with pytest.raises(PySparkException, match="disk full"):
+        publish_records(records.withColumn("message", F.raise_error("disk full")), topic, "load")
+    assert "Publishing load" in caplog.text and topic.read().isEmpty()
+    assert publish_records(records, topic, "load") == 1
+
+
+def test_producers_that_use_the_same_ids_get_different_message_ids(spark, folder):
+    topic, source = Topic(spark, f"{folder}/out"), Topic(spark, folder, SCHEMAS["source_entries"])
+    for project in ("shop", "bank"):
+        source.publish(entries(spark, envelope(severity="ERROR"), source=project), project)
+    start_forwarding(source.stream(), topic, f"{folder}/checkpoint").awaitTermination()
+    records = frame(spark, "app_records", [{"record_id": 0, "project_id": "shop"}])
+    publish_records(records, topic, "applications")
+    assert topic.read().select("message_id").distinct().count() == 3
+
+
+def test_a_backlog_is_worked_off_oldest_first_in_bounded_batches(spark, store, folder):
+    topic, reports = Topic(spark, f"{folder}/topic"), []
+    for size in (3, 1, 2):
+        topic.publish(messages(spark, *[envelope()] * size).coalesce(1), f"load-{size}")
+    stream = topic.stream(batch_bytes=1)
+    start_ingest(stream, store, folder, report=reports.append).awaitTermination()
+    assert [report.input_rows for report in reports] == [3, 1, 2]
+
+
+def test_the_archive_compacts_its_finished_days(spark, dataset):
+    archive = Archive(dataset)
+    for load in ("first", "second"):
+        days = (entries(spark, "\ufeffmarked", load, received_at=at(days=day)) for day in (0, 1))
+        archive.append(DataFrame.union(*days), load)
+    lines = tuples_of(archive.read())
+    archive.compact(before=at(days=1).date())
+    assert [len(archive.table.parts(arrival_date=day)) for day in archive.table.days()] == [1, 2]
+    assert tuples_of(archive.read()) == lines
 
 
 def test_the_archive_keeps_any_line_and_expires_by_arrival(spark, dataset, folder, monkeypatch):
@@ -120,7 +158,7 @@ def test_the_archive_keeps_any_line_and_expires_by_arrival(spark, dataset, folde
     first_day = archive.read().where(F.col("arrival_date") == at().date())
     assert [line for *_, line in tuples_of(first_day)] == sorted(lines)
     files = files_of(archive.read())
-    assert len(archive.expire(at(days=31))) == 1 and archive.expire(at(days=31)) == []
+    assert [archive.expire(at(days=31)) for _ in range(2)] == [1, 0]
     kept = "source_project=shop/arrival_date=2024-04-11"
     assert all(path.exists() == (kept in str(path)) for path in files)
 

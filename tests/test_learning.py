@@ -212,7 +212,8 @@ def test_letter_only_ids_stack_traces_and_cut_tails_join_their_template(spark):
     texts = [f"job 4f{number} finished, {number} rows" for number in range(30)]
     odd = ["job acceefba finished, 3 rows", *(texts[3] + tail for tail in tails)]
     logs = frame(spark, "message string", [(text,) for text in texts + odd])
-    tagged = {row.message: row for row in templates.tag(logs, templates.learn_templates(logs)).collect()}
+    rows = templates.tag(logs, templates.learn_templates(logs)).collect()
+    tagged = {row.message: row for row in rows}
     assert {row.template for row in tagged.values()} == {"job <*> finished, <*> rows"}
     expected = [["acceefba", "3"], *(["4f3", "3", tail] for tail in tails)]
     assert [tagged[text].parameters for text in odd] == expected
@@ -227,7 +228,8 @@ def test_a_long_ordinary_trace_ranks_below_a_short_odd_one(spark):
     paths = {f"short-{number}": ["gateway", "auth", "orders"] for number in range(600)}
     random = np.random.default_rng(0)
     for number in range(3):
-        paths[f"long-{number}"] = ["gateway", *random.choice(["auth", "cache", "disk", "queue"], 300)]
+        calls = random.choice(["auth", "cache", "disk", "queue"], 300)
+        paths[f"long-{number}"] = ["gateway", *calls]
     paths["odd"] = ["gateway", "orders", "auth"]
     rows = [
         record(at(seconds=step), {"component": component}, trace_id=trace)
@@ -293,7 +295,8 @@ def test_the_failing_callee_outranks_its_caller_and_everyday_noise(spark):
 
 def test_a_late_hotfix_ranks_below_the_failing_release(spark):
     rows = [
-        record(at(minutes=minute, seconds=n), {"component": "api", "version": version}, severity="ERROR")
+        record(at(minutes=minute, seconds=n), {"component": "api", "version": version})
+        | {"severity": "ERROR"}
         for version, minute, errors in (("1", 0, 15), ("2", 50, 10))
         for n in range(errors)
     ]
@@ -304,7 +307,8 @@ def test_a_late_hotfix_ranks_below_the_failing_release(spark):
         frame(spark, "metric_points", []),
         frame(spark, "outage_reports", reports),
     ).where("kind IN ('release', 'no_evidence')")
-    assert tuples_of(ranked.select("outage_id", "place", "suspect", "fresh_release", "delay_s")) == [
+    found = ranked.select("outage_id", "place", "suspect", "fresh_release", "delay_s")
+    assert tuples_of(found) == [
         (1, 1, "api@1", False, 0),
         (1, 2, "api@2", False, 3000),
         (2, 1, None, None, None),

@@ -2,13 +2,17 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from logweir.store import retention
+from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable, RowCountMismatch
+from logweir.store.log_store import LogStore
 from logweir.store.maintenance import compact, file_summary, remove_copies, reshard
+from logweir.store.rollup import HourlyRollup
 from tests.builders import Crash, at, crash, files_of, frame, record
 from tests.compare import tuples_of
 
@@ -46,17 +50,84 @@ def test_a_large_day_is_compacted_into_several_files(spark, store):
     assert store.read().count() == 1200
 
 
+def test_the_files_of_a_large_day_cover_separate_ranges(spark, store, settings):
+    def projects_per_file() -> list[tuple]:
+        files = store.read().groupBy("_metadata.file_path")
+        return tuples_of(files.agg(F.min("project_id"), F.max("project_id")).drop("file_path"))
+
+    reshard(store, 1)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    day = frame(spark, "stored_logs", [record(project_id=f"p{n * 7 % 100:02}") for n in range(100)])
+    store.append(day)
+    loaded = projects_per_file()
+    store.append(day)
+    compact(store, LAST_DAY, target_bytes=file_summary(store.read()).first().bytes // 3 + 1)
+    for ranges in (loaded, projects_per_file()):
+        assert len(ranges) > 2 and all(left[1] <= right[0] for left, right in pairwise(ranges))
+
+
+def counts_in_sql(store) -> tuple[int, int]:
+    """The rows that a new reader finds in the shard tables together, and in the view of all."""
+    shards = LogStore(store.dataset).shard_counts().agg(F.sum("entries")).first()[0]
+    return shards, store.spark.table(store.dataset.qualify("stored_logs")).count()
+
+
 @pytest.mark.parametrize("step", ["_insert", "_advance", "drop"])
-def test_compaction_can_be_run_again_after_a_crash(scattered, monkeypatch, step):
+def test_compaction_can_stop_at_any_step_and_be_run_again(scattered, monkeypatch, step):
     rows = tuples_of(scattered.read())
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(LoadTable, step, crash)
         compact(scattered, LAST_DAY)
+    assert counts_in_sql(scattered) == (12, 12)
     compact(scattered, LAST_DAY)
     assert tuples_of(scattered.read()) == rows
     assert files_per_day(scattered) == [1, 1, 2]
 
 
+def test_resharding_can_stop_at_any_step_and_be_run_again(scattered, monkeypatch):
+    steps = (LoadTable, "_advance"), (LogStore, "switch_to"), (Dataset, "table_names")
+    for (owner, step), shards in zip(steps, (4, 4, 8)):
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(owner, step, crash)
+            reshard(LogStore(scattered.dataset), 8)
+        assert counts_in_sql(scattered) == (12, 12) and LogStore(scattered.dataset).shards == shards
+    reshard(LogStore(scattered.dataset), 8)
+    assert counts_in_sql(scattered) == (12, 12)
+
+
+def test_an_upsert_shows_all_or_nothing_wherever_it_stops(spark, dataset, monkeypatch):
+    rollup, logs = HourlyRollup(dataset), frame(spark, "stored_logs", [record()])
+    rollup.merge(logs, 0)
+    for step, entries in (("_insert", 1), ("_advance", 1), ("_finish", 2)):
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(LoadTable, step, crash)
+            rollup.merge(logs, 1)
+        in_sql = spark.table(dataset.qualify("hourly_rollup_current"))
+        assert tuples_of(in_sql.select("entries")) == [(entries,)]
+
+
+def test_a_batch_or_one_days_expiry_lists_no_more_as_history_grows(spark, store, monkeypatch):
+    listed, list_parts = [], LoadTable.parts
+
+    def counted(table, **values):
+        listed.append(len(parts := list_parts(table, **values)))
+        return parts
+
+    def partitions_listed_for(day: int) -> int:
+        listed.clear()
+        for _ in range(2):
+            store.append(frame(spark, "stored_logs", [record(at(days=day))]))
+        compact(store, at(days=day + 1).date())
+        assert retention.expire_partitions(store, at(days=day + 91)) == 1
+        return sum(listed)
+
+    monkeypatch.setattr(LoadTable, "parts", counted)
+    without_history = partitions_listed_for(-2)
+    for _ in range(4):
+        store.append(frame(spark, "stored_logs", [record(at(days=day)) for day in range(25)]))
+    assert partitions_listed_for(-1) == without_history < 10
+
+
 def test_a_load_that_is_repeated_after_compaction_is_stored_once(spark, scattered, monkeypatch):
     late = frame(spark, "stored_logs", [record(project_id="", message="late")])
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -72,6 +143,7 @@ def test_an_unfinished_append_blocks_resharding_until_abandoned(spark, scattered
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(LoadTable, "_advance", crash)
         scattered.append(frame(spark, "stored_logs", [record()]), "dead")
+    assert counts_in_sql(scattered) == (12, 12)
     with pytest.raises(RuntimeError, match="unfinished"):
         reshard(scattered, 2)
     scattered.entries.abandon("dead")
@@ -111,11 +183,12 @@ def test_copies_are_removed_from_the_days_that_have_them(spark, scattered):
     rows, before = tuples_of(scattered.read()), files_of(scattered.read())
     copy = record(project_id=None, ingestion_time=at())
     scattered.append(frame(spark, "stored_logs", [copy] * 3))
-    assert tuples_of(remove_copies(scattered, since=LAST_DAY)) == []
-    assert tuples_of(remove_copies(scattered)) == [(2, at().date())]
-    assert tuples_of(scattered.read()) == rows
+    assert tuples_of(remove_copies(scattered, since=LAST_DAY).select("copies")) == [(1,)] * 4
+    survivors = remove_copies(scattered)
+    assert tuples_of(survivors.select("copies")) == [(1,)] * 11 + [(4,)]
+    assert tuples_of(scattered.read()) == tuples_of(survivors.drop("copies")) == rows
     assert len(before & files_of(scattered.read())) == 4
-    assert remove_copies(scattered).isEmpty()
+    assert remove_copies(scattered).where("copies > 1").isEmpty()
 
 
 def test_resharding_moves_rows_tables_and_later_appends(spark, store):
@@ -132,17 +205,17 @@ def test_resharding_moves_rows_tables_and_later_appends(spark, store):
 
 def test_a_day_expires_ninety_days_after_its_end(scattered):
     before, deadline = files_of(scattered.read()), at(days=91)
-    assert retention.expire_partitions(scattered, deadline - timedelta(microseconds=1)) == []
-    assert len(retention.expire_partitions(scattered, deadline, dry_run=True)) == 2
-    assert len(retention.expire_partitions(scattered, deadline)) == 2
+    assert retention.expire_partitions(scattered, deadline - timedelta(microseconds=1)) == 0
+    assert retention.expire_partitions(scattered, deadline, dry_run=True) == 2
+    assert retention.expire_partitions(scattered, deadline) == 2
     assert all(path.exists() != (str(at().date()) in str(path)) for path in before)
-    assert retention.expire_partitions(scattered, deadline) == []
+    assert retention.expire_partitions(scattered, deadline) == 0
 
 
 def test_days_far_ahead_do_not_expire(spark, store):
     rows = frame(spark, "stored_logs", [record()])
     store.append(rows.withColumn("timestamp", F.lit("9999-12-31 23:00:00-10:00").cast("timestamp")))
-    assert retention.expire_partitions(store, at()) == []
+    assert retention.expire_partitions(store, at()) == 0
 
 
 def test_a_project_loses_only_its_own_old_rows(spark, scattered):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from logweir.plans.monitoring import error_rate
 from logweir.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, RECORD_COLUMNS
 from logweir.store.log_store import CLUSTER_COLUMNS, LogStore, SchemaMismatch, StoreNotFound
 from logweir.store.maintenance import upgrade_schema
@@ -77,6 +78,15 @@ def test_a_scan_reads_only_its_shard_and_days(spark, store):
     assert "EqualTo(severity,INFO)" in plan_of(found)
 
 
+def test_reports_and_sql_can_read_one_day_alone(spark, store):
+    store.append(three_days(spark))
+    spoil(store, unless="log_date=2024-04-11")
+    rates = error_rate(spark, f"dataset:{store.dataset.name}@2024-04-11..2024-04-11T06:00")
+    assert tuples_of(rates.select("window_start")) == [(at(days=1),)] * 4
+    one_day = f"SELECT * FROM {store.dataset.name}.dated_logs WHERE log_date = '2024-04-11'"
+    assert len(spark.sql(one_day).collect()) == 4
+
+
 def test_files_are_sorted_by_the_cluster_columns(spark, store):
     random = Random(1)
     rows = [record(**{name: random.choice("abcd") for name in CLUSTER_COLUMNS}) for _ in range(300)]

@@ -7,15 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logweir.monitoring.alerts import policy_incidents
 from logweir.plans.sql import statements
 from logweir.plans.streaming import stream_metric_anomalies
 from logweir.sources.replay import replay
 from logweir.sources.tables import SCHEMAS, read_table
 from logweir.sources.topic import Topic
 from logweir.store.load_table import LoadTable
-from logweir.streaming.alerts import LiveAlerts
+from logweir.streaming.alerts import LiveAlerts, LivePolicies
 from logweir.streaming.dedupe import Deduplicator
 from logweir.streaming.forwarding import ForwardingDelay
+from logweir.streaming.job import is_timely
 from logweir.streaming.sessions import TraceSessions
 from logweir.streaming.status import ProjectStatus
 from logweir.streaming.windows import SlidingErrorRate, WindowCounts
@@ -32,7 +34,7 @@ def feed(job, topic, *deliveries):
     """Publish deliveries as one load, and run the job until it has worked them off."""
     load_id = f"from-{deliveries[0]['message_id']}"
     topic.publish(frame(topic.spark, "topic_messages", list(deliveries)), load_id)
-    return job.run(topic.stream(in_order=True))
+    return job.run(topic.stream())
 
 
 def prompt(message_id, instant, **keys):
@@ -72,15 +74,39 @@ def test_more_batches_and_crashes_change_nothing(
     awkward.assert_same(make().read(), statements()[name])
 
 
+def test_live_policies_equal_the_batch_across_batches_and_a_crash(
+    spark, awkward, dataset, folder, monkeypatch
+):
+    tables = "metric_points", "alert_conditions"
+    points, conditions = (read_table(spark, awkward.folder, name) for name in tables)
+    for number, streams in enumerate(replay(spark, awkward.folder, "metric_points", min_slices=3)):
+        job = LivePolicies(dataset, folder, conditions)
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(LoadTable, "forget", crash)
+                job.run(*streams)
+        job.run(*streams)
+    job.finish()
+    timely = points.where(is_timely("sampled_at", "received_at"))
+    assert tuples_of(job.read()) == tuples_of(policy_incidents(timely, conditions)) != []
+
+
+def test_messages_that_share_an_id_are_deduplicated_by_payload(spark, dataset, folder, topic):
+    output = Topic(spark, f"{folder}/output")
+    job = Deduplicator(dataset, f"{folder}/checkpoint", output)
+    feed(job, topic, message(1, "a"), message(2, "a"), message(2, "b"))
+    assert tuples_of(output.read().select("message_id", "value")) == [(1, b"a"), (2, b"b")]
+
+
 def test_an_entry_from_the_future_makes_no_other_late(dataset, folder, topic):
     job = WindowCounts(dataset, f"{folder}/checkpoint")
     feed(job, topic, message(1, envelope(at(days=9))), message(2, envelope(at(seconds=600))))
     feed(job, topic, message(3, envelope(at(seconds=-600))))
-    counts, _ = feed(job, topic, prompt(4, at(hours=5)))
+    (counts,) = feed(job, topic, prompt(4, at(hours=5)))
     starts = [at(minutes=-10), at(minutes=10), at(hours=5)]
     assert tuples_of(job.read().select("window_start", "entries")) == [(s, 1) for s in starts]
     assert tuples_of(job.untimely.read().select("message_id")) == [(1,)]
-    assert state_rows(counts) == 1
+    assert state_rows(counts) == 0
 
 
 def test_a_redelivery_in_a_later_batch_counts_once(dataset, folder, topic):
@@ -135,7 +161,7 @@ def test_either_stream_may_run_ahead_of_the_other(spark, dataset, folder, topic,
     for number, side in enumerate(order):
         target, table = (source, "source_entries") if side == "e" else (topic, "topic_messages")
         target.publish(frame(spark, table, loads[side].pop(0)), f"load-{number}")
-        job.run(source.stream(in_order=True), topic.stream(in_order=True))
+        job.run(source.stream(), topic.stream(in_order=True))
     assert tuples_of(job.read().select("entry_id", "delay_us")) == [(1, 600e6), (2, None), (3, 0)]
     assert job.delays.read().where("waiting").isEmpty()
     assert job.matchable.read().count() == 1
