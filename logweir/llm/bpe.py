@@ -40,23 +40,28 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], packed: bool = False) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: dict[bytes, int], packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``: the ids that ``tiktoken`` gives without special tokens.
 
     The ids are an array of integers or, if ``packed``, a binary of little-endian 32-bit numbers as
-    training loaders read them. Null and empty texts give no ids. Every row is encoded on its own
+    training loaders read them. With ``verify``, they are decoded on the spot, and a text that does
+    not come back fails the job. Null and empty texts give no ids. Every row is encoded on its own
     and whole; other columns are kept unless they have one of these names.
     """
     if any(bytes((byte,)) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(ranks, tiktoken_splitter()))
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast((Encoder(ranks, tiktoken_splitter()), Decoder(ranks)))
 
     def describe(texts: Texts) -> Columns:
-        data, offsets = encoder.value.encode(texts)
-        counts = np.diff(offsets) // ID_BYTES
-        if packed:
-            return binary_array(data, offsets), counts
-        return pa.ListArray.from_arrays(offsets // ID_BYTES, data.view("<i4")), counts
+        encoder, decoder = shared.value
+        data, offsets = encoder.encode(texts)
+        ids = pa.ListArray.from_arrays(offsets // ID_BYTES, data.view("<i4"))
+        if verify and decoder.texts(ids) != texts.strings.to_pylist():
+            raise ValueError("A text does not come back from its ids; do two tokens share a rank?")
+        return binary_array(data, offsets) if packed else ids, ids.value_lengths()
 
     added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
     return annotate(documents, describe, added, PORTION_BYTES)
@@ -69,11 +74,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ill-formed UTF-8 each give U+FFFD.
     """
     decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(ranks))
-
-    def compute(rows: pa.Array) -> Iterator[Columns]:
-        yield [["".join(decoder.value.stream(_ids_of(row))) for row in rows]]
-
-    return with_computed(encoded, F.col("token_ids"), compute, "decoded string")
+    return with_computed(
+        encoded, F.col("token_ids"), lambda rows: [[decoder.value.texts(rows)]], "decoded string"
+    )
 
 
 @dataclass
@@ -115,6 +118,9 @@ class Decoder:
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.large_binary())
 
+    def texts(self, rows: pa.Array) -> list[str]:
+        return ["".join(self.stream(_ids_of(row))) for row in rows]
+
     def stream(self, ids: np.ndarray, block: int = DECODE_BLOCK) -> Iterator[str]:
         """Yield the text of each block of ids; a character comes with the block that ends it."""
         text = Utf8Stream()

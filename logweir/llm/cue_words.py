@@ -40,7 +40,9 @@ _CLEAN_PRIOR = 3.0
 Rating = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def find_cues(sample: DataFrame, toxic: int, harmless: int) -> tuple[Landmarks, np.ndarray, pa.Array]:
+def find_cues(
+    sample: DataFrame, toxic: int, harmless: int
+) -> tuple[Landmarks, np.ndarray, pa.Array]:
     """The landmarks, a first guess at their weights, and the toxic sentences as lists of words.
 
     The landmarks are at most ``toxic`` cues and the ``harmless`` words that are most like them.
@@ -120,7 +122,9 @@ def _count_stems(portions: Iterator[Texts]) -> Iterator[Columns]:
     yield sum_by_key(np.concatenate(stems), np.concatenate(uses))
 
 
-def _rate_stems(words: pa.Array, stems: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rate_stems(
+    words: pa.Array, stems: np.ndarray, odds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     hashes = _stem_hashes(words)
     scores, (found, places) = np.zeros(hashes.shape), find(stems, hashes.ravel())
     scores.flat[found] = odds[places]
@@ -144,7 +148,7 @@ def _votes(sentences: Sentences, rate: Rating) -> tuple[list[bytes], pa.Array]:
 
 
 def _misspellings(cue: bytes) -> list[bytes]:
-    """A whole word with one letter doubled, one inserted or, if it is long, an inner one left out."""
+    """A whole word with a letter doubled, inserted or, if the word is long, left out."""
     if cue.endswith(OPEN_END):
         return []
     inner, stray = range(2, len(cue), 2), "x".encode("utf-16-le")

@@ -118,7 +118,8 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
     for run in _NUMBER_RUN.finditer(text):
         pieces = [(piece, piece[1].lower()) for piece in _NUMBER_PIECE.finditer(text, *run.span())]
         if sum(word in _DIGITS for _, word in pieces) >= 2:
-            yield from ((*piece.span(), _DIGITS.get(word) or _SIGNS[word]) for piece, word in pieces)
+            for piece, word in pieces:
+                yield *piece.span(), _DIGITS.get(word) or _SIGNS[word]
 
 
 def _disguised_ats(text: str) -> Iterator[Edit]:

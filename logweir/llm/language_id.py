@@ -7,7 +7,7 @@ apart. Each machine is trained in a task of its own, and prediction is on the ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -49,7 +49,7 @@ FEATURE_BITS = 13
 FEATURES = 2**FEATURE_BITS
 LONGEST_NGRAM = 4
 
-# Besides whole documents, the machines learn from excerpts of these sizes, to do well on short texts.
+# To do well on short texts, the machines also learn from excerpts of these sizes.
 EXCERPT_WORDS = (2, 4, 12)
 
 # A portion's dense feature matrix has at most this many rows.

@@ -93,7 +93,8 @@ class Smoothing:
             counts = np.minimum(probed, np.minimum(counts, histories))
             smoothed = (counts + self.prior * chances) / (histories + self.prior)
             chances = np.where(grams.complete(size), smoothed, chances)
-        terms = (np.ones_like(exact), np.sign(exact), np.log10(self._unigram(exact)), np.log10(chances))
+        base_chances = self._unigram(exact)
+        terms = np.ones_like(exact), np.sign(exact), np.log10(base_chances), np.log10(chances)
         return [reduce_pieces(np.add, term * grams.complete(1), grams.offsets) for term in terms]
 
     def _unigram(self, counts: np.ndarray) -> np.ndarray:

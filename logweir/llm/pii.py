@@ -23,7 +23,7 @@ from logweir.llm.texts import Texts, binary_array
 
 KINDS = ("email", "ip", "card", "phone")
 
-# An address is matched outwards from its @, so a long run of letters is not scanned again and again.
+# An address is matched outwards from its @, so a long run of letters is scanned only once.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _MAILBOX_BACKWARDS = regex.compile(r"(?r)[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
@@ -100,7 +100,7 @@ def _search(texts: Texts) -> Iterator[tuple[int, str, list[Span]]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(visible, HINT)).to_pylist():
         text, view = texts.strings[row].as_py(), normalise(folded[offsets[row] : offsets[row + 1]])
         plain = set(detect(text))
-        mapped = {Span(kind, *view.source_span(start, end)) for kind, start, end, _ in detect(view.text)}
+        mapped = {Span(s.kind, *view.source_span(s.start, s.end)) for s in detect(view.text)}
         spans = [*plain, *(span._replace(disguised=True) for span in mapped - plain)]
         yield row, text, sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 

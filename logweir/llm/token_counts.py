@@ -167,7 +167,8 @@ def _frequent_lengths(
 
 def _most_frequent(counts: list[pa.Table], entries: int) -> pa.Table:
     keys = [name for name in counts[0].column_names if name != "count"]
-    totals = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    groups = pa.concat_tables(counts).group_by(keys, use_threads=False)
+    totals = groups.aggregate([("count", "sum")])
     totals = totals.rename_columns({"count_sum": "count"})
     return totals.sort_by([("count", "descending")]).slice(0, entries)
 

@@ -93,7 +93,7 @@ def fit_toxicity(
     with letters the same score, close to the one label that it has seen or else to 0.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("label"))
-    drawn = F.broadcast(sample_per_label(labels, documents_per_label))
+    drawn = F.broadcast(materialize(sample_per_label(labels, documents_per_label)))
     examples = documents.select("doc_id", "text").join(drawn, "doc_id")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     distinct = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
@@ -102,7 +102,8 @@ def fit_toxicity(
     landmarks, first_guess, toxic_sentences = find_cues(sample, toxic_landmarks, harmless_landmarks)
     model = ToxicityModel(landmarks, first_guess)
     if len(sizes) < 2 or not landmarks.words:
-        return replace(model, calibration=np.array([4.0 if list(sizes) == [True] else -4.0, 0, 0, 0]))
+        log_odds = 4.0 if list(sizes) == [True] else -4.0
+        return replace(model, calibration=np.array([log_odds, 0, 0, 0]))
 
     whitening, toxic = _whitening(landmarks), landmarks.sentence_kernel(toxic_sentences)
     clean = toxic[:0]

@@ -82,7 +82,9 @@ class Graph:
     vectors: np.ndarray
     adjacent: np.ndarray
 
-    def search(self, queries: np.ndarray, entries: np.ndarray, beam: int, reach: float) -> np.ndarray:
+    def search(
+        self, queries: np.ndarray, entries: np.ndarray, beam: int, reach: float
+    ) -> np.ndarray:
         """The exact cosine of each query with the nodes that its search meets; -inf elsewhere.
 
         A greedy search starts at the medoid and at the query's entry node, and runs until the best
@@ -95,7 +97,8 @@ class Graph:
         def meet(rows: np.ndarray, reached: np.ndarray) -> None:
             at, nodes = np.nonzero(reached & (cosines[rows] == -np.inf))
             for first in range(0, len(at), _PAIRS_AT_ONCE):
-                pairs = rows[at[first : first + _PAIRS_AT_ONCE]], nodes[first : first + _PAIRS_AT_ONCE]
+                part = slice(first, first + _PAIRS_AT_ONCE)
+                pairs = rows[at[part]], nodes[part]
                 found = np.einsum("ij,ij->i", queries[pairs[0]], self.vectors[pairs[1]])
                 cosines[pairs] = waiting[pairs] = found
 
@@ -108,7 +111,8 @@ class Graph:
             nodes, weakest = waiting[rows].argmax(axis=1), best_expanded[rows].argmin(axis=1)
             improves = waiting[rows, nodes] > best_expanded[rows, weakest]
             rows, nodes = rows[improves], nodes[improves]
-            best_expanded[rows, weakest[improves]], waiting[rows, nodes] = waiting[rows, nodes], -np.inf
+            best_expanded[rows, weakest[improves]] = waiting[rows, nodes]
+            waiting[rows, nodes] = -np.inf
             meet(rows, self.adjacent[nodes])
 
         while (frontier := waiting >= reach).any():

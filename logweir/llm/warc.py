@@ -4,7 +4,7 @@ A file follows the WARC Zstandard format: a skippable frame with the dictionary,
 each record. Any record can thus be read alone, while the headers and markup that records share are
 paid for once per file.
 
-Executors write and read the files through ``pyarrow.fs``, so the folder must be a URI that it can
+Executors write and read the files through ``pyarrow.fs``, so the folder must be one that it can
 open on every machine. Each attempt of a task writes files under names of its own, and only the
 attempt that Spark commits enters them in the index. Readers go by the index, so a lost executor
 neither loses nor repeats a record.
@@ -76,6 +76,7 @@ def write_archive(
     if target.exists():
         raise FileExistsError(folder)
     target.make()
+    folder = target.uri
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     payload = whole_text("html").cast("binary").alias("payload")
@@ -115,7 +116,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     A revisit has the size and digest of the full payload, the page that it ``refers_to``, and a
     null ``payload``. Without ``payloads``, that column is null throughout.
     """
-    files = read_index(spark, folder).select("file").distinct()
+    files, folder = read_index(spark, folder).select("file").distinct(), Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):

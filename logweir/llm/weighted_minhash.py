@@ -82,7 +82,8 @@ def _draw(hashes: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     The method draws ``r`` and ``c`` from Gamma(2, 1) and ``beta`` uniformly. Here they come from
     three exponentials: ``c = a + b``, ``r = u + log(c / a)`` and ``beta = u / r`` have exactly that
     joint distribution. The step is then ``floor((log(weight) + u) / r)`` and the key
-    ``a * exp(-r * step)``. At weight 1 the step is 0 and the key is ``a``, which rises with the hash.
+    ``a * exp(-r * step)``. At weight 1 the step is 0 and the key is ``a``, which rises with the
+    hash.
     """
     noise = mix(hashes.astype(np.uint64))
     a = -np.log1p((hashes.astype(np.float32) + 0.5) * np.float32(-0.9999999 / 2**32))

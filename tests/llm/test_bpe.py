@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from logweir.llm import bpe, queries
 from logweir.llm.pretokens import PATTERN
@@ -88,7 +89,13 @@ def test_odd_texts_survive_the_round_trip(spark, as_binary):
 def test_unknown_ids_decode_to_replacement_characters(spark):
     lists = [None, [], [RANKS[b"a"], None, -5, 10**6], [RANKS[b"\xf0"]]]
     rows = frame(spark, "doc_id long, token_ids array<int>", list(enumerate(lists)))
-    assert column(bpe.decode(rows, RANKS), "decoded") == ["", "", "a" + "�" * 3, "�"]
+    assert column(bpe.decode(rows, RANKS), "decoded") == ["", "", "a" + "\ufffd" * 3, "\ufffd"]
+
+
+def test_verification_notices_a_vocabulary_that_loses_text(spark):
+    ambiguous = {bytes((byte,)): byte for byte in range(256)} | {b"zz": ord("a")}
+    with pytest.raises(PythonException, match="does not come back"):
+        bpe.encode(documents(spark, ["a"]), ambiguous, verify=True).collect()
 
 
 def test_no_documents(spark):
@@ -97,7 +104,8 @@ def test_no_documents(spark):
 
 def test_the_query_digests_every_sample_document(spark, sample):
     texts = column(queries.read(spark, sample.folder, "documents"), "text")
-    for text, row in zip(texts, tuples_of(queries.bpe_round_trip(spark, sample.folder)), strict=True):
+    rows = tuples_of(queries.bpe_round_trip(spark, sample.folder))
+    for text, row in zip(texts, rows, strict=True):
         ids = LIBRARY.encode_ordinary(text)
         digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
         assert row[1:] == (len(ids), *digests)

@@ -38,7 +38,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
 @pytest.mark.parametrize("width", [1, 7, 500])
 def test_verification_finds_the_best_window(width):
     random = np.random.default_rng(width)
-    item, text = Item(1, np.zeros(0), np.arange(12), random.random(12)), random.integers(30, size=90)
+    item = Item(1, np.zeros(0), np.arange(12), random.random(12))
+    text = random.integers(30, size=90)
     windows = (set(text[first : first + width]) & set(range(12)) for first in range(90))
     best = max(item.weights[list(window)].sum() for window in windows)
     assert item.best_share(text, width) == pytest.approx(best / item.weights.sum())

@@ -58,7 +58,7 @@ def test_unusable_vectors_link_with_nothing(spark):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2)]
     rows += [(23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(30, [1e300, 2e300], 1), (31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (None, [1.0, 2.1], 1)]
+    rows += [(30, [1e300, 2e300], 1), *[(31, [1.0, 2.0], 1)] * 2, (None, [1.0, 2.1], 1)]
     result = link_embeddings(with_clashing(frame(spark, EMBEDDINGS, rows), "vector", "digest"))
     linked = [(30, 3, 30, True), (31, 3, 30, False), (31, 3, 30, False)]
     assert tuples_of(result.drop("audited_recall")) == [(None, 3, 30, False), *alone, *linked]

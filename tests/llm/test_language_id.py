@@ -57,7 +57,7 @@ def test_related_languages_are_separated_within_their_family(spark):
 
     codes = list(LANGUAGES) * 25
     unseen = [prose(random, 20, LANGUAGES[code]) for code in codes]
-    late_majority = f"{prose(random, 3000, LANGUAGES['de'])} {prose(random, 90_000, LANGUAGES['pt'])}"
+    late_majority = prose(random, 3000, LANGUAGES["de"]) + prose(random, 90_000, LANGUAGES["pt"])
     rows = with_clashing(documents(spark, [*unseen, late_majority, None, "", "12 !"]), "score")
     found = tuples_of(identify_language(rows, identifier).select("doc_id", "lang_pred", "score"))
     assert [row[1] for row in found] == [*codes, "pt", "und", "und", "und"]

@@ -89,7 +89,8 @@ def test_one_row_of_each_class_stays(spark):
     random = Random(3)
     long = prose(random, 80_000)
     other_ending = f"{long[: len(long) // 2]} {prose(random, 40_000)}"
-    stay = [(1, None), (3, "?"), (4, "!"), (5, "Hi there"), (7, long), (9, other_ending), (None, "x")]
+    stay = [(1, None), (3, "?"), (4, "!"), (5, "Hi there"), (None, "x")]
+    stay += [(7, long), (9, other_ending)]
     go = [(2, ""), (5, "Hi there"), (6, "hi, THERE"), (8, edited(random, long, 99)), (None, "?")]
     rows = with_clashing(frame(spark, "doc_id long, text string", go + stay), "digest", "class_id")
     kept = drop_near_duplicates(rows.withColumn("size", rows["doc_id"]))

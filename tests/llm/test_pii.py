@@ -30,7 +30,7 @@ def plain_spans(text):
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text):
             digits = [int(digit) for digit in re.findall("[0-9]", match[0])][::-1]
-            luhn = sum(digit * 2 % 10 + digit // 5 if n % 2 else digit for n, digit in enumerate(digits))
+            luhn = sum(digits[::2]) + sum(digit * 2 % 10 + digit // 5 for digit in digits[1::2])
             if (
                 kind == "email"
                 or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
@@ -42,7 +42,7 @@ def plain_spans(text):
 
 
 def spans_of(text):
-    return [span for _, _, spans in pii._search(Texts(["ü​", text])) for span in spans]
+    return [span for _, _, spans in pii._search(Texts(["ü\u200b", text])) for span in spans]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -60,7 +60,7 @@ def test_plain_spans_are_those_of_the_patterns(text):
         ("email", "jane.doe at example.com"),
         ("email", "jane @ example.com"),
         ("email", "jаnе＠ехаmрlе．com"),
-        ("email", "ja​ne@‍example.com"),
+        ("email", "ja\u200bne@\u200dexample.com"),
         ("email", "𝐣𝐚𝐧𝐞@example.com"),
         ("ip", "10[.]0[.]0[.]7"),
         ("ip", "one nine two dot one six eight dot zero dot one"),
@@ -72,7 +72,7 @@ def test_plain_spans_are_those_of_the_patterns(text):
     ],
 )
 def test_a_disguise_maps_back_to_exactly_its_source(kind, disguised):
-    text = f"😀 Wr­ite: {disguised}; thanks"
+    text = f"😀 Wr\u00adite: {disguised}; thanks"
     assert [(s.kind, text[s.start : s.end], s.disguised) for s in spans_of(text)] == [
         (kind, disguised, True)
     ]
@@ -113,7 +113,8 @@ def test_odd_rows_and_redaction(spark):
 
 def test_the_query_reports_every_sample_document(spark, sample):
     texts = column(queries.read(spark, sample.folder, "documents"), "text")
-    for text, row in zip(texts, tuples_of(queries.personal_data(spark, sample.folder)), strict=True):
+    rows = tuples_of(queries.personal_data(spark, sample.folder))
+    for text, row in zip(texts, rows, strict=True):
         spans = plain_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PATTERNS)

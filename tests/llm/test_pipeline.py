@@ -23,7 +23,8 @@ def test_only_clean_originals_are_left_redacted_and_encoded(spark, folder):
     clean, item = [prose(random, 150) for _ in range(20)], prose(random, 30)
     clean += [prose(random, 80_000)]
     private = f"{prose(random, 50)} jo [at] example.com"
-    dropped = [None, "", "123 ...", clean[0], edited(random, clean[1], 1), f"{prose(random, 99)} {item}"]
+    near_copy, leak = edited(random, clean[1], 1), f"{prose(random, 99)} {item}"
+    dropped = [None, "", "123 ...", clean[0], near_copy, leak]
     documents = [(n, text, "en", "web", None) for n, text in enumerate([*clean, private, *dropped])]
     documents[5] = (5, clean[5], None, None, None)
     given = write(spark, folder, [*documents, documents[3]], [(1, item)])

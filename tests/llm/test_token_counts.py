@@ -71,7 +71,7 @@ def test_no_documents(spark):
 def test_invalid_bytes_count_as_replacement_characters(spark):
     # The text is made up to be no UTF-8.
     rows = spark.sql("SELECT 0L AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert column(count_tokens(rows, FILE), "n_tokens") == library_counts(["a�b"])
+    assert column(count_tokens(rows, FILE), "n_tokens") == library_counts(["a\ufffdb"])
 
 
 def test_a_tokenizer_whose_counts_do_not_add_up_is_refused(spark):

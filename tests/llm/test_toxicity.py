@@ -39,7 +39,8 @@ def test_the_kernel_sums_over_shared_subsequences():
 
 
 def test_sentences_and_their_words():
-    found = Sentences.of(Texts(["You i.d.i.0.t! So s t u p i d\nend,a", "", "b c", "?", "no " * 30]))
+    texts = ["You i.d.i.0.t! So s t u p i d\nend,a", "", "b c", "?", "no " * 30]
+    found = Sentences.of(Texts(texts))
     words = [word.decode("utf-16-le") for word in found.words.to_pylist()]
     sentences = [" ".join(words[first:last]) for first, last in pairwise(found.word_offsets)]
     assert sentences[:4] == ["you idiot", "so stupid", "end a", "b c"]

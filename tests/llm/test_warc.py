@@ -30,10 +30,11 @@ def test_revisits_nulls_and_ties(spark, folder):
     rows = with_clashing(frame(spark, PAGES, pages), "digest", "payload", "original").repartition(3)
     warc.write_archive(rows, f"{folder}/archive")
     records = warc.read_archive(spark, f"{folder}/archive").drop("payload_digest")
+    escaped = "https://b.example/%C3%BC%20x%0D%0AWARC-Type:%20forged"
     assert tuples_of(records) == [
         (None, "https://c.example/", "revisit", 2, 100, None),
         (2, "about:blank", "response", None, 100, big.encode()),
-        (2, "https://b.example/%C3%BC%20x%0D%0AWARC-Type:%20forged", "response", None, 100, big.encode()),
+        (2, escaped, "response", None, 100, big.encode()),
         (5, "https://a.example/", "revisit", 2, 100, None),
         *((n, "https://d.example/", "response", None, 99, small.encode()) for n in (6, 7)),
         *((n, "about:blank", "response", None, 0, b"") for n in (8, 9)),
@@ -49,7 +50,8 @@ def test_files_lead_with_a_dictionary_that_pays_and_records_stand_alone(spark, t
     bodies = [f"<nav>{menu}</nav><p>{prose(random, 40)}</p>" for _ in range(300)]
     pages = frame(spark, PAGES, [(n, f"https://example.org/{n}", b) for n, b in enumerate(bodies)])
     captured_at = datetime(2024, 1, 2, tzinfo=UTC)
-    index = rows_of(warc.write_archive(pages.coalesce(1), str(folder), captured_at, file_bytes=130_000))
+    written = warc.write_archive(pages.coalesce(1), str(folder), captured_at, file_bytes=130_000)
+    index = rows_of(written)
 
     alone = 0
     for entry in index:
