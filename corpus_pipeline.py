@@ -42,8 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``; a null or empty text has none."""
-    return bpe.encode(docs, bpe.read_ranks(vocabulary_file(ENCODING_RANKS)))
+    """Add ``token_ids`` and ``n_tokens``, checked by decoding. A null or empty text has none."""
+    return bpe.encode(docs, bpe.read_ranks(vocabulary_file(ENCODING_RANKS)), verify=True)
 
 
 STAGES = [
