@@ -4,8 +4,8 @@ A word is a parameter if it holds a digit, or if otherwise equal lines have many
 its place. Blanking one place makes more lines equal, so this repeats until nothing changes; rare
 lines then join a common template that they fit.
 
-Only a message's head, its first line, makes its template. The rest is one last parameter, kept whole:
-further lines such as a stack trace of any depth, endless repetition, or the mark of a cut.
+Only a message's head, its first line, makes its template. The rest is one last parameter, kept
+whole: further lines such as a stack trace of any depth, endless repetition, or the mark of a cut.
 """
 
 from __future__ import annotations
@@ -129,7 +129,8 @@ def _fit_to_common_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         return rows.select("*", F.posexplode("words")).where(F.col("col") != PLACEHOLDER)
 
     # A template takes in the lines that have at most this many rows.
-    takes = F.when(F.count("*") >= min_variants, float("inf")).otherwise(F.sum("rows") / min_variants)
+    has_many_lines = F.count("*") >= min_variants
+    takes = F.when(has_many_lines, float("inf")).otherwise(F.sum("rows") / min_variants)
     common = lines.groupBy("frame", "words").agg(takes.alias("takes")).where(F.col("takes") >= 1)
     filed = (
         with_group_totals(anchors(common), anchor, sharing=F.count("*"))

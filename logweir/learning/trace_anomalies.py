@@ -77,9 +77,9 @@ def learn_transitions(trace_steps: DataFrame) -> DataFrame:
 def rank_traces(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Every trace with its ``score``, its ``place`` from 1, and its most surprising step.
 
-    The score adds two surprises, each less that of an ordinary step: the mean over the trace's steps,
-    and that of meeting its oddest step anywhere among so many steps. Neither grows with length, so
-    a long ordinary trace ranks below a short odd one. Equal scores share a place.
+    The score adds two surprises, each less that of an ordinary step: the mean over the trace's
+    steps, and that of meeting its oddest step anywhere among so many steps. Neither grows with
+    length, so a long ordinary trace ranks below a short odd one. Equal scores share a place.
     """
     scored = materialize(steps(logs, templates))
     transitions = materialize(learn_transitions(scored))

@@ -161,7 +161,7 @@ def test_either_stream_may_run_ahead_of_the_other(spark, dataset, folder, topic,
     for number, side in enumerate(order):
         target, table = (source, "source_entries") if side == "e" else (topic, "topic_messages")
         target.publish(frame(spark, table, loads[side].pop(0)), f"load-{number}")
-        job.run(source.stream(), topic.stream(in_order=True))
+        job.run(source.stream(), topic.stream())
     assert tuples_of(job.read().select("entry_id", "delay_us")) == [(1, 600e6), (2, None), (3, 0)]
     assert job.delays.read().where("waiting").isEmpty()
     assert job.matchable.read().count() == 1
