@@ -15,11 +15,8 @@ from tests.builders import frame
 SYLLABLES = "ka lo mi ne su ra ve do bi fu ga ho ju pe wa xi yo zu".split()
 
 # Texts full of what the split pattern of byte-level BPE treats specially.
-TRICKY_TEXTS = st.lists(
-    st.sampled_from([*" \n\t\xa0\x1c\x85\u3000'stdmé1٣.!😀中", "re", "ll", "ve", "  ", "<|endoftext|>"])
-    | st.text(max_size=3),
-    max_size=25,
-).map("".join)
+_PIECES = [*" \n\t\xa0\x1c\x85\u3000'stdmé1٣.!😀中", "re", "ll", "ve", "  ", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(_PIECES) | st.text(max_size=3), max_size=25).map("".join)
 
 ODD_TEXTS = [None, "", " \n", "x", "same row", "same row", "a" * 100_000, "long ü text. " * 60_000]
 
