@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import find, lowest_reachable, offsets_of
+from logweir.llm.components import components_of
 from logweir.llm.tasks import Columns, lot, map_groups, map_paired_groups, map_partitions
 from logweir.llm.vector_graph import Graph, fit_centroids, robust_edges, two_nearest, unit_vectors
-from logweir.operators.graphs import connected_components
 from logweir.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def link_embeddings(embeddings: DataFrame, search: Search = Search()) -> DataFra
     found = _search_all(_build_graph(_shards(nodes, search), search), search)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("node", "joined_to").toDF("src", "dst"))
+    components = components_of(found.select("node", "joined_to").toDF("src", "dst"))
     linked = materialize(
         nodes.join(links, "node")
         .join(components, "node", "left")
@@ -169,7 +169,9 @@ def _split(members: DataFrame, search: Search) -> DataFrame:
     rate = F.least(F.lit(4 / search.shard_vectors), MAX_CENTROIDS / F.col("size"))
     drawn = members.withColumn("lot", lot("draw", "shard"))
     sample = drawn.where(F.col("lot") < SAMPLE_PER_CENTROID * rate)
-    fitted = map_groups(sample, ["shard"], fit, "shard long, size long, centroids array<array<double>>")
+    fitted = map_groups(
+        sample, ["shard"], fit, "shard long, size long, centroids array<array<double>>"
+    )
     assigned = map_paired_groups(
         members.withColumn("lane", F.pmod("draw", _lanes("size"))),
         fitted.withColumn("lane", _every_lane("size")),
@@ -197,7 +199,10 @@ def _build_graph(members: DataFrame, search: Search) -> DataFrame:
         return nodes, neighbours, [list(ways.items()) for ways in exits]
 
     lists = "node long, neighbours array<long>, exits array<struct<shard: long, entry: long>>"
-    united = [F.array_distinct(F.flatten(F.collect_list(x))).alias(x) for x in ("neighbours", "exits")]
+    united = [
+        F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+        for name in ("neighbours", "exits")
+    ]
     adjacency = map_groups(members, ["shard"], build, lists).groupBy("node").agg(*united)
     return materialize(members.join(adjacency, "node"))
 
@@ -283,7 +288,10 @@ def _audit(linked: DataFrame, search: Search) -> float:
     spaces = sample["space"].to_numpy()
     parts = {space: sample.filter(spaces == space) for space in set(spaces.tolist())}
     audited = linked.sparkSession.sparkContext.broadcast(
-        {key: (rows["node"].to_numpy(), unit_vectors(rows["vector"])) for key, rows in parts.items()}
+        {
+            space: (rows["node"].to_numpy(), unit_vectors(rows["vector"]))
+            for space, rows in parts.items()
+        }
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

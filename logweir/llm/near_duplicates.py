@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import find, lowest_reachable, offsets_of
+from logweir.llm.components import components_of
 from logweir.llm.tasks import (
     Columns,
     annotate,
@@ -41,7 +42,6 @@ from logweir.llm.weighted_minhash import (
     sample_bags,
     weighted_jaccard,
 )
-from logweir.operators.graphs import connected_components
 from logweir.operators.joins import lookup_join
 from logweir.scratch import materialize
 
@@ -82,7 +82,8 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     """
     rows, classes = _classify(documents, matching)
     kept = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return rows.join(classes, "digest").select("doc_id", "class_id", "class_size", kept.alias("kept"))
+    classified = rows.join(classes, "digest")
+    return classified.select("doc_id", "class_id", "class_size", kept.alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -205,8 +206,9 @@ def _components(
     )
 
     def joined_in(tiles: DataFrame) -> DataFrame:
-        links = map_groups(tiles.join(bodies, "node"), ["group", "tile"], link, "src long, dst long")
-        return connected_components(materialize(links))
+        filled = tiles.join(bodies, "node")
+        links = map_groups(filled, ["group", "tile"], link, "src long, dst long")
+        return components_of(links)
 
     members = candidates.select("node", "size", "group", F.lit(True).alias("probing"))
     placed = materialize(_in_blocks(members, matching))
@@ -220,7 +222,7 @@ def _components(
     )
     unsettled = materialize(_unsettled(materialize(entries.join(known, "node"))))
     merged = joined_in(_crossing_tiles(_in_blocks(unsettled, matching))).toDF("component", "later")
-    return known.join(materialize(merged), "component", "left").select(
+    return known.join(merged, "component", "left").select(
         "node", F.coalesce("later", "component").alias("component")
     )
 
@@ -270,7 +272,7 @@ def _unsettled(entries: DataFrame) -> DataFrame:
 def _crossing_tiles(placed: DataFrame) -> DataFrame:
     """One tile for each probing block and each later block of its group."""
     block, partner = F.col("block"), F.col("partner")
-    partners = F.col("probing_blocks") + F.when(F.col("probing"), F.col("other_blocks")).otherwise(0)
+    partners = F.col("probing_blocks") + F.expr("if(probing, other_blocks, 0)")
     tile = F.shiftleft(F.least(block, partner), 32) + F.greatest(block, partner)
     return (
         placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
