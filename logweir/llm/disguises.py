@@ -48,6 +48,7 @@ _HOST = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_HIDDEN_DOT})){{1,8}}(?:{COMMON_DOMAINS})\
 _AT = re.compile(rf"{_BRACKETED_AT}|(?: at |_at_| @ ?|@ )(?=({_HOST}))", re.I)
 _DOT = re.compile(rf"(?<=\w)(?:{_HIDDEN_DOT})(?=\w)", re.I)
 _MAILBOX_END = re.compile(r"(?:\w[._+]\w+|[a-z][0-9]+)\Z", re.I)
+_WHOLE_NUMBER = re.compile(r"(?<![0-9.])(?:[0-9]{14,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9])")
 
 # A folded text without a match of this RE2 pattern holds no identifier, plain or disguised.
 HINT = (
@@ -108,7 +109,7 @@ def normalise(folded: np.ndarray) -> View:
     """Take a text that ``folding_table`` has mapped through the remaining transducers."""
     visible = np.flatnonzero(folded != INVISIBLE)
     view = View(folded[visible].tobytes().decode("latin-1"), visible, visible + 1)
-    for transducer in (_spelled_digits, _disguised_ats, _disguised_dots):
+    for transducer in (_spelled_digits, _disguised_ats, _disguised_dots, _crowded_numbers):
         view = view.rewritten(transducer(view.text))
     return view
 
@@ -135,3 +136,10 @@ def _disguised_ats(text: str) -> Iterator[Edit]:
 
 def _disguised_dots(text: str) -> Iterator[Edit]:
     return ((*match.span(), ".") for match in _DOT.finditer(text))
+
+
+def _crowded_numbers(text: str) -> Iterator[Edit]:
+    """Fence off a complete number, or it and the number next to it would hide each other."""
+    numbers = _WHOLE_NUMBER.finditer(text)
+    sides = {at for number in numbers for at in (number.start() - 1, number.end())}
+    return ((at, at + 1, ";") for at in sorted(sides) if text[at : at + 1] == " ")

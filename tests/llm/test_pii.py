@@ -91,6 +91,12 @@ def test_prose_is_left_alone(text):
     assert spans_of(text) == []
 
 
+def test_numbers_side_by_side_do_not_hide_each_other():
+    numbers = ["+1 (415) 555-0132", "4111111111111111", "10.0.0.7", "4012888888881881"]
+    text = " ".join(numbers)
+    assert [text[span.start : span.end] for span in spans_of(text)] == numbers
+
+
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for unit in ("a", "1", "1.", "@", "a@", "+1", " ", "one ", " at a", "a dot ", "(", "+1("):
