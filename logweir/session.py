@@ -106,4 +106,6 @@ def streaming_settings(spark: SparkSession) -> Iterator[None]:
 
 def get_session(app_name: str = "logweir") -> SparkSession:
     """Start or join a session, leaving master, memory and catalog to the cluster's settings."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    # Recording where each column expression was written costs a dozen calls into the JVM.
+    quiet = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    return configure(SparkSession.builder.appName(app_name).config(map=quiet).getOrCreate())
