@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ LONGEST_NGRAM = 4
 EXCERPT_WORDS = (2, 4, 12)
 
 # A portion's dense feature matrix has at most this many rows.
-_PORTION_ROWS = 256
+_PORTION_ROWS = 128
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -198,10 +198,11 @@ def _fit_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], cost
 
     def fit(group: pa.Table) -> Columns:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = Texts([part for text in group["text"].to_pylist() for part in _with_excerpts(text)])
+        parts = (part for text in group["text"] for part in _with_excerpts(text.as_py()))
         examples = [
             (np.flatnonzero(row).astype(np.int16), row[row > 0].astype(np.float32))
-            for portion in texts.portions(rows=_PORTION_ROWS)
+            for batch in batched(parts, _PORTION_ROWS)
+            for portion in Texts(batch).portions()
             for row in ngram_features(portion)
         ]
         is_first = np.repeat(group["is_first"].to_numpy(), 1 + len(EXCERPT_WORDS))

@@ -46,7 +46,7 @@ from logweir.operators.joins import lookup_join
 from logweir.scratch import materialize
 
 # A task looks for its frequent shingles whenever it has gathered this many.
-_SHINGLES_AT_ONCE = 2**21
+_SHINGLES_AT_ONCE = 2**20
 
 # One text in this many also goes to a second tile, which ties the tiles of a large group together.
 _BRIDGE_ONE_IN = 16

@@ -42,6 +42,14 @@ class Splitter:
 
     def split(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The pre-tokens' offsets in ``texts.data``, and the texts' offsets among pre-tokens."""
+        cuts, start = [np.zeros(1, np.int64)], 0
+        for portion in texts.portions():
+            cuts.append(start + self._cuts(portion)[1:])
+            start += len(portion.data)
+        cuts = np.concatenate(cuts)
+        return cuts, np.searchsorted(cuts, texts.offsets)
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
         points = texts.code_points
         byte_at = np.flatnonzero(np.append((texts.data & 0xC0) != 0x80, True))
         specials = np.searchsorted(byte_at, self._special_spans(texts))
@@ -55,9 +63,7 @@ class Splitter:
         cut[:-2] |= (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~wall[1:-1]
         _cut_contractions(points, wall, cut)
         cut[ranges(specials[:, 0] + 1, specials[:, 1] - specials[:, 0] - 1)] = False
-
-        cuts = byte_at[np.flatnonzero(cut)]
-        return cuts, np.searchsorted(cuts, texts.offsets)
+        return byte_at[np.flatnonzero(cut)]
 
     def _special_spans(self, texts: Texts) -> np.ndarray:
         spans, data = [], texts.data.tobytes()

@@ -66,6 +66,8 @@ def with_computed(
 
     def run(values: pa.Array) -> pa.Array:
         parts = [to_batch(columns, schema).to_struct_array() for columns in compute(values)]
+        # Arrow's allocator would keep its working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     # Catalyst would copy a deterministic function into every later filter on its result.

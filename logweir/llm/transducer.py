@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections.abc import Hashable
 from itertools import pairwise
 
 ID_BYTES = 4
 
 # The input symbol that ends a pre-token; the others are the 256 bytes.
 _END = 256
-_SYMBOLS = 257
 
 
 class Transducer:
@@ -31,44 +30,37 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], max_arcs: int = 650_000):
         self._ranks, self._max_arcs = ranks, max_arcs
         self._prefixes = {token[:size] for token in ranks for size in range(1, len(token) + 1)}
-        self._stay_apart = lru_cache(maxsize=2**17)(self._merge_to_themselves)
-        self._arcs: dict[int, tuple[int, bytes]] = {}
+        self._arcs: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(_END + 1)]
         self._forget()
 
     def encode(self, pretoken: bytes) -> bytes:
         """The ids of one pre-token as little-endian 32-bit numbers."""
         if pretoken in self._ranks:
             return self._id(pretoken)
-        arc_at, state, ids = self._arcs.get, 0, bytearray()
+        arcs, state, ids = self._arcs, b"", bytearray()
         for symbol in (*pretoken, _END):
-            state, emitted = arc_at(state + symbol) or self._add_arc(state, symbol)
+            state, emitted = arcs[symbol].get(state) or self._add_arc(state, symbol)
             ids += emitted
         return bytes(ids)
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any of the present states holds back."""
-        return max(map(len, self._pending))
+        return max(map(len, self._last_sizes))
 
     def _forget(self) -> None:
-        self._arcs.clear()
-        self._states, self._pending, self._last_sizes = {b"": 0}, [b""], [()]
-        self._outputs: dict[bytes, bytes] = {}
-
-    def _state(self, pending: bytes, last_sizes: tuple[int, ...]) -> int:
-        """States are numbered in steps that leave room for adding a symbol."""
-        state = self._states.get(pending)
-        if state is None:
-            state = self._states[pending] = len(self._pending) * _SYMBOLS
-            self._pending.append(pending)
-            self._last_sizes.append(last_sizes)
-        return state
-
-    def _add_arc(self, state: int, symbol: int) -> tuple[int, bytes]:
-        pending, sizes = self._pending[state // _SYMBOLS], self._last_sizes[state // _SYMBOLS]
-        if len(self._arcs) >= self._max_arcs:
+        for arcs in self._arcs:
+            arcs.clear()
+        self._room = self._max_arcs
+        self._last_sizes: dict[bytes, tuple[int, ...]] = {b"": ()}
+        self._neighbours: dict[int, bool] = {}
+        # Equal states, sizes and outputs are stored once.
+        self._shared: dict[Hashable, Hashable] = {}
+
+    def _add_arc(self, state: bytes, symbol: int) -> tuple[bytes, bytes]:
+        pending, sizes = state, self._last_sizes[state]
+        if not self._room:
             self._forget()
-            state = self._state(pending, sizes)
         if symbol == _END:
             settled = len(pending)
         else:
@@ -79,9 +71,11 @@ class Transducer:
         while end:
             start = end - sizes[end - 1]
             ids, end = self._id(pending[start:end]) + ids, start
-        arc = self._state(pending[settled:], sizes[settled:]), self._outputs.setdefault(ids, ids)
-        self._arcs[state + symbol] = arc
-        return arc
+        rest = pending[settled:], sizes[settled:], ids
+        target, sizes, ids = map(self._shared.setdefault, rest, rest)
+        self._last_sizes[target], self._arcs[symbol][state] = sizes, (target, ids)
+        self._room -= 1
+        return target, ids
 
     def _last_size(self, pending: bytes, sizes: tuple[int, ...]) -> int:
         """The size of the one token that ends ``pending`` and may follow what comes before it."""
@@ -104,6 +98,12 @@ class Transducer:
                         agreed -= sizes[agreed - 1]
         return agreed
 
+    def _stay_apart(self, before: bytes, token: bytes) -> bool:
+        pair = self._ranks.get(before, -1) << 8 * ID_BYTES | self._ranks[token]
+        if pair not in self._neighbours:
+            self._neighbours[pair] = self._merge_to_themselves(before, token)
+        return self._neighbours[pair]
+
     def _merge_to_themselves(self, before: bytes, token: bytes) -> bool:
         """Tell whether the merges rebuild both tokens from their bytes, and nothing across them."""
         parts = [bytes((byte,)) for byte in before + token]
