@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import find
+from logweir.llm.arrays import GOLDEN, find
 from logweir.llm.simhash import HammingIndex, WindowFingerprints
 from logweir.llm.tasks import Columns, annotate, unique_name
 from logweir.llm.texts import Hashes, Texts, shingles_of, sliding_hashes, words_of
@@ -27,6 +27,9 @@ MATCHES = "array<struct<item_id: long, similarity: double>>"
 # Window sizes form a ladder with this ratio, so that items of similar size share their windows.
 LADDER_RATIO = 1.2
 
+# A word is common if it makes up more than this share of the items' words.
+COMMON_SHARE = 0.003
+
 # Fingerprints are made for this many window positions at a time.
 _POSITIONS_AT_ONCE = 2**14
 
@@ -52,6 +55,8 @@ def find_contamination(
     At most ``block_words`` words of the benchmark (or one longer item) are broadcast at a time.
     Each further block takes another pass over the documents.
     """
+    if shingle_words < 2:
+        raise ValueError("A shingle needs at least two words")
     context, found = documents.sparkSession.sparkContext, unique_name("found")
     marked, shared = documents.withColumn("matches", F.array().cast(MATCHES)), None
     for items in _blocks(_weighted_items(benchmark, shingle_words), block_words):
@@ -101,16 +106,21 @@ class ItemIndex:
     An item is filed with all its windows of two sizes: the rung of the ladder that fits the whole
     item, and the one that fits a part with ``threshold`` of its shingles. So a document that has
     such a part word for word has a window at distance 0, and the radius is left for edits.
+
+    Function words would make the fingerprints of all windows alike. So a word that is common among
+    the items counts only together with the word before it.
     """
 
     def __init__(self, items: list[Item], threshold: float, shingle_words: int, radius: int):
         self.items, self.threshold, self.shingle_words = items, threshold, shingle_words
+        uses = np.concatenate([item.words for item in items]).astype(np.uint16)
+        self.is_common = np.bincount(uses, minlength=2**16) > max(COMMON_SHARE * len(uses), 3)
         fingerprints, owners = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
             whole, overlap = len(item.words), shingle_words - 1
-            windows = WindowFingerprints(item.words, whole)
+            windows = WindowFingerprints(self._features(item.words), whole)
             for size in {_rung(whole), _rung(math.ceil(threshold * (whole - overlap)) + overlap)}:
-                fingerprints[size].append(np.unique(windows.of_size(size)))
+                fingerprints[size].append(np.unique(windows.of_size(size - 1)))
                 owners[size] += [number] * len(fingerprints[size][-1])
         self.by_size = {
             size: (HammingIndex(np.concatenate(parts), radius), np.array(owners[size]))
@@ -128,14 +138,18 @@ class ItemIndex:
                 matches[row].append((item.item_id, similarity))
         return matches
 
+    def _features(self, words: np.ndarray) -> np.ndarray:
+        """One feature for each word but the first."""
+        return words[1:] + words[:-1] * GOLDEN * self.is_common.take(words[1:].astype(np.uint16))
+
     def _candidates(self, words: Hashes) -> set[tuple[int, int]]:
         """Each text and item that have windows with near fingerprints."""
         pairs, widest = set(), max(self.by_size)
         for first in range(0, len(words.values), _POSITIONS_AT_ONCE):
             part = words.values[first : first + _POSITIONS_AT_ONCE + widest]
-            windows = WindowFingerprints(part, widest)
+            windows = WindowFingerprints(self._features(part), widest)
             for size, (index, owners) in self.by_size.items():
-                for places, entries in index.search(windows.of_size(size)):
+                for places, entries in index.search(windows.of_size(size - 1)):
                     rows = np.searchsorted(words.offsets, first + places, "right") - 1
                     inside = first + places + size <= words.offsets[rows + 1]
                     pairs.update(zip(rows[inside].tolist(), owners[entries[inside]].tolist()))

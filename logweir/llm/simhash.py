@@ -6,13 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from logweir.llm.arrays import mix, offsets_of, ranges
+from logweir.llm.arrays import mix, offsets_of
 
 BLOCKS, BLOCK_VALUES = 4, 2**16
 
-# A search holds about this many candidates at a time.
-_CANDIDATES_AT_ONCE = 2**20
-
 
 class WindowFingerprints:
     """Running totals of the words' bits, from which any window's fingerprint is one subtraction.
@@ -55,16 +52,18 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of queries and of fingerprints near them, in parts. A pair may come twice."""
         for block, (occupied, offsets, entries) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(occupied.take(block))
-            starts = offsets.take(block[hits])
-            sizes = offsets[1:].take(block[hits]) - starts
-            step = max(_CANDIDATES_AT_ONCE // sizes.max(initial=1), 1)
-            for part in (slice(first, first + step) for first in range(0, len(hits), step)):
-                asking = np.repeat(hits[part], sizes[part])
-                filed = entries.take(ranges(starts[part], sizes[part]))
-                near = np.bitwise_count(queries.take(asking) ^ self.fingerprints.take(filed))
-                yield asking[near <= self.radius], filed[near <= self.radius]
+            asking = np.flatnonzero(occupied.take(block))
+            values = block.take(asking)
+            places, ends = offsets.take(values), offsets[1:].take(values)
+            # All queries walk through their buckets together, one entry at a time.
+            while len(asking):
+                filed = entries.take(places)
+                distances = np.bitwise_count(queries.take(asking) ^ self.fingerprints.take(filed))
+                if (near := distances <= self.radius).any():
+                    yield asking[near], filed[near]
+                more = np.flatnonzero(places + 1 < ends)
+                asking, places, ends = asking.take(more), places.take(more) + 1, ends.take(more)
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T
+    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T.astype(np.intp, order="C")
