@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import MINUTE, as_utc, slot, slot_end
@@ -18,6 +18,9 @@ from logweir.scratch import materialize_measured
 
 OPEN, RECOVERED, NO_DATA = "open", "recovered", "no_data"
 
+# The second at which an open alarm counts as ending.
+_ENDLESS = 2**62
+
 
 @dataclass(frozen=True)
 class AlertPolicy:
@@ -119,10 +122,16 @@ def metric_incidents(
 
 
 def firing_policies(points: DataFrame, conditions: DataFrame) -> DataFrame:
-    """The minutes in which any condition of a policy has held for its duration on a resource.
+    """The minutes in which any condition of a policy has held for its duration on a resource."""
+    return (
+        _firing_conditions(points, conditions)
+        .groupBy("policy_name", "resource_id", slot_end(F.col("slot")).alias("window_end"))
+        .agg(F.count("*").cast("int").alias("conditions_firing"))
+    )
 
-    Readings meet their conditions before any shuffle, so only breaching minutes travel.
-    """
+
+def _firing_conditions(points: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Readings meet their conditions before any shuffle, so only breaching minutes travel."""
     series = ["condition_id", "policy_name", "needed", "resource_id"]
     breaching = (
         tested_readings(points, conditions)
@@ -133,11 +142,7 @@ def firing_policies(points: DataFrame, conditions: DataFrame) -> DataFrame:
     )
     fires_from = F.col("first") + F.col("needed") - 1
     runs = merge_runs(breaching, series, reach=F.col("last") + 1, keep=fires_from <= F.col("last"))
-    return (
-        runs.withColumn("slot", F.explode(F.sequence(fires_from, "last")))
-        .groupBy("policy_name", "resource_id", slot_end(F.col("slot")).alias("window_end"))
-        .agg(F.count("*").cast("int").alias("conditions_firing"))
-    )
+    return runs.withColumn("slot", F.explode(F.sequence(fires_from, "last")))
 
 
 def policy_incidents(
@@ -148,20 +153,38 @@ def policy_incidents(
 ) -> DataFrame:
     """The incidents of every policy on every resource.
 
-    One opens when any of the policy's conditions fires, and recovers only in a minute in which no
-    condition that has a reading breaches.
+    Each condition raises and ends alarms by its own readings, so a healthy metric never ends the
+    alarm of a silent one. An incident lasts as long as any of the policy's alarms does.
     """
-    keys = ["policy_name", "resource_id"]
+    series = ["policy_name", "resource_id"]
+    keys = [*series, "condition_id"]
     watched = tested_readings(points, conditions).select(*keys, "slot", "breach")
-    fired = firing_policies(points, conditions).select(
-        *keys, (slot("window_end") - 1).alias("slot"), F.lit(True).alias("fires")
-    )
+    fired = _firing_conditions(points, conditions).select(*keys, "slot", F.lit(True).alias("fires"))
     minutes = (
         watched.unionByName(fired, allowMissingColumns=True)
         .groupBy(*keys, "slot")
         .agg(F.bool_or("breach").alias("breach"), F.bool_or("fires").alias("fires"))
     )
-    return incidents(minutes, keys, AlertPolicy(auto_close_s=auto_close_s), as_of)
+    alarms = incidents(minutes, keys, AlertPolicy(auto_close_s=auto_close_s), as_of)
+    return _merge_alarms(alarms, series)
+
+
+def _merge_alarms(alarms: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Join alarms that overlap or touch. The last to end gives the status, and recovery wins ties.
+
+    A condition raises at most one alarm in two minutes, however many readings its series has.
+    """
+    end = F.coalesce(F.unix_seconds("closed_at"), F.lit(_ENDLESS))
+    order = Window.partitionBy(*series).orderBy("opened_at", "condition_id")
+    earlier_end = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.max(F.struct(end, F.col("status") == RECOVERED, "closed_at", "status"))
+    return (
+        alarms.withColumn("apart", F.unix_seconds("opened_at") > earlier_end)
+        .withColumn("incident", F.count_if("apart").over(order))
+        .groupBy(*series, "incident")
+        .agg(F.min("opened_at").alias("opened_at"), last.alias("last"))
+        .select(*series, "opened_at", "last.closed_at", "last.status")
+    )
 
 
 def tested_readings(points: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -146,13 +146,19 @@ readings AS (
 
 condition_minutes AS (
     SELECT *, needed = count_if(breach) OVER (
-        PARTITION BY condition_id, resource_id ORDER BY minute RANGE to_minutes(needed - 1) PRECEDING
+        PARTITION BY origin, condition_id, resource_id
+        ORDER BY minute RANGE to_minutes(needed - 1) PRECEDING
     ) AS fires
     FROM (
-        SELECT condition_id, policy_name, resource_id, minute,
+        SELECT origin, condition_id, policy_name, resource_id, minute,
                greatest(ceil(duration_s / 60), 1)::BIGINT AS needed,
                bool_or(reading > threshold) AS breach
-        FROM readings r JOIN alert_conditions c USING (metric)
+        FROM (
+            SELECT 'policies' AS origin, * FROM readings
+            UNION ALL
+            SELECT 'live policies', * FROM readings
+            WHERE abs(epoch_us(sampled_at) - epoch_us(received_at)) <= 600e6
+        ) r JOIN alert_conditions c USING (metric)
         WHERE coalesce(c.resource_type = r.resource_type, true)
         GROUP BY ALL
     )
@@ -175,8 +181,7 @@ firing_minutes AS (
     ) AS fires
     FROM watched_minutes
     UNION ALL
-    SELECT 'policies', resource_id || ' ' || policy_name, minute, bool_or(breach), bool_or(fires)
-    FROM condition_minutes GROUP BY ALL
+    SELECT origin, resource_id || ' ' || condition_id, minute, breach, fires FROM condition_minutes
 ),
 
 dated_minutes AS (
@@ -204,4 +209,30 @@ incidents AS (
     ASOF JOIN last_breaches e
         ON f.origin = e.origin AND f.series IS NOT DISTINCT FROM e.series AND f.minute <= e.minute
     GROUP BY f.origin, f.series, e.minute, closed_at, status
+),
+
+alarms AS (
+    SELECT origin, policy_name, split_part(series, ' ', 1) AS resource, opened_at, status,
+           coalesce(closed_at, 'infinity') AS ends_at
+    FROM incidents JOIN alert_conditions ON condition_id::VARCHAR = split_part(series, ' ', 2)
+    WHERE origin LIKE '%policies'
+),
+
+first_alarms AS (
+    SELECT DISTINCT origin, policy_name, resource, opened_at FROM alarms a
+    WHERE NOT EXISTS (
+        FROM alarms b
+        WHERE a.origin = b.origin AND a.policy_name = b.policy_name AND a.resource = b.resource
+            AND b.opened_at < a.opened_at AND a.opened_at <= b.ends_at
+    )
+),
+
+merged_alarms AS (
+    SELECT f.origin, f.policy_name, f.resource::BIGINT AS resource_id, f.opened_at,
+           nullif(max(ends_at), 'infinity') AS closed_at,
+           last(status ORDER BY ends_at, status = 'recovered') AS status
+    FROM alarms a ASOF JOIN first_alarms f
+        ON a.origin = f.origin AND a.policy_name = f.policy_name AND a.resource = f.resource
+            AND a.opened_at >= f.opened_at
+    GROUP BY ALL
 )

@@ -1,4 +1 @@
-SELECT substr(series, instr(series, ' ') + 1) AS policy_name,
-       split_part(series, ' ', 1)::BIGINT AS resource_id, opened_at, closed_at, status
-FROM incidents
-WHERE origin = 'policies'
+SELECT * EXCLUDE (origin) FROM merged_alarms WHERE origin = 'policies'

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,19 +24,26 @@ from logweir.monitoring.alerts import (
     tested_readings,
 )
 from logweir.monitoring.series import of_resource_type
+from logweir.sources.tables import SCHEMAS
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable
 from logweir.streaming.batches import for_each_load
 from logweir.streaming.job import is_timely, timely_entries
 from logweir.streaming.minutes import MinuteSeriesJob
 
+_STATE_SCHEMA = (
+    "runs array<struct<condition: long, breached_at: long, streak: long, alarmed: boolean>>, "
+    "opened_at long"
+)
+
 
 class IncidentJob(MinuteSeriesJob):
     """Writes a series' incident to a table when it opens, and updates it when it closes.
 
-    It opens when any condition has breached for its number of adjacent minutes, and recovers in a
-    minute in which no condition with data breaches. Time passes only with the data: an incident
-    closes for lack of data once any series has a minute at or past its deadline.
+    A condition raises an alarm once it has breached for its number of adjacent minutes, and ends
+    it with its own next healthy minute. An incident lasts as long as any alarm does. Time passes
+    only with the data: an alarm ends for lack of data once any series has a minute at or past its
+    deadline.
     """
 
     def __init__(
@@ -61,7 +69,7 @@ class IncidentJob(MinuteSeriesJob):
             .applyInPandasWithState(
                 _incident_tracker(self.series_keys, self.auto_close_s),
                 f"{self.series_schema}, opened_at long, closed_at long, status string",
-                "conditions array<long>, streaks array<long>, breached_at long, opened_at long",
+                _STATE_SCHEMA,
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
@@ -104,7 +112,8 @@ class LiveAlerts(IncidentJob):
 class LivePolicies(IncidentJob):
     """Keeps the incidents of every policy on every resource in the table ``policy_incidents``.
 
-    The table of ``conditions`` is read whenever the job starts. Only timely readings count.
+    The table of ``conditions`` is read whenever the job starts. Only timely readings count; the
+    others are set aside in the table ``untimely_readings``.
     """
 
     def __init__(
@@ -117,6 +126,13 @@ class LivePolicies(IncidentJob):
         series = "policy_name string, resource_id bigint"
         super().__init__(dataset, checkpoint, "policy_incidents", series, auto_close_s)
         self.conditions = conditions
+        self.untimely = LoadTable(dataset, "untimely_readings").create(SCHEMAS["metric_points"])
+
+    def _start(self, stream: DataFrame, *, every: str | None) -> Iterator[StreamingQuery]:
+        yield from super()._start(stream, every=every)
+        untimely = stream.where(~is_timely("sampled_at", "received_at"))
+        checkpoint = f"{self.checkpoint}/untimely"
+        yield for_each_load(untimely, checkpoint, self.untimely.append, every, [self.untimely])
 
     def _samples(self, stream: DataFrame) -> DataFrame:
         timely = stream.where(is_timely("sampled_at", "received_at"))
@@ -128,52 +144,86 @@ class LivePolicies(IncidentJob):
         return F.col("max") > 0
 
 
-def _incident_tracker(series_keys: list[str], auto_close_s: int) -> Callable:
-    """The state function of one series. Times are seconds since 1970.
-
-    State exists only while the series' latest minute breached. It has the streak of each condition
-    that breached in that minute.
-    """
-
-    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        conditions, lengths, breached_at, opened_at = state.getOption or ((), (), None, None)
-        streaks, changes = dict(zip(conditions, lengths)), []
+@dataclass
+class _Run:
+    """A condition's breaches since it was last healthy. Times are seconds since 1970."""
+
+    condition: int
+    breached_at: int
+    streak: int = 0
+    alarmed: bool = False
+
+
+class _Series:
+    """The runs and the open incident of one series, and the ``changes`` to its incidents."""
+
+    def __init__(self, runs: Iterable[tuple], opened_at: int | None, auto_close_s: int):
+        self.runs = {run[0]: _Run(*run) for run in runs}
+        self.opened_at, self.auto_close_s = opened_at, auto_close_s
+        self.changes: list[tuple[int, int | None, str]] = []
+
+    def take_minute(self, end: int, verdicts: Iterable[tuple[int, int, bool]]) -> None:
+        """Apply all of a minute's verdicts together, so that touching alarms stay one incident."""
+        self.pass_time(end - 1)
+        recovered = False
+        for condition, needed, breach in verdicts:
+            run = self.runs.pop(condition, None) or _Run(condition, end)
+            if breach:
+                streak = run.streak + 1 if run.breached_at == end - MINUTE else 1
+                self.runs[condition] = _Run(condition, end, streak, run.alarmed or streak >= needed)
+            else:
+                recovered |= run.alarmed
+        if self.opened_at is None and self._is_alarmed():
+            self.opened_at = end
+            self.changes.append((end, None, OPEN))
+        if recovered:
+            self._drop_silent(end)
+            self._close_unless_alarmed(end, RECOVERED)
+
+    def pass_time(self, until: int) -> None:
+        """End the alarms whose deadline is not after ``until``."""
+        if deadlines := self._drop_silent(until):
+            self._close_unless_alarmed(max(deadlines), NO_DATA)
+
+    def deadline(self, run: _Run) -> int:
+        return run.breached_at + self.auto_close_s
+
+    def _drop_silent(self, until: int) -> list[int]:
+        silent = [run for run in self.runs.values() if self.deadline(run) <= until]
+        for run in silent:
+            del self.runs[run.condition]
+        return [self.deadline(run) for run in silent if run.alarmed]
+
+    def _is_alarmed(self) -> bool:
+        return any(run.alarmed for run in self.runs.values())
+
+    def _close_unless_alarmed(self, at: int, status: str) -> None:
+        if not self._is_alarmed():
+            self.changes.append((self.opened_at, at, status))
+            self.opened_at = None
 
-        def close(at: int, status: str) -> None:
-            nonlocal breached_at, opened_at
-            if opened_at is not None:
-                changes.append((*key, opened_at, at, status))
-            breached_at = opened_at = None
 
-        def close_if_silent(until: int) -> None:
-            if breached_at is not None and breached_at + auto_close_s <= until:
-                close(breached_at + auto_close_s, NO_DATA)
+def _incident_tracker(series_keys: list[str], auto_close_s: int) -> Callable:
+    """The state function of one series. State exists only while some condition has a run."""
 
-        breaching = defaultdict(dict)
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+        series, minutes = _Series(*(state.getOption or ((), None)), auto_close_s), defaultdict(list)
         for chunk in chunks:
             rows = (chunk[name].tolist() for name in ("end", "condition_id", "needed", "breach"))
-            for end, condition, needed, breach in zip(*rows):
-                breaching[end] |= {condition: needed} if breach else {}
-        for end, needs in sorted(breaching.items()):
-            close_if_silent(end - 1)
-            if not needs:
-                close(end, RECOVERED)
-                continue
-            so_far = streaks if breached_at == end - MINUTE else {}
-            streaks = {condition: so_far.get(condition, 0) + 1 for condition in needs}
-            breached_at = end
-            if opened_at is None and any(streaks[name] >= needs[name] for name in needs):
-                opened_at = end
-                changes.append((*key, opened_at, None, OPEN))
-
-        close_if_silent(state.getCurrentWatermarkMs() // 1000)
-        if breached_at is None:
-            state.remove()
+            for end, *verdict in zip(*rows):
+                minutes[end].append(verdict)
+        for end in sorted(minutes):
+            series.take_minute(end, minutes[end])
+
+        series.pass_time(state.getCurrentWatermarkMs() // 1000)
+        if runs := series.runs.values():
+            state.update((list(map(astuple, runs)), series.opened_at))
+            state.setTimeoutTimestamp(min(map(series.deadline, runs)) * 1000 - 1)
         else:
-            state.update((list(streaks), list(streaks.values()), breached_at, opened_at))
-            state.setTimeoutTimestamp((breached_at + auto_close_s) * 1000 - 1)
-        if changes:
+            state.remove()
+        if series.changes:
             columns = [*series_keys, "opened_at", "closed_at", "status"]
+            changes = [(*key, *change) for change in series.changes]
             yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     return track

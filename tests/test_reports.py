@@ -34,15 +34,18 @@ def test_only_errors_that_the_policy_watches_detect_an_outage(spark, tmp_path):
     ]
 
 
-def test_a_policy_opens_on_one_condition_and_recovers_on_all(spark):
+def test_a_policy_opens_on_one_condition_and_recovers_with_its_last_alarm(spark):
     conditions = [(1, "p", None, "cpu_load", 0.5, 120), (2, "p", None, "error_ratio", 0.5, 180)]
     readings = {
+        # A breach that is too short for an alarm does not prolong the incident.
         (1, "cpu_load"): [0.9, 0.9, 0.1, 0.1],
         (1, "error_ratio"): [0.1, 0.1, 0.9, 0.1],
         # Conditions that take turns do not add up to a duration.
         (2, "cpu_load"): [0.9, 0.1, 0.9, 0.1],
         (2, "error_ratio"): [0.1, 0.9, 0.1, 0.9],
         (3, "error_ratio"): [0.5, 0.9, 0.9, 0.9],
+        (4, "cpu_load"): [0.9, 0.9, 0.1, 0.1],
+        (4, "error_ratio"): [0.9, 0.9, 0.9, 0.1],
     }
     points = [
         (resource, "shop", "gce_instance", metric, at(minutes=minute), value, at(minutes=minute))
@@ -53,6 +56,7 @@ def test_a_policy_opens_on_one_condition_and_recovers_on_all(spark):
         frame(spark, "metric_points", points), frame(spark, "alert_conditions", conditions)
     )
     assert tuples_of(found) == [
-        ("p", 1, at(minutes=2), at(minutes=4), "recovered"),
+        ("p", 1, at(minutes=2), at(minutes=3), "recovered"),
         ("p", 3, at(minutes=4), None, "open"),
+        ("p", 4, at(minutes=2), at(minutes=4), "recovered"),
     ]

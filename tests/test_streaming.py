@@ -46,7 +46,15 @@ def state_rows(query) -> int:
 
 
 @pytest.mark.parametrize(
-    "name", [name for name in statements() if name.startswith("stream_") and "delay" not in name]
+    "name",
+    [
+        "stream_alerts",
+        "stream_dedupe",
+        "stream_project_status",
+        "stream_sliding_error_rate",
+        "stream_trace_sessions",
+        "stream_window_counts",
+    ],
 )
 def test_more_batches_and_crashes_change_nothing(
     spark, awkward, dataset, folder, topic, monkeypatch, name
@@ -89,6 +97,40 @@ def test_live_policies_equal_the_batch_across_batches_and_a_crash(
     job.finish()
     timely = points.where(is_timely("sampled_at", "received_at"))
     assert tuples_of(job.read()) == tuples_of(policy_incidents(timely, conditions)) != []
+    assert job.untimely.read().count() == points.count() - timely.count() > 0
+
+
+def test_each_condition_ends_its_own_alarm_and_touching_alarms_merge(spark, dataset, folder):
+    rules = [(1, "busy", None, "cpu", 0.5, 0), (2, "busy", None, "lag", 0.5, 0)]
+    conditions = frame(spark, "alert_conditions", rules)
+    # Per resource, each reading as its minute, metric and value.
+    series = {
+        1: [(0, "cpu", 1), (1, "lag", 0)],
+        2: [(0, "cpu", 1), (1, "cpu", 0), (1, "lag", 1), (2, "lag", 0), (3, "cpu", 1)],
+        3: [(0, "cpu", 1), (5, "lag", 1), (30, "lag", 0)],
+        4: [(0, "cpu", 1), (30, "lag", 1), (61, "lag", 0)],
+        5: [(70, "cpu", 1), (71, "lag", 1), (90, "lag", 0)],
+    }
+    rows = [
+        (resource, "shop", "vm", metric, at(minutes=minute), value, at(minutes=minute))
+        for resource, readings in series.items()
+        for minute, metric, value in readings
+    ]
+    points = frame(spark, "metric_points", rows)
+    source = Topic(spark, f"{folder}/points", SCHEMAS["metric_points"])
+    source.publish(points, "all")
+    job = LivePolicies(dataset, f"{folder}/checkpoint", conditions)
+    job.run(source.stream())
+    job.finish()
+    expected = [
+        ("busy", 1, at(minutes=1), at(minutes=31), "no_data"),
+        ("busy", 2, at(minutes=1), at(minutes=3), "recovered"),
+        ("busy", 2, at(minutes=4), at(minutes=34), "no_data"),
+        ("busy", 3, at(minutes=1), at(minutes=31), "recovered"),
+        ("busy", 4, at(minutes=1), at(minutes=61), "no_data"),
+        ("busy", 5, at(minutes=71), None, "open"),
+    ]
+    assert tuples_of(job.read()) == tuples_of(policy_incidents(points, conditions)) == expected
 
 
 def test_messages_that_share_an_id_are_deduplicated_by_payload(spark, dataset, folder, topic):
