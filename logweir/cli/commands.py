@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.collection import ingest as ingestion
 from logweir.collection import recovery, routing
 from logweir.collection.archive import ARCHIVE_DAYS, ARCHIVE_TABLE, Archive
+from logweir.collection.erasure import erase_tenants
 from logweir.collection.publish import publish_records
 from logweir.collection.routing import CENTRAL_ROUTE, Route
 from logweir.functions.records import SHARDS
 from logweir.monitoring.alerts import HIGH_ERROR_RATE, AlertPolicy
+from logweir.monitoring.downsampling import MetricSeries
 from logweir.sources.streams import MessageSource
 from logweir.sources.tables import MAX_BATCH_BYTES, SCHEMAS, stream_parquet
 from logweir.sources.topic import Topic
@@ -26,6 +28,7 @@ from logweir.store import maintenance, retention
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable
 from logweir.store.log_store import ENTRIES_TABLE, LogStore
+from logweir.store.ranged_sql import run_sql
 from logweir.store.rollup import HourlyRollup
 from logweir.streaming.alerts import LiveAlerts, LivePolicies
 from logweir.streaming.anomalies import MetricAnomalies
@@ -154,6 +157,27 @@ def scan(
     return LogStore(dataset).scan(project_id, severity, resource_type, start, end)
 
 
+def sql(
+    spark: SparkSession,
+    dataset: Dataset,
+    statement: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Run SQL over the shard tables, reading only the days of an optional range of time.
+
+    Name the tables without their dataset, as in: SELECT count(*) FROM real_time_logs_shard_1
+    """
+    return run_sql(LogStore(dataset), statement, start, end)
+
+
+def erase(
+    spark: SparkSession, dataset: Dataset, tenants: Sequence[str], request_id: str
+) -> DataFrame:
+    """Erase tenants' entries from the store, its quarantine and the archive. Stop ingest first."""
+    return erase_tenants(LogStore(dataset), Archive(dataset), tenants, request_id)
+
+
 def expire_partitions(
     spark: SparkSession,
     dataset: Dataset,
@@ -239,6 +263,13 @@ def rollup(spark: SparkSession, records: str, dataset: Dataset, number: int) ->
     HourlyRollup(dataset).merge(spark.read.parquet(records), number)
 
 
+def downsample(
+    spark: SparkSession, points: str, dataset: Dataset, since: date | None = None
+) -> None:
+    """Compute the minute, hour and day series of a Parquet table of metric points."""
+    MetricSeries(dataset).refresh(spark.read.parquet(points), since)
+
+
 def live_alerts(
     spark: SparkSession,
     source: MessageSource,

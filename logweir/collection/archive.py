@@ -52,13 +52,12 @@ class Archive:
         return self.table.read().select(
             from_folder_name("source_project").alias("source_project"),
             "arrival_date",
-            _halve_leading_marks(F.col("line")).alias("line"),
+            original_line().alias("line"),
         )
 
     def compact(self, before: date) -> None:
         """Rewrite the many batches of each source's finished days as one load."""
-        line = _double_leading_marks(_halve_leading_marks(F.col("line")))
-        self.table.consolidate(before, line=line)
+        self.table.consolidate(before, line=rewritten_line())
 
     def expire(
         self, as_of: date | datetime, days: int = ARCHIVE_DAYS, dry_run: bool = False
@@ -67,6 +66,16 @@ class Archive:
         return expire_days(self.table, as_of, days, dry_run)
 
 
+def original_line() -> Column:
+    """A row of the archive's table as the line that was archived."""
+    return _halve_leading_marks(F.col("line"))
+
+
+def rewritten_line() -> Column:
+    """A row of the archive's table as it must be written back, to any place in a file."""
+    return _double_leading_marks(original_line())
+
+
 def write_archive_files(entries: DataFrame, folder: str) -> None:
     """Export the ``line`` of each entry to a new folder of text files that a backfill can read."""
     entries.select(_double_leading_marks(F.col("line"))).write.text(folder, lineSep="\n")

@@ -8,6 +8,7 @@ payloads stay in the JVM.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,11 +43,33 @@ def second_parse(text: Column) -> Column:
     return F.arrow_udf(_read_batch, schema)(text)
 
 
+def second_label(refused: Column, key: str) -> Column:
+    """The string under a key of labels that the first parser refused, if they are valid JSON."""
+
+    def read(texts: pa.Array) -> pa.Array:
+        return _read_present(texts, lambda text: _read_label(text, key), pa.string())
+
+    return F.arrow_udf(read, "string")(F.when(F.octet_length(refused) >= _LOWEST_LIMIT, refused))
+
+
 def _read_batch(texts: pa.Array) -> pa.Array:
+    return _read_present(texts, _read_envelope, pa.struct(dict.fromkeys(_FIELDS, pa.string())))
+
+
+def _read_present(texts: pa.Array, read: Callable[[str], object], kind: pa.DataType) -> pa.Array:
     present = texts.is_valid()
-    readings = [_read_envelope(text) for text in texts.drop_null().to_pylist()]
+    readings = [read(text) for text in texts.drop_null().to_pylist()]
     places = pc.if_else(present, pc.cumulative_sum(present.cast("int64"), start=-1), None)
-    return pa.array(readings, pa.struct(dict.fromkeys(_FIELDS, pa.string()))).take(places)
+    return pa.array(readings, kind).take(places)
+
+
+def _read_label(text: str, key: str) -> str | None:
+    try:
+        labels = strict_json.read(text)
+    except ValueError:
+        return None
+    value = labels.get(key) if isinstance(labels, dict) else None
+    return _as_text(value) if type(value) is str else None
 
 
 def _read_envelope(text: str) -> dict[str, str | None]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.collection import audit, routing
 from logweir.collection.archive import ARCHIVE_DAYS, Archive, write_archive_files
+from logweir.collection.erasure import erase_tenants
 from logweir.collection.ingest import backfill, start_ingest
 from logweir.collection.parse import counters, enrich, parse, rejected, storable
 from logweir.collection.publish import envelope, publish_records
@@ -148,8 +150,7 @@ def archive_retention(
     spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = ARCHIVE_DAYS
 ) -> DataFrame:
     """Expire an archive of all source entries, and show each folder before and after."""
-    archive, keys = Archive(Dataset.scratch(spark)), ["source_project", "arrival_date"]
-    archive.append(read_table(spark, folder, "source_entries"), "history")
+    archive, keys = _loaded_archive(spark, folder), ["source_project", "arrival_date"]
     before = materialize(
         archive.read()
         .groupBy(*keys)
@@ -163,6 +164,14 @@ def archive_retention(
     )
 
 
+def tenant_erasure(
+    spark: SparkSession, folder: str, tenants: Sequence[str] = ("t2", "t15", "t42")
+) -> DataFrame:
+    """Erase tenants from a loaded store and archive, and show what went and what stayed."""
+    store, archive = loaded_store(spark, folder), _loaded_archive(spark, folder)
+    return erase_tenants(store, archive, tenants, "trial")
+
+
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a loaded store from text files of all source lines, and count each day's gain."""
     store = loaded_store(spark, folder)
@@ -202,6 +211,12 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_entries")
 
 
+def _loaded_archive(spark: SparkSession, folder: str) -> Archive:
+    archive = Archive(Dataset.scratch(spark))
+    archive.append(_entries(spark, folder), "history")
+    return archive
+
+
 def _forwarded(spark: SparkSession, folder: str, route: Route) -> Topic:
     topic, checkpoint = Topic(spark, new_folder(spark, "topic")), new_folder(spark, "checkpoint")
     entries = stream_table(spark, folder, "source_entries")

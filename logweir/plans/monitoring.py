@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.monitoring import alerts, outages, series
 from logweir.monitoring.alerts import HIGH_ERROR_RATE, AlertPolicy
+from logweir.monitoring.downsampling import MetricSeries
 from logweir.plans.defaults import AS_OF, HISTORY_START
 from logweir.sources.tables import read_table
+from logweir.store.dataset import Dataset
 
 
 def entries_over_time(
@@ -32,6 +34,13 @@ def dashboard_trend(
     return series.hourly_trend(read_table(spark, folder, "stored_logs"), start, end)
 
 
+def metric_downsample(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the minute, hour and day series of all metrics, and return the hours and days."""
+    tables = MetricSeries(Dataset.scratch(spark))
+    tables.refresh(read_table(spark, folder, "metric_points"))
+    return tables.read()
+
+
 def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes at which a project burns its error budget fast."""
     return series.budget_burn(read_table(spark, folder, "stored_logs"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.records import shard_of
+from logweir.functions.records import SHARD_TABLE_PREFIX, shard_of
 from logweir.functions.times import as_utc
 from logweir.operators.joins import null_safe_join
 from logweir.plans.defaults import AS_OF
@@ -19,11 +20,19 @@ from logweir.sources.tables import read_table
 from logweir.store import maintenance, retention
 from logweir.store.dataset import Dataset
 from logweir.store.log_store import PARTITION_COLUMNS
+from logweir.store.ranged_sql import run_sql
 from logweir.store.rollup import HourlyRollup
 
 # The ingestion days on which the second, third and fourth load of the hourly summary begin.
 LOAD_STARTS = (date(2024, 4, 1), date(2024, 4, 8), date(2024, 4, 14))
 
+# The start and the end, where there is one, of each range that the severity summary covers.
+REPORT_RANGES = {
+    "recent": (datetime(2024, 4, 14, 23), None),
+    "week": (datetime(2024, 3, 28, 18, 30), datetime(2024, 4, 4, 18, 30)),
+    "all": (None, None),
+}
+
 
 def sharded_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the store and describe each shard's days."""
@@ -45,6 +54,24 @@ def shard_count(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_store(spark, folder).shard_counts()
 
 
+def store_sql_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the shard tables by severity with one SQL statement, for several ranges of time."""
+    store = loaded_store(spark, folder)
+    shards = " UNION ALL ".join(
+        f"SELECT {shard} AS shard, * FROM {SHARD_TABLE_PREFIX}{shard}"
+        for shard in range(1, store.shards + 1)
+    )
+    statement = f"""
+        SELECT shard, severity, count(*) AS entries, count(DISTINCT project_id) AS projects,
+               min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+        FROM ({shards}) GROUP BY shard, severity"""
+    answers = (
+        run_sql(store, statement, *bounds).select(F.lit(name).alias("range_name"), "*")
+        for name, bounds in REPORT_RANGES.items()
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def clustered_scan(
     spark: SparkSession,
     folder: str,

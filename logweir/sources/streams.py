@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schema import MESSAGE_SCHEMA
+from logweir.sources.tables import MAX_BATCH_BYTES
 from logweir.sources.topic import Topic
 
 
@@ -17,13 +18,15 @@ class MessageSource:
     """The folder ``topic``, or a ``source_format`` such as 'kafka' with KEY=VALUE options.
 
     ``source_columns`` are NAME=EXPRESSION pairs that give ``message_id``, ``publish_time`` and
-    ``value`` where the source has them under other names. A file format reads from ``topic``.
+    ``value`` where the source has them under other names. A file format reads from ``topic``, in
+    bounded batches, and needs a ``source_schema`` such as 'time timestamp, log string'.
     """
 
     topic: str | None = None
     source_format: str | None = None
     source_options: Sequence[str] = ()
     source_columns: Sequence[str] = ()
+    source_schema: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the source. A message id or publish time that it lacks is null."""
@@ -31,9 +34,12 @@ class MessageSource:
             if self.topic is None:
                 raise ValueError("Name a topic or a source format")
             return Topic(spark, self.topic).stream()
-        reader = spark.readStream.format(self.source_format).options(**_pairs(self.source_options))
+        options = {key.lower(): value for key, value in _pairs(self.source_options).items()}
+        if self.topic and "maxfilespertrigger" not in options:
+            options.setdefault("maxbytespertrigger", MAX_BATCH_BYTES)
+        reader = spark.readStream.format(self.source_format).options(**options)
         mapped = {name: F.expr(text) for name, text in _pairs(self.source_columns).items()}
-        rows = reader.load(self.topic).withColumns(mapped)
+        rows = reader.load(self.topic, schema=self.source_schema).withColumns(mapped)
         return rows.withColumn("value", F.col("value").cast("binary")).to(MESSAGE_SCHEMA)
 
 

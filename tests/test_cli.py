@@ -1,5 +1,8 @@
 """The commands, run one after another as an operator would."""
 
+import json
+import shlex
+
 import pytest
 
 from logweir.cli import main
@@ -24,7 +27,7 @@ def run(spark, tmp_path, folder):
     }
     tables = write_tables(tmp_path, **rows)
     names = {name: table_path(tables, name) for name in rows} | {"tables": tables, "work": folder}
-    return lambda line: main(line.format(**names).split(), spark)
+    return lambda line: main(shlex.split(line.format(**names)), spark)
 
 
 def test_the_life_of_a_store(spark, run, folder):
@@ -49,6 +52,9 @@ def test_the_life_of_a_store(spark, run, folder):
         (f"reshard {place} --shards 2", 5),
         (f"upgrade-schema {place}", 5),
         (f"rollup {place} --records {{stored_logs}} --number 0", 5),
+        (f"downsample {place} --points {{metric_points}} --since 2024-04-10", 5),
+        (f"erase {place} --tenants nobody --request-id case-1", 5),
+        (f"sql {place} --statement 'SELECT * FROM stored_logs' --start 2024-04-10", 5),
         (f"expire-partitions {place} --as-of 2024-04-11 --dry-run", 5),
         (f"expire-partitions {place} --as-of 2024-04-11", 4),
         (f"expire-projects {place} --as-of 2024-04-11 --register {{source_projects}}", 3),
@@ -104,6 +110,18 @@ def test_any_streaming_source_can_feed_a_job(run, store):
     assert store.read().where("log_date = '1970-01-01'").count() == 5
 
 
+def test_a_feed_of_files_is_described_by_options_and_resumed(run, store, tmp_path):
+    (tmp_path / "feed").mkdir()
+    source = "--topic {tables}/feed --source-format json --source-schema 'log string'"
+    place = f"--dataset {store.dataset.name} --checkpoint {{work}}"
+    for name, payload in (("first", envelope()), ("second", "")):
+        (tmp_path / "feed" / name).write_text(json.dumps({"log": payload}))
+        run(f"ingest {place} {source} --source-columns value=log")
+    assert store.read().count() == 1
+    (reject,) = store.quarantine.read().collect()
+    assert (reject.message_id, reject.value, reject.reject_reason) == (None, b"", "bad_json")
+
+
 def test_fan_out_writes_a_folder_per_destination(spark, run, folder):
     run("fan-out --entries {source_entries} --sinks {log_sinks} --output {work}/out")
     assert spark.read.parquet(f"{folder}/out/to=paging").count() == 3

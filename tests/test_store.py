@@ -12,6 +12,7 @@ from logweir.plans.monitoring import error_rate
 from logweir.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, RECORD_COLUMNS
 from logweir.store.log_store import CLUSTER_COLUMNS, LogStore, SchemaMismatch, StoreNotFound
 from logweir.store.maintenance import upgrade_schema
+from logweir.store.ranged_sql import run_sql
 from logweir.store.rollup import HourlyRollup
 from tests.builders import at, files_of, frame, plan_of, record
 from tests.compare import tuples_of
@@ -87,6 +88,19 @@ def test_reports_and_sql_can_read_one_day_alone(spark, store):
     assert len(spark.sql(one_day).collect()) == 4
 
 
+def test_sql_for_a_range_cuts_at_the_instant_and_opens_no_other_day(spark, store):
+    store.append(three_days(spark))
+    assert run_sql(store, "SELECT count(*) FROM stored_logs").first()[0] == 12
+    spoil(store, unless="log_date=2024-04-11")
+    statement = "WITH own AS (SELECT * FROM real_time_logs_shard_3) SELECT * FROM own"
+    whole_day = run_sql(store, statement, at(days=1), at(days=2))
+    just_after = run_sql(store, statement, at(days=1, microseconds=1), at(days=2))
+    assert tuple(whole_day.columns) == RECORD_COLUMNS
+    assert tuples_of(whole_day.select("timestamp", "project_id")) == [(at(days=1), "proj-2")]
+    assert just_after.collect() == []
+    assert not spark.catalog.tableExists("real_time_logs_shard_3")
+
+
 def test_files_are_sorted_by_the_cluster_columns(spark, store):
     random = Random(1)
     rows = [record(**{name: random.choice("abcd") for name in CLUSTER_COLUMNS}) for _ in range(300)]
