@@ -1,7 +1,9 @@
 """Score texts with an n-gram model whose counts lie, quantised, in a log-frequency Bloom filter.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
-They and their n-grams are identified by 64-bit hashes.
+They and their n-grams are identified by 64-bit hashes. The high bits choose a slice of the filter,
+and only the low 32, the *fingerprint*, enter it. That halves what travels, and adds far fewer false
+positives than the filter has anyway.
 
 Training counts every n-gram of every document. Tasks add up their own counts and send them, packed,
 to slices of the hash range; each slice builds its part of the filter. The number of slices grows
@@ -17,21 +19,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import bloom
-from logweir.llm.arrays import find, hash_ranges, ranges, reduce_pieces, run_offsets, sum_by_key
+from logweir.llm.arrays import (
+    find,
+    hash_ranges,
+    offsets_of,
+    ranges,
+    reduce_pieces,
+    run_offsets,
+    sum_by_key,
+)
 from logweir.llm.tasks import (
     Columns,
     annotate,
     map_groups,
     map_paired_groups,
+    map_partitions,
     summarize_texts,
     whole_text,
 )
 from logweir.llm.texts import Texts, binary_array, runs_of, sliding_hashes
-from logweir.scratch import materialize_measured
+from logweir.scratch import new_folder
 
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -41,8 +53,23 @@ PSEUDO_COUNT = 0.1
 # A task sends its counts on once it has gathered this many n-grams.
 _KEYS_AT_ONCE = 2**22
 
-# Where the filter is too large to broadcast, this many documents probe it together.
-_BLOCK_DOCUMENTS = 1024
+# Where the filter is too large to broadcast, about this much text probes it together.
+_BLOCK_BYTES = 2**23
+
+# One copy of a slice answers for about this many tokens at most, a part of them at a time.
+_TOKENS_PER_REPLICA = 2**23
+_PROBES_AT_ONCE = 2**17
+
+# Slices and blocks are rows of several megabytes, so Parquet must close a row group after each.
+_ROW_BY_ROW = {
+    "parquet.block.size": 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
+_FINGERPRINT_BITS = np.uint64(32)
+_FINGERPRINT = np.uint64(2**32 - 1)
 
 # The end token, which also stands before the first word as its history.
 _BOUNDARY = 1
@@ -80,8 +107,7 @@ class Smoothing:
     tokens: int
     vocabulary: int
 
-    def score(self, texts: Texts, levels_of: Lookup, exact_counts_of: Lookup) -> Columns:
-        grams = NGrams(texts, self.order)
+    def score(self, grams: NGrams, levels_of: Lookup, exact_counts_of: Lookup) -> Columns:
         words, word_at = np.unique(grams.keys[1], return_inverse=True)
         exact = exact_counts_of(words)[word_at]
         counts = bloom.expected_counts(levels_of(words))[word_at]
@@ -129,18 +155,12 @@ def fit_language_model(
     partial_counts = summarize_texts(
         documents,
         lambda portions: _count(portions, order, n_slices),
-        "slice long, size int, keys binary, counts binary",
+        "slice long, is_word boolean, keys binary, counts binary",
     )
     built = "slice long, cells binary, words binary, counts binary, tokens long"
-    slices, totals = materialize_measured(
-        map_groups(partial_counts, ["slice"], _build_slice, built),
-        cell_bytes=F.sum(F.length("cells")),
-        word_bytes=F.sum(F.length("words")),
-        tokens=F.sum("tokens"),
-    )
-    cell_bytes, word_bytes, tokens = (
-        totals[name] or 0 for name in ("cell_bytes", "word_bytes", "tokens")
-    )
+    slices = _materialize_large_rows(map_groups(partial_counts, ["slice"], _build_slice, built))
+    totals = slices.agg(F.sum(F.length("cells")), F.sum(F.length("words")), F.sum("tokens"))
+    cell_bytes, word_bytes, tokens = (total or 0 for total in totals.first())
     smoothing = Smoothing(order, prior, tokens, word_bytes // 8)
     return LanguageModel(slices, n_slices, cell_bytes // 8, smoothing)
 
@@ -164,7 +184,8 @@ def score_documents(
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
     def score(portion: Texts) -> Columns:
-        return smoothing.score(portion, shared.value.levels_of, shared.value.exact_counts_of)
+        grams = NGrams(portion, smoothing.order)
+        return smoothing.score(grams, shared.value.levels_of, shared.value.exact_counts_of)
 
     return annotate(texts, score, SCORES).drop("text")
 
@@ -191,8 +212,11 @@ class CountTable:
         )
 
     def levels_of(self, keys: np.ndarray) -> np.ndarray:
-        at = np.clip(_slice_of(keys, self.n_slices) - self.first + 1, 0, len(self.sizes) - 1)
-        return bloom.read_levels(self.cells, keys, self.starts.take(at), self.sizes.take(at))
+        return self.levels_in(_slice_of(keys, self.n_slices), keys & _FINGERPRINT)
+
+    def levels_in(self, slices: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        at = np.clip(slices - self.first + 1, 0, len(self.sizes) - 1)
+        return bloom.read_levels(self.cells, fingerprints, self.starts[at], self.sizes[at])
 
     def exact_counts_of(self, keys: np.ndarray) -> np.ndarray:
         counts, (found, places) = np.zeros(len(keys), np.int64), find(self.words, keys)
@@ -204,16 +228,33 @@ def _slice_of(keys: np.ndarray, n_slices: int) -> np.ndarray:
     return (keys >> np.uint64(33)).view(np.int64) * n_slices >> 31
 
 
-def _by_slice(n_slices: int, keys: np.ndarray, *values: np.ndarray) -> Columns:
-    """Pack sorted keys, and values that go with them, into one row for each slice."""
-    slices = _slice_of(keys, n_slices)
+def _probes_of(keys: np.ndarray, n_slices: int) -> np.ndarray:
+    """All that the filter needs of each key: its slice above its fingerprint."""
+    return _slice_of(keys, n_slices).view(np.uint64) << _FINGERPRINT_BITS | keys & _FINGERPRINT
+
+
+def _by_slice(n_slices: int, is_word: bool, keys: np.ndarray, *values: np.ndarray) -> Columns:
+    """Pack sorted words or probes, and values that go with them, into one row for each slice."""
+    if is_word:
+        slices = _slice_of(keys, n_slices)
+    else:
+        slices, keys = (keys >> _FINGERPRINT_BITS).view(np.int64), keys.astype(np.uint32)
     runs = run_offsets(slices)
     packed = (binary_array(part.view(np.uint8), runs * part.itemsize) for part in (keys, *values))
-    return slices[runs[:-1]], *packed
+    return slices[runs[:-1]], np.full(len(runs) - 1, is_word), *packed
+
 
+def _materialize_large_rows(rows: DataFrame) -> DataFrame:
+    """Write a scratch table with a row group for each row, so that readers hold one at a time."""
+    spark = rows.sparkSession
+    path = f"{new_folder(spark, 'table')}/rows"
+    rows.write.options(**_ROW_BY_ROW).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+def _unpack(rows: pa.Table, is_word: bool, column: str, dtype: type) -> np.ndarray:
+    chosen = rows[column].filter(pc.equal(rows["is_word"], is_word))
+    return np.frombuffer(b"".join(chosen.to_pylist()), dtype)
 
 
 def _count(portions: Iterator[Texts], order: int, n_slices: int) -> Iterator[Columns]:
@@ -224,13 +265,13 @@ def _count(portions: Iterator[Texts], order: int, n_slices: int) -> Iterator[Col
         for size, parts in gathered.items():
             keys, counts = np.unique(np.concatenate(parts), return_counts=True)
             parts.clear()
-            slices, *packed = _by_slice(n_slices, keys, counts.astype(np.uint32))
-            yield slices, np.full(len(slices), size), *packed
+            yield _by_slice(n_slices, size == 1, keys, counts.astype(np.uint32))
 
     for texts in portions:
         grams = NGrams(texts, order)
         for size, parts in gathered.items():
-            parts.append(grams.keys[size][grams.complete(size)])
+            keys = grams.keys[size][grams.complete(size)]
+            parts.append(keys if size == 1 else _probes_of(keys, n_slices))
         if order * sum(map(len, gathered[1])) >= _KEYS_AT_ONCE:
             yield from flush()
     if gathered[1]:
@@ -238,55 +279,112 @@ def _count(portions: Iterator[Texts], order: int, n_slices: int) -> Iterator[Col
 
 
 def _build_slice(partial: pa.Table) -> Columns:
-    def totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return sum_by_key(_unpack(rows["keys"], np.uint64), _unpack(rows["counts"], np.uint32))
-
-    words, counts = totals(partial.filter(partial["size"].to_numpy() == 1))
-    packed = ([array.tobytes()] for array in (bloom.build_filter(*totals(partial)), words, counts))
+    words, counts = sum_by_key(
+        _unpack(partial, True, "keys", np.uint64), _unpack(partial, True, "counts", np.uint32)
+    )
+    grams = sum_by_key(
+        np.append(words & _FINGERPRINT, _unpack(partial, False, "keys", np.uint32)),
+        np.append(counts, _unpack(partial, False, "counts", np.uint32)),
+    )
+    packed = ([array.tobytes()] for array in (bloom.build_filter(*grams), words, counts))
     return [partial["slice"][0].as_py()], *packed, [counts.sum()]
 
 
+def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Gather whole documents into compressed blocks, each with a bound on its tokens."""
+
+    def packed(block: pa.Table) -> Columns:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_table(block.combine_chunks())
+        return [sink.getvalue().to_pybytes()], [block.nbytes // 2]
+
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield packed(pa.Table.from_batches(gathered))
+            gathered, size = [], 0
+    if size:
+        yield packed(pa.Table.from_batches(gathered))
+
+
+class _Block:
+    """The documents of a packed block, with their distinct ``words`` and ``probes`` in order."""
+
+    def __init__(self, packed: pa.Scalar, order: int, n_slices: int):
+        documents = pa.ipc.open_stream(packed.as_py()).read_all()
+        self.ids = documents["doc_id"].combine_chunks()
+        self.grams = [NGrams(portion, order) for portion in Texts(documents["text"]).portions()]
+        self.words = _distinct([part.keys[1] for part in self.grams])
+        self.probes = _distinct(
+            [_probes_of(keys, n_slices) for part in self.grams for keys in part.keys.values()]
+        )
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    keys = np.sort(np.concatenate(parts))
+    return keys[run_offsets(keys)[:-1]]
+
+
 def _score_by_exchange(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Each block of documents asks the slices for its distinct n-grams and scores with the answers.
 
     However frequent an n-gram is, a block asks for it once, so all slices get about the same load.
-    Where there is more text to score than the model was trained on, each slice is replicated.
+    Where there is more text to score than the model was trained on, each slice is replicated. The
+    texts are written and shuffled once, compressed, and answers carry no keys.
     """
     smoothing, n_slices = model.smoothing, model.n_slices
-    blocks, measured = materialize_measured(
-        texts.withColumn("block", F.expr(f"monotonically_increasing_id() div {_BLOCK_DOCUMENTS}")),
-        most_tokens=F.sum(F.octet_length("text") / 2 + 2),
-    )
-    replicas = math.ceil((measured["most_tokens"] or 1) / (n_slices * _KEYS_AT_ONCE))
-
-    def keys_of(block: pa.Table) -> np.ndarray:
-        grams = (NGrams(portion, smoothing.order) for portion in Texts(block["text"]).portions())
-        return np.unique(np.concatenate([keys for part in grams for keys in part.keys.values()]))
-
-    def ask(block: pa.Table) -> Columns:
-        slices, keys = _by_slice(n_slices, keys_of(block))
-        return np.full(len(slices), block["block"][0].as_py()), slices, keys
+    packed = map_partitions(texts, _packed_blocks, "documents binary, most_tokens long")
+    blocks = _materialize_large_rows(packed.withColumn("block", F.monotonically_increasing_id()))
+    most_tokens = blocks.agg(F.sum("most_tokens")).first()[0] or 1
+    replicas = math.ceil(most_tokens / (n_slices * _TOKENS_PER_REPLICA))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for number, documents in zip(batch["block"].to_pylist(), batch["documents"]):
+                block = _Block(documents, smoothing.order, n_slices)
+                for is_word, keys in ((True, block.words), (False, block.probes)):
+                    columns = _by_slice(n_slices, is_word, keys)
+                    yield np.full(len(columns[0]), number), *columns
 
     def answer(questions: pa.Table, own_slice: pa.Table) -> Columns:
         table = CountTable(own_slice.to_pylist(), n_slices)
-        asked = [np.frombuffer(keys, np.uint64) for keys in questions["keys"].to_pylist()]
-        lookups = table.levels_of, table.exact_counts_of
-        answers = ([lookup(keys).tobytes() for keys in asked] for lookup in lookups)
-        return questions["block"].to_numpy(), questions["slice"].to_numpy(), *answers
-
-    def score(block: pa.Table, answers: pa.Table) -> Columns:
-        keys, answers = keys_of(block), answers.sort_by("slice")
-        levels, exact = _unpack(answers["levels"], np.uint8), _unpack(answers["exact"], np.int64)
-        lookups = [lambda asked, of=of: of[np.searchsorted(keys, asked)] for of in (levels, exact)]
-        parts = [smoothing.score(part, *lookups) for part in Texts(block["text"]).portions()]
-        return block["doc_id"].combine_chunks(), *map(np.concatenate, zip(*parts))
-
-    questions = map_groups(blocks, ["block"], ask, "block long, slice long, keys binary")
+        questions = questions.sort_by("is_word")
+        numbers, slices, is_word = (
+            questions[name].to_numpy() for name in ("block", "slice", "is_word")
+        )
+        fingerprints = _unpack(questions, False, "keys", np.uint32)
+        levels = [
+            table.levels_in(np.repeat(slices[:1], len(part)), part.astype(np.uint64))
+            for part in np.array_split(fingerprints, len(fingerprints) // _PROBES_AT_ONCE + 1)
+        ]
+        counts = table.exact_counts_of(_unpack(questions, True, "keys", np.uint64))
+        # A count is as long as its word's hash, and a level is a quarter of its fingerprint.
+        lengths = pc.binary_length(questions["keys"]).to_numpy() // np.where(is_word, 1, 4)
+        values = np.concatenate([*levels, counts.view(np.uint8)])
+        return numbers, slices, is_word, binary_array(values, offsets_of(lengths))
+
+    def score(own: pa.Table, answers: pa.Table) -> Columns:
+        block = _Block(own["documents"][0], smoothing.order, n_slices)
+        answers = answers.sort_by("slice")
+        levels = _unpack(answers, False, "values", np.uint8)
+        counts = _unpack(answers, True, "values", np.int64)
+        lookups = (
+            lambda keys: levels[np.searchsorted(block.probes, _probes_of(keys, n_slices))],
+            lambda words: counts[np.searchsorted(block.words, words)],
+        )
+        parts = [smoothing.score(grams, *lookups) for grams in block.grams]
+        return block.ids, *map(np.concatenate, zip(*parts))
+
+    address = "block long, slice long, is_word boolean"
+    questions = map_partitions(blocks, ask, f"{address}, keys binary")
     answers = map_paired_groups(
         questions.withColumn("replica", F.pmod(F.hash("block"), F.lit(replicas))),
         model.slices.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))),
         ["slice", "replica"],
         answer,
-        "block long, slice long, levels binary, exact binary",
+        f"{address}, values binary",
     )
     return map_paired_groups(blocks, answers, ["block"], score, f"doc_id long, {SCORES}")

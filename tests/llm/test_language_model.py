@@ -7,8 +7,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from logweir.llm import bloom, queries, statements
+from logweir.llm import bloom, language_model, queries, statements
 from logweir.llm.language_model import fit_language_model, score_documents
 from logweir.scratch import materialize
 from tests.compare import tuples_of
@@ -70,6 +71,17 @@ def test_scores_by_broadcast_and_by_exchange(spark):
     assert scores[0][3] == pytest.approx(scores[1][3]) and scores[0][4] > scores[1][4] + 100
 
 
+def test_the_exchange_keeps_repeated_rows_and_null_ids_over_replicated_slices(spark, monkeypatch):
+    random = Random(3)
+    texts = [prose(random, 40) for _ in range(30)]
+    model = fit_language_model(documents(spark, texts[:20]), slice_text_bytes=100)
+    rows = documents(spark, [*texts, None])
+    rows = rows.union(rows).union(rows.withColumn("doc_id", F.lit(None).cast("long")))
+    monkeypatch.setattr(language_model, "_TOKENS_PER_REPLICA", 50)
+    exchanged = tuples_of(score_documents(rows.repartition(5), model, max_broadcast_bytes=0))
+    assert len(exchanged) == 93 and exchanged == tuples_of(score_documents(rows, model))
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 def test_no_documents(spark, limit):
     model = fit_language_model(documents(spark, []))
