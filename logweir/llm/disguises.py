@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from urllib.parse import unquote
 
 import numpy as np
 
@@ -50,9 +52,14 @@ _DOT = re.compile(rf"(?<=\w)(?:{_HIDDEN_DOT})(?=\w)", re.I)
 _MAILBOX_END = re.compile(r"(?:\w[._+]\w+|[a-z][0-9]+)\Z", re.I)
 _WHOLE_NUMBER = re.compile(r"(?<![0-9.])(?:[0-9]{14,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9])")
 
+# HTML character references and URL escapes, and words of digits and the letters that resemble them.
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%40|%2[Ee]")
+_DIGIT_TWINS = {"O": "0", "o": "0", "I": "1", "l": "1"}
+_LETTERED_NUMBER = re.compile(r"[0-9OoIl](?<!\w\w)[0-9OoIl]++(?!\w)")
+
 # A folded text without a match of this RE2 pattern holds no identifier, plain or disguised.
 HINT = (
-    rf"(?i)[0-9@]|\b(?:{_DIGIT})(?:[ ,.()-]|{_SIGN})+(?:{_DIGIT})\b"
+    rf"(?i)[0-9@]|&commat;|\b(?:{_DIGIT})(?:[ ,.()-]|{_SIGN})+(?:{_DIGIT})\b"
     rf"|{_BRACKETED_AT}|(?:\.|{_HIDDEN_DOT})(?:{COMMON_DOMAINS})\b"
 )
 
@@ -109,11 +116,34 @@ def normalise(folded: np.ndarray) -> View:
     """Take a text that ``folding_table`` has mapped through the remaining transducers."""
     visible = np.flatnonzero(folded != INVISIBLE)
     view = View(folded[visible].tobytes().decode("latin-1"), visible, visible + 1)
-    for transducer in (_spelled_digits, _disguised_ats, _disguised_dots, _crowded_numbers):
+    for transducer in (
+        _escaped_characters,
+        _lettered_digits,
+        _spelled_digits,
+        _disguised_ats,
+        _disguised_dots,
+        _crowded_numbers,
+    ):
         view = view.rewritten(transducer(view.text))
     return view
 
 
+def _escaped_characters(text: str) -> Iterator[Edit]:
+    """Web pages hide addresses from harvesters behind escapes that a browser undoes."""
+    for match in _ESCAPE.finditer(text):
+        character = html.unescape(unquote(match[0]))
+        if len(character) == 1 and character.isascii():
+            yield *match.span(), character
+
+
+def _lettered_digits(text: str) -> Iterator[Edit]:
+    """An O or an l stands for a digit in a word that has no other letters and is half digits."""
+    for word in _LETTERED_NUMBER.finditer(text):
+        letters = [at for at in range(*word.span()) if text[at] in _DIGIT_TWINS]
+        if 2 * len(letters) <= len(word[0]):
+            yield from ((at, at + 1, _DIGIT_TWINS[text[at]]) for at in letters)
+
+
 def _spelled_digits(text: str) -> Iterator[Edit]:
     """One number word is prose; two or more in a run of digits are a disguise."""
     for run in _NUMBER_RUN.finditer(text):

@@ -1,8 +1,8 @@
 """Find and redact e-mail addresses, IP addresses, card numbers and phone numbers.
 
-The detectors run twice: on the text as it is, and on a view of it in which homoglyphs, spelled
-digits and disguised ats and dots are normalised. Spans from the view are mapped back to the source
-characters. All work is on the map side and linear in the length of a text.
+The detectors run twice: on the text as it is, and on a view of it in which homoglyphs, escapes,
+spelled digits and disguised ats and dots are normalised. Spans from the view are mapped back to the
+source characters. All work is on the map side and linear in the length of a text.
 """
 
 from __future__ import annotations

@@ -62,6 +62,12 @@ def test_plain_spans_are_those_of_the_patterns(text):
         ("email", "jаnе＠ехаmрlе．com"),
         ("email", "ja\u200bne@\u200dexample.com"),
         ("email", "𝐣𝐚𝐧𝐞@example.com"),
+        ("email", "jane&#64;example&#x2E;com"),
+        ("email", "&#106;ane&commat;example&period;or&#103;"),
+        ("email", "jane%40example%2Ecom"),
+        ("ip", "l92.168.1O.1"),
+        ("card", "4O12 8888 8888 l881"),
+        ("phone", "+1 415 555 O132"),
         ("ip", "10[.]0[.]0[.]7"),
         ("ip", "one nine two dot one six eight dot zero dot one"),
         ("ip", "١٩٢.١٦٨.٠.١"),
@@ -82,6 +88,7 @@ def test_a_disguise_maps_back_to_exactly_its_source(kind, disguised):
     "text",
     [
         "Buy it at example.com today.",
+        "Il a 1O ans, lol; prices rose 5%40 times &#128512; &#0; &#9999999;",
         "Look at the dot on the map.",
         "One or two of them came at 5.30, plus one more.",
         "Someone weighs nineteen stones; version 1.2.3.",
