@@ -10,7 +10,7 @@ from logweir.functions.severity import is_error
 from logweir.functions.text import whole_number
 from logweir.operators.columns import with_labels
 from logweir.operators.graphs import page_rank, shortest_hops
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import lookup_join, salted_join
 from logweir.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def calls(logs: DataFrame, projects: DataFrame) -> DataFrame:
     callers = mentions.where(role == "owner").select(*link, F.col("service").alias("caller"))
     callees = mentions.where(role == "child").withColumnRenamed("service", "callee")
     return (
-        callees.join(callers, link)
+        salted_join(callees, callers, link)
         .where(F.col("caller") != F.col("callee"))
         .select("caller", "callee", "trace_id", "failed")
     )

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from logweir.analysis.traces import traced
 from logweir.functions.severity import is_error
-from logweir.functions.times import slot
 from logweir.learning.templates import tag, template_id
 from logweir.operators.columns import with_labels
 from logweir.operators.joins import lookup_join
-from logweir.operators.sequences import with_previous
+from logweir.operators.sequences import in_time_blocks, with_previous
 from logweir.scratch import materialize, materialize_measured
 
 START = "(start)"
@@ -36,9 +35,10 @@ def steps(logs: DataFrame, templates: DataFrame) -> DataFrame:
         F.bool_or(is_error()).alias("is_error")
     )
     start = F.struct(*(F.lit(START).alias(chain) for chain in CHAINS))
-    return with_previous(
-        distinct, ["trace_id"], ["timestamp", "state"], slot("timestamp", 10), "state", "previous"
-    ).withColumn("previous", F.coalesce("previous", start))
+    blocked = in_time_blocks(materialize(distinct), ["trace_id"], "timestamp")
+    order, block = ["timestamp", "state"], F.col("block")
+    linked = with_previous(blocked, ["trace_id"], order, block, "state", "previous")
+    return linked.withColumn("previous", F.coalesce("previous", start)).drop("block")
 
 
 def learn_transitions(trace_steps: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.times import MICROS, slot
+from logweir.operators.joins import lookup_join
+
 # Positions per block: one day, where positions are minutes.
 BLOCK_SIZE = 1440
 
@@ -85,6 +88,22 @@ def merge_runs(
     return merge(edges_together, combine).where(keep).select(*keys, *combine)
 
 
+def in_time_blocks(
+    rows: DataFrame, keys: Sequence[str], instant: str, seconds: int = 10, block_rows: int = 10_000
+) -> DataFrame:
+    """Add a ``block`` that cuts each non-null key's time into stretches of at most ``seconds``.
+
+    A flood's period is cut further, into as many equal stretches as it has ``block_rows`` rows.
+    """
+    periods, length = rows.withColumn("_period", slot(instant, seconds)), seconds * MICROS
+    sizes = periods.groupBy(*keys, "_period").agg(F.count("*").alias("_rows"))
+    floods = sizes.where(F.col("_rows") > block_rows)
+    sized = lookup_join(periods, floods, [*keys, "_period"], "left")
+    width = F.coalesce(F.ceil(length * block_rows / F.col("_rows")), F.lit(length))
+    micros = F.unix_micros(instant)
+    return sized.select(*rows.columns, (micros - F.pmod(micros, length) % width).alias("block"))
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.joins import interval_join, lookup_join, salted_join
 from logweir.operators.percentiles import exact_percentiles
-from logweir.operators.sequences import merge_runs, with_previous, with_trailing
+from logweir.operators.sequences import in_time_blocks, merge_runs, with_previous, with_trailing
 from tests.builders import at, frame, plan_of
 from tests.compare import tuples_of
 
@@ -116,3 +116,13 @@ def test_intervals_hold_their_start_but_not_their_end(spark):
     joined = interval_join(*keyed, ["key"], "at", "start", "end")
     names = [name for _, name in tuples_of(joined.select("at", "name"))]
     assert names == ["months", "hours", "hours", "endless", "endless"]
+
+
+def test_a_flood_is_cut_into_small_blocks_that_keep_the_order_of_time(spark):
+    flood = [("flood", at(milliseconds=10 * step)) for step in range(1500)]
+    calm = [("calm", at(seconds=second)) for second in (0, 9, 10)]
+    rows = frame(spark, "key string, instant timestamp", flood + calm)
+    blocked = in_time_blocks(rows, ["key"], "instant", block_rows=50)
+    blocks = [(key, block) for key, _, block in tuples_of(blocked)]
+    assert blocks == sorted(blocks)
+    assert list(map(blocks.count, dict.fromkeys(blocks))) == [2, 1] + [50] * 20 + [100] * 5
