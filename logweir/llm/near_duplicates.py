@@ -158,7 +158,7 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
 
     def sign(texts: Texts) -> Columns:
         bags = Bags.of(texts, matching.shingle_words)
-        weights, has_words = idf.value.of(bags.shingles), np.diff(bags.offsets) > 0
+        weights, has_words = bags.counts * idf.value.of(bags.shingles), np.diff(bags.offsets) > 0
         samples = sample_bags(bags, weights, matching.bands * matching.band_samples)
         keys = band_keys(samples, matching.bands)[has_words].ravel()
         buckets = pa.ListArray.from_arrays(offsets_of(has_words * matching.bands), keys)

@@ -85,6 +85,18 @@ def test_classes_equal_those_of_all_pairs_however_groups_are_tiled(spark, block_
     assert all(sizes[n] == 1 for n, text in enumerate(texts) if text.startswith(boilerplate))
 
 
+def test_near_copies_of_repeated_lines_get_the_classes_of_all_pairs(spark):
+    random, texts = Random(4), []
+    for _ in range(10):
+        repeated = "\n".join([prose(random, 12)] * 200)
+        texts += [repeated, edited(random, repeated, 25)]
+    found = tuples_of(near_duplicate_classes(documents(spark, texts)))
+
+    expected = classes_of_all_pairs(texts)
+    assert expected == [n - n % 2 for n in range(20)]
+    assert found == [(n, first, 2, n == first) for n, first in enumerate(expected)]
+
+
 def test_one_row_of_each_class_stays(spark):
     random = Random(3)
     long = prose(random, 80_000)
