@@ -2,7 +2,9 @@
 
 Windows of about an item's size slide over every document, one word at a time. A window whose
 SimHash is within a Hamming radius of an item's makes that item a candidate for the document, and
-the exact weighted overlap of their word shingles decides. The corpus is never shuffled.
+the exact weighted overlap of their word shingles decides. Edits can carry a fingerprint beyond the
+radius, so an item is also a candidate wherever one of its key shingles occurs, and no quotation
+can lack all of those. The corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import GOLDEN, find
+from logweir.llm.arrays import GOLDEN, find, run_offsets
 from logweir.llm.simhash import HammingIndex, WindowFingerprints
 from logweir.llm.tasks import Columns, annotate, unique_name
 from logweir.llm.texts import Hashes, Texts, shingles_of, sliding_hashes, words_of
@@ -87,6 +89,12 @@ class Item:
     shingles: np.ndarray
     weights: np.ndarray
 
+    def key_shingles(self, threshold: float) -> np.ndarray:
+        """The fewest shingles without which a text cannot hold ``threshold`` of the weight."""
+        heaviest = np.argsort(-self.weights, kind="stable")
+        rest = 1 - self.weights[heaviest].cumsum() / self.weights.sum()
+        return self.shingles[heaviest[: np.count_nonzero(rest.round(9) >= threshold) + 1]]
+
     def best_share(self, shingles: np.ndarray, width: int) -> float:
         """The largest share of this item's weight among ``width`` consecutive ``shingles``."""
         places, which = find(self.shingles, shingles)
@@ -101,7 +109,7 @@ class Item:
 
 
 class ItemIndex:
-    """The fingerprints of a block of items, by window size.
+    """The fingerprints of a block of items, by window size, and their key shingles.
 
     An item is filed with all its windows of two sizes: the rung of the ladder that fits the whole
     item, and the one that fits a part with ``threshold`` of its shingles. So a document that has
@@ -126,10 +134,15 @@ class ItemIndex:
             size: (HammingIndex(np.concatenate(parts), radius), np.array(owners[size]))
             for size, parts in fingerprints.items()
         }
+        keys = [item.key_shingles(threshold) for item in items]
+        order = np.argsort(filed := np.concatenate(keys))
+        self.key_owners = np.repeat(np.arange(len(items)), list(map(len, keys)))[order]
+        self.key_offsets = run_offsets(filed[order])
+        self.keys = filed[order[self.key_offsets[:-1]]]
 
     def search(self, texts: Texts) -> list[list[tuple[int | None, float]]]:
         words, matches = words_of(texts), [[] for _ in range(len(texts))]
-        for row, number in self._candidates(words):
+        for row, number in self._candidates(words) | self._key_holders(words):
             item = self.items[number]
             # The window leaves room for inserted words.
             width = math.ceil((len(item.words) - self.shingle_words + 1) / self.threshold)
@@ -155,6 +168,16 @@ class ItemIndex:
                     pairs.update(zip(rows[inside].tolist(), owners[entries[inside]].tolist()))
         return pairs
 
+    def _key_holders(self, words: Hashes) -> set[tuple[int, int]]:
+        """Each text and item of which a key shingle starts in the text."""
+        places, keys = find(self.keys, sliding_hashes(words.values, self.shingle_words))
+        rows = np.searchsorted(words.offsets, places, "right") - 1
+        return {
+            (row, int(number))
+            for row, key in set(zip(rows.tolist(), keys.tolist()))
+            for number in self.key_owners[self.key_offsets[key] : self.key_offsets[key + 1]]
+        }
+
 
 def _rung(words: int) -> int:
     """The largest window size that is not larger than ``words``."""

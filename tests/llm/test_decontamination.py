@@ -1,5 +1,6 @@
 """Fingerprints, their index and the verification against brute force; and planted quotations."""
 
+import math
 from random import Random
 
 import numpy as np
@@ -77,6 +78,29 @@ def test_quotations_are_found_and_other_texts_left_alone(spark, block_words):
     assert "Exchange" not in plan_of(marked)
 
 
+def test_every_edited_quotation_that_reaches_the_threshold_is_found(spark):
+    def shingles(text):
+        words = text.replace(".", "").split()
+        return {tuple(words[first : first + 5]) for first in range(len(words) - 4)}
+
+    random, texts, expected = Random(5), [], []
+    items = [prose(random, size) for size in range(9, 69)]
+    for number, item in enumerate(items):
+        for _ in range(50):
+            words = edited(random, item, random.randint(0, 2)).split()
+            words.insert(random.randrange(len(words)), prose(random, random.randint(0, 8)))
+            texts.append(" ".join(words))
+            own, quoted = shingles(item), texts[-1].split()
+            width = math.ceil(len(own) / 0.8) + 4
+            windows = (" ".join(quoted[first : first + width]) for first in range(9))
+            held = max(len(own & shingles(window)) for window in windows)
+            expected.append([number] * (held / len(own) >= 0.8))
+    marked = find_contamination(documents(spark, texts), frame(spark, ITEMS, [*enumerate(items)]))
+    found = [[match["item_id"] for match in matches] for matches in column(marked, "matches")]
+    assert any(expected) and not all(expected)
+    assert found == expected
+
+
 def test_a_prompt_that_all_items_share_contaminates_nothing(spark):
     random = Random(4)
     prompt = prose(random, 50)
