@@ -4,8 +4,9 @@ A word is a parameter if it holds a digit, or if otherwise equal lines have many
 its place. Blanking one place makes more lines equal, so this repeats until nothing changes; rare
 lines then join a common template that they fit.
 
-Only a message's head, its first line, makes its template. The rest is one last parameter, kept
-whole: further lines such as a stack trace of any depth, endless repetition, or the mark of a cut.
+All lines of a message make its template. Filler, that is stack frames of any depth, a repeated run
+or the mark of a cut, is one parameter, and the text after it is learned like any other. Filler that
+ends a message leaves no blank, so the message has the same template with and without it.
 """
 
 from __future__ import annotations
@@ -24,16 +25,35 @@ PLACEHOLDER = "<*>"
 _WORD = r"<\*>|[\p{L}\p{N}]++"
 _WORD_WITH_DIGIT = r"(?<![\p{L}\p{N}])\p{L}*+\p{N}[\p{L}\p{N}]*+"
 
-# Where a tail begins: at a line break, at a short unit that comes eight times, or at the cut mark.
-_TAIL = rf"(?s)(?:\r?\n| ?([^\n\p{{N}}]{{1,8}})\1{{7}}|\Q{TRUNCATION_MARK}\E\z).*"
+_CUT = rf"\Q{TRUNCATION_MARK}\E\z"
+_END = rf"\s*+(?:\p{{L}}*+{_CUT})?\z"
+
+# An indented "at ..." or "... 3 more", or an indented 'File "...' with the source lines below it.
+_FRAME = r'\r?\n[ \t]++(?:at .*+|\.{3} \d++ more|File ".*+(?:\r?\n {4}.*+)*+)'
+
+
+def _run(group: str) -> str:
+    """The pattern of a short unit that comes at least eight times."""
+    return rf"(?<{group}>[^\n\p{{N}}]{{1,8}}?)\k<{group}>(?:(?!{_CUT})\k<{group}>){{6,}}+"
+
+
+# A run that ends a message takes the space before it along, and may stop in the middle of a unit.
+_FILLER = (
+    rf"(?= ?{_run('ahead')}|{_FRAME})"
+    rf"(?:.{{0,8}}?(?:{_FRAME}|{_run('last')})++{_END}|(?:{_FRAME}|{_run('inner')})++)"
+    rf"|\r?\n\z|{_CUT}"
+)
 
 
 def _with_masked(logs: DataFrame) -> DataFrame:
-    """Add each message's ``head`` and ``tail``, and ``masked``: the head without its numbers."""
-    head = F.left("message", F.length("message") - F.length("tail"))
-    split = with_column_once(logs, "tail", F.regexp_extract("message", _TAIL, 0))
-    masked = F.regexp_replace("head", _WORD_WITH_DIGIT, PLACEHOLDER)
-    return with_column_once(split.withColumn("head", head), "masked", masked)
+    """Add ``fillers``, the ``pieces`` around them, and ``masked``: numbers and filler blanked."""
+    split = with_column_once(logs, "fillers", F.regexp_extract_all("message", F.lit(_FILLER), 0))
+    whole = F.when(F.size("fillers") == 0, F.array("message"))
+    split = with_column_once(split, "pieces", whole.otherwise(F.split("message", _FILLER)))
+    ends_in_filler = (F.element_at("pieces", -1) == "").cast("int")
+    joined = F.array_join(F.slice("pieces", 1, F.size("pieces") - ends_in_filler), PLACEHOLDER)
+    masked = F.regexp_replace(joined, _WORD_WITH_DIGIT, PLACEHOLDER)
+    return with_column_once(split, "masked", masked)
 
 
 def _words(text: Column | str) -> Column:
@@ -46,13 +66,13 @@ def _gaps(text: str) -> Column:
 
 
 def learn_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
-    """Map each distinct ``masked`` head of a message to a ``template``.
+    """Map each distinct ``masked`` message to a ``template``.
 
     A place is a parameter once ``min_variants`` different words have been seen in it. A line joins
     a more general template that has ``min_variants`` lines, or that many times its own rows.
     """
-    heads = _with_masked(logs.select("message").dropna()).groupBy(F.col("masked").alias("line"))
-    lines = _blank_variable_words(heads.agg(F.count("*").alias("rows")), min_variants)
+    texts = _with_masked(logs.select("message").dropna()).groupBy(F.col("masked").alias("line"))
+    lines = _blank_variable_words(texts.agg(F.count("*").alias("rows")), min_variants)
     rebuilt = F.zip_with(_gaps("line"), "words", lambda gap, word: F.concat_ws("", gap, word))
     return _fit_to_common_templates(lines, min_variants).select(
         F.col("line").alias("masked"), F.array_join(rebuilt, "").alias("template")
@@ -165,17 +185,19 @@ def template_id() -> Column:
 def tag(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Add each row's ``template``, ``template_id`` and the ``parameters`` that fill its blanks.
 
-    A message with a tail has one parameter more than its template has blanks. A kind of message
-    that was not learned from is its own template, with only its numbers blank.
+    A message that ends in filler has one parameter more than its template has blanks. A kind of
+    message that was not learned from is its own template, with only its numbers and filler blank.
     """
-    tail = F.array(non_empty("tail"))
-    filled = F.zip_with(
-        _words("template"), _words("head"), lambda slot, word: F.when(slot == PLACEHOLDER, word)
-    )
+
+    def parameter(slot: Column, word: Column) -> Column:
+        return F.when(slot.isNull() | (slot == PLACEHOLDER), word)
+
+    words = F.zip_with("pieces", "fillers", lambda text, then: F.array_append(_words(text), then))
+    filled = F.zip_with(_words("template"), F.flatten(words), parameter)
     return (
         lookup_join(_with_masked(logs), templates, ["masked"], "left")
         .withColumn("template", F.coalesce("template", "masked"))
         .withColumn("template_id", template_id())
-        .withColumn("parameters", F.array_compact(F.concat(filled, tail)))
+        .withColumn("parameters", F.array_compact(filled))
         .select(*logs.columns, "template_id", "template", "parameters")
     )

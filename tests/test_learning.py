@@ -219,6 +219,29 @@ def test_letter_only_ids_stack_traces_and_cut_tails_join_their_template(spark):
     assert [tagged[text].parameters for text in odd] == expected
 
 
+def test_text_after_line_breaks_padding_and_frames_makes_the_template(spark):
+    # These messages and stack traces are made up for the test.
+    frames, source = "\n    at api.step(api.py:7)" * 3, '\n  File "a.py", line 1\n    go()' * 2
+    expected = {
+        "\nqueue drained": ("\nqueue drained", []),
+        "=" * 70 + " started": ("<*> started", ["=" * 70]),
+        "state:" + " " * 9 + "up": ("state:<*>up", [" " * 9]),
+        "state:" + " " * 20 + "down": ("state:<*>down", [" " * 20]),
+        "sync failed\nretry in 5 s": ("sync failed\nretry in <*> s", ["5"]),
+        f"crash{frames}\nCaused by: x{frames}": ("crash<*>\nCaused by: x", [frames, frames]),
+        f"Traceback:{source}\nKeyError": ("Traceback:<*>\nKeyError", [source]),
+        "lease ffffffff expired": ("lease <*> expired", ["ffffffff"]),
+        "tick" + " ab" * 20 + " a": ("tick", [" ab" * 20 + " a"]),
+        "tick\n": ("tick", ["\n"]),
+        "a <*>" + "-" * 50_000 + "b": ("a <*><*>b", ["<*>", "-" * 50_000]),
+        "": ("", []),
+        None: (None, None),
+    }
+    logs = frame(spark, "message string", [(text,) for text in expected])
+    rows = templates.tag(logs, templates.learn_templates(logs)).collect()
+    assert {row.message: (row.template, row.parameters) for row in rows} == expected
+
+
 def test_few_templates_cover_the_sample_logs(spark, sample):
     sizes = learning.log_templates(spark, sample.folder).groupBy("template").count().toPandas()
     assert len(sizes) < 200 and (sizes["count"] == 1).mean() < 0.3
