@@ -30,7 +30,7 @@ def _workspace(spark: SparkSession) -> tuple[Dataset, str]:
 
 
 def _run_to_end(job: LiveJob, folder: str, table: str = "topic_messages") -> DataFrame:
-    for streams in replay(job.spark, folder, table):
+    for streams in replay(job.spark, folder, table, slice_rows=job.slice_rows):
         job.run(*streams)
     job.finish()
     return job.read()

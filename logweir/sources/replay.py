@@ -26,12 +26,16 @@ ARRIVAL_COLUMNS = {
 
 
 def replay(
-    spark: SparkSession, folder: str, *names: str, min_slices: int = 2
+    spark: SparkSession,
+    folder: str,
+    *names: str,
+    min_slices: int = 2,
+    slice_rows: int | None = None,
 ) -> Iterator[list[DataFrame]]:
     """Yield one stream per table, each time after one more slice of time has been released.
 
     All tables are cut at the same instants, chosen so that the slices of the first are equally
-    large. Every row is released once and unchanged.
+    large, and hold no more than about ``slice_rows``. Every row is released once and unchanged.
     """
     size = sum(Folder(spark, table_path(folder, name)).size_bytes() for name in names)
     slices = max(min_slices, math.ceil(size / MAX_BATCH_BYTES))
@@ -39,6 +43,8 @@ def replay(
         read_table(spark, folder, name).withColumn("second", F.unix_seconds(ARRIVAL_COLUMNS[name]))
         for name in names
     ]
+    if slice_rows:
+        slices = max(slices, math.ceil(tables[0].count() / slice_rows))
     quantiles = [number / slices for number in range(1, slices)]
     cuts = sorted(set(tables[0].approxQuantile("second", quantiles, 0.1 / slices))) or [0]
     topics = [_stage(table, cuts) for table in tables]

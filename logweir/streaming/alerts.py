@@ -6,6 +6,8 @@ from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,7 @@ from logweir.sources.tables import SCHEMAS
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable
 from logweir.streaming.batches import for_each_load
+from logweir.streaming.bundles import apply_to_bundles, each_series
 from logweir.streaming.job import is_timely, timely_entries
 from logweir.streaming.minutes import MinuteSeriesJob
 
@@ -62,17 +65,19 @@ class IncidentJob(MinuteSeriesJob):
         """Whether a finished minute of a condition breaches."""
 
     def _follow(self, minutes: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
-        changes = (
-            minutes.withWatermark("window_end", "0 seconds")
-            .withColumns({"end": F.unix_seconds("window_end"), "breach": self._breach()})
-            .groupBy(*self.series_keys)
-            .applyInPandasWithState(
-                _incident_tracker(self.series_keys, self.auto_close_s),
-                f"{self.series_schema}, opened_at long, closed_at long, status string",
-                _STATE_SCHEMA,
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.EventTimeTimeout,
-            )
+        verdicts = minutes.withWatermark("window_end", "0 seconds").select(
+            *self.keys,
+            "window_end",
+            F.unix_seconds("window_end").alias("end"),
+            F.coalesce(self._breach(), F.lit(False)).alias("breach"),
+        )
+        changes = apply_to_bundles(
+            verdicts,
+            self.series_schema,
+            _incident_tracker(self.auto_close_s),
+            output_schema="opened_at long, closed_at long, status string",
+            state_schema=_STATE_SCHEMA,
+            timeout=GroupStateTimeout.EventTimeTimeout,
         )
         return for_each_load(changes, checkpoint, self._upsert, every, [self.incidents])
 
@@ -203,27 +208,45 @@ class _Series:
             self.opened_at = None
 
 
-def _incident_tracker(series_keys: list[str], auto_close_s: int) -> Callable:
-    """The state function of one series. State exists only while some condition has a run."""
-
-    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        series, minutes = _Series(*(state.getOption or ((), None)), auto_close_s), defaultdict(list)
-        for chunk in chunks:
-            rows = (chunk[name].tolist() for name in ("end", "condition_id", "needed", "breach"))
-            for end, *verdict in zip(*rows):
-                minutes[end].append(verdict)
-        for end in sorted(minutes):
-            series.take_minute(end, minutes[end])
-
-        series.pass_time(state.getCurrentWatermarkMs() // 1000)
-        if runs := series.runs.values():
-            state.update((list(map(astuple, runs)), series.opened_at))
-            state.setTimeoutTimestamp(min(map(series.deadline, runs)) * 1000 - 1)
+def _without_calm(minutes: pd.DataFrame) -> pd.DataFrame:
+    """Leave out a condition's healthy minutes that follow a healthy one: they end no run."""
+    minutes = minutes.sort_values("end")
+    conditions = minutes.groupby(["series", "condition_id"], sort=False, dropna=False)
+    return minutes[minutes["breach"] | conditions["breach"].shift(fill_value=True)]
+
+
+def _incident_tracker(auto_close_s: int) -> Callable:
+    """The state function of a bundle. A series has state only while some condition has a run."""
+
+    def track(_bundle: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+        members = defaultdict(lambda: _Series((), None, auto_close_s))
+        for name, runs, opened_at in state.get[0] if state.exists else ():
+            members[name] = _Series(runs, opened_at, auto_close_s)
+
+        now = state.getCurrentWatermarkMs() // 1000
+        if not state.hasTimedOut:
+            minutes = pd.concat(chunks, ignore_index=True)
+            # The watermark lags by a batch, but no later batch brings an earlier minute.
+            now = max(now, int(minutes["end"].max()))
+            columns = "end", "condition_id", "needed", "breach"
+            for name, rows in each_series(_without_calm(minutes), *columns):
+                for end, minute in groupby(rows, itemgetter(0)):
+                    members[name].take_minute(end, (row[1:] for row in minute))
+
+        running, deadlines, changes = [], [], []
+        for name, series in members.items():
+            series.pass_time(now)
+            changes += [(name, *change) for change in series.changes]
+            if runs := series.runs.values():
+                running.append((name, list(map(astuple, runs)), series.opened_at))
+                deadlines += map(series.deadline, runs)
+        if running:
+            state.update((running,))
+            state.setTimeoutTimestamp(min(deadlines) * 1000 - 1)
         else:
             state.remove()
-        if series.changes:
-            columns = [*series_keys, "opened_at", "closed_at", "status"]
-            changes = [(*key, *change) for change in series.changes]
+        if changes:
+            columns = ["series", "opened_at", "closed_at", "status"]
             yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     return track

@@ -15,6 +15,7 @@ from logweir.functions.times import slot, slot_start
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable
 from logweir.streaming.batches import for_each_load
+from logweir.streaming.bundles import apply_to_bundles, each_series
 from logweir.streaming.job import is_timely
 from logweir.streaming.minutes import MinuteSeriesJob
 
@@ -50,18 +51,14 @@ class MetricAnomalies(MinuteSeriesJob):
         )
 
     def _follow(self, minutes: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
-        flagged = (
-            minutes.select(*self.keys, (slot("window_end") - 1).alias("slot"), "max")
-            .groupBy(*self.keys)
-            .applyInPandasWithState(
-                self._detect,
-                outputStructType=f"{_SERIES}, slot long, reading double, expected double",
-                stateStructType="seen long, last_slot long, mean double, variance double",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-            .withColumn("window_start", slot_start(F.col("slot")))
-        )
+        flagged = apply_to_bundles(
+            minutes.select(*self.keys, (slot("window_end") - 1).alias("slot"), "max"),
+            _SERIES,
+            self._detect,
+            output_schema="slot long, reading double, expected double",
+            state_schema="seen long, last_slot long, mean double, variance double",
+            timeout=GroupStateTimeout.NoTimeout,
+        ).withColumn("window_start", slot_start(F.col("slot")))
         return for_each_load(flagged, checkpoint, self.anomalies.append, every, [self.anomalies])
 
     def read(self) -> DataFrame:
@@ -69,26 +66,28 @@ class MetricAnomalies(MinuteSeriesJob):
 
 
 def _jump_detector(smoothing: float, sigmas: float, warm_up: int) -> Callable:
-    """The state function of one series. As a closure, it needs no package on the executors."""
+    """The state function of a bundle of series."""
 
-    def detect(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        seen, last_slot, mean, variance = state.get if state.exists else (0, None, 0.0, 0.0)
+    def detect(_bundle: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+        members = {name: numbers for name, *numbers in (state.get[0] if state.exists else ())}
         flagged = []
-        minutes = (zip(chunk["slot"].tolist(), chunk["max"].tolist()) for chunk in chunks)
-        for minute, reading in sorted(pair for chunk in minutes for pair in chunk):
-            if not seen:
-                mean = reading
-            elif minute <= last_slot:
-                continue
-            jump = reading - mean
-            if seen >= warm_up and variance > 0 and jump * jump > sigmas * sigmas * variance:
-                flagged.append((*key, minute, reading, mean))
-            mean += smoothing * jump
-            variance = (1 - smoothing) * (variance + smoothing * jump * jump)
-            seen, last_slot = seen + 1, minute
-        state.update((seen, last_slot, mean, variance))
+        for name, minutes in each_series(pd.concat(chunks), "slot", "max"):
+            seen, last_slot, mean, variance = members.get(name, (0, None, 0.0, 0.0))
+            for minute, reading in minutes:
+                if not seen:
+                    mean = reading
+                elif minute <= last_slot:
+                    continue
+                jump = reading - mean
+                if seen >= warm_up and variance > 0 and jump * jump > sigmas * sigmas * variance:
+                    flagged.append((name, minute, reading, mean))
+                mean += smoothing * jump
+                variance = (1 - smoothing) * (variance + smoothing * jump * jump)
+                seen, last_slot = seen + 1, minute
+            members[name] = seen, last_slot, mean, variance
+        state.update(([(name, *numbers) for name, numbers in members.items()],))
         if flagged:
-            columns = ["resource_id", "metric", "slot", "reading", "expected"]
+            columns = ["series", "slot", "reading", "expected"]
             yield pd.DataFrame(flagged, columns=columns, dtype=object)
 
     return detect

@@ -42,6 +42,11 @@ class LiveJob(ABC):
         self.spark = dataset.spark
         self.checkpoint = checkpoint
 
+    @property
+    def slice_rows(self) -> int | None:
+        """How many rows of recorded input to feed at a time, if the job's state needs a bound."""
+        return None
+
     def run(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Work off the input that is there, or with ``every`` start the queries and return them."""
         queries = []

@@ -17,6 +17,9 @@ from logweir.store.load_table import new_load_id
 from logweir.streaming.batches import for_each_load
 from logweir.streaming.job import WATERMARK_DELAY, LiveJob
 
+# Every minute of a batch stays in the first query's state until the next one, at about 260 bytes.
+SLICE_ROWS_PER_CORE = 400_000
+
 
 class MinuteSeriesJob(LiveJob):
     """Two queries: one reduces samples to finished minutes, the other follows those in order.
@@ -35,6 +38,10 @@ class MinuteSeriesJob(LiveJob):
             f"{key_schema}, window_end timestamp, count bigint, sum double, max double",
         )
 
+    @property
+    def slice_rows(self) -> int:
+        return SLICE_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     @abstractmethod
     def _samples(self, stream: DataFrame) -> DataFrame:
         """The timely rows of the input as the key columns, an instant ``at`` and a ``value``."""
