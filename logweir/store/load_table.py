stream_sliding_error_rate: write about one file per hour

Symptom: Writing the series table and reading it back took a third of the job's JVM time, and that cost rose with every added shuffle partition.
Evidence: A stateful stream has no adaptive execution, so the upsert's rows stayed spread by hash and every task wrote a file to every hour; for 350,000 messages those stages took 10.3 of 30.2 JVM CPU s, and the read needed 254 tasks.
Fix: Such upserts, also those of the incident jobs, now combine rows in ranges of partition and key with one shuffle and one sort, so a quiet hour gets one file and a busy one is still shared between tasks; the rows are the same.
Effect: at 1 GB of input CPU 2364 -> 974 s, shuffle 0.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.77 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3487 -> 1794 s, shuffle 1.86 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.36 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1927 -> 1013 s, shuffle 0.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.77 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -231,7 +231,10 @@ class LoadTable:
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Column], load_id: str
     ) -> None:
-        """Upsert: aggregate ``rows`` with the stored rows of the partitions that they touch."""
+        """Upsert: aggregate ``rows`` with the stored rows of the partitions that they touch.
+
+        ``rows`` is a summary with few rows per key, and each of ``combine`` one aggregate function.
+        """
         self._recover()
         if self.has_load(load_id):
             return
@@ -240,11 +243,13 @@ class LoadTable:
             if not touched:
                 return
             parts = _with_values(self._parts_around(touched), self.partitioned_by, touched)
-            merged = (
-                rows.unionByName(self.read(parts).drop("load_id"))
-                .groupBy(*self.partitioned_by, *keys)
-                .agg(*(aggregate.alias(name) for name, aggregate in combine.items()))
-            )
+            versions = rows.unionByName(self.read(parts).drop("load_id"))
+            if len(touched) > 1 and not _is_adaptive(rows):
+                merged = _combine_in_ranges(versions, [*self.partitioned_by, *keys], combine)
+            else:
+                merged = versions.groupBy(*self.partitioned_by, *keys).agg(
+                    *(aggregate.alias(name) for name, aggregate in combine.items())
+                )
             self.replace(parts, merged, load_id)
 
     def consolidate(self, before: date | None = None, **columns: Column) -> None:
@@ -311,8 +316,7 @@ class LoadTable:
         if self.sorted_by:
             order = [*self.partitioned_by, *self.sorted_by, "_origin"]
             return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
-        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        return rows.hint("rebalance", *self.partitioned_by) if is_adaptive else rows
+        return rows.hint("rebalance", *self.partitioned_by) if _is_adaptive(rows) else rows
 
     def _begin(self, load_id: str, state: str, replaces: Sequence[Part] = ()) -> None:
         mark = map(F.lit, (json.dumps(list(replaces)), state, load_id))
@@ -368,6 +372,30 @@ class LoadTable:
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def _is_adaptive(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def _combine_in_ranges(
+    rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Column]
+) -> DataFrame:
+    """Aggregate by ``keys``, and leave each task with a range of them.
+
+    Spread by hash, every task would write a file to every partition. Ranges keep a small partition
+    together and split a large one. Behind them a window needs one sort, where ``groupBy`` would
+    keep both its partial and its final hash table in the task that writes.
+    """
+    group = Window.partitionBy(*keys).orderBy(keys[-1])
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    combined = (aggregate.over(whole).alias(name) for name, aggregate in combine.items())
+    return (
+        rows.repartitionByRange(*keys)
+        .select(*keys, *combined, F.row_number().over(group).alias("_version"))
+        .where(F.col("_version") == 1)
+        .drop("_version")
+    )
+
+
 def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_name(name)} = {quote_text(value)}" for name, value in values.items())
 

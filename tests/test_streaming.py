@@ -1,7 +1,7 @@
 """Live jobs give the batch answer whatever the batches, survive crashes, and forget old state."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +21,7 @@ from logweir.streaming.job import is_timely
 from logweir.streaming.sessions import TraceSessions
 from logweir.streaming.status import ProjectStatus
 from logweir.streaming.windows import SlidingErrorRate, WindowCounts
-from tests.builders import at, crash, envelope, frame, message, source_entry
+from tests.builders import at, crash, envelope, files_of, frame, message, source_entry
 from tests.compare import rows_of, tuples_of
 
 
@@ -160,6 +160,28 @@ def test_a_redelivery_in_a_later_batch_counts_once(dataset, folder, topic):
     assert state_rows(query) == 1 + 5
 
 
+def test_quiet_hours_get_few_files_and_a_busy_hour_is_shared(spark, dataset, folder, topic):
+    hours, tasks = 12, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    senders = [(hour, project) for hour in range(hours) for project in ("shop", "", None)]
+    senders += [(0, f"project-{number}") for number in range(100)]
+    deliveries = [
+        prompt(number, at(hours=hour, minutes=10), project=project, severity="error")
+        for number, (hour, project) in enumerate(senders)
+    ]
+    # Made-up payloads that cannot be stored.
+    deliveries += [message(-1, ""), message(-2, b"\xff"), message(-3, None)]
+    job = SlidingErrorRate(dataset, folder)
+    feed(job, topic, *deliveries, *deliveries)
+    assert Counter(tuples_of(job.read())) == Counter(
+        (project, at(hours=hour, minutes=start), at(hours=hour, minutes=start + 5), 1, 1, 1.0)
+        for hour, project in senders
+        for start in range(6, 11)
+    )
+    files = files_of(job.read())
+    assert len(files) < hours + tasks
+    assert sum("hour=0" in path.parts for path in files) > 1
+
+
 def test_a_late_entry_joins_two_sessions_even_after_a_finish(dataset, folder, topic):
     job = TraceSessions(dataset, folder)
     feed(job, topic, prompt(1, at(), trace="t"), prompt(2, at(seconds=600), trace="t"))
