stream_policy_incidents: apply conditions to finished minutes

Symptom: The job's CPU time and state grew with readings times the conditions that watch them.
Evidence: Each reading was copied per condition before the streaming aggregate, so 500,000 readings put 941,503 rows through its shuffle into the state store, and from there into the minutes topic.
Fix: Watched readings are first reduced to one maximum per resource, type, metric and minute, which the conditions then test, a breach winning where a resource has several types; the incidents are the same, but the job needs a new checkpoint, and conditions changed at a restart now also judge minutes that were still waiting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1973 -> 1333 s, shuffle 0.49 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 5709 -> 3718 s, shuffle 2.80 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2023 -> 1141 s, shuffle 0.46 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -9,14 +9,16 @@ from dataclasses import astuple, dataclass
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from logweir.functions.severity import is_error
-from logweir.functions.times import MINUTE, utc_day
+from logweir.functions.times import MINUTE, slot, slot_start, utc_day
 from logweir.monitoring.alerts import (
     HIGH_ERROR_RATE,
     NO_DATA,
@@ -25,7 +27,8 @@ from logweir.monitoring.alerts import (
     AlertPolicy,
     tested_readings,
 )
-from logweir.monitoring.series import of_resource_type
+from logweir.monitoring.series import of_resource_type, readings
+from logweir.operators.joins import lookup_join
 from logweir.sources.tables import SCHEMAS
 from logweir.store.dataset import Dataset
 from logweir.store.load_table import LoadTable
@@ -50,10 +53,18 @@ class IncidentJob(MinuteSeriesJob):
     """
 
     def __init__(
-        self, dataset: Dataset, checkpoint: str, table: str, series_schema: str, auto_close_s: int
+        self,
+        dataset: Dataset,
+        checkpoint: str,
+        table: str,
+        series_schema: str,
+        auto_close_s: int,
+        key_schema: str | None = None,
     ):
-        super().__init__(dataset, checkpoint, f"{series_schema}, condition_id long, needed long")
-        self.series_schema, self.series_keys = series_schema, self.keys[:-2]
+        key_schema = key_schema or f"{series_schema}, condition_id long, needed long"
+        super().__init__(dataset, checkpoint, key_schema)
+        self.series_schema = series_schema
+        self.series_keys = StructType.fromDDL(series_schema).names
         self.auto_close_s = auto_close_s
         self.incidents = LoadTable(dataset, table, ["opened_date"]).create(
             f"{series_schema}, opened_at timestamp, closed_at timestamp, status string, "
@@ -64,9 +75,16 @@ class IncidentJob(MinuteSeriesJob):
     def _breach(self) -> Column:
         """Whether a finished minute of a condition breaches."""
 
+    def _per_condition(self, minutes: DataFrame) -> DataFrame:
+        """The minutes by series and condition, if a ``key_schema`` has grouped them otherwise."""
+        return minutes
+
     def _follow(self, minutes: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
+        minutes = self._per_condition(minutes)
         verdicts = minutes.withWatermark("window_end", "0 seconds").select(
-            *self.keys,
+            *self.series_keys,
+            "condition_id",
+            "needed",
             "window_end",
             F.unix_seconds("window_end").alias("end"),
             F.coalesce(self._breach(), F.lit(False)).alias("breach"),
@@ -119,6 +137,9 @@ class LivePolicies(IncidentJob):
 
     The table of ``conditions`` is read whenever the job starts. Only timely readings count; the
     others are set aside in the table ``untimely_readings``.
+
+    Conditions test the largest reading of a finished minute. So a minute is shuffled and held in
+    state once, however many of them watch its metric.
     """
 
     def __init__(
@@ -129,7 +150,8 @@ class LivePolicies(IncidentJob):
         auto_close_s: int = AlertPolicy.auto_close_s,
     ):
         series = "policy_name string, resource_id bigint"
-        super().__init__(dataset, checkpoint, "policy_incidents", series, auto_close_s)
+        keys = "resource_id bigint, resource_type string, metric string"
+        super().__init__(dataset, checkpoint, "policy_incidents", series, auto_close_s, keys)
         self.conditions = conditions
         self.untimely = LoadTable(dataset, "untimely_readings").create(SCHEMAS["metric_points"])
 
@@ -141,12 +163,22 @@ class LivePolicies(IncidentJob):
 
     def _samples(self, stream: DataFrame) -> DataFrame:
         timely = stream.where(is_timely("sampled_at", "received_at"))
-        value = F.col("breach").cast("double").alias("value")
-        tested = tested_readings(timely, self.conditions)
-        return tested.select(*self.keys, F.col("sampled_at").alias("at"), value)
+        watched = self.conditions.groupBy("metric").agg(
+            F.bool_or(F.isnull("resource_type")).alias("any_type"),
+            F.collect_set("resource_type").alias("types"),
+        )
+        return (
+            lookup_join(readings(timely), watched, ["metric"])
+            .where(F.col("any_type") | F.array_contains("types", F.col("resource_type")))
+            .select(*self.keys, F.col("sampled_at").alias("at"), F.col("reading").alias("value"))
+        )
+
+    def _per_condition(self, minutes: DataFrame) -> DataFrame:
+        largest = {"reading": F.col("max"), "sampled_at": slot_start(slot("window_end") - 1)}
+        return tested_readings(minutes.withColumns(largest), self.conditions)
 
     def _breach(self) -> Column:
-        return F.col("max") > 0
+        return F.col("breach")
 
 
 @dataclass
@@ -167,11 +199,11 @@ class _Series:
         self.opened_at, self.auto_close_s = opened_at, auto_close_s
         self.changes: list[tuple[int, int | None, str]] = []
 
-    def take_minute(self, end: int, verdicts: Iterable[tuple[int, int, bool]]) -> None:
+    def take_minute(self, end: int, verdicts: dict[tuple[int, int], bool]) -> None:
         """Apply all of a minute's verdicts together, so that touching alarms stay one incident."""
         self.pass_time(end - 1)
         recovered = False
-        for condition, needed, breach in verdicts:
+        for (condition, needed), breach in verdicts.items():
             run = self.runs.pop(condition, None) or _Run(condition, end)
             if breach:
                 streak = run.streak + 1 if run.breached_at == end - MINUTE else 1
@@ -209,10 +241,18 @@ class _Series:
 
 
 def _without_calm(minutes: pd.DataFrame) -> pd.DataFrame:
-    """Leave out a condition's healthy minutes that follow a healthy one: they end no run."""
-    minutes = minutes.sort_values("end")
-    conditions = minutes.groupby(["series", "condition_id"], sort=False, dropna=False)
-    return minutes[minutes["breach"] | conditions["breach"].shift(fill_value=True)]
+    """Leave out a condition's healthy minutes that follow a healthy one: they end no run.
+
+    A resource that reports under several types has several verdicts for a minute. A breach is
+    sorted last among them, so it is what the next minute follows.
+    """
+    series, condition = (pd.factorize(minutes[name])[0] for name in ("series", "condition_id"))
+    end, breach = minutes["end"].to_numpy(), minutes["breach"].to_numpy()
+    order = np.lexsort((breach, end, condition, series))
+    before, after = order[:-1], order[1:]
+    follows = (series[before] == series[after]) & (condition[before] == condition[after])
+    calm = follows & ~breach[before] & ~breach[after]
+    return minutes.take(np.append(order[:1], after[~calm]))
 
 
 def _incident_tracker(auto_close_s: int) -> Callable:
@@ -231,7 +271,8 @@ def _incident_tracker(auto_close_s: int) -> Callable:
             columns = "end", "condition_id", "needed", "breach"
             for name, rows in each_series(_without_calm(minutes), *columns):
                 for end, minute in groupby(rows, itemgetter(0)):
-                    members[name].take_minute(end, (row[1:] for row in minute))
+                    # Of a condition's sorted verdicts the last counts, which is any breach.
+                    members[name].take_minute(end, {row[1:3]: row[3] for row in minute})
 
         running, deadlines, changes = [], [], []
         for name, series in members.items():

@@ -1,5 +1,8 @@
 """Live jobs follow many series with a bounded number of Python calls and bounded state."""
 
+import math
+from collections import Counter
+
 from logweir.plans.streaming import stream_policy_incidents
 from logweir.sources.tables import SCHEMAS
 from logweir.sources.topic import Topic
@@ -53,6 +56,48 @@ def test_series_share_python_calls_but_not_their_incidents(spark, dataset, folde
     assert max(calls) < len(RESOURCES) / 3
 
 
+def test_a_minute_is_held_once_however_many_conditions_watch_it(spark, dataset, folder):
+    policies = ["busy", "strained", "", None]
+    rules = [(number, name, None, "cpu", 0.5, 120) for number, name in enumerate(policies)]
+    rules += [rules[0], (9, "full", "vm", "disk", 0.5, 0)]
+    # Each reading as its resource, type, metric, minute and value.
+    counted = [
+        (1, "vm", "cpu", 0, 1),
+        (1, "vm", "cpu", 1, 0),
+        (1, "pod", "cpu", 1, 1),
+        (1, "vm", "cpu", 2, math.inf),
+        (1, "pod", "cpu", 2, 0),
+        (1, "vm", "cpu", 3, 0.5),
+        (1, "pod", "cpu", 3, 0),
+        (None, None, "cpu", 0, 1),
+        (None, None, "cpu", 1, 1),
+        (2, "vm", "disk", 0, 1),
+    ]
+    ignored = [
+        (1, "vm", "cpu", 3, math.nan),
+        (None, None, "cpu", 2, None),
+        (2, None, "disk", 1, 0),
+        (2, "pod", "disk", 90, 1),
+        (2, "vm", "lag", 90, 1),
+        (2, "vm", None, 90, 1),
+    ]
+    points = [
+        (resource, "shop", kind, metric, at(minutes=minute), value, at(minutes=minute))
+        for resource, kind, metric, minute, value in 2 * counted + ignored
+    ]
+    source = Topic(spark, f"{folder}/points", SCHEMAS["metric_points"])
+    source.publish(frame(spark, "metric_points", points), "all")
+    job = LivePolicies(dataset, f"{folder}/checkpoint", frame(spark, "alert_conditions", rules))
+    reducing, *_ = job.run(source.stream())
+    job.finish()
+    expected = [("full", 2, at(minutes=1), None, "open")]
+    for name in policies:
+        expected.append((name, 1, at(minutes=2), at(minutes=4), "recovered"))
+        expected.append((name, None, at(minutes=2), None, "open"))
+    assert Counter(tuples_of(job.read())) == Counter(expected)
+    assert reducing.lastProgress.stateOperators[0].numRowsTotal == len(counted)
+
+
 def test_series_share_python_calls_but_not_their_averages(dataset, folder):
     job = MetricAnomalies(dataset, f"{folder}/checkpoint", smoothing=0.5, warm_up=2)
     points = [
