@@ -117,7 +117,8 @@ def _erase_from(
     stamps = {name: F.lit(value) for name, value in account.items()}
 
     def marked(parts: list[Part]) -> DataFrame:
-        return _with_verdict(place.decode(place.read(parts)), tenants)
+        rows = place.read(parts).withColumn("_file", F.xxhash64("_metadata.file_path"))
+        return _with_verdict(place.decode(rows), tenants)
 
     for parts in place.steps():
         census = materialize(
@@ -133,7 +134,12 @@ def _erase_from(
         if affected := table.parts_matching(parts, found.select(*part_columns)):
             load_id = new_load_id("erased")
             ledger.append(found.withColumns(stamps), load_id)
-            table.replace(affected, marked(affected).where(~F.col("goes")), load_id)
+            staying = marked(affected).where(~F.col("goes"))
+            if table.sorted_by:
+                # The files are ranges already, and finding new ones would take another scan. The
+                # shuffle keeps a task from sorting all the files of its input split at once.
+                staying = staying.hint("rebalance", "_file")
+            table.replace(affected, staying, load_id, balance=not table.sorted_by)
     completed = [part for part in ledger.parts(**account) if table.has_load(part["load_id"])]
     kept = place.read().groupBy(*_KEYS).agg(F.count("*").alias("kept"))
     return [*counts, ledger.read(completed).select(*_KEYS, "erased"), kept]

@@ -1,12 +1,15 @@
 """Erasure takes exactly the tenants' entries, from every file, wherever it is stopped."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from logweir.collection.archive import Archive
 from logweir.collection.erasure import erase_tenants
 from logweir.collection.ingest import ingest_batch
 from logweir.store.load_table import LoadTable
-from tests.builders import Crash, at, crash, files_of, frame, message, record, source_entry
+from tests.builders import Crash, at, crash, files_of, frame, message, plan_of, record, source_entry
 from tests.compare import tuples_of
 
 # Made-up labels and lines. Some are nested too deeply for Spark's own parser.
@@ -73,6 +76,34 @@ def test_only_the_tenants_entries_go_and_other_days_keep_their_files(spark, stor
     assert {path for path in before if path.exists()} == untouched != set()
 
 
+def test_the_store_is_rewritten_in_one_scan_and_stays_sorted(spark, store, monkeypatch):
+    rows = [
+        record(at(days=day), project_id=project, severity=severity) | {"labels": labels}
+        for day in (0, 1)
+        for project in ("shop", "", None)
+        for severity in ("WARNING", None, "ERROR")
+        for labels in (GOING[0], STAYING[0], STAYING[0], "", None)
+    ]
+    store.append(frame(spark, "stored_logs", rows))
+    others = Counter(row for row in store.read().collect() if row.labels != GOING[0])
+    files, plans, insert = files_of(store.read()), {}, LoadTable._insert
+
+    def watched_insert(table, rows, load_id):
+        plans[table.name] = plan_of(rows, "simple")
+        insert(table, rows, load_id)
+
+    monkeypatch.setattr(LoadTable, "_insert", watched_insert)
+    erase_tenants(store, Archive(store.dataset), TENANTS, "case-1")
+    assert Counter(store.read().collect()) == others
+    assert len(files_of(store.read())) <= len(files)
+    for path in files_of(store.read()):
+        severities = pq.ParquetFile(path).read()["severity"].fill_null("").to_pylist()
+        assert severities == sorted(severities)
+    assert plans["log_entries"].count("FileScan") == 1
+    # A range exchange runs its input once more, to sample it.
+    assert "rangepartitioning" not in plans["log_entries"]
+
+
 def test_a_request_that_stops_midway_is_finished_and_counted_once(store, archive, monkeypatch):
     for step in ("replace", "_finish"):
         with monkeypatch.context() as patch, pytest.raises(Crash):
